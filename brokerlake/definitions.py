@@ -9,7 +9,7 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = re.compile(r"^ *-- uses: (.+)\n", re.MULTILINE)
 
 
 def sql_definition(name: str) -> str:
@@ -32,7 +32,7 @@ def with_definitions(statement: str) -> str:
     if not used:
         return statement
     tables = ",\n".join(f"{name} AS (\n{body})" for name, body in used.items())
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})"
+    return _USES.sub("", f"WITH {tables}\nSELECT * FROM (\n{statement})")
 
 
 def _read(name: str) -> str:

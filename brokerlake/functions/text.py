@@ -24,3 +24,14 @@ def squeeze_spaces(text: Column | str) -> Column:
 def digits_only(text: Column | str) -> Column:
     """Remove everything but 0-9."""
     return F.regexp_replace(text, "[^0-9]+", "")
+
+
+def descending_key(text: Column | str) -> Column:
+    """A key that sorts in the opposite order of a non-null text.
+
+    Structs compare ascending in every field. With this key as one of them, a single ``min`` can
+    pick the greatest text and break ties by the smallest of the other fields.
+    """
+    flipped = F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210")
+    # The end marker sorts above every digit, which puts a text behind its own continuations.
+    return F.concat(flipped, F.lit("G"))

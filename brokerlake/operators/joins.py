@@ -39,8 +39,9 @@ def left_join_many(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
     return union_by_name([rows.join(matches, key), unmatched])
 
 
-def filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join on ``keys`` in which null equals null."""
-    wanted = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    equal = (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)
-    return rows.join(wanted, reduce(operator.and_, equal), how)
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Left, semi or anti join on ``keys`` in which null equals null."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    equal = (F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items())
+    joined = rows.join(other.withColumnsRenamed(renamed), reduce(operator.and_, equal), how)
+    return joined.drop(*renamed.values())

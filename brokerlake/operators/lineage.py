@@ -41,8 +41,13 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost blocks are recomputed from the lineage."""
+    """Cache ``rows`` for the length of a block, leaving no files behind.
+
+    The cache is filled at once, so that Spark plans the block's joins from its true size. Blocks
+    that are lost with an executor are recomputed from the lineage.
+    """
     try:
-        yield rows.persist()
+        rows.persist().select().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()

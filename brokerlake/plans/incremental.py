@@ -4,7 +4,7 @@ Each merge sees only its batch and what is stored. All of them give the same tab
 order of the batches, and a batch that is merged again changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.feeds import DETAIL_FIELDS, STAMP
@@ -12,8 +12,8 @@ from brokerlake.functions.times import load_month, month_label
 from brokerlake.models.fact import AGENT, FACT_COLUMNS, FACT_KEY
 from brokerlake.models.mart import MART_COLUMNS, Enrichment
 from brokerlake.models.staging import earliest_deliveries, type_deliveries
-from brokerlake.operators.dedup import first_per_key
-from brokerlake.operators.joins import filter_by_keys
+from brokerlake.operators.dedup import later_of, latest_of
+from brokerlake.operators.joins import join_null_safe
 from brokerlake.sources.store import Snapshot, Transaction
 from brokerlake.sources.upsert import KeyedTable
 
@@ -37,29 +37,28 @@ _STORED_ORDER = (
 _RECORD_KEY = ("id", "feed", "registrationnumber")
 
 
-def _earliest(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, FACT_KEY, _STORED_ORDER)
+def _if_earlier(new: Column, old: Column) -> Column:
+    new_order, old_order = (F.struct(*(row[name] for name in _STORED_ORDER)) for row in (new, old))
+    return F.when(new_order < old_order, new)
 
 
-def _newest(records: DataFrame) -> DataFrame:
-    """Per record, the smallest details under its greatest stamp, and the span of its stamps."""
-    per_stamp = records.groupBy(*_RECORD_KEY, "last_stamp").agg(
-        F.min(F.struct(*DETAIL_FIELDS)).alias("details"), F.min("first_stamp").alias("first_stamp")
-    )
-    per_record = per_stamp.groupBy(*_RECORD_KEY).agg(
-        F.max(F.struct("last_stamp", "details")).alias("newest"),
-        F.min("first_stamp").alias("first_stamp"),
-    )
-    return per_record.select(
-        "feed", "id", "registrationnumber", "newest.details.*", "first_stamp", "newest.last_stamp"
-    )
+def _merge_records(new: Column, old: Column) -> Column:
+    first_stamp = F.least(new["first_stamp"], old["first_stamp"])
+    merged = later_of(new, old, "last_stamp", DETAIL_FIELDS).withField("first_stamp", first_stamp)
+    return F.nullif(merged, old)
 
 
 # The fact and the records are split by the month of their first load, so that a new load adds a
 # folder and rewrites only those older ones in which it changes a row.
-MERGED_FACT = KeyedTable("merged_fact", FACT_KEY, lambda: load_month("last_updated_at_utc"), _earliest)
-CURRENT_RECORDS = KeyedTable("current_records", _RECORD_KEY, lambda: load_month("first_stamp"), _newest)
-MONTHLY_MART = KeyedTable("monthly_mart", FACT_KEY, lambda: month_label("transaction_date"), _earliest)
+MERGED_FACT = KeyedTable(
+    "merged_fact", FACT_KEY, lambda row: load_month(row["last_updated_at_utc"]), _if_earlier
+)
+CURRENT_RECORDS = KeyedTable(
+    "current_records", _RECORD_KEY, lambda row: load_month(row["first_stamp"]), _merge_records
+)
+MONTHLY_MART = KeyedTable(
+    "monthly_mart", FACT_KEY, lambda row: month_label(row["transaction_date"]), _if_earlier
+)
 
 
 def _fact_rows(deliveries: DataFrame) -> DataFrame:
@@ -80,9 +79,11 @@ def read_merged_fact(snapshot: Snapshot) -> DataFrame:
 def merge_into_mart(transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment) -> set[str]:
     """Merge into the deduplicated mart, stored by transaction month; return the months rewritten.
 
-    Only the batch is enriched. Stored rows keep the agent details that they were written with.
+    Only entering rows are enriched. Stored rows keep the agent details that they were written with.
     """
-    return MONTHLY_MART.upsert(transaction, enrichment.apply(_fact_rows(deliveries), *_MERGE_COLUMNS))
+    return MONTHLY_MART.upsert(
+        transaction, _fact_rows(deliveries), lambda rows: enrichment.apply(rows, *_MERGE_COLUMNS)
+    )
 
 
 def read_monthly_mart(snapshot: Snapshot) -> DataFrame:
@@ -97,7 +98,7 @@ def refresh_mart_months(
     before = transaction.read(MONTHLY_MART.name).withColumn("is_after", F.lit(False))
     rewritten = merge_into_mart(transaction, deliveries, enrichment)
     after = transaction.read(MONTHLY_MART.name).withColumn("is_after", F.lit(True))
-    months = before.unionByName(after).groupBy(MONTHLY_MART.partition().alias("transaction_month"))
+    months = before.unionByName(after).groupBy(month_label("transaction_date").alias("transaction_month"))
     counts = months.agg(
         F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after")
     )
@@ -113,9 +114,16 @@ def upsert_records(transaction: Transaction, deliveries: DataFrame) -> set[str]:
     unmatched = deliveries.where(F.col("id").isNull()).distinct()
     if "records_without_id" in transaction:
         held = transaction.read("records_without_id")
-        unmatched = filter_by_keys(unmatched, held, held.columns, "left_anti")
+        unmatched = join_null_safe(unmatched, held, held.columns, "left_anti")
     transaction.append("records_without_id", unmatched)
 
-    stamps = {"first_stamp": F.col(STAMP), "last_stamp": F.col(STAMP)}
-    records = deliveries.where(F.col("id").isNotNull()).withColumns(stamps)
-    return CURRENT_RECORDS.upsert(transaction, _newest(records))
+    per_record = (
+        deliveries.where(F.col("id").isNotNull())
+        .withColumnRenamed(STAMP, "last_stamp")
+        .groupBy(*_RECORD_KEY)
+        .agg(latest_of("last_stamp", DETAIL_FIELDS).alias("latest"), F.min("last_stamp").alias("first_stamp"))
+    )
+    records = per_record.select("*", "latest.*").select(
+        "feed", "id", "registrationnumber", *DETAIL_FIELDS, "first_stamp", "last_stamp"
+    )
+    return CURRENT_RECORDS.upsert(transaction, records)

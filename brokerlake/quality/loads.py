@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from brokerlake.feeds import DETAIL_FIELDS, STAMP
 from brokerlake.functions.text import ascii_lower
-from brokerlake.models.staging import earliest_deliveries
-from brokerlake.operators.dedup import first_per_key
+from brokerlake.models.staging import DELIVERY_ORDER
+from brokerlake.operators.dedup import first_per_key, latest_of
 from brokerlake.sources.tables import read_deliveries
 
 
@@ -35,14 +35,17 @@ def audit_batches(deliveries: DataFrame) -> DataFrame:
 
 def find_ignored_corrections(deliveries: DataFrame) -> DataFrame:
     """The fields in which a kept delivery differs from the same agent's latest one."""
-    record = ["id", "feed", "registrationnumber"]
-    identified = deliveries.where(F.col("id").isNotNull())
-    newest = first_per_key(identified, record, [F.desc(STAMP), *DETAIL_FIELDS])
-    version = F.struct(STAMP, *DETAIL_FIELDS)
-    kept = earliest_deliveries(identified).select(*record, version.alias("kept"))
-    pairs = kept.join(newest.select(*record, version.alias("latest")), record).where(
-        F.col("latest")[STAMP] > F.col("kept")[STAMP]
+    per_agent = (
+        deliveries.where(F.col("id").isNotNull())
+        .groupBy("id", "feed", "registrationnumber")
+        .agg(
+            F.min(F.struct(*DELIVERY_ORDER)).alias("kept"),
+            latest_of(STAMP, DETAIL_FIELDS).alias("latest"),
+        )
     )
+    is_later = F.col("latest")[STAMP] > F.col("kept")[STAMP]
+    slimmed = per_agent.select("id", "feed", "kept", F.when(is_later, F.col("latest")).alias("latest"))
+    pairs = first_per_key(slimmed, ["id", "feed"], ["kept"]).where("latest IS NOT NULL")
 
     fields = (
         F.struct(

@@ -1,7 +1,5 @@
 """Column-level checks of the raw tables: unreadable values and a general profile."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,32 +46,25 @@ def count_rejects(rejected: DataFrame) -> DataFrame:
     return reasons.groupBy(*reasons.columns).agg(F.count("*").alias("row_count"))
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact statistics of every column of all-text tables, from one count of their values."""
-    column = ("source_table", "column_name")
-    cells = union_by_name(_cells(table, rows) for table, rows in tables.items())
-    counts = cells.groupBy(*column, "value").agg(F.sum("rows").alias("rows"))
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Exact statistics of every column of an all-text table, from one count of its values."""
+    cells = table.select(F.posexplode(F.array(*table.columns)).alias("position", "value"))
+    counts = cells.groupBy("position", "value").count()
 
-    value, rows = F.col("value"), F.col("rows")
+    value, rows = F.col("value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rank"), value)))
-    return counts.groupBy(*column).agg(
+    profiles = counts.groupBy("position").agg(
         F.sum(rows).alias("row_count"),
-        F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
-        F.sum(F.when(F.trim(value) == "", rows).otherwise(0)).alias("blank_count"),
+        F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+        F.sum(F.when(F.trim(value) == "", rows)).alias("blank_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
         commonest["value"].alias("top_value"),
-        F.coalesce(-commonest["rank"], F.lit(0)).alias("top_count"),
-    )
-
-
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """One row per cell, and one without weight per column so that an empty table is listed too."""
-    cells = rows.unpivot([], rows.columns, "column_name", "value").withColumn("rows", F.lit(1))
-    names = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("rows")
+        (-commonest["rank"]).alias("top_count"),
     )
-    return union_by_name([cells, names]).withColumn("source_table", F.lit(table))
+    names = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("position", "column_name")
+    listed = names.join(profiles, "position", "left").drop("position")
+    return listed.fillna(0, [name for name in listed.columns if name.endswith("_count")])
 
 
 def raw_value_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -84,4 +75,7 @@ def raw_value_rejects(spark: SparkSession, source: str, target: str | None = Non
 
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, blanks, distinct values, length and commonest value of every raw column."""
-    return profile_columns({table: read_table(spark, source, table) for table in RAW_TABLES})
+    return union_by_name(
+        profile_columns(read_table(spark, source, table)).select(F.lit(table).alias("source_table"), "*")
+        for table in RAW_TABLES
+    )

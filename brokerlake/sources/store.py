@@ -16,7 +16,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,16 +110,13 @@ class Transaction(Snapshot):
         jobs = {table: partial(self.append, table, rows) for table, rows in tables.items()}
         run_together(self.spark, jobs)
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, outdated: Iterable[str] = ()
-    ) -> set[str]:
-        """Give each ``partition`` value in ``rows`` a new folder, and return the values changed.
+    def replace_partitions(self, table: str, rows: DataFrame, outdated: Iterable[str] = ()) -> set[str]:
+        """Give each value of the rows' column ``part`` a new folder, and return the values changed.
 
         ``outdated`` partitions that get no rows leave the table. All others keep their files.
         """
         folder = self._new_folder(table)
-        labelled = rows.withColumn("part", partition).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(folder)
+        rows.write.partitionBy("part").parquet(folder)
         written = {
             unquote(name.removeprefix("part=")): f"{folder}/{name}"
             for name in files.list_names(self.spark, folder)
@@ -128,7 +125,7 @@ class Transaction(Snapshot):
         changed = {*outdated, *written}
         before = self.folders(table) if table in self else {}
         kept = {part: path for part, path in before.items() if part not in changed}
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": kept | written}
+        self._tables[table] = {"schema": rows.drop("part").schema.jsonValue(), "parts": kept | written}
         return changed
 
     def adopt(self, table: str, paths: Iterable[str], schema: StructType) -> None:

@@ -6,44 +6,70 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.operators.joins import filter_by_keys
+from brokerlake.operators.joins import join_null_safe
 from brokerlake.operators.lineage import cached
 from brokerlake.sources.store import Transaction
 
+# Rows that stay are copied without a shuffle, which adds a file to a partition with each merge.
+# One commit in this many shuffles them too, and so packs the files again.
+_COMMITS_PER_REPACK = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, in which null keys equal each other.
 
-    ``partition`` labels a row's folder with text from a small set, such as months. ``combine``
-    reduces a key's stored and arriving row to one; without it the arriving row wins.
+    ``partition`` labels a row, given as a struct, with text from a small set such as months.
+    ``when_matched`` takes the arriving and the stored row of a key, and gives the row to store
+    instead, or null to leave the key alone. By default a different arriving row wins.
     """
 
     name: str
     keys: Sequence[str]
-    partition: Callable[[], Column]
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    partition: Callable[[Column], Column]
+    when_matched: Callable[[Column, Column], Column] = F.nullif
+
+    def upsert(
+        self,
+        transaction: Transaction,
+        batch: DataFrame,
+        widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> set[str]:
+        """Merge a batch that has one row per key, and return the partitions rewritten.
+
+        ``widen`` adds the table's remaining columns, and is applied only to the rows that enter.
+        """
+        label = self.partition(F.struct(*batch.columns))
+
+        def entering(rows: DataFrame) -> DataFrame:
+            return widen(rows).withColumn("part", label).hint("rebalance", "part")
 
-    def upsert(self, transaction: Transaction, batch: DataFrame) -> set[str]:
-        """Merge a batch that has one row per key, and return the partitions rewritten."""
         if self.name not in transaction:
-            return transaction.replace_partitions(self.name, batch, self.partition())
+            return transaction.replace_partitions(self.name, entering(batch))
+
         stored = transaction.read(self.name)
         with cached(batch) as arriving, cached(self._changes(stored, arriving)) as changes:
-            touched = [row[0] for row in changes.select(self.partition()).distinct().collect()]
+            labels = F.explode(F.array("old_part", self.partition(F.col("new"))))
+            touched = [row[0] for row in changes.select(labels).dropna().distinct().collect()]
             if not touched:
                 return set()
-            removed, added = changes.where("_change < 0"), changes.where("_change > 0")
-            kept = filter_by_keys(transaction.read(self.name, touched), removed, self.keys, "left_anti")
-            rows = kept.unionByName(added.drop("_change"))
-            return transaction.replace_partitions(self.name, rows, self.partition(), touched)
+            replaced = changes.where("old_part IS NOT NULL").select("new.*")
+            kept = join_null_safe(transaction.read(self.name, touched), replaced, self.keys, "left_anti")
+            rows = kept.withColumn("part", label).unionByName(entering(changes.select("new.*")))
+            if transaction.version % _COMMITS_PER_REPACK == 0:
+                rows = rows.hint("rebalance", "part")
+            return transaction.replace_partitions(self.name, rows, touched)
 
     def _changes(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        """The rows that enter (+1) and leave (-1) the table. Rows that stay cancel out."""
-        before = filter_by_keys(stored, arriving, self.keys, "left_semi")
-        after = self.combine(before.unionByName(arriving)) if self.combine else arriving
-        signed = after.withColumn("_change", F.lit(1)).unionByName(
-            before.withColumn("_change", F.lit(-1))
-        )
-        balance = signed.groupBy(*stored.columns).agg(F.sum("_change").alias("_change"))
-        return balance.where("_change != 0")
+        """Each ``new`` row to store, with the ``old_part`` of the row that it replaces, if any.
+
+        The semi join lets Spark broadcast a small batch's keys instead of shuffling the table.
+        """
+        row = F.struct(*arriving.columns)
+        matches = join_null_safe(stored, arriving, self.keys, "left_semi")
+        pairs = join_null_safe(arriving, matches.select(*self.keys, row.alias("old")), self.keys, "left")
+        old = F.col("old")
+        return pairs.select(
+            F.when(old.isNull(), row).otherwise(self.when_matched(row, old)).alias("new"),
+            F.when(old.isNotNull(), self.partition(old)).alias("old_part"),
+        ).where("new IS NOT NULL")

@@ -1,30 +1,28 @@
 """Every agent's current mobile number, from contact rows that may arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.feeds import STAMP
 from brokerlake.functions.times import load_month
+from brokerlake.operators.dedup import later_of, latest_of
 from brokerlake.sources.store import TableStore, Transaction
 from brokerlake.sources.upsert import KeyedTable
 from brokerlake.streaming.inbox import Inbox
 from brokerlake.streaming.replay import replay
 
+_TIE_BREAKERS = ("mobile_number", "id")
 
-def _newest(contacts: DataFrame) -> DataFrame:
-    """Per agent, the smallest number and id under its greatest stamp, and the sum of its counts."""
-    numbers_seen = F.sum("numbers_seen").alias("numbers_seen")
-    per_stamp = contacts.groupBy("registration_number", STAMP).agg(
-        F.min(F.struct("mobile_number", "id")).alias("contact"), numbers_seen
-    )
-    per_agent = per_stamp.groupBy("registration_number").agg(
-        F.max(F.struct(STAMP, "contact")).alias("newest"), numbers_seen
-    )
-    return per_agent.select("registration_number", "newest.contact.*", f"newest.{STAMP}", "numbers_seen")
+
+def _merge_contacts(new: Column, old: Column) -> Column:
+    numbers_seen = new["numbers_seen"] + old["numbers_seen"]
+    return F.nullif(later_of(new, old, STAMP, _TIE_BREAKERS).withField("numbers_seen", numbers_seen), old)
 
 
-CURRENT_CONTACTS = KeyedTable("current_contacts", ["registration_number"], lambda: load_month(STAMP), _newest)
+CURRENT_CONTACTS = KeyedTable(
+    "current_contacts", ["registration_number"], lambda row: load_month(row[STAMP]), _merge_contacts
+)
 
 
 def start_latest_contacts(inbox: Inbox, store: TableStore) -> StreamingQuery:
@@ -40,7 +38,10 @@ def start_latest_contacts(inbox: Inbox, store: TableStore) -> StreamingQuery:
     )
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        CURRENT_CONTACTS.upsert(transaction, _newest(batch))
+        per_agent = batch.groupBy("registration_number").agg(
+            latest_of(STAMP, _TIE_BREAKERS).alias("latest"), F.sum("numbers_seen").alias("numbers_seen")
+        )
+        CURRENT_CONTACTS.upsert(transaction, per_agent.select("registration_number", "latest.*", "numbers_seen"))
 
     return inbox.start("latest_contacts", counted, store, write)
 

@@ -25,7 +25,7 @@ from brokerlake.streaming.inbox import Inbox
 from brokerlake.streaming.replay import replay
 
 FETCH_HEALTH = KeyedTable(
-    "fetch_health", ["feed", "window_start"], lambda: utc_day("window_start").cast("string")
+    "fetch_health", ["feed", "window_start"], lambda row: utc_day(row["window_start"]).cast("string")
 )
 
 _ITEM_COLUMNS = ("run_id", "item_number", "registration_number")
