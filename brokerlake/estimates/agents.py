@@ -21,10 +21,8 @@ def monthly_agent_sketches(regional_fact: DataFrame) -> DataFrame:
     """Per region and month, the transaction count and a mergeable sketch of the agents."""
     # The sketch skips empty text, so it is given the hash.
     sketch = F.hll_sketch_agg(F.xxhash64(AGENT), _SKETCH_REGISTER_BITS)
-    per_agent = dated(regional_fact).groupBy("property_region", transaction_month(), AGENT).count()
-    return per_agent.groupBy("property_region", "month_start").agg(
-        F.sum("count").alias("transaction_count"), sketch.alias("agents")
-    )
+    months = dated(regional_fact).groupBy("property_region", transaction_month())
+    return months.agg(F.count("*").alias("transaction_count"), sketch.alias("agents"))
 
 
 def estimate_active_agents(sketches: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def month_label(day: Column | str) -> Column:
     return F.coalesce(F.substring(F.trunc(day, "month").cast("string"), 1, 7), F.lit("unknown"))
 
 
-def load_month(stamp: Column) -> Column:
+def load_month(stamp: Column | str) -> Column:
     """The ``yyyy-MM`` that a load stamp starts with, or ``unknown``. Safe to use as a folder name."""
     month = F.substring(stamp, 1, 7)
     return F.when(month.rlike("^[0-9]{4}-(0[1-9]|1[0-2])"), month).otherwise("unknown")

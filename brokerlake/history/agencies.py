@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from brokerlake.history.versions import NUMBER, build_history
 from brokerlake.models.dimensions import LICENSE
 from brokerlake.models.fact import AGENT, feed_name, read_fact
-from brokerlake.operators.joins import join_dimension
+from brokerlake.operators.joins import broadcast_if_small
+from brokerlake.operators.lineage import materialize
+from brokerlake.operators.unions import union_by_name
 from brokerlake.sources.tables import read_table
 
 
@@ -21,11 +23,12 @@ def credit_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
     and unknown days. A known agent's transaction therefore meets exactly one version.
     """
     day = F.col("transaction_date")
-    versions = history.withColumn("next_from", _over_versions(F.lead("valid_from")))
+    linked = history.withColumn("next_from", _over_versions(F.lead("valid_from")))
+    versions = materialize(linked.withColumnRenamed(NUMBER, AGENT).drop("name", "contactnumber"))
     is_unknown = F.col("version_number").isNull()
     has_begun = (F.col("version_number") == 1) | (day >= F.col("valid_from"))
     is_superseded = F.coalesce(day >= F.col("next_from"), F.lit(False))
-    joined = join_dimension(fact, versions.withColumnRenamed(NUMBER, AGENT), AGENT)
+    joined = fact.join(broadcast_if_small(versions), AGENT, "left")
     matched = joined.where(is_unknown | (has_begun & ~is_superseded))
 
     basis = (
@@ -50,22 +53,18 @@ def count_moves(fact: DataFrame, history: DataFrame, lookback_days: int = 365) -
     """Agents who changed licence, per date and pair of agencies, with their recent deals."""
     move = ["move_date", "from_license", "to_license"]
     licensed = history.where(F.col("licensenumber").isNotNull())
-    moves = licensed.select(
+    steps = licensed.select(
         F.col(NUMBER).alias(AGENT),
         F.col("valid_from").alias("move_date"),
         _over_versions(F.lag("licensenumber")).alias("from_license"),
         F.col("licensenumber").alias("to_license"),
-    ).where(F.col("from_license") != F.col("to_license"))
+    )
+    moves = materialize(steps.where("from_license != to_license"))
 
-    daily = fact.groupBy(F.col(AGENT).alias("trader"), "transaction_date").count()
     is_recent = F.datediff("move_date", "transaction_date").between(1, lookback_days)
-    movers = (
-        moves.join(daily, (F.col(AGENT) == F.col("trader")) & is_recent, "left")
-        .groupBy(AGENT, *move)
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("deals"))
-    )
-    return movers.groupBy(move).agg(
-        F.count("*").alias("agent_count"), F.sum("deals").alias("prior_transactions")
+    deals = fact.join(broadcast_if_small(moves), AGENT).where(is_recent).select(*move, "transaction_date")
+    return union_by_name([moves, deals]).groupBy(move).agg(
+        F.count(AGENT).alias("agent_count"), F.count("transaction_date").alias("prior_transactions")
     )
 
 

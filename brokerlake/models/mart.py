@@ -20,7 +20,8 @@ from brokerlake.models.dimensions import (
 )
 from brokerlake.models.fact import AGENT, read_fact
 from brokerlake.models.staging import PHOTO_URL_PREFIX, stg_agents, stg_mobile_numbers
-from brokerlake.operators.joins import join_dimension
+from brokerlake.operators.joins import broadcast_if_small
+from brokerlake.operators.lineage import materialize
 from brokerlake.sources.store import TableStore
 from brokerlake.sources.tables import read_table
 
@@ -94,12 +95,12 @@ def mart_dimensions(
 def build_mart(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Combine each fact row with every matching row of the :func:`mart_dimensions`.
 
-    Pass stored dimensions: Spark then knows their sizes, broadcasts the small ones without
-    shuffling the fact, and splits a busy agent's rows if the agents are too many for that.
+    Pass stored dimensions, whose sizes are known. Small ones are broadcast and the fact is not
+    shuffled at all. If the agents are too many for that, Spark splits a busy agent's rows.
     """
     district = F.coalesce("property_district_number", F.lit(NO_DISTRICT))
     town = F.coalesce("property_town", F.lit(NO_TOWN))
-    with_agents = fact.join(dimensions["dim_agents"], AGENT, "left")
+    with_agents = fact.join(broadcast_if_small(dimensions["dim_agents"]), AGENT, "left")
     return _join_regions(
         with_agents, dimensions["dim_districts"], district, dimensions["dim_towns"], town
     ).select(*MART_COLUMNS)
@@ -115,14 +116,15 @@ class Enrichment:
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "Enrichment":
-        """Derive the tables from a source's agents, contacts and lookups."""
+        """Prepare the tables once from a source's agents, contacts and lookups."""
         profiles = agent_profiles(stg_agents(spark, source), stg_mobile_numbers(spark, source))
-        return cls(profiles, read_table(spark, source, "districts"), read_table(spark, source, "towns"))
+        districts, towns = read_table(spark, source, "districts"), read_table(spark, source, "towns")
+        return cls(broadcast_if_small(materialize(profiles)), districts, towns)
 
-    def apply(self, fact: DataFrame, *carried: str) -> DataFrame:
-        """Widen fact rows one for one to the mart's columns, followed by ``carried``."""
-        with_agents = join_dimension(fact, self.profiles, AGENT)
-        return with_regions(with_agents, self.districts, self.towns).select(*MART_COLUMNS, *carried)
+    def apply(self, fact: DataFrame) -> DataFrame:
+        """Widen fact rows one for one to the mart's columns. Any further columns follow those."""
+        wide = with_regions(fact.join(self.profiles, AGENT, "left"), self.districts, self.towns)
+        return wide.select(*MART_COLUMNS, *fact.drop(*MART_COLUMNS).columns)
 
 
 def mart_property_transactions(

@@ -32,10 +32,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_of(stamp: str, details: Sequence[str]) -> Column:
     """Aggregate a group to a struct of its greatest text ``stamp`` and the smallest details under it."""
     return F.min(F.struct(descending_key(stamp).alias("_recency"), *details, stamp)).dropFields("_recency")
-
-
-def later_of(one: Column, other: Column, stamp: str, details: Sequence[str]) -> Column:
-    """Of two rows given as structs, the one that :func:`latest_of` would pick."""
-    smaller = F.struct(*(one[name] for name in details)) < F.struct(*(other[name] for name in details))
-    wins = (one[stamp] > other[stamp]) | ((one[stamp] == other[stamp]) & smaller)
-    return F.when(wins, one).otherwise(other)

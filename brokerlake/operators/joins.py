@@ -1,7 +1,7 @@
-"""Joins shaped so that Spark can split a hot key.
+"""Joins that stay balanced when one key holds a large part of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under the
-session's threshold, and otherwise shuffles both sides and splits oversized partitions.
+A side is broadcast only after its size has been measured, here or by Spark. Otherwise both sides
+are shuffled, in a shape that lets Spark split an oversized partition among several tasks.
 """
 
 import operator
@@ -13,6 +13,26 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.unions import union_by_name
 
+BROADCAST_LIMIT_BYTES = 128 * 1024**2
+
+# What a row takes in a broadcast table apart from its text: a header, and a slot per column.
+_ROW_BYTES = 48
+_COLUMN_BYTES = 16
+
+
+def broadcast_if_small(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a stored, flat table for broadcast if its rows take at most ``limit_bytes`` in memory.
+
+    Spark goes by compressed file size and must therefore be far more careful. This measures the
+    rows with one scan. A session that has turned broadcasts off gets none.
+    """
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(stored.columns)}L", *texts])
+    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(stored) if size <= limit_bytes else stored
+
 
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left"

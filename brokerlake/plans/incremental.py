@@ -4,6 +4,8 @@ Each merge sees only its batch and what is stored. All of them give the same tab
 order of the batches, and a batch that is merged again changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,13 @@ from brokerlake.functions.times import load_month, month_label
 from brokerlake.models.fact import AGENT, FACT_COLUMNS, FACT_KEY
 from brokerlake.models.mart import MART_COLUMNS, Enrichment
 from brokerlake.models.staging import earliest_deliveries, type_deliveries
-from brokerlake.operators.dedup import later_of, latest_of
+from brokerlake.operators.dedup import latest_of
 from brokerlake.operators.joins import join_null_safe
 from brokerlake.sources.store import Snapshot, Transaction
 from brokerlake.sources.upsert import KeyedTable
 
 # Typing loses the raw text of date and district, on which ties between deliveries are decided.
 _RAW_TEXT = ("transactiondate", "district")
-_MERGE_COLUMNS = ("last_updated_at_utc", *_RAW_TEXT)
 
 # The staging order of deliveries, in the columns of a stored row.
 _STORED_ORDER = (
@@ -37,33 +38,23 @@ _STORED_ORDER = (
 _RECORD_KEY = ("id", "feed", "registrationnumber")
 
 
-def _if_earlier(new: Column, old: Column) -> Column:
-    new_order, old_order = (F.struct(*(row[name] for name in _STORED_ORDER)) for row in (new, old))
-    return F.when(new_order < old_order, new)
+def _earliest_row() -> Column:
+    return F.min(F.struct(*_STORED_ORDER, "transaction_date", "property_district_number"))
 
 
-def _merge_records(new: Column, old: Column) -> Column:
-    first_stamp = F.least(new["first_stamp"], old["first_stamp"])
-    merged = later_of(new, old, "last_stamp", DETAIL_FIELDS).withField("first_stamp", first_stamp)
-    return F.nullif(merged, old)
+def _newest_record() -> Column:
+    return latest_of("last_stamp", DETAIL_FIELDS).withField("first_stamp", F.min("first_stamp"))
 
 
-# The fact and the records are split by the month of their first load, so that a new load adds a
-# folder and rewrites only those older ones in which it changes a row.
-MERGED_FACT = KeyedTable(
-    "merged_fact", FACT_KEY, lambda row: load_month(row["last_updated_at_utc"]), _if_earlier
-)
-CURRENT_RECORDS = KeyedTable(
-    "current_records", _RECORD_KEY, lambda row: load_month(row["first_stamp"]), _merge_records
-)
-MONTHLY_MART = KeyedTable(
-    "monthly_mart", FACT_KEY, lambda row: month_label(row["transaction_date"]), _if_earlier
-)
+# The fact and the records are split by the month of their first load. A late or corrected row
+# then costs a copy of the one month that it changes.
+MERGED_FACT = KeyedTable("merged_fact", FACT_KEY, partial(load_month, "last_updated_at_utc"), _earliest_row)
+CURRENT_RECORDS = KeyedTable("current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record)
+MONTHLY_MART = KeyedTable("monthly_mart", FACT_KEY, partial(month_label, "transaction_date"), _earliest_row)
 
 
 def _fact_rows(deliveries: DataFrame) -> DataFrame:
-    typed = type_deliveries(earliest_deliveries(deliveries), *_RAW_TEXT)
-    return typed.select(*FACT_COLUMNS, *_MERGE_COLUMNS)
+    return type_deliveries(deliveries, *_RAW_TEXT).select(*FACT_COLUMNS, "last_updated_at_utc", *_RAW_TEXT)
 
 
 def merge_into_fact(transaction: Transaction, deliveries: DataFrame) -> set[str]:
@@ -77,13 +68,11 @@ def read_merged_fact(snapshot: Snapshot) -> DataFrame:
 
 
 def merge_into_mart(transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment) -> set[str]:
-    """Merge into the deduplicated mart, stored by transaction month; return the months rewritten.
+    """Merge into the deduplicated mart, stored by transaction month; return the months changed.
 
     Only entering rows are enriched. Stored rows keep the agent details that they were written with.
     """
-    return MONTHLY_MART.upsert(
-        transaction, _fact_rows(deliveries), lambda rows: enrichment.apply(rows, *_MERGE_COLUMNS)
-    )
+    return MONTHLY_MART.upsert(transaction, _fact_rows(deliveries), enrichment.apply)
 
 
 def read_monthly_mart(snapshot: Snapshot) -> DataFrame:
@@ -117,13 +106,6 @@ def upsert_records(transaction: Transaction, deliveries: DataFrame) -> set[str]:
         unmatched = join_null_safe(unmatched, held, held.columns, "left_anti")
     transaction.append("records_without_id", unmatched)
 
-    per_record = (
-        deliveries.where(F.col("id").isNotNull())
-        .withColumnRenamed(STAMP, "last_stamp")
-        .groupBy(*_RECORD_KEY)
-        .agg(latest_of("last_stamp", DETAIL_FIELDS).alias("latest"), F.min("last_stamp").alias("first_stamp"))
-    )
-    records = per_record.select("*", "latest.*").select(
-        "feed", "id", "registrationnumber", *DETAIL_FIELDS, "first_stamp", "last_stamp"
-    )
+    stamps = (F.col(STAMP).alias(name) for name in ("first_stamp", "last_stamp"))
+    records = deliveries.dropna(subset="id").select("feed", "id", "registrationnumber", *DETAIL_FIELDS, *stamps)
     return CURRENT_RECORDS.upsert(transaction, records)

@@ -83,8 +83,8 @@ def publish_models(
         publish_view(spark, f"{schema_prefix}_staging.{view}", query)
     for layer, tables in STORED_LAYERS.items():
         for table in tables:
-            paths = list(built.folders(table).values())
-            publish_table(spark, f"{schema_prefix}_{layer}.{table}", paths, built.schema(table))
+            name = f"{schema_prefix}_{layer}.{table}"
+            publish_table(spark, name, built.folders(table), built.schema(table))
 
 
 def describe_models(spark: SparkSession, schema_prefix: str) -> DataFrame:

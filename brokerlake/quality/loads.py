@@ -7,6 +7,8 @@ from brokerlake.feeds import DETAIL_FIELDS, STAMP
 from brokerlake.functions.text import ascii_lower
 from brokerlake.models.staging import DELIVERY_ORDER
 from brokerlake.operators.dedup import first_per_key, latest_of
+from brokerlake.operators.joins import broadcast_if_small
+from brokerlake.operators.lineage import materialize
 from brokerlake.sources.tables import read_deliveries
 
 
@@ -35,17 +37,14 @@ def audit_batches(deliveries: DataFrame) -> DataFrame:
 
 def find_ignored_corrections(deliveries: DataFrame) -> DataFrame:
     """The fields in which a kept delivery differs from the same agent's latest one."""
-    per_agent = (
-        deliveries.where(F.col("id").isNotNull())
-        .groupBy("id", "feed", "registrationnumber")
-        .agg(
-            F.min(F.struct(*DELIVERY_ORDER)).alias("kept"),
-            latest_of(STAMP, DETAIL_FIELDS).alias("latest"),
-        )
+    record = ["id", "feed", "registrationnumber"]
+    per_agent = _redelivered_ids(deliveries).groupBy(record).agg(
+        F.min(F.struct(*DELIVERY_ORDER)).alias("kept"), latest_of(STAMP, DETAIL_FIELDS).alias("latest")
     )
     is_later = F.col("latest")[STAMP] > F.col("kept")[STAMP]
     slimmed = per_agent.select("id", "feed", "kept", F.when(is_later, F.col("latest")).alias("latest"))
-    pairs = first_per_key(slimmed, ["id", "feed"], ["kept"]).where("latest IS NOT NULL")
+    winners = slimmed.groupBy("id", "feed").agg(F.min(F.struct("kept", "latest")).alias("pair"))
+    pairs = winners.select("id", "feed", "pair.*").where("latest IS NOT NULL")
 
     fields = (
         F.struct(
@@ -61,6 +60,16 @@ def find_ignored_corrections(deliveries: DataFrame) -> DataFrame:
     return compared.where(~F.col("kept_value").eqNullSafe(F.col("latest_value")))
 
 
+def _redelivered_ids(deliveries: DataFrame) -> DataFrame:
+    """All rows of the ids that some agent delivered more than once, found by counting hashes.
+
+    That spares most rows the wide comparison. A hash collision only lets more ids through.
+    """
+    hashed = deliveries.dropna(subset="id").withColumn("key", F.xxhash64("id", "feed"))
+    repeated = hashed.groupBy("key", F.hash("registrationnumber")).count().where("count > 1")
+    return hashed.join(broadcast_if_small(materialize(repeated.select("key"))), "key", "left_semi")
+
+
 def find_dual_representation(deliveries: DataFrame) -> DataFrame:
     """Records that name one agent for several sides within a single write.
 

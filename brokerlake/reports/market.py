@@ -35,21 +35,23 @@ def monthly_volume(regional_fact: DataFrame) -> DataFrame:
 def cube_totals(regional_fact: DataFrame, agents: DataFrame) -> DataFrame:
     """Transactions, agents and agencies by feed, category and year, with all subtotals.
 
-    An agent has one licence, so the agents of different licences add up. Keeping the licence in
-    every grouping set saves a second distinct count, which would triple the rows again.
+    ``grouping_level`` adds 4, 2 and 1 for the dimensions that are summed over, in that order.
+
+    A cube with two distinct counts would shuffle every row 24 times. Here an agent's cells are
+    rolled up where they lie, and since an agent has one licence, both counts become plain ones.
     """
-    dimensions = ("feed", "category", "transaction_year")
+    dimensions = {"feed": 4, "category": 2, "transaction_year": 1}
     category = F.col("property_central_region_category").alias("category")
     counts = regional_fact.groupBy(feed_name(), category, transaction_year(), AGENT).count()
-    licensed = counts.join(unique_agents(agents).select(AGENT, LICENSE), AGENT, "left")
-
-    subsets = [[LICENSE]]
-    for dimension in dimensions:
-        subsets += [[*subset, dimension] for subset in subsets]
-    per_license = licensed.groupingSets(subsets, LICENSE, *dimensions).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.sum("count").alias("transactions"),
-        F.count_distinct(AGENT).alias("agents"),
+    licensed = counts.repartition(AGENT).join(unique_agents(agents).select(AGENT, LICENSE), AGENT, "left")
+
+    level = F.col("grouping_level")
+    cells = licensed.withColumn("grouping_level", F.explode(F.lit(list(range(8))))).withColumns(
+        {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
+    )
+    per_agent = cells.groupBy(AGENT, LICENSE, level, *dimensions).agg(F.sum("count").alias("count"))
+    per_license = per_agent.groupBy(LICENSE, level, *dimensions).agg(
+        F.sum("count").alias("transactions"), F.count("*").alias("agents")
     )
     return per_license.groupBy("grouping_level", *dimensions).agg(
         F.sum("transactions").alias("transaction_count"),

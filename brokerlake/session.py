@@ -15,14 +15,15 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the library's defaults, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("brokerlake")
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """The running session, or a new one with the library's defaults overridden by ``settings``."""
+    builder = SparkSession.builder.appName("brokerlake").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

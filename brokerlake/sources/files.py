@@ -28,12 +28,10 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def subfolders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The names of those subfolders of ``folder`` that have an entry called ``name``."""
+    system, pattern = _locate(spark, f"{folder}/*/{name}")
+    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

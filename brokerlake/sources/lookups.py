@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerlake.operators.unions import union_by_name
 from brokerlake.sources.schemas import LOOKUP_TABLES, SCHEMAS
 from brokerlake.sources.store import TableStore
 
@@ -37,3 +38,13 @@ def load_lookup_files(folder: str, store: TableStore) -> None:
             rows, keys = stored.agg(F.count("*"), F.count_distinct(key)).first()
             if rows != keys:
                 raise ValueError(f"{table}.csv has a missing or repeated {key}.")
+
+
+def import_lookups(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the district and town lookups from the source's CSV files, and list both."""
+    store = TableStore(spark, target)
+    load_lookup_files(source, store)
+    both = union_by_name(store.read(table).withColumn("lookup_name", F.lit(table)) for table in LOOKUP_TABLES)
+    return both.select(
+        "lookup_name", "property_district_number", "property_town", "region", "central_region_category"
+    )

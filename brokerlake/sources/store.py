@@ -9,7 +9,7 @@ A store takes one writer at a time. A writer that finds its commit number taken
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -49,16 +49,20 @@ class Snapshot:
         """The columns that the table was written with."""
         return StructType.fromJson(self._entry(table)["schema"])
 
-    def folders(self, table: str) -> dict[str, str]:
-        """The folder of each part of the table. A part is one write or one partition."""
-        return dict(self._entry(table)["parts"])
+    def partitions(self, table: str) -> dict[str, list[str]]:
+        """The folders of each partition; none for a missing table. A plain table has one, ``""``."""
+        stored = self._tables[table]["partitions"] if table in self else {}
+        return {part: list(folders) for part, folders in stored.items() if folders}
 
-    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or those of the named parts that exist."""
+    def folders(self, table: str) -> list[str]:
+        """All folders that make up the table."""
+        return [folder for folders in self.partitions(table).values() for folder in folders]
+
+    def read(self, table: str) -> DataFrame:
+        """The table's rows. They stay readable whatever is committed later."""
         schema, folders = self.schema(table), self.folders(table)
-        paths = [folders[part] for part in (folders if parts is None else parts) if part in folders]
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
         blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return self.spark.range(1).select(*blanks).limit(0)
 
@@ -97,8 +101,7 @@ class Transaction(Snapshot):
             raise ValueError(f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}.")
         folder = self._new_folder(table)
         rows.select(*schema.names).write.parquet(folder)
-        parts = self._entry(table)["parts"]
-        parts[str(len(parts))] = folder
+        self._entry(table)["partitions"][""].append(folder)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -110,28 +113,35 @@ class Transaction(Snapshot):
         jobs = {table: partial(self.append, table, rows) for table, rows in tables.items()}
         run_together(self.spark, jobs)
 
-    def replace_partitions(self, table: str, rows: DataFrame, outdated: Iterable[str] = ()) -> set[str]:
-        """Give each value of the rows' column ``part`` a new folder, and return the values changed.
+    def add_to_partitions(self, table: str, rows: DataFrame, hidden: Iterable[str] = ()) -> dict[str, str]:
+        """Add each row to the partition named in its column ``part``; return the new folders.
 
-        ``outdated`` partitions that get no rows leave the table. All others keep their files.
+        ``hidden`` columns are written to the files, but don't become columns of the table.
         """
         folder = self._new_folder(table)
-        rows.write.partitionBy("part").parquet(folder)
-        written = {
-            unquote(name.removeprefix("part=")): f"{folder}/{name}"
-            for name in files.list_names(self.spark, folder)
-            if name.startswith("part=")
-        }
-        changed = {*outdated, *written}
-        before = self.folders(table) if table in self else {}
-        kept = {part: path for part, path in before.items() if part not in changed}
-        self._tables[table] = {"schema": rows.drop("part").schema.jsonValue(), "parts": kept | written}
-        return changed
+        parent, _, write = folder.rpartition("/")
+        writer = rows.withColumn("write", F.lit(write.removeprefix("write="))).write
+        writer.mode("append").partitionBy("part", "write").parquet(parent)
+
+        schema = rows.drop("part", *hidden).schema.jsonValue()
+        partitions = self._tables.setdefault(table, {"schema": schema, "partitions": {}})["partitions"]
+        written = {}
+        for name in files.subfolders_holding(self.spark, parent, write):
+            part = unquote(name.removeprefix("part="))
+            written[part] = f"{parent}/{name}/{write}"
+            partitions.setdefault(part, []).append(written[part])
+        return written
+
+    def retire(self, table: str, folders: Collection[str]) -> DataFrame:
+        """Take folders out of the table, and return their rows for rewriting. The files stay."""
+        for listed in self._entry(table)["partitions"].values():
+            listed[:] = [folder for folder in listed if folder not in folders]
+        return self.spark.read.schema(self.schema(table)).parquet(*folders)
 
     def adopt(self, table: str, paths: Iterable[str], schema: StructType) -> None:
         """Make existing Parquet files the whole table, without copying or changing them."""
-        parts = {str(number): files.absolute(self.spark, path) for number, path in enumerate(paths)}
-        self._tables[table] = {"schema": schema.jsonValue(), "parts": parts}
+        folders = [files.absolute(self.spark, path) for path in paths]
+        self._tables[table] = {"schema": schema.jsonValue(), "partitions": {"": folders}}
 
     def commit(self) -> None:
         """Publish all writes and the ``progress`` together. Does nothing if nothing changed."""
@@ -142,7 +152,7 @@ class Transaction(Snapshot):
         return json.dumps({"tables": self._tables, "progress": self.progress}, sort_keys=True)
 
     def _new_folder(self, table: str) -> str:
-        return f"{self.root}/{table}/{self.version + 1:010d}-{uuid4().hex[:12]}"
+        return f"{self.root}/{table}/write={self.version + 1:010d}-{uuid4().hex[:12]}"
 
 
 class TableStore:

@@ -23,7 +23,7 @@ def table_paths(spark: SparkSession, source: str, table: str) -> list[str]:
     """The files or folders that hold a table."""
     committed = Snapshot(spark, source)
     if table in committed:
-        return list(committed.folders(table).values())
+        return committed.folders(table)
     path = f"{source}/{table}.parquet"
     if not files.exists(spark, path):
         raise MissingTableError(f"There is no table {table} in {source}.")

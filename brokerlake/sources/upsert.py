@@ -1,4 +1,8 @@
-"""Merge a batch into a partitioned table, rewriting only the partitions whose rows change."""
+"""Merge a batch into a partitioned table without rewriting the table.
+
+New keys are added as new files. Only a partition in which a stored row is replaced is copied,
+and the rows that stay in it are not shuffled.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -6,28 +10,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.operators.joins import join_null_safe
-from brokerlake.operators.lineage import cached
+from brokerlake.operators.joins import broadcast_if_small, join_null_safe
 from brokerlake.sources.store import Transaction
 
-# Rows that stay are copied without a shuffle, which adds a file to a partition with each merge.
-# One commit in this many shuffles them too, and so packs the files again.
-_COMMITS_PER_REPACK = 16
+# The most 8-byte key hashes that are broadcast to pick the stored rows that a batch may change.
+_MAX_PROBE_KEYS = 2_000_000
+
+# A partition that has gathered this many folders is packed into one by the next merge to touch it.
+_MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, in which null keys equal each other.
 
-    ``partition`` labels a row, given as a struct, with text from a small set such as months.
-    ``when_matched`` takes the arriving and the stored row of a key, and gives the row to store
-    instead, or null to leave the key alone. By default a different arriving row wins.
+    ``partition`` labels a row with text from a small set, such as months. ``combine`` aggregates
+    a key's stored and arriving rows, told apart by ``is_stored``, to a struct of the columns
+    other than the keys.
     """
 
     name: str
     keys: Sequence[str]
-    partition: Callable[[Column], Column]
-    when_matched: Callable[[Column, Column], Column] = F.nullif
+    partition: Callable[[], Column]
+    combine: Callable[[], Column]
 
     def upsert(
         self,
@@ -35,41 +40,56 @@ class KeyedTable:
         batch: DataFrame,
         widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> set[str]:
-        """Merge a batch that has one row per key, and return the partitions rewritten.
+        """Merge a batch, which is read more than once, and return the partitions that changed.
 
         ``widen`` adds the table's remaining columns, and is applied only to the rows that enter.
         """
-        label = self.partition(F.struct(*batch.columns))
-
-        def entering(rows: DataFrame) -> DataFrame:
-            return widen(rows).withColumn("part", label).hint("rebalance", "part")
-
-        if self.name not in transaction:
-            return transaction.replace_partitions(self.name, entering(batch))
-
-        stored = transaction.read(self.name)
-        with cached(batch) as arriving, cached(self._changes(stored, arriving)) as changes:
-            labels = F.explode(F.array("old_part", self.partition(F.col("new"))))
-            touched = [row[0] for row in changes.select(labels).dropna().distinct().collect()]
-            if not touched:
-                return set()
-            replaced = changes.where("old_part IS NOT NULL").select("new.*")
-            kept = join_null_safe(transaction.read(self.name, touched), replaced, self.keys, "left_anti")
-            rows = kept.withColumn("part", label).unionByName(entering(changes.select("new.*")))
-            if transaction.version % _COMMITS_PER_REPACK == 0:
-                rows = rows.hint("rebalance", "part")
-            return transaction.replace_partitions(self.name, rows, touched)
-
-    def _changes(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        """Each ``new`` row to store, with the ``old_part`` of the row that it replaces, if any.
-
-        The semi join lets Spark broadcast a small batch's keys instead of shuffling the table.
-        """
-        row = F.struct(*arriving.columns)
-        matches = join_null_safe(stored, arriving, self.keys, "left_semi")
-        pairs = join_null_safe(arriving, matches.select(*self.keys, row.alias("old")), self.keys, "left")
-        old = F.col("old")
-        return pairs.select(
-            F.when(old.isNull(), row).otherwise(self.when_matched(row, old)).alias("new"),
-            F.when(old.isNotNull(), self.partition(old)).alias("old_part"),
-        ).where("new IS NOT NULL")
+        changes = widen(self._changes(transaction, batch)).withColumn("part", self.partition())
+        before = transaction.partitions(self.name)
+        entered = transaction.add_to_partitions(
+            self.name, changes.hint("rebalance", "part"), hidden=["old_part"]
+        )
+        if not before or not entered:
+            return set(entered)
+
+        written = transaction.spark.read.schema(changes.drop("part").schema).parquet(*entered.values())
+        replacing = written.where(F.col("old_part").isNotNull())
+        outdated = {row.old_part for row in replacing.select("old_part").distinct().collect()}
+        if outdated:
+            stale = [folder for part in outdated for folder in before[part]]
+            replaced = broadcast_if_small(replacing.select(*self.keys))
+            kept = join_null_safe(transaction.retire(self.name, stale), replaced, self.keys, "left_anti")
+            transaction.add_to_partitions(self.name, kept.withColumn("part", self.partition()))
+        self._repack(transaction)
+        return outdated | set(entered)
+
+    def _changes(self, transaction: Transaction, batch: DataFrame) -> DataFrame:
+        """The rows to store, each with the ``old_part`` of the row that it replaces, if any."""
+        rows = batch.withColumns({"is_stored": F.lit(False), "old_part": F.lit(None).cast("string")})
+        if self.name in transaction:
+            stored = self._within_reach(transaction.read(self.name).select(*batch.columns), batch)
+            rows = rows.unionByName(stored.withColumns({"is_stored": F.lit(True), "old_part": self.partition()}))
+
+        values = [name for name in batch.columns if name not in self.keys]
+        merged = rows.groupBy(*self.keys).agg(
+            self.combine().alias("new"),
+            F.first(F.when(F.col("is_stored"), F.struct(*values)), ignorenulls=True).alias("old"),
+            F.max("old_part").alias("old_part"),
+        )
+        flat = merged.select(*self.keys, "new.*", "old", "old_part")
+        return flat.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(*batch.columns, "old_part")
+
+    def _within_reach(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """For a small batch, only the stored rows that share a key hash with it; else all of them."""
+        if batch.count() > _MAX_PROBE_KEYS:
+            return stored
+        key_hash = F.xxhash64(*self.keys)
+        probe = F.broadcast(batch.select(key_hash.alias("_probe")))
+        return stored.join(probe, key_hash == F.col("_probe"), "left_semi")
+
+    def _repack(self, transaction: Transaction) -> None:
+        partitions = transaction.partitions(self.name).values()
+        crowded = [folder for folders in partitions if len(folders) > _MAX_FOLDERS for folder in folders]
+        if crowded:
+            rows = transaction.retire(self.name, crowded).withColumn("part", self.partition())
+            transaction.add_to_partitions(self.name, rows.hint("rebalance", "part"))

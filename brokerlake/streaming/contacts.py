@@ -1,27 +1,26 @@
 """Every agent's current mobile number, from contact rows that may arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.feeds import STAMP
 from brokerlake.functions.times import load_month
-from brokerlake.operators.dedup import later_of, latest_of
-from brokerlake.sources.store import TableStore, Transaction
+from brokerlake.operators.dedup import latest_of
+from brokerlake.sources.store import TableStore
 from brokerlake.sources.upsert import KeyedTable
-from brokerlake.streaming.inbox import Inbox
+from brokerlake.streaming.inbox import Inbox, upsert_into
 from brokerlake.streaming.replay import replay
 
-_TIE_BREAKERS = ("mobile_number", "id")
-
 
-def _merge_contacts(new: Column, old: Column) -> Column:
-    numbers_seen = new["numbers_seen"] + old["numbers_seen"]
-    return F.nullif(later_of(new, old, STAMP, _TIE_BREAKERS).withField("numbers_seen", numbers_seen), old)
+def _newest_contact() -> Column:
+    return latest_of(STAMP, ["mobile_number", "id"]).withField("numbers_seen", F.sum("numbers_seen"))
 
 
 CURRENT_CONTACTS = KeyedTable(
-    "current_contacts", ["registration_number"], lambda row: load_month(row[STAMP]), _merge_contacts
+    "current_contacts", ["registration_number"], partial(load_month, STAMP), _newest_contact
 )
 
 
@@ -31,19 +30,11 @@ def start_latest_contacts(inbox: Inbox, store: TableStore) -> StreamingQuery:
     Every row competes for the newest number. Spark's state remembers the pairs of agent and
     number, and lets through one more row, which counts, the first time that it sees a pair.
     """
-    contacts = inbox.read("mobile_numbers").where(F.col("registration_number").isNotNull())
-    new_pairs = contacts.dropDuplicates(["registration_number", "mobile_number"])
-    counted = contacts.withColumn("numbers_seen", F.lit(0)).unionByName(
-        new_pairs.withColumn("numbers_seen", F.lit(1))
-    )
-
-    def write(transaction: Transaction, batch: DataFrame) -> None:
-        per_agent = batch.groupBy("registration_number").agg(
-            latest_of(STAMP, _TIE_BREAKERS).alias("latest"), F.sum("numbers_seen").alias("numbers_seen")
-        )
-        CURRENT_CONTACTS.upsert(transaction, per_agent.select("registration_number", "latest.*", "numbers_seen"))
-
-    return inbox.start("latest_contacts", counted, store, write)
+    contacts = inbox.read("mobile_numbers").dropna(subset="registration_number")
+    rows = contacts.select("registration_number", "mobile_number", "id", STAMP)
+    new_pairs = rows.dropDuplicates(["registration_number", "mobile_number"])
+    counted = rows.selectExpr("*", "0L AS numbers_seen").union(new_pairs.selectExpr("*", "1L"))
+    return inbox.start("latest_contacts", counted, store, upsert_into(CURRENT_CONTACTS))
 
 
 def stream_latest_contacts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -21,18 +21,24 @@ from brokerlake.sources.pages import (
 )
 from brokerlake.sources.store import Snapshot, TableStore, Transaction
 from brokerlake.sources.upsert import KeyedTable
-from brokerlake.streaming.inbox import Inbox
+from brokerlake.streaming.inbox import Inbox, replace_table, upsert_into
 from brokerlake.streaming.replay import replay
 
-FETCH_HEALTH = KeyedTable(
-    "fetch_health", ["feed", "window_start"], lambda row: utc_day(row["window_start"]).cast("string")
-)
-
+_HEALTH_FIGURES = ("page_count", "failed_pages", "records", "mean_latency_ms")
 _ITEM_COLUMNS = ("run_id", "item_number", "registration_number")
 _JOIN_SLOTS = 64
 _SLOT_SECONDS = 10
 
 
+def _arriving_figures() -> Column:
+    return F.min_by(F.struct(*_HEALTH_FIGURES), "is_stored")
+
+
+FETCH_HEALTH = KeyedTable(
+    "fetch_health", ["feed", "window_start"], lambda: utc_day("window_start").cast("string"), _arriving_figures
+)
+
+
 def append_page_records(transaction: Transaction, pages: DataFrame) -> None:
     """Append the pages' records to their feeds' tables, and set aside the pages that are no use.
 
@@ -54,21 +60,20 @@ def start_page_ingest(inbox: Inbox, store: TableStore) -> StreamingQuery:
 def health_windows(pages: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Pages, failures, records and mean latency per feed and window of request time."""
     has_failed = ~F.col("http_status").eqNullSafe(200) | (F.col("verdict") != "ok")
-    figures = {
-        "page_count": F.count("*"),
-        "failed_pages": F.count_if(has_failed),
-        "records": F.coalesce(F.sum("record_count"), F.lit(0)),
-        "mean_latency_ms": F.avg(elapsed_micros("requested_at", "received_at")) / 1000,
-    }
     windows = parse_page_ids(pages).groupBy("feed", F.window("requested_at", width))
-    totals = windows.agg(*(figure.alias(name) for name, figure in figures.items()))
-    return totals.select("feed", F.col("window.start").alias("window_start"), *figures)
+    totals = windows.agg(
+        F.count("*").alias("page_count"),
+        F.count_if(has_failed).alias("failed_pages"),
+        F.coalesce(F.sum("record_count"), F.lit(0)).alias("records"),
+        (F.avg(elapsed_micros("requested_at", "received_at")) / 1000).alias("mean_latency_ms"),
+    )
+    return totals.select("feed", F.col("window.start").alias("window_start"), *_HEALTH_FIGURES)
 
 
 def start_fetch_health(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Upsert into ``fetch_health`` the windows that each batch of pages changes."""
     windows = health_windows(inbox.read("feed_pages"))
-    return inbox.start("fetch_health", windows, store, FETCH_HEALTH.upsert, "update")
+    return inbox.start("fetch_health", windows, store, upsert_into(FETCH_HEALTH), "update")
 
 
 def work_sessions(log: DataFrame, gap: str = "60 seconds") -> DataFrame:
@@ -85,11 +90,8 @@ def work_sessions(log: DataFrame, gap: str = "60 seconds") -> DataFrame:
 
 def start_run_sessions(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Keep ``run_sessions`` current. It is replaced whole, as a late row can join two sessions."""
-
-    def write(transaction: Transaction, sessions: DataFrame) -> None:
-        transaction.replace("run_sessions", sessions)
-
-    return inbox.start("run_sessions", work_sessions(inbox.read("fetch_log")), store, write, "complete")
+    sessions = work_sessions(inbox.read("fetch_log"))
+    return inbox.start("run_sessions", sessions, store, replace_table("run_sessions"), "complete")
 
 
 def match_item_pages(log: DataFrame, pages: DataFrame) -> DataFrame:

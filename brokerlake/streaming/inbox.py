@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.feeds import FEEDS, stack_feeds
+from brokerlake.operators.lineage import cached
 from brokerlake.session import session_settings
 from brokerlake.sources.schemas import SCHEMAS
 from brokerlake.sources.store import TableStore, Transaction
+from brokerlake.sources.upsert import KeyedTable
+
+BatchWriter = Callable[[Transaction, DataFrame], object]
 
 BATCH_BYTES = 16 * 1024**3
 
@@ -20,6 +24,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -56,7 +61,7 @@ class Inbox:
         name: str,
         stream: DataFrame,
         store: TableStore,
-        write: Callable[[Transaction, DataFrame], object],
+        write: BatchWriter,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start a query that passes each batch of ``stream`` to ``write`` exactly once."""
@@ -71,9 +76,27 @@ class Inbox:
             return writer.start()
 
 
-def commit_once(
-    name: str, store: TableStore, write: Callable[[Transaction, DataFrame], object]
-) -> Callable[[DataFrame, int], None]:
+def append_to(table: str) -> BatchWriter:
+    """Write each batch by appending it to a table."""
+    return lambda transaction, batch: transaction.append(table, batch)
+
+
+def replace_table(table: str) -> BatchWriter:
+    """Write each batch as the whole of a table."""
+    return lambda transaction, batch: transaction.replace(table, batch)
+
+
+def upsert_into(table: KeyedTable) -> BatchWriter:
+    """Write each batch by merging it into a table, running the stream's stateful steps only once."""
+
+    def write(transaction: Transaction, batch: DataFrame) -> None:
+        with cached(batch) as rows:
+            table.upsert(transaction, rows)
+
+    return write
+
+
+def commit_once(name: str, store: TableStore, write: BatchWriter) -> Callable[[DataFrame, int], None]:
     """Wrap ``write`` so that a batch's number is committed with its rows, and a replay is ignored."""
     marker = f"stream: {name}"
 

@@ -12,11 +12,11 @@ from brokerlake.functions.parsing import stamp_time
 from brokerlake.models.fact import transaction_month
 from brokerlake.models.mart import Enrichment, with_regions
 from brokerlake.models.staging import type_deliveries
-from brokerlake.operators.lineage import cached, materialize
+from brokerlake.operators.lineage import cached
 from brokerlake.plans.incremental import merge_into_mart, read_monthly_mart
 from brokerlake.sources.store import TableStore, Transaction
 from brokerlake.sources.tables import read_deliveries, read_table
-from brokerlake.streaming.inbox import Inbox
+from brokerlake.streaming.inbox import Inbox, append_to, replace_table
 from brokerlake.streaming.replay import WAVES, replay
 
 QUIET_LIMIT = timedelta(days=35)
@@ -24,11 +24,8 @@ QUIET_LIMIT = timedelta(days=35)
 
 def start_first_seen(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append to ``first_seen`` the first row to arrive of each feed and id. Ids are kept for good."""
-
-    def write(transaction: Transaction, passed: DataFrame) -> None:
-        transaction.append("first_seen", passed)
-
-    return inbox.start("first_seen", inbox.deliveries().dropDuplicates(["id", "feed"]), store, write)
+    passed = inbox.deliveries().dropDuplicates(["id", "feed"])
+    return inbox.start("first_seen", passed, store, append_to("first_seen"))
 
 
 def _event_second() -> Column:
@@ -74,9 +71,8 @@ def start_expiring_dedup(inbox: Inbox, store: TableStore, quiet: timedelta = QUI
 
 
 def start_mart(inbox: Inbox, store: TableStore, enrichment: Enrichment) -> StreamingQuery:
-    """Upsert each batch into the monthly mart. The agents are prepared once, at the start."""
-    fixed = Enrichment(materialize(enrichment.profiles), enrichment.districts, enrichment.towns)
-    return inbox.start("mart", inbox.deliveries(), store, partial(merge_into_mart, enrichment=fixed))
+    """Upsert each batch into the monthly mart. A late row with an earlier stamp still wins."""
+    return inbox.start("mart", inbox.deliveries(), store, partial(merge_into_mart, enrichment=enrichment))
 
 
 def start_region_volume(
@@ -91,11 +87,7 @@ def start_region_volume(
         .groupBy("feed", "region", "month_start")
         .agg(F.count("*").alias("transaction_count"))
     )
-
-    def write(transaction: Transaction, totals: DataFrame) -> None:
-        transaction.replace("region_volume", totals)
-
-    return inbox.start("region_volume", counts, store, write, "complete")
+    return inbox.start("region_volume", counts, store, replace_table("region_volume"), "complete")
 
 
 def stream_first_seen(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
