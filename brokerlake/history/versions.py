@@ -55,7 +55,8 @@ def _linked_listings(directory: DataFrame) -> DataFrame:
         "before": F.when(was_listed, F.lag(F.struct(*TRACKED)).over(in_time)),
         "stays": F.lead("snapshot_date").over(in_time).eqNullSafe(F.col("next_date")),
     }
-    return listings(directory).join(calendar, "snapshot_date").withColumns(links)
+    # The calendar has at most one row per day, whatever the size of the directory.
+    return listings(directory).join(F.broadcast(calendar), "snapshot_date").withColumns(links)
 
 
 def _differs_from_before() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.functions.times import MICROS_PER_SECOND, elapsed_micros, floor_divide, utc_text
+from brokerlake.operators.dedup import drop_repeats
 from brokerlake.operators.ordering import first_gap, running_totals
 from brokerlake.sources.tables import read_table
 
@@ -12,7 +13,7 @@ ITEMS_PER_WRITE = 100
 
 def finished_items(log: DataFrame) -> DataFrame:
     """The logged items that finished, each once. Works on a table or a stream."""
-    return log.where(F.col("finished_at").isNotNull()).dropDuplicates(["run_id", "item_number"])
+    return drop_repeats(log.dropna(subset="finished_at"), ["run_id", "item_number"])
 
 
 def estimate_completion(log: DataFrame) -> DataFrame:

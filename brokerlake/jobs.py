@@ -8,8 +8,8 @@ from brokerlake.ingest import contacts, crawl, directory, progress, transactions
 from brokerlake.learning import districts, dormancy, fetch_time, forecast, segments
 from brokerlake.models import dimensions, fact, mart, staging
 from brokerlake.network import co_broking, identity
-from brokerlake.plans import compaction, refresh, warehouse
-from brokerlake.quality import landing, loads, values
+from brokerlake.plans import compaction, incremental, refresh, warehouse
+from brokerlake.quality import freshness, landing, loads, values
 from brokerlake.quality import models as model_quality
 from brokerlake.reports import agencies, agents, market
 from brokerlake.reports import transactions as transaction_reports
@@ -29,6 +29,7 @@ JOBS = (
     crawl.unnest_landed_pages,
     crawl.pending_requests,
     crawl.fetch_counts,
+    crawl.retry_outcomes,
     progress.running_eta,
     progress.run_restart_points,
     staging.stg_agents,
@@ -47,6 +48,9 @@ JOBS = (
     mart.mart_deduplicated,
     warehouse.build_warehouse,
     refresh.refresh_end_to_end,
+    incremental.update_fact,
+    incremental.update_records,
+    incremental.update_monthly_mart,
     compaction.raw_compaction,
     values.raw_value_rejects,
     values.raw_column_profile,
@@ -58,6 +62,7 @@ JOBS = (
     loads.dual_representation,
     landing.landing_reconciliation,
     landing.page_schema_drift,
+    freshness.agent_fetch_backlog,
     versions.agent_history,
     versions.directory_changes,
     agency_history.transactions_agency_as_of,

@@ -23,7 +23,7 @@ from brokerlake.models.staging import PHOTO_URL_PREFIX, stg_agents, stg_mobile_n
 from brokerlake.operators.joins import broadcast_if_small
 from brokerlake.operators.lineage import materialize
 from brokerlake.sources.store import TableStore
-from brokerlake.sources.tables import read_table
+from brokerlake.sources.tables import read_lookups
 
 MART_COLUMNS = (
     "transaction_id",
@@ -76,8 +76,7 @@ def with_regions(fact: DataFrame, districts: DataFrame, towns: DataFrame) -> Dat
 
 def read_regional_fact(spark: SparkSession, source: str) -> DataFrame:
     """The fact with each row's region and category."""
-    districts, towns = read_table(spark, source, "districts"), read_table(spark, source, "towns")
-    return with_regions(read_fact(spark, source), districts, towns)
+    return with_regions(read_fact(spark, source), *read_lookups(spark, source))
 
 
 def mart_dimensions(
@@ -85,10 +84,11 @@ def mart_dimensions(
 ) -> dict[str, DataFrame]:
     """The three dimensions that the full mart joins, by table name."""
     agents = stg_agents(spark, source, photo_url_prefix)
+    districts, towns = read_lookups(spark, source)
     return {
         "dim_agents": build_dim_agents(agents, stg_mobile_numbers(spark, source)),
-        "dim_districts": build_dim_districts(fact, read_table(spark, source, "districts")),
-        "dim_towns": build_dim_towns(fact, read_table(spark, source, "towns")),
+        "dim_districts": build_dim_districts(fact, districts),
+        "dim_towns": build_dim_towns(fact, towns),
     }
 
 
@@ -100,10 +100,11 @@ def build_mart(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     """
     district = F.coalesce("property_district_number", F.lit(NO_DISTRICT))
     town = F.coalesce("property_town", F.lit(NO_TOWN))
-    with_agents = fact.join(broadcast_if_small(dimensions["dim_agents"]), AGENT, "left")
-    return _join_regions(
-        with_agents, dimensions["dim_districts"], district, dimensions["dim_towns"], town
-    ).select(*MART_COLUMNS)
+    agents, districts, towns = (
+        broadcast_if_small(dimensions[name]) for name in ("dim_agents", "dim_districts", "dim_towns")
+    )
+    with_agents = fact.join(agents, AGENT, "left")
+    return _join_regions(with_agents, districts, district, towns, town).select(*MART_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -118,8 +119,7 @@ class Enrichment:
     def read(cls, spark: SparkSession, source: str) -> "Enrichment":
         """Prepare the tables once from a source's agents, contacts and lookups."""
         profiles = agent_profiles(stg_agents(spark, source), stg_mobile_numbers(spark, source))
-        districts, towns = read_table(spark, source, "districts"), read_table(spark, source, "towns")
-        return cls(broadcast_if_small(materialize(profiles)), districts, towns)
+        return cls(broadcast_if_small(materialize(profiles)), *read_lookups(spark, source))
 
     def apply(self, fact: DataFrame) -> DataFrame:
         """Widen fact rows one for one to the mart's columns. Any further columns follow those."""

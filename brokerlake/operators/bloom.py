@@ -8,6 +8,8 @@ one in a hundred absent values are mistaken for present. See Putze, Sanders and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerlake.operators.joins import broadcast_if_small
+
 _WORDS = tuple(f"word_{index}" for index in range(8))
 _BLOCK_BITS = 64 * len(_WORDS)
 
@@ -28,7 +30,7 @@ def size_filters(rows: DataFrame, group: str, value: str, bits_per_value: int =
 
 def build_filters(rows: DataFrame, sizes: DataFrame, group: str, value: str) -> DataFrame:
     """One row per group and used block, holding the bits of the non-null values."""
-    placed = rows.where(F.col(value).isNotNull()).join(sizes, group).withColumn("block", _block(value))
+    placed = rows.where(F.col(value).isNotNull()).join(broadcast_if_small(sizes), group).withColumn("block", _block(value))
     return placed.groupBy(group, "block").agg(*(F.bit_or(_bit(value, word)).alias(word) for word in _WORDS))
 
 
@@ -36,7 +38,7 @@ def probe_filters(
     rows: DataFrame, sizes: DataFrame, filters: DataFrame, group: str, value: str, result: str
 ) -> DataFrame:
     """Add the column ``result``, which is false only if the group certainly lacks the value."""
-    placed = rows.join(sizes, group, "left").withColumn("block", _block(value))
+    placed = rows.join(broadcast_if_small(sizes), group, "left").withColumn("block", _block(value))
     are_set = (F.col(word).bitwiseAND(_bit(value, word)) != 0 for word in _WORDS)
     is_present = F.coalesce(F.least(*are_set), F.lit(False))
     return placed.join(filters, [group, "block"], "left").select(*rows.columns, is_present.alias(result))

@@ -4,8 +4,10 @@ Spark plans a bounded ``row_number`` as a group limit on both sides of the shuff
 partition therefore sends at most ``count`` rows per key, however often the key occurs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,3 +34,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def latest_of(stamp: str, details: Sequence[str]) -> Column:
     """Aggregate a group to a struct of its greatest text ``stamp`` and the smallest details under it."""
     return F.min(F.struct(descending_key(stamp).alias("_recency"), *details, stamp)).dropFields("_recency")
+
+
+def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep any one row per key, in a table or in a stream.
+
+    For a stream, Spark shuffles every row to the task that holds its key's state. Repeats are
+    therefore first dropped inside each Arrow batch, so that a hot key cannot flood that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(len(batch))})
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    thinned = rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates(list(keys))

@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.unions import union_by_name
 
-BROADCAST_LIMIT_BYTES = 128 * 1024**2
+BROADCAST_LIMIT_SETTING = "spark.brokerlake.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
 
 # What a row takes in a broadcast table apart from its text: a header, and a slot per column.
 _ROW_BYTES = 48
 _COLUMN_BYTES = 16
 
 
-def broadcast_if_small(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a stored, flat table for broadcast if its rows take at most ``limit_bytes`` in memory.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored, flat table for broadcast if its rows fit the session's limit in memory.
 
     Spark goes by compressed file size and must therefore be far more careful. This measures the
-    rows with one scan. A session that has turned broadcasts off gets none.
+    rows with one scan.
     """
-    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(stored.columns)}L", *texts])
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit_bytes else stored
+    return F.broadcast(stored) if size <= limit else stored
 
 
 def join_dimension(

@@ -6,21 +6,23 @@ order of the batches, and a batch that is merged again changes nothing.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.feeds import DETAIL_FIELDS, STAMP
 from brokerlake.functions.times import load_month, month_label
 from brokerlake.models.fact import AGENT, FACT_COLUMNS, FACT_KEY
 from brokerlake.models.mart import MART_COLUMNS, Enrichment
-from brokerlake.models.staging import earliest_deliveries, type_deliveries
+from brokerlake.models.staging import type_deliveries
 from brokerlake.operators.dedup import latest_of
 from brokerlake.operators.joins import join_null_safe
-from brokerlake.sources.store import Snapshot, Transaction
+from brokerlake.sources.store import Snapshot, TableStore, Transaction
+from brokerlake.sources.tables import read_deliveries
 from brokerlake.sources.upsert import KeyedTable
 
 # Typing loses the raw text of date and district, on which ties between deliveries are decided.
 _RAW_TEXT = ("transactiondate", "district")
+_STORED_FACT = (*FACT_COLUMNS, "last_updated_at_utc", *_RAW_TEXT)
 
 # The staging order of deliveries, in the columns of a stored row.
 _STORED_ORDER = (
@@ -54,7 +56,7 @@ MONTHLY_MART = KeyedTable("monthly_mart", FACT_KEY, partial(month_label, "transa
 
 
 def _fact_rows(deliveries: DataFrame) -> DataFrame:
-    return type_deliveries(deliveries, *_RAW_TEXT).select(*FACT_COLUMNS, "last_updated_at_utc", *_RAW_TEXT)
+    return type_deliveries(deliveries, *_RAW_TEXT).select(*_STORED_FACT)
 
 
 def merge_into_fact(transaction: Transaction, deliveries: DataFrame) -> set[str]:
@@ -70,7 +72,7 @@ def read_merged_fact(snapshot: Snapshot) -> DataFrame:
 def merge_into_mart(transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment) -> set[str]:
     """Merge into the deduplicated mart, stored by transaction month; return the months changed.
 
-    Only entering rows are enriched. Stored rows keep the agent details that they were written with.
+    Only entering rows are enriched. Stored rows keep their details until :func:`reenrich_mart`.
     """
     return MONTHLY_MART.upsert(transaction, _fact_rows(deliveries), enrichment.apply)
 
@@ -80,12 +82,29 @@ def read_monthly_mart(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(MONTHLY_MART.name).select(*MART_COLUMNS)
 
 
-def refresh_mart_months(
-    transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment
-) -> DataFrame:
-    """Merge a load into the existing monthly mart, and report what became of each month."""
+def reenrich_mart(transaction: Transaction, enrichment: Enrichment) -> set[str]:
+    """Rewrite the months in which an agent's or a place's details are out of date, and return them."""
+    stored = transaction.read(MONTHLY_MART.name)
+    compared = enrichment.apply(stored.select(*FACT_COLUMNS, F.struct(*MART_COLUMNS).alias("stored")))
+    stale = compared.where(F.struct(*MART_COLUMNS) != F.col("stored"))
+    months = {row[0] for row in stale.select(MONTHLY_MART.partition()).distinct().collect()}
+    if months:
+        folders = transaction.partitions(MONTHLY_MART.name)
+        rows = transaction.retire(MONTHLY_MART.name, [folder for month in months for folder in folders[month]])
+        fresh = enrichment.apply(rows.select(*_STORED_FACT)).withColumn("part", MONTHLY_MART.partition())
+        transaction.add_to_partitions(MONTHLY_MART.name, fresh)
+    return months
+
+
+def refresh_mart_months(transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment) -> DataFrame:
+    """Bring the monthly mart in line with a new load and the current agents and lookups.
+
+    Returns each month's row count before and after, and whether its rows changed.
+    """
+    if MONTHLY_MART.name not in transaction:
+        merge_into_mart(transaction, deliveries.limit(0), enrichment)
     before = transaction.read(MONTHLY_MART.name).withColumn("is_after", F.lit(False))
-    rewritten = merge_into_mart(transaction, deliveries, enrichment)
+    rewritten = reenrich_mart(transaction, enrichment) | merge_into_mart(transaction, deliveries, enrichment)
     after = transaction.read(MONTHLY_MART.name).withColumn("is_after", F.lit(True))
     months = before.unionByName(after).groupBy(month_label("transaction_date").alias("transaction_month"))
     counts = months.agg(
@@ -109,3 +128,23 @@ def upsert_records(transaction: Transaction, deliveries: DataFrame) -> set[str]:
     stamps = (F.col(STAMP).alias(name) for name in ("first_stamp", "last_stamp"))
     records = deliveries.dropna(subset="id").select("feed", "id", "registrationnumber", *DETAIL_FIELDS, *stamps)
     return CURRENT_RECORDS.upsert(transaction, records)
+
+
+def update_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the source's deliveries into the target's stored fact."""
+    with TableStore(spark, target).transaction() as transaction:
+        merge_into_fact(transaction, read_deliveries(spark, source))
+        return read_merged_fact(transaction)
+
+
+def update_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Upsert the source's deliveries into the target's table of corrected records."""
+    with TableStore(spark, target).transaction() as transaction:
+        upsert_records(transaction, read_deliveries(spark, source))
+        return transaction.read(CURRENT_RECORDS.name)
+
+
+def update_monthly_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Refresh the target's monthly mart from the source, touching only the months that change."""
+    with TableStore(spark, target).transaction() as transaction:
+        return refresh_mart_months(transaction, read_deliveries(spark, source), Enrichment.read(spark, source))

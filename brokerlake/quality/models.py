@@ -13,7 +13,7 @@ from brokerlake.models.staging import stg_agents, stg_mobile_numbers
 from brokerlake.operators.dedup import first_per_key
 from brokerlake.operators.lineage import materialize
 from brokerlake.operators.unions import union_by_name
-from brokerlake.sources.tables import read_table
+from brokerlake.sources.tables import read_lookups
 
 _DISTRICT = "property_district_number"
 _LOCATION = "property_general_location"
@@ -123,5 +123,4 @@ def mart_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def unmapped_locations(spark: SparkSession, source: str) -> DataFrame:
     """List towns and districts that the lookups lack, with the likely intended town."""
-    districts, towns = read_table(spark, source, "districts"), read_table(spark, source, "towns")
-    return find_unmapped(read_fact(spark, source), districts, towns)
+    return find_unmapped(read_fact(spark, source), *read_lookups(spark, source))

@@ -28,10 +28,10 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def subfolders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The names of those subfolders of ``folder`` that have an entry called ``name``."""
-    system, pattern = _locate(spark, f"{folder}/*/{name}")
-    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

@@ -9,7 +9,7 @@ A store takes one writer at a time. A writer that finds its commit number taken
 """
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -18,12 +18,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from brokerlake.operators.lineage import scratch_folder
 from brokerlake.session import run_together
 from brokerlake.sources import files
 
+# A table or partition with more folders than this has the smaller half of them packed into one.
+MAX_FOLDERS = 32
+
 
 class MissingTableError(LookupError):
     """A table that a job needs is not there."""
@@ -58,13 +61,22 @@ class Snapshot:
         """All folders that make up the table."""
         return [folder for folders in self.partitions(table).values() for folder in folders]
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows. They stay readable whatever is committed later."""
-        schema, folders = self.schema(table), self.folders(table)
+    def read(self, table: str, hidden: Iterable[StructField] = ()) -> DataFrame:
+        """The table's rows, which stay readable whatever is committed later.
+
+        A write may have put ``hidden`` columns into its files without adding them to the table.
+        Those are read on request, and are null in the rows of other writes.
+        """
+        schema, folders = StructType([*self.schema(table), *hidden]), self.folders(table)
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
-        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(1).select(*blanks).limit(0)
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or abandoned writes, which may be removed once no job is running."""
+        used = {folder for table in self._tables for folder in self.folders(table)}
+        written = files.matches(self.spark, f"{self.root}/*/{{write=*,part=*/write=*}}")
+        return sorted(set(written) - used)
 
     def _entry(self, table: str) -> dict:
         if table not in self:
@@ -84,52 +96,44 @@ class Transaction(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folder = self._new_folder(table)
-        rows.write.parquet(folder)
-        self.adopt(table, [folder], rows.schema)
+        self.adopt(table, [self._write(f"{self.root}/{table}", rows)], rows.schema)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, creating it if need be. The schema never changes."""
+    def append(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> None:
+        """Add ``rows`` to the table, creating it if need be. Its schema never changes."""
+        visible = rows.drop(*hidden).schema
         if table not in self:
-            self.replace(table, rows)
-            return
+            self.adopt(table, [], visible)
         schema = self.schema(table)
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            if rows.isEmpty():
-                return
-            raise ValueError(f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}.")
-        folder = self._new_folder(table)
-        rows.select(*schema.names).write.parquet(folder)
-        self._entry(table)["partitions"][""].append(folder)
+        if {field.simpleString() for field in visible} == {field.simpleString() for field in schema}:
+            folder = self._write(f"{self.root}/{table}", rows.select(*schema.names, *hidden))
+            self._entry(table)["partitions"][""].append(folder)
+            self.repack(table)
+        elif not rows.isEmpty():
+            raise ValueError(f"{table} holds {schema.simpleString()}, not {visible.simpleString()}.")
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
         jobs = {table: partial(self.replace, table, rows) for table, rows in tables.items()}
         return run_together(self.spark, jobs)
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def append_all(self, tables: Mapping[str, DataFrame], hidden: Sequence[str] = ()) -> None:
         """Append to several tables side by side."""
-        jobs = {table: partial(self.append, table, rows) for table, rows in tables.items()}
+        jobs = {table: partial(self.append, table, rows, hidden) for table, rows in tables.items()}
         run_together(self.spark, jobs)
 
-    def add_to_partitions(self, table: str, rows: DataFrame, hidden: Iterable[str] = ()) -> dict[str, str]:
-        """Add each row to the partition named in its column ``part``; return the new folders.
-
-        ``hidden`` columns are written to the files, but don't become columns of the table.
-        """
-        folder = self._new_folder(table)
-        parent, _, write = folder.rpartition("/")
-        writer = rows.withColumn("write", F.lit(write.removeprefix("write="))).write
-        writer.mode("append").partitionBy("part", "write").parquet(parent)
-
-        schema = rows.drop("part", *hidden).schema.jsonValue()
-        partitions = self._tables.setdefault(table, {"schema": schema, "partitions": {}})["partitions"]
-        written = {}
-        for name in files.subfolders_holding(self.spark, parent, write):
-            part = unquote(name.removeprefix("part="))
-            written[part] = f"{parent}/{name}/{write}"
-            partitions.setdefault(part, []).append(written[part])
+    def add_to_partitions(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> dict[str, str]:
+        """Add each row to the partition named in its column ``part``, and return the new folders."""
+        parent, write = f"{self.root}/{table}", self._new_write()
+        rows.withColumn("write", F.lit(write)).write.parquet(parent, "append", ["part", "write"])
+        if table not in self:
+            self.adopt(table, [], rows.drop("part", *hidden).schema)
+        written = {
+            unquote(folder.split("/")[-2].removeprefix("part=")): folder
+            for folder in files.matches(self.spark, f"{parent}/part=*/write={write}")
+        }
+        for part, folder in written.items():
+            self._entry(table)["partitions"].setdefault(part, []).append(folder)
         return written
 
     def retire(self, table: str, folders: Collection[str]) -> DataFrame:
@@ -138,6 +142,15 @@ class Transaction(Snapshot):
             listed[:] = [folder for folder in listed if folder not in folders]
         return self.spark.read.schema(self.schema(table)).parquet(*folders)
 
+    def repack(self, table: str) -> None:
+        """Keep frequent small writes from piling up folders. Large folders are left alone."""
+        for part, folders in self._entry(table)["partitions"].items():
+            if len(folders) > MAX_FOLDERS:
+                folders.sort(key=partial(files.size, self.spark), reverse=True)
+                small = self.spark.read.parquet(*folders[MAX_FOLDERS // 2 :], mergeSchema=True)
+                parent = folders[0].rpartition("/")[0] if part else f"{self.root}/{table}"
+                folders[MAX_FOLDERS // 2 :] = [self._write(parent, small.hint("rebalance"))]
+
     def adopt(self, table: str, paths: Iterable[str], schema: StructType) -> None:
         """Make existing Parquet files the whole table, without copying or changing them."""
         folders = [files.absolute(self.spark, path) for path in paths]
@@ -151,8 +164,13 @@ class Transaction(Snapshot):
     def _state(self) -> str:
         return json.dumps({"tables": self._tables, "progress": self.progress}, sort_keys=True)
 
-    def _new_folder(self, table: str) -> str:
-        return f"{self.root}/{table}/write={self.version + 1:010d}-{uuid4().hex[:12]}"
+    def _new_write(self) -> str:
+        return f"{self.version + 1:010d}-{uuid4().hex[:12]}"
+
+    def _write(self, parent: str, rows: DataFrame) -> str:
+        folder = f"{parent}/write={self._new_write()}"
+        rows.write.parquet(folder)
+        return folder
 
 
 class TableStore:

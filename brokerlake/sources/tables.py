@@ -7,6 +7,7 @@ files, or as a table that one of the loads committed there.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlake.feeds import FEEDS, stack_feeds
 from brokerlake.session import run_together
@@ -14,6 +15,8 @@ from brokerlake.sources import files
 from brokerlake.sources.schemas import SCHEMAS
 from brokerlake.sources.store import MissingTableError, Snapshot
 
+_SMALL_LOOKUP_BYTES = 1024**2
+
 
 class MissingColumnError(LookupError):
     """A table lacks a declared column."""
@@ -45,6 +48,16 @@ def read_deliveries(spark: SparkSession, source: str, feeds: Iterable[str] = FEE
     return stack_feeds({feed: read_table(spark, source, feed) for feed in feeds})
 
 
+def read_lookups(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The district and town lookups, each marked for broadcast if it is as small as it should be."""
+
+    def read(table: str) -> DataFrame:
+        lookup = read_table(spark, source, table)
+        return F.broadcast(lookup) if table_size(spark, source, table) <= _SMALL_LOOKUP_BYTES else lookup
+
+    return read("districts"), read("towns")
+
+
 def require_tables(spark: SparkSession, source: str, tables: Iterable[str]) -> None:
     """Fail if a table or a column is missing. A declared schema would read the column as null."""
 

@@ -16,9 +16,6 @@ from brokerlake.sources.store import Transaction
 # The most 8-byte key hashes that are broadcast to pick the stored rows that a batch may change.
 _MAX_PROBE_KEYS = 2_000_000
 
-# A partition that has gathered this many folders is packed into one by the next merge to touch it.
-_MAX_FOLDERS = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -60,7 +57,7 @@ class KeyedTable:
             replaced = broadcast_if_small(replacing.select(*self.keys))
             kept = join_null_safe(transaction.retire(self.name, stale), replaced, self.keys, "left_anti")
             transaction.add_to_partitions(self.name, kept.withColumn("part", self.partition()))
-        self._repack(transaction)
+        transaction.repack(self.name)
         return outdated | set(entered)
 
     def _changes(self, transaction: Transaction, batch: DataFrame) -> DataFrame:
@@ -86,10 +83,3 @@ class KeyedTable:
         key_hash = F.xxhash64(*self.keys)
         probe = F.broadcast(batch.select(key_hash.alias("_probe")))
         return stored.join(probe, key_hash == F.col("_probe"), "left_semi")
-
-    def _repack(self, transaction: Transaction) -> None:
-        partitions = transaction.partitions(self.name).values()
-        crowded = [folder for folders in partitions if len(folders) > _MAX_FOLDERS for folder in folders]
-        if crowded:
-            rows = transaction.retire(self.name, crowded).withColumn("part", self.partition())
-            transaction.add_to_partitions(self.name, rows.hint("rebalance", "part"))

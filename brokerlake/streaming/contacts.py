@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.feeds import STAMP
 from brokerlake.functions.times import load_month
-from brokerlake.operators.dedup import latest_of
+from brokerlake.operators.dedup import drop_repeats, latest_of
 from brokerlake.sources.store import TableStore
 from brokerlake.sources.upsert import KeyedTable
 from brokerlake.streaming.inbox import Inbox, upsert_into
@@ -32,7 +32,7 @@ def start_latest_contacts(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """
     contacts = inbox.read("mobile_numbers").dropna(subset="registration_number")
     rows = contacts.select("registration_number", "mobile_number", "id", STAMP)
-    new_pairs = rows.dropDuplicates(["registration_number", "mobile_number"])
+    new_pairs = drop_repeats(rows, ["registration_number", "mobile_number"])
     counted = rows.selectExpr("*", "0L AS numbers_seen").union(new_pairs.selectExpr("*", "1L"))
     return inbox.start("latest_contacts", counted, store, upsert_into(CURRENT_CONTACTS))
 

@@ -6,8 +6,9 @@ Pages and log rows can land days late and still count, so none of these sets a w
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from brokerlake.feeds import FEEDS, STAMP, split_feeds, stack_feeds
+from brokerlake.feeds import FEEDS, RECORD_KEYS, STAMP, split_feeds, stack_feeds
 from brokerlake.functions.times import elapsed_micros, utc_day, utc_text
 from brokerlake.ingest.progress import finished_items
 from brokerlake.operators.lineage import cached
@@ -24,6 +25,9 @@ from brokerlake.sources.upsert import KeyedTable
 from brokerlake.streaming.inbox import Inbox, replace_table, upsert_into
 from brokerlake.streaming.replay import replay
 
+# Where a streamed record came from. It is hidden, so that batch loads can share the raw tables.
+PAGE_ORIGIN = StructType().add("page_id", "long").add("page_position", "integer")
+
 _HEALTH_FIGURES = ("page_count", "failed_pages", "records", "mean_latency_ms")
 _ITEM_COLUMNS = ("run_id", "item_number", "registration_number")
 _JOIN_SLOTS = 64
@@ -48,8 +52,8 @@ def append_page_records(transaction: Transaction, pages: DataFrame) -> None:
     is_loadable = is_usable() & F.col("feed").isin(*FEEDS)
     slimmed = parse_pages(pages).withColumns({STAMP: stamp, "body": F.when(~is_loadable, F.col("body"))})
     with cached(slimmed) as parsed:
-        quarantined = parsed.where(~is_loadable).select(*QUARANTINE_COLUMNS)
-        transaction.append_all({**split_feeds(page_records(parsed, STAMP)), "quarantined_pages": quarantined})
+        transaction.append_all(split_feeds(page_records(parsed, STAMP)), hidden=PAGE_ORIGIN.names)
+        transaction.append("quarantined_pages", parsed.where(~is_loadable).select(*QUARANTINE_COLUMNS))
 
 
 def start_page_ingest(inbox: Inbox, store: TableStore) -> StreamingQuery:
@@ -146,9 +150,8 @@ def read_item_pages(stored: Snapshot) -> DataFrame:
 def stream_page_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn arriving pages into rows of the four raw tables, exactly once across restarts."""
     stored = replay(spark, source, target, ["feed_pages"], start_page_ingest).snapshot()
-    origin = ("page_id", "page_position")
-    records = stack_feeds({feed: stored.read(feed) for feed in FEEDS}, *origin)
-    return records.select(*origin, *records.drop(*origin).columns)
+    records = stack_feeds({feed: stored.read(feed, PAGE_ORIGIN) for feed in FEEDS}, *PAGE_ORIGIN.names)
+    return records.select(*PAGE_ORIGIN.names, "feed", *RECORD_KEYS, "registrationnumber", STAMP)
 
 
 def stream_fetch_health(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -12,10 +12,11 @@ from brokerlake.functions.parsing import stamp_time
 from brokerlake.models.fact import transaction_month
 from brokerlake.models.mart import Enrichment, with_regions
 from brokerlake.models.staging import type_deliveries
+from brokerlake.operators.dedup import drop_repeats
 from brokerlake.operators.lineage import cached
 from brokerlake.plans.incremental import merge_into_mart, read_monthly_mart
 from brokerlake.sources.store import TableStore, Transaction
-from brokerlake.sources.tables import read_deliveries, read_table
+from brokerlake.sources.tables import read_deliveries, read_lookups
 from brokerlake.streaming.inbox import Inbox, append_to, replace_table
 from brokerlake.streaming.replay import WAVES, replay
 
@@ -24,7 +25,7 @@ QUIET_LIMIT = timedelta(days=35)
 
 def start_first_seen(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append to ``first_seen`` the first row to arrive of each feed and id. Ids are kept for good."""
-    passed = inbox.deliveries().dropDuplicates(["id", "feed"])
+    passed = drop_repeats(inbox.deliveries(), ["id", "feed"])
     return inbox.start("first_seen", passed, store, append_to("first_seen"))
 
 
@@ -82,8 +83,7 @@ def start_region_volume(
     typed = with_regions(type_deliveries(inbox.deliveries(), "feed"), districts, towns)
     placed = typed.select("transaction_id", "feed", F.col("property_region").alias("region"), transaction_month())
     counts = (
-        placed.dropna(subset=["transaction_id", "month_start"])
-        .dropDuplicates()
+        drop_repeats(placed.dropna(subset=["transaction_id", "month_start"]), placed.columns)
         .groupBy("feed", "region", "month_start")
         .agg(F.count("*").alias("transaction_count"))
     )
@@ -111,5 +111,6 @@ def stream_mart(spark: SparkSession, source: str, target: str | None = None) ->
 
 def stream_region_volume(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Live monthly counts per feed and region that re-deliveries don't inflate."""
-    lookups = {table: read_table(spark, source, table) for table in ("districts", "towns")}
-    return replay(spark, source, target, FEEDS, partial(start_region_volume, **lookups)).read("region_volume")
+    districts, towns = read_lookups(spark, source)
+    job = partial(start_region_volume, districts=districts, towns=towns)
+    return replay(spark, source, target, FEEDS, job).read("region_volume")

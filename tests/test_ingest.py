@@ -61,10 +61,10 @@ def test_a_load_stopped_between_two_tables_resumes_without_loss_or_repeats(spark
     start = partial(load_transactions, agents, pages, store, name="may", agents_per_commit=2)
     append = Transaction.append
 
-    def append_until_the_disk_fills(transaction, table, frame):
+    def append_until_the_disk_fills(transaction, table, *batch):
         if transaction.version == 1 and table == "private_sale":
             raise OSError("disk full")
-        append(transaction, table, frame)
+        append(transaction, table, *batch)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(Transaction, "append", append_until_the_disk_fills)

@@ -17,11 +17,10 @@ from brokerlake.plans.compaction import collapse_deliveries, raw_compaction, ver
 from brokerlake.plans.refresh import refresh_end_to_end
 from brokerlake.plans.warehouse import LAYERS, UnreadableValuesError, build_warehouse
 from brokerlake.quality.values import raw_value_rejects
-from brokerlake.sources import upsert
 from brokerlake.sources.store import MissingTableError
 from brokerlake.sources.tables import MissingColumnError, read_deliveries, read_table
 from tests.odd_register import SNAPSHOTS, build_odd_register
-from tests.support import assert_matches_definition, assert_same_rows, delivery, rows, run_sql
+from tests.support import agent, assert_matches_definition, assert_same_rows, delivery, rows, run_sql
 
 
 def test_a_rebuild_replaces_every_published_model(spark, source, odd, store):
@@ -94,8 +93,8 @@ def test_merged_batches_equal_a_rebuild_and_a_replay_changes_nothing(spark, odd,
 
 
 def test_large_batches_and_repacked_partitions_give_the_same_fact(spark, odd, store, monkeypatch):
-    monkeypatch.setattr(upsert, "_MAX_PROBE_KEYS", 0)
-    monkeypatch.setattr(upsert, "_MAX_FOLDERS", 1)
+    monkeypatch.setattr("brokerlake.sources.upsert._MAX_PROBE_KEYS", 0)
+    monkeypatch.setattr("brokerlake.sources.store.MAX_FOLDERS", 1)
     for is_old in (False, True):
         with store.transaction() as transaction:
             batch = read_deliveries(spark, odd).where((F.col(STAMP) < "2024-01-05 01:00:00 ") == is_old)
@@ -140,6 +139,17 @@ def test_a_refresh_touches_only_the_months_that_change(spark, source, store):
     assert store.snapshot().version == 2
 
 
+def test_a_changed_agent_rewrites_only_the_months_of_its_deals(spark, source, store):
+    deals = [delivery(f"t{month}", f"R{month}", transactiondate=f"2023-0{month}-01") for month in (1, 2)]
+    incremental.update_monthly_mart(spark, source(hdb_resale=deals, agents=[agent("R1")]), store.root)
+
+    renamed = source(hdb_resale=deals, agents=[agent("R1", currentea="Oak Homes")])
+    report = incremental.update_monthly_mart(spark, renamed, store.root)
+    assert rows(report) == [("2023-01", 1, 1, True), ("2023-02", 1, 1, False)]
+    assert_matches_definition(incremental.read_monthly_mart(store.snapshot()), renamed, "mart_deduplicated")
+    assert [folder.split("/")[-2] for folder in store.snapshot().unused_folders()] == ["part=2023-01"]
+
+
 def test_compaction_leaves_the_fact_unchanged(spark, odd, store):
     raw_compaction(spark, odd, store.root)
     assert_matches_definition(read_fact(spark, store.root), odd, "fact_property_transactions")

@@ -9,7 +9,12 @@ from brokerlake.jobs import JOBS
 from brokerlake.models.fact import read_fact
 from brokerlake.models.mart import build_mart, mart_dimensions
 from brokerlake.operators.dedup import first_per_key
-from brokerlake.operators.joins import broadcast_if_small, join_dimension, left_join_many
+from brokerlake.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    broadcast_if_small,
+    join_dimension,
+    left_join_many,
+)
 from brokerlake.session import session_settings
 from brokerlake.sources.pages import page_records, parse_pages
 from brokerlake.sources.tables import read_table
@@ -54,10 +59,9 @@ def test_the_mart_does_not_shuffle_the_fact_when_the_dimensions_are_small(spark,
 
 
 def test_a_side_is_broadcast_only_under_the_limit(spark, skewed):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        keys = spark.range(1000).toDF("key")
-        assert "Broadcast" in plan(skewed.join(broadcast_if_small(keys), "key"))
-        assert "Broadcast" not in plan(skewed.join(broadcast_if_small(keys, limit_bytes=1000), "key"))
+    with session_settings(spark, {**AS_IF_LARGE, BROADCAST_LIMIT_SETTING: "10000"}):
+        assert "Broadcast" in plan(skewed.join(broadcast_if_small(spark.range(100).toDF("key")), "key"))
+        assert "Broadcast" not in plan(skewed.join(broadcast_if_small(spark.range(999).toDF("key")), "key"))
 
 
 def test_a_hot_key_is_split_when_joined_to_a_ranked_dimension(spark, skewed):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
 
 from brokerlake.feeds import STAMP
 from brokerlake.operators.lineage import shared_folder
@@ -52,6 +53,21 @@ def test_the_second_of_two_overlapping_writers_fails(spark, store):
     assert store.read("table").count() == 1
 
 
+def test_small_appends_are_packed_and_keep_their_hidden_columns(spark, store, monkeypatch):
+    monkeypatch.setattr("brokerlake.sources.store.MAX_FOLDERS", 2)
+    store.replace("table", spark.range(10, 5000))
+    [large] = store.snapshot().folders("table")
+    for id in range(2):
+        with store.transaction() as transaction:
+            transaction.append("table", spark.sql(f"SELECT {id}L AS id, 'late' AS note"), hidden=["note"])
+
+    stored = store.snapshot()
+    assert large in stored.folders("table") and len(stored.folders("table")) == 2
+    assert rows(stored.read("table", StructType().add("note", "string")).dropna()) == [(0, "late"), (1, "late")]
+    assert stored.read("table").count() == 4992 and stored.read("table").columns == ["id"]
+    assert len(stored.unused_folders()) == 2
+
+
 def test_stamped_write_modes(spark, store):
     def write(day, frame, **mode):
         with store.transaction() as transaction:
