@@ -39,5 +39,6 @@ def start_latest_contacts(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
 def stream_latest_contacts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Maintain each agent's current mobile number and how many numbers it has had."""
-    store = replay(spark, source, target, ["mobile_numbers"], start_latest_contacts)
+    store = TableStore(spark, target)
+    replay(source, store, ["mobile_numbers"], start_latest_contacts)
     return store.read(CURRENT_CONTACTS.name)

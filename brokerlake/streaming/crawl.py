@@ -149,22 +149,29 @@ def read_item_pages(stored: Snapshot) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn arriving pages into rows of the four raw tables, exactly once across restarts."""
-    stored = replay(spark, source, target, ["feed_pages"], start_page_ingest).snapshot()
+    store = TableStore(spark, target)
+    replay(source, store, ["feed_pages"], start_page_ingest)
+    stored = store.snapshot()
     records = stack_feeds({feed: stored.read(feed, PAGE_ORIGIN) for feed in FEEDS}, *PAGE_ORIGIN.names)
     return records.select(*PAGE_ORIGIN.names, "feed", *RECORD_KEYS, "registrationnumber", STAMP)
 
 
 def stream_fetch_health(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Monitor the crawl: requests, failures, records and latency per feed and five minutes."""
-    return replay(spark, source, target, ["feed_pages"], start_fetch_health).read(FETCH_HEALTH.name)
+    store = TableStore(spark, target)
+    replay(source, store, ["feed_pages"], start_fetch_health)
+    return store.read(FETCH_HEALTH.name)
 
 
 def stream_run_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split each run's progress into stretches of steady work, so that stalls show."""
-    return replay(spark, source, target, ["fetch_log"], start_run_sessions).read("run_sessions")
+    store = TableStore(spark, target)
+    replay(source, store, ["fetch_log"], start_run_sessions)
+    return store.read("run_sessions")
 
 
 def stream_item_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Catch agents logged as done whose responses never landed properly."""
-    store = replay(spark, source, target, ["fetch_log", "feed_pages"], start_item_pages)
+    store = TableStore(spark, target)
+    replay(source, store, ["fetch_log", "feed_pages"], start_item_pages)
     return read_item_pages(store.snapshot())

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brokerlake.feeds import STAMP
+from brokerlake.functions.parsing import stamp_time
 from brokerlake.session import run_together
 from brokerlake.sources import files
 from brokerlake.sources.store import TableStore
@@ -18,22 +20,36 @@ StreamingJob = Callable[[Inbox, TableStore], StreamingQuery]
 WAVES = 3
 
 
+def load_second() -> Column:
+    """A raw row's load time in seconds since the epoch; null if its stamp is unreadable."""
+    return F.unix_seconds(F.expr(stamp_time(STAMP)))
+
+
+def waves_by_load_time(raw: DataFrame) -> Column:
+    """Number the waves by cutting the time over which ``raw`` was loaded into equal periods."""
+    stamps = raw.select(STAMP).distinct()
+    first, last = stamps.agg(F.min(load_second()), F.max(load_second())).first()
+    if first is None:
+        return F.lit(0)
+    return F.coalesce(F.floor((load_second() - first) * WAVES / (last - first + 1)), F.lit(0))
+
+
 def replay(
-    spark: SparkSession,
     source: str,
-    target: str | None,
+    store: TableStore,
     tables: Iterable[str],
     job: StreamingJob,
     wave: Column | None = None,
-) -> TableStore:
-    """Copy ``tables`` to ``<target>/_inbox`` in waves, and let ``job`` catch up after each.
+    batch_bytes: int | None = BATCH_BYTES,
+) -> None:
+    """Copy ``tables`` to the store's ``_inbox`` in waves, and let ``job`` catch up after each.
 
     The job stops after every wave and starts again from its saved progress, as it does under a
-    scheduler. Rows arrive in no particular order, unless ``wave`` numbers each row's wave from 0.
-    Every wave is then a single batch, so that the order holds.
+    scheduler. ``wave`` numbers each row's wave from 0; by default rows are dealt out by hash.
+    Within a wave there is no order, so a job that needs one must take waves as single batches.
     """
-    store = TableStore(spark, target)
-    inbox = Inbox(spark, f"{store.root}/_inbox", batch_bytes=BATCH_BYTES if wave is None else None)
+    spark = store.spark
+    inbox = Inbox(spark, f"{store.root}/_inbox", batch_bytes=batch_bytes)
     if files.exists(spark, inbox.folder):
         raise FileExistsError(f"{store.root} has been backfilled before; a second replay would repeat rows.")
     stored = {table: read_table(spark, source, table) for table in tables}
@@ -45,4 +61,3 @@ def replay(
     for number in range(WAVES):
         run_together(spark, {table: partial(deliver, table, number) for table in stored})
         job(inbox, store).awaitTermination()
-    return store

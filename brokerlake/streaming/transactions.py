@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brokerlake.feeds import FEEDS, STAMP
-from brokerlake.functions.parsing import stamp_time
+from brokerlake.feeds import FEEDS
 from brokerlake.models.fact import transaction_month
 from brokerlake.models.mart import Enrichment, with_regions
 from brokerlake.models.staging import type_deliveries
@@ -18,7 +17,7 @@ from brokerlake.plans.incremental import merge_into_mart, read_monthly_mart
 from brokerlake.sources.store import TableStore, Transaction
 from brokerlake.sources.tables import read_deliveries, read_lookups
 from brokerlake.streaming.inbox import Inbox, append_to, replace_table
-from brokerlake.streaming.replay import WAVES, replay
+from brokerlake.streaming.replay import load_second, replay, waves_by_load_time
 
 QUIET_LIMIT = timedelta(days=35)
 
@@ -29,10 +28,6 @@ def start_first_seen(inbox: Inbox, store: TableStore) -> StreamingQuery:
     return inbox.start("first_seen", passed, store, append_to("first_seen"))
 
 
-def _event_second() -> Column:
-    return F.unix_seconds(F.expr(stamp_time(STAMP)))
-
-
 def pass_after_silence(transaction: Transaction, deliveries: DataFrame, quiet: timedelta) -> None:
     """Append a batch's first sightings to ``passed_ids``, and update ``recent_ids``.
 
@@ -44,7 +39,7 @@ def pass_after_silence(transaction: Transaction, deliveries: DataFrame, quiet: t
     last matters to the next, so an id has one row per span however often it is delivered.
     """
     limit = int(quiet.total_seconds())
-    sightings = deliveries.select("id", "feed", _event_second().alias("second")).dropna()
+    sightings = deliveries.select("id", "feed", load_second().alias("second")).dropna()
     events = sightings.withColumn("remembered", F.lit(None).cast("long"))
     if "recent_ids" in transaction:
         events = events.unionByName(transaction.read("recent_ids").withColumn("remembered", F.col("second")))
@@ -92,25 +87,34 @@ def start_region_volume(
 
 def stream_first_seen(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Drop re-delivered transactions as they arrive, passing each on once."""
-    return replay(spark, source, target, FEEDS, start_first_seen).read("first_seen")
+    store = TableStore(spark, target)
+    replay(source, store, FEEDS, start_first_seen)
+    return store.read("first_seen")
 
 
 def stream_expiring_dedup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Suppress re-deliveries with bounded memory, by forgetting an id after 35 quiet days."""
-    stamps = read_deliveries(spark, source).select(STAMP).distinct()
-    first, last = (second or 0 for second in stamps.agg(F.min(_event_second()), F.max(_event_second())).first())
-    wave = F.coalesce(F.floor((_event_second() - first) * WAVES / (last - first + 1)), F.lit(0))
-    return replay(spark, source, target, FEEDS, start_expiring_dedup, wave).read("passed_ids")
+    store = TableStore(spark, target)
+    wave = waves_by_load_time(read_deliveries(spark, source))
+    replay(source, store, FEEDS, start_expiring_dedup, wave, batch_bytes=None)
+    return store.read("passed_ids")
 
 
 def stream_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep a wide table with one row per transaction current while raw transactions stream in."""
+    """Keep a wide table with one row per transaction current while raw transactions stream in.
+
+    Any order of arrival gives the same table. The backfill goes by load time because stored rows
+    are then seldom replaced.
+    """
+    store = TableStore(spark, target)
     job = partial(start_mart, enrichment=Enrichment.read(spark, source))
-    return read_monthly_mart(replay(spark, source, target, FEEDS, job).snapshot())
+    replay(source, store, FEEDS, job, waves_by_load_time(read_deliveries(spark, source)))
+    return read_monthly_mart(store.snapshot())
 
 
 def stream_region_volume(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Live monthly counts per feed and region that re-deliveries don't inflate."""
+    store = TableStore(spark, target)
     districts, towns = read_lookups(spark, source)
-    job = partial(start_region_volume, districts=districts, towns=towns)
-    return replay(spark, source, target, FEEDS, job).read("region_volume")
+    replay(source, store, FEEDS, partial(start_region_volume, districts=districts, towns=towns))
+    return store.read("region_volume")

@@ -1,15 +1,19 @@
 """Streams across restarts, replayed batches and late rows. The phone numbers are made up."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from brokerlake.feeds import FEEDS
+from brokerlake.models.mart import Enrichment
+from brokerlake.plans.incremental import read_monthly_mart
 from brokerlake.sources.store import Transaction
 from brokerlake.sources.tables import read_deliveries, read_table
 from brokerlake.streaming import contacts, crawl, transactions
 from brokerlake.streaming.inbox import Inbox
+from brokerlake.streaming.replay import replay
 from tests.support import CRAWL_START, assert_matches_definition, body_of, contact, delivery, page, rows
 
 
@@ -98,8 +102,13 @@ def test_every_sighting_restarts_the_clock_and_quiet_ids_are_forgotten(deliver,
     assert rows(store.read("recent_ids"), "id") == [("kept",)]
 
 
-def test_the_streamed_mart_equals_the_rebuilt_one(spark, odd):
-    assert_matches_definition(transactions.stream_mart(spark, odd), odd, "mart_deduplicated")
+def test_the_streamed_mart_equals_the_rebuilt_one(spark, sample):
+    assert_matches_definition(transactions.stream_mart(spark, sample), sample, "mart_deduplicated")
+
+
+def test_the_streamed_mart_does_not_depend_on_the_order_of_arrival(spark, odd, store):
+    replay(odd, store, FEEDS, partial(transactions.start_mart, enrichment=Enrichment.read(spark, odd)))
+    assert_matches_definition(read_monthly_mart(store.snapshot()), odd, "mart_deduplicated")
 
 
 def test_a_late_item_joins_two_sessions(deliver, store):
