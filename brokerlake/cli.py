@@ -6,12 +6,13 @@ A job's parameters after ``spark`` and ``source`` become its options, and its do
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args, get_origin
 
 from brokerlake.jobs import JOBS
 from brokerlake.session import build_session
+from brokerlake.streaming.follow import STREAMS, follow
 
 
 def _option(parameter: inspect.Parameter) -> dict:
@@ -34,24 +35,35 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="brokerlake")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for job in JOBS:
-        description = inspect.getdoc(job)
+
+    def add_command(job: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
+        return command
+
+    for job in JOBS:
+        command = add_command(job)
         command.add_argument("source", help="the folder of the input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; default: show it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+
+    command = add_command(follow)
+    command.add_argument("stream", choices=STREAMS)
+    command.add_argument("target", help="the folder of the stream's inbox, state and tables")
+    command.add_argument("--source", help="the folder of the agents and lookups; default: the target")
+    command.add_argument("--interval", help="such as '1 minute'; default: stop once caught up")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    job, output = options.pop("job"), options.pop("output", None)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)
-    else:
+    elif result is not None:
         result.show()

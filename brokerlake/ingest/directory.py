@@ -1,4 +1,4 @@
-"""The register's directory: load its agents and page through it."""
+"""The register's directory: fetch it, load its agents and page through it."""
 
 from datetime import date, datetime
 
@@ -8,13 +8,44 @@ from pyspark.sql import functions as F
 from brokerlake.functions.text import ascii_lower
 from brokerlake.ingest.defaults import AGENT_PROFILE, LOAD_CLOCK, NAME_FILTER
 from brokerlake.operators.ordering import paginate
-from brokerlake.sources.pages import PAGE_SIZE
-from brokerlake.sources.schemas import PROFILE_FIELDS
+from brokerlake.sources.pages import PAGE_SIZE, parse_pages, record_type
+from brokerlake.sources.remote import Fetch, fetch_pages
+from brokerlake.sources.schemas import PROFILE_KEYS, SCHEMAS
 from brokerlake.sources.stamped import write_stamped
 from brokerlake.sources.store import TableStore
 from brokerlake.sources.tables import read_table
 
 
+def fetch_directory(
+    spark: SparkSession,
+    fetch: Fetch,
+    snapshot: date,
+    name_filter: str = NAME_FILTER,
+    profile_type: int = AGENT_PROFILE,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Page through the live directory, asked for as the feed ``directory``, into one snapshot.
+
+    Any page that is not ok fails the job, because a partial snapshot would drop agents.
+    """
+    query = {"sortAscFlag": True, "sort": "name", "name": name_filter, "profileType": profile_type}
+    request = spark.sql("SELECT '' AS registration_number, 'directory' AS feed")
+    pages = fetch_pages(request, fetch, snapshot.toordinal(), page_size, query=query)
+    parsed = parse_pages(pages, record_type([*PROFILE_KEYS.values(), "contactNumber"]))
+
+    is_full = F.coalesce(F.col("record_count") >= page_size, F.lit(False))
+    last_page, verdict = parsed.where(~is_full).agg(F.min(F.struct("page_number", "verdict"))).first()[0]
+    if verdict != "ok":
+        raise RuntimeError(f"Page {last_page} of the directory is unusable: {verdict}.")
+    return (
+        parsed.where(F.col("page_number") <= last_page)
+        .select(F.inline("records"))
+        .toDF(*PROFILE_KEYS, "contactnumber")
+        .withColumns({"profiletype": F.lit(profile_type), "snapshot_date": F.lit(snapshot)})
+        .select(*SCHEMAS["directory_entries"].names)
+    )
+
+
 def snapshot_span(directory: DataFrame) -> tuple[date | None, date | None]:
     """The earliest and the latest snapshot date; both are None for an empty directory."""
     earliest, latest = directory.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
@@ -45,7 +76,7 @@ def replace_agents(
     matches = ascii_lower("name").contains(ascii_lower(F.lit(name_filter)))
     entries = snapshot_entries(directory, snapshot, profile_type).where(matches)
     with store.transaction() as transaction:
-        write_stamped(transaction, "agents", entries.select(*PROFILE_FIELDS), clock=clock)
+        write_stamped(transaction, "agents", entries.select(*PROFILE_KEYS), clock=clock)
 
 
 def load_agent_directory(

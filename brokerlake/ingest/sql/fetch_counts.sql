@@ -1,8 +1,8 @@
--- uses: judged_pages
+-- uses: checked_pages
 WITH latest AS (
     SELECT run_id, feed, registration_number, page_number, verdict, record_count,
            count(*) OVER page AS attempts
-    FROM judged_pages
+    FROM checked_pages
     WINDOW page AS (PARTITION BY run_id, feed, registration_number, page_number)
     QUALIFY 1 = row_number() OVER (page ORDER BY requested_at DESC, page_id DESC)
 )

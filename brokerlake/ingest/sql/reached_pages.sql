@@ -1,8 +1,8 @@
 -- The latest attempt at each page that paging from 1 gets to: all pages before it are full.
--- uses: judged_pages
+-- uses: checked_pages
 WITH latest AS (
     SELECT page_id, feed, registration_number, page_number, verdict, record_count
-    FROM judged_pages
+    FROM checked_pages
     WHERE page_number >= 1
       AND feed IN ('hdb_resale', 'hdb_rental', 'private_rental', 'private_sale')
     QUALIFY 1 = row_number() OVER (

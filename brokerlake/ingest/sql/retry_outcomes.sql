@@ -1,10 +1,10 @@
--- uses: judged_pages
+-- uses: checked_pages
 WITH attempted AS (
     SELECT feed,
            first(verdict ORDER BY requested_at, page_id) AS first_verdict,
            count(*) AS attempts,
            (epoch_us(min(requested_at) FILTER (verdict = 'ok')) - epoch_us(min(requested_at))) / 1e6 AS wait
-    FROM judged_pages
+    FROM checked_pages
     GROUP BY feed, registration_number, page_number
 )
 SELECT feed, first_verdict,

@@ -1,4 +1,4 @@
--- uses: judged_pages
+-- uses: checked_pages
 WITH flat AS (
     SELECT page_id, feed, registration_number, received_at,
            unnest(records) AS record,
@@ -6,7 +6,7 @@ WITH flat AS (
            feed IN ('hdb_resale', 'hdb_rental') AS is_hdb,
            feed IN ('private_rental', 'private_sale') AS is_private,
            is_hdb OR is_private AS is_known
-    FROM judged_pages
+    FROM checked_pages
 )
 SELECT page_id, page_position, feed, registration_number AS registrationnumber, received_at,
        CASE WHEN is_known THEN record ->> 'id' END AS id,

@@ -39,7 +39,9 @@ def forecast_volumes(fact: DataFrame, year: int, history_years: int = 5) -> Data
     )
     cells = placed.groupBy(*placed.columns).count()
     counts = materialize(cells.where(F.col("area").isNotNull() & age.between(0, history_years)))
-    recent_weight = F.sum(F.when(age > 0, F.col("count") * F.pow(F.lit(_YEARLY_DECAY), age)).cast("decimal(28,6)"))
+    # Summed as decimals, so that the order of the rows cannot change the forecast.
+    decayed = (F.col("count") * F.pow(F.lit(_YEARLY_DECAY), age)).cast("decimal(28,6)")
+    recent_weight = F.sum(F.when(age > 0, decayed)).cast("double")
 
     lowest, highest = (F.lit(limit) for limit in _GROWTH_LIMITS)
     growth = F.coalesce(F.try_divide(_total(age == 1), _total(age == 2)), F.lit(1.0))
@@ -48,12 +50,12 @@ def forecast_volumes(fact: DataFrame, year: int, history_years: int = 5) -> Data
         (_total(age == 1) * trend).alias("feed_year"),
         _by_month(age > 0).alias("season"),
         _total(age > 0).alias("season_total"),
-        recent_weight.cast("double").alias("feed_weight"),
+        recent_weight.alias("feed_weight"),
     )
     series = counts.groupBy("feed", "area").agg(
         _by_month(age == 0).alias("actual"),
         _by_month(age == 1).alias("year_ago"),
-        recent_weight.cast("double").alias("area_weight"),
+        recent_weight.alias("area_weight"),
     )
 
     active = join_dimension(series.where(F.array_max("year_ago") > 0), feeds, "feed")

@@ -13,8 +13,9 @@ SHARES = {f"{feed}_share": feed for feed in FEEDS}
 
 def feed_shares(fact: DataFrame) -> DataFrame:
     """Each agent's transaction count and the fraction of it from each feed."""
-    shares = ((F.count_if(F.col("feed") == feed) / F.count("*")).alias(name) for name, feed in SHARES.items())
-    return fact.select(AGENT, feed_name()).groupBy(AGENT).agg(F.count("*").alias("transaction_count"), *shares)
+    deals = F.count("*")
+    shares = ((F.count_if(F.col("feed") == feed) / deals).alias(name) for name, feed in SHARES.items())
+    return fact.select(AGENT, feed_name()).groupBy(AGENT).agg(deals.alias("transaction_count"), *shares)
 
 
 def segment_agents(fact: DataFrame, segments: int = 5, min_deals: int = 10) -> DataFrame:

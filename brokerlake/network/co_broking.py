@@ -32,11 +32,22 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
 
 
 def flag_colleagues(pairs: DataFrame, agents: DataFrame) -> DataFrame:
-    """Add ``same_agency``: whether the staged agents list both partners under one licence."""
+    """Add ``same_agency``: whether the staged agents list both partners under one licence.
+
+    The licences of the partner who has fewer are looked up for the other, so a number that is
+    listed under very many licences multiplies none of its pairs.
+    """
     pair = ["agent_a", "agent_b"]
-    members = memberships(agents)
-    licensed = join_dimension(pairs.select(pair), members.toDF("agent_a", "license"), "agent_a", "inner")
-    shared = join_dimension(licensed, members.toDF("agent_b", "license"), ["agent_b", "license"], "inner")
+    members = materialize(memberships(agents))
+    counts = members.groupBy(AGENT).count()
+    counted = pairs.select(pair)
+    for side in pair:
+        counted = join_dimension(counted, counts.toDF(side, f"{side}_licenses"), side, "inner")
+
+    sides = [F.struct(F.col(f"{side}_licenses").alias("count"), F.col(side).alias("agent")) for side in pair]
+    ordered = counted.withColumns({"fewer": F.least(*sides)["agent"], "more": F.greatest(*sides)["agent"]})
+    licensed = ordered.join(members.toDF("fewer", "license"), "fewer")
+    shared = licensed.join(members.toDF("more", "license"), ["more", "license"], "left_semi")
     colleagues = shared.select(pair).distinct().withColumn("same_agency", F.lit(True))
     return pairs.join(colleagues, pair, "left").fillna({"same_agency": False})
 

@@ -30,8 +30,9 @@ def size_filters(rows: DataFrame, group: str, value: str, bits_per_value: int =
 
 def build_filters(rows: DataFrame, sizes: DataFrame, group: str, value: str) -> DataFrame:
     """One row per group and used block, holding the bits of the non-null values."""
-    placed = rows.where(F.col(value).isNotNull()).join(broadcast_if_small(sizes), group).withColumn("block", _block(value))
-    return placed.groupBy(group, "block").agg(*(F.bit_or(_bit(value, word)).alias(word) for word in _WORDS))
+    sized = rows.dropna(subset=value).join(broadcast_if_small(sizes), group)
+    blocks = sized.groupBy(group, _block(value).alias("block"))
+    return blocks.agg(*(F.bit_or(_bit(value, word)).alias(word) for word in _WORDS))
 
 
 def probe_filters(

@@ -25,7 +25,7 @@ def find_communities(edges: DataFrame, merge_passes: int = 2) -> DataFrame:
     moves = _follow_heaviest(arcs)
     for passes_left in range(merge_passes, -1, -1):
         members = _relabel(members, "community", moves)
-        arcs = materialize(_contract(arcs, moves))
+        arcs = materialize(_collapse(arcs, moves))
         moves = _merge_groups(arcs, total) if passes_left else _undo_poor_splits(arcs, total)
     return _relabel(members, "community", moves)
 
@@ -44,7 +44,7 @@ def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
-def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
+def _collapse(arcs: DataFrame, moves: DataFrame) -> DataFrame:
     """The graph of the merged groups. A group's inner weight becomes an arc to itself."""
     relabelled = _relabel(_relabel(arcs, "node", moves), "neighbour", moves)
     ends = relabelled.groupBy(F.struct("node", "neighbour").alias("ends"))

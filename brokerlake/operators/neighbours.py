@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.lineage import materialize
 from brokerlake.operators.ordering import number_rows
+from brokerlake.session import shuffle_partitions
 
 # The sort keys of a vector, as ranks of its features by weight.
 _ORDERINGS = ((0, 1, 2), (1, 0, 2), (2, 0, 1), (0, 2, 1))
@@ -38,7 +39,7 @@ def nearest_neighbours(weights: DataFrame, count: int, block_size: int = 1024) -
     filed = vectors.select("item", "entries.feature", "entries.weight", F.explode(F.array(*keys)))
     ordered = number_rows(filed, [], ["col", "item"])
     block = F.floor((F.col("position") - 1) / max(filings, 1) * blocks)
-    partitions = min(blocks, int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(blocks, shuffle_partitions(weights.sparkSession))
     found = (
         ordered.select(block.alias("block"), "item", "feature", "weight")
         .repartition(partitions, "block")

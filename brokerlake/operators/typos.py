@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.joins import join_dimension
 from brokerlake.operators.lineage import materialize
+from brokerlake.session import shuffle_partitions
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
@@ -53,9 +54,8 @@ def lookalike_owners(labels: DataFrame, block_size: int = 256) -> DataFrame:
     tiles = matches.join(blocks.toDF("text_a", "block_a", "owners_a"), "text_a").join(
         blocks.toDF("text_b", "block_b", "owners_b"), "text_b"
     )
-    partitions = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        tiles.repartition(partitions, "text_a", "block_a", "block_b")
+        tiles.repartition(shuffle_partitions(labels.sparkSession), "text_a", "block_a", "block_b")
         .withColumn("one", F.explode("owners_a"))
         .select("one", F.explode("owners_b").alias("other"), "distance")
         .where("one < other OR (one > other AND distance = 1)")

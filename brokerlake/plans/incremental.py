@@ -51,7 +51,9 @@ def _newest_record() -> Column:
 # The fact and the records are split by the month of their first load. A late or corrected row
 # then costs a copy of the one month that it changes.
 MERGED_FACT = KeyedTable("merged_fact", FACT_KEY, partial(load_month, "last_updated_at_utc"), _earliest_row)
-CURRENT_RECORDS = KeyedTable("current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record)
+CURRENT_RECORDS = KeyedTable(
+    "current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record
+)
 MONTHLY_MART = KeyedTable("monthly_mart", FACT_KEY, partial(month_label, "transaction_date"), _earliest_row)
 
 
@@ -89,9 +91,10 @@ def reenrich_mart(transaction: Transaction, enrichment: Enrichment) -> set[str]:
     stale = compared.where(F.struct(*MART_COLUMNS) != F.col("stored"))
     months = {row[0] for row in stale.select(MONTHLY_MART.partition()).distinct().collect()}
     if months:
-        folders = transaction.partitions(MONTHLY_MART.name)
-        rows = transaction.retire(MONTHLY_MART.name, [folder for month in months for folder in folders[month]])
-        fresh = enrichment.apply(rows.select(*_STORED_FACT)).withColumn("part", MONTHLY_MART.partition())
+        partitions = transaction.partitions(MONTHLY_MART.name)
+        folders = [folder for month in months for folder in partitions[month]]
+        rows = transaction.retire(MONTHLY_MART.name, folders).select(*_STORED_FACT)
+        fresh = enrichment.apply(rows).withColumn("part", MONTHLY_MART.partition())
         transaction.add_to_partitions(MONTHLY_MART.name, fresh)
     return months
 
@@ -126,8 +129,8 @@ def upsert_records(transaction: Transaction, deliveries: DataFrame) -> set[str]:
     transaction.append("records_without_id", unmatched)
 
     stamps = (F.col(STAMP).alias(name) for name in ("first_stamp", "last_stamp"))
-    records = deliveries.dropna(subset="id").select("feed", "id", "registrationnumber", *DETAIL_FIELDS, *stamps)
-    return CURRENT_RECORDS.upsert(transaction, records)
+    records = deliveries.select("feed", "id", "registrationnumber", *DETAIL_FIELDS, *stamps)
+    return CURRENT_RECORDS.upsert(transaction, records.dropna(subset="id"))
 
 
 def update_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -146,5 +149,6 @@ def update_records(spark: SparkSession, source: str, target: str | None = None)
 
 def update_monthly_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh the target's monthly mart from the source, touching only the months that change."""
+    deliveries, enrichment = read_deliveries(spark, source), Enrichment.read(spark, source)
     with TableStore(spark, target).transaction() as transaction:
-        return refresh_mart_months(transaction, read_deliveries(spark, source), Enrichment.read(spark, source))
+        return refresh_mart_months(transaction, deliveries, enrichment)

@@ -13,7 +13,7 @@ from brokerlake.models.mart import build_mart, mart_dimensions
 from brokerlake.models.staging import PHOTO_URL_PREFIX, staging_views, stg_agents
 from brokerlake.operators.unions import union_by_name
 from brokerlake.quality.values import count_rejects, read_rejected_rows
-from brokerlake.sources.catalog import create_schema, publish_table, publish_view
+from brokerlake.sources.catalog import create_schema, publish_files, publish_table, publish_view
 from brokerlake.sources.schemas import LOOKUP_TABLES, RAW_TABLES, SCHEMAS
 from brokerlake.sources.store import TableStore
 from brokerlake.sources.tables import require_tables, table_paths
@@ -78,13 +78,13 @@ def publish_models(
         create_schema(spark, f"{schema_prefix}_{layer}", f"{store.root}/_schemas/{layer}")
     for table in RAW_TABLES:
         paths = table_paths(spark, source, table)
-        publish_table(spark, f"{schema_prefix}_raw.{table}", paths, SCHEMAS[table])
+        publish_files(spark, f"{schema_prefix}_raw.{table}", paths, SCHEMAS[table])
     for view, query in staging_views(f"{schema_prefix}_raw", photo_url_prefix).items():
         publish_view(spark, f"{schema_prefix}_staging.{view}", query)
     for layer, tables in STORED_LAYERS.items():
         for table in tables:
-            name = f"{schema_prefix}_{layer}.{table}"
-            publish_table(spark, name, built.folders(table), built.schema(table))
+            [folder] = built.folders(table)
+            publish_table(spark, f"{schema_prefix}_{layer}.{table}", folder, built.schema(table))
 
 
 def describe_models(spark: SparkSession, schema_prefix: str) -> DataFrame:

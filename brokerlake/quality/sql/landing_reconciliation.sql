@@ -9,6 +9,6 @@ SELECT feed, registration_number,
        count(*) FILTER (landed = held) AS in_both,
        count(landed) - in_both AS only_landed,
        count(held) - in_both AS only_held
-FROM (SELECT DISTINCT feed, registration_number FROM judged_pages WHERE verdict = 'ok')
+FROM (SELECT DISTINCT feed, registration_number FROM checked_pages WHERE verdict = 'ok')
 LEFT JOIN ids USING (feed, registration_number)
 GROUP BY feed, registration_number

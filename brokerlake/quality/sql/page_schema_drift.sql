@@ -1,8 +1,8 @@
--- uses: judged_pages
+-- uses: checked_pages
 WITH flat AS (
     SELECT page_id, feed, requested_at,
            unnest(records) AS record, generate_subscripts(records, 1) AS place
-    FROM judged_pages
+    FROM checked_pages
 ), members AS (
     SELECT page_id, place, feed, requested_at,
            unnest(json_keys(record)) AS json_key, unnest(json_type(record, '$.*')) AS kind

@@ -79,26 +79,26 @@ def monthly_head_counts(
     fact: DataFrame, agents: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
     """Per licence and month, the agents registered on its first day and those of them who traded."""
+    first, last = month_index(F.lit(first_month)), month_index(F.lit(last_month))
     periods = agents.dropna(subset=[AGENT, VALID_FROM, VALID_TO]).select(
         AGENT,
         LICENSE,
-        F.greatest(month_index(F.date_sub(VALID_FROM, 1)) + 1, month_index(F.lit(first_month))).alias("first"),
-        F.least(month_index(VALID_TO), month_index(F.lit(last_month))).alias("last"),
+        F.greatest(month_index(F.date_sub(VALID_FROM, 1)) + 1, first).alias("first"),
+        F.least(month_index(VALID_TO), last).alias("last"),
     )
     # Both kinds of list are bounded by the report's months, whatever the number of rows.
     months = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     covered = periods.where("first <= last").groupBy(AGENT, LICENSE).agg(months.alias("covered"))
-    month = month_index("transaction_date")
-    in_report = month.between(month_index(F.lit(first_month)), month_index(F.lit(last_month)))
-    trading = fact.where(in_report).select(AGENT, month.alias("month")).distinct()
-    traded = trading.groupBy(AGENT).agg(F.collect_list("month").alias("traded"))
+    month = F.col("month")
+    deals = fact.select(AGENT, month_index("transaction_date").alias("month"))
+    trading = deals.where(month.between(first, last)).distinct()
+    traded = trading.groupBy(AGENT).agg(F.collect_list(month).alias("traded"))
 
     members = join_dimension(covered, traded, AGENT).withColumn("month", F.explode("covered"))
-    counts = members.groupBy(LICENSE, "month").agg(
+    return members.groupBy(LICENSE, month_start(month).alias("month_start")).agg(
         F.count("*").alias("registered_agents"),
-        F.count_if(F.array_contains("traded", F.col("month"))).alias("trading_agents"),
+        F.count_if(F.array_contains("traded", month)).alias("trading_agents"),
     )
-    return counts.withColumn("month", month_start(F.col("month"))).withColumnRenamed("month", "month_start")
 
 
 def agency_market_share(spark: SparkSession, source: str) -> DataFrame:

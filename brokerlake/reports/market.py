@@ -89,5 +89,5 @@ def market_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reporting_lag(spark: SparkSession, source: str) -> DataFrame:
-    """How long transactions take to be loaded, to judge when a month's figures are complete."""
+    """How long transactions take to be loaded, to tell when a month's figures are complete."""
     return load_lags(read_deliveries(spark, source))

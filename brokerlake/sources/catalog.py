@@ -1,7 +1,6 @@
 """Give stored tables and views names in the session's catalog, for SQL users and BI tools."""
 
 from collections.abc import Sequence
-from os.path import commonprefix
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -15,13 +14,12 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {text_literal(location)}")
 
 
-def publish_table(spark: SparkSession, name: str, paths: Sequence[str], schema: StructType) -> None:
-    """Point an external table at Parquet files. Readers switch over without a gap."""
-    location = text_literal(_one_pattern([files.absolute(spark, path) for path in paths]))
+def publish_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    """Point an external table at a Parquet folder. Readers switch over without a gap."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(folder)}")
     else:
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {text_literal(folder)}")
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
@@ -29,11 +27,9 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def _one_pattern(paths: Sequence[str]) -> str:
-    """A glob that matches exactly the given paths, as a table has only one location."""
-    if len(paths) == 1:
-        return paths[0]
-    parent, slash, _ = commonprefix(paths).rpartition("/")
-    if not slash or parent.endswith(":/"):
-        raise ValueError(f"A published table must lie on one file system, unlike {paths}.")
-    return parent + "/{" + ",".join(path[len(parent) + 1 :] for path in paths) + "}"
+def publish_files(spark: SparkSession, name: str, paths: Sequence[str], schema: StructType) -> None:
+    """Publish Parquet data that lies in several places as one view with the given schema."""
+    columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    quoted = (files.absolute(spark, path).replace("`", "``") for path in paths)
+    selects = (f"SELECT {', '.join(columns)} FROM parquet.`{path}`" for path in quoted)
+    publish_view(spark, name, " UNION ALL ".join(selects))

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in everything under a folder."""
     system, location = _locate(spark, path)

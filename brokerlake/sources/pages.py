@@ -1,4 +1,4 @@
-"""The source's JSON responses: land them, judge them and unnest their records.
+"""The source's JSON responses: land them, check them and unnest their records.
 
 A good body is ``{"data": [record, ...]}``. Every page gets the first verdict that applies:
 
@@ -83,9 +83,9 @@ def parse_pages(pages: DataFrame, record: str = record_type()) -> DataFrame:
         .when(members["data"].isNull(), "null_data")
         .otherwise("bad_data")
     )
-    judged = loose.select(*pages.columns, verdict.alias("verdict"), F.when(is_ok, data).alias("records"))
+    checked = loose.select(*pages.columns, verdict.alias("verdict"), F.when(is_ok, data).alias("records"))
     record_count = F.when(F.col("verdict") == "no_data", 0).otherwise(F.array_size("records"))
-    return judged.withColumn("record_count", record_count)
+    return checked.withColumn("record_count", record_count)
 
 
 def parse_page_ids(pages: DataFrame) -> DataFrame:

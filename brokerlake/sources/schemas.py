@@ -13,18 +13,19 @@ from pyspark.sql.types import (
 
 from brokerlake.feeds import FEED_FIELDS, FEEDS, STAMP
 
-PROFILE_FIELDS = (
-    "id",
-    "registrationnumber",
-    "name",
-    "businessname",
-    "validitydatestart",
-    "validitydateend",
-    "awards",
-    "disciplinaryactions",
-    "currentea",
-    "licensenumber",
-)
+# Every field of an agent's profile: its raw column, and its key in the source's JSON.
+PROFILE_KEYS = {
+    "id": "id",
+    "registrationnumber": "registrationNumber",
+    "name": "name",
+    "businessname": "businessName",
+    "validitydatestart": "validityDateStart",
+    "validitydateend": "validityDateEnd",
+    "awards": "awards",
+    "disciplinaryactions": "disciplinaryActions",
+    "currentea": "currentEa",
+    "licensenumber": "licenseNumber",
+}
 
 RAW_TABLES = (*FEEDS, "agents", "mobile_numbers")
 LOOKUP_TABLES = ("districts", "towns")
@@ -38,10 +39,10 @@ def _schema(*columns: str | tuple[str, DataType]) -> StructType:
 
 SCHEMAS = {
     **{feed: _schema(*fields, "registrationnumber", STAMP) for feed, fields in FEED_FIELDS.items()},
-    "agents": _schema(*PROFILE_FIELDS, STAMP),
+    "agents": _schema(*PROFILE_KEYS, STAMP),
     "mobile_numbers": _schema("mobile_number", "id", "registration_number", "name", STAMP),
     "directory_entries": _schema(
-        *PROFILE_FIELDS,
+        *PROFILE_KEYS,
         ("profiletype", IntegerType()),
         "contactnumber",
         ("snapshot_date", DateType()),

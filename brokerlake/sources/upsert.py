@@ -65,7 +65,8 @@ class KeyedTable:
         rows = batch.withColumns({"is_stored": F.lit(False), "old_part": F.lit(None).cast("string")})
         if self.name in transaction:
             stored = self._within_reach(transaction.read(self.name).select(*batch.columns), batch)
-            rows = rows.unionByName(stored.withColumns({"is_stored": F.lit(True), "old_part": self.partition()}))
+            marks = {"is_stored": F.lit(True), "old_part": self.partition()}
+            rows = rows.unionByName(stored.withColumns(marks))
 
         values = [name for name in batch.columns if name not in self.keys]
         merged = rows.groupBy(*self.keys).agg(

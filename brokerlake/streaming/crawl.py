@@ -30,17 +30,19 @@ PAGE_ORIGIN = StructType().add("page_id", "long").add("page_position", "integer"
 
 _HEALTH_FIGURES = ("page_count", "failed_pages", "records", "mean_latency_ms")
 _ITEM_COLUMNS = ("run_id", "item_number", "registration_number")
-_JOIN_SLOTS = 64
-_SLOT_SECONDS = 10
+_JOIN_SLOTS = 512
+_SLOT_SECONDS = 5
 
 
 def _arriving_figures() -> Column:
     return F.min_by(F.struct(*_HEALTH_FIGURES), "is_stored")
 
 
-FETCH_HEALTH = KeyedTable(
-    "fetch_health", ["feed", "window_start"], lambda: utc_day("window_start").cast("string"), _arriving_figures
-)
+def _window_day() -> Column:
+    return utc_day("window_start").cast("string")
+
+
+FETCH_HEALTH = KeyedTable("fetch_health", ["feed", "window_start"], _window_day, _arriving_figures)
 
 
 def append_page_records(transaction: Transaction, pages: DataFrame) -> None:

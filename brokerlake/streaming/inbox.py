@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.feeds import FEEDS, stack_feeds
 from brokerlake.operators.lineage import cached
-from brokerlake.session import session_settings
+from brokerlake.session import session_settings, shuffle_partitions
+from brokerlake.sources import files
 from brokerlake.sources.schemas import SCHEMAS
 from brokerlake.sources.store import TableStore, Transaction
 from brokerlake.sources.upsert import KeyedTable
@@ -28,6 +30,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A query copies the session's settings when it starts, so queries must start one at a time.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -35,20 +40,23 @@ class Inbox:
 
     With an ``interval`` such as ``"1 minute"`` a query keeps running. Without one it works off
     what has arrived and stops, to go on from there at its next start. ``batch_bytes`` limits the
-    input of a batch, and so what one hot key can put on a task; None takes everything waiting.
+    input of a batch; None takes everything that is waiting.
+    ``state_partitions`` is fixed by a query's first start, and defaults to the session's shuffles.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     batch_bytes: int | None = BATCH_BYTES
+    state_partitions: int | None = None
 
     def path(self, table: str) -> str:
         """Where the table's files arrive."""
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """The table as a stream, with its declared schema."""
+        """The table as a stream, with its declared schema. Nothing need have arrived yet."""
+        files.make_folder(self.spark, self.path(table))
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         return self.spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(self.path(table))
 
@@ -72,7 +80,9 @@ class Inbox:
             .trigger(**trigger)
             .foreachBatch(commit_once(name, store, write))
         )
-        with session_settings(self.spark, STATE_SETTINGS):
+        partitions = str(self.state_partitions or shuffle_partitions(self.spark))
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+        with _starting, session_settings(self.spark, settings):
             return writer.start()
 
 

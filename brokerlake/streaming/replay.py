@@ -9,16 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brokerlake.feeds import STAMP
 from brokerlake.functions.parsing import stamp_time
-from brokerlake.session import run_together
+from brokerlake.session import run_together, shuffle_partitions
 from brokerlake.sources import files
 from brokerlake.sources.store import TableStore
-from brokerlake.sources.tables import read_table
+from brokerlake.sources.tables import read_table, table_size
 from brokerlake.streaming.inbox import BATCH_BYTES, Inbox
 
 StreamingJob = Callable[[Inbox, TableStore], StreamingQuery]
 
 WAVES = 3
 
+_INPUT_BYTES_PER_STATE_PARTITION = 16 * 1024**2
+
 
 def load_second() -> Column:
     """A raw row's load time in seconds since the epoch; null if its stamp is unreadable."""
@@ -49,10 +51,11 @@ def replay(
     Within a wave there is no order, so a job that needs one must take waves as single batches.
     """
     spark = store.spark
-    inbox = Inbox(spark, f"{store.root}/_inbox", batch_bytes=batch_bytes)
-    if files.exists(spark, inbox.folder):
-        raise FileExistsError(f"{store.root} has been backfilled before; a second replay would repeat rows.")
     stored = {table: read_table(spark, source, table) for table in tables}
+    partitions = _state_partitions(spark, sum(table_size(spark, source, table) for table in stored))
+    inbox = Inbox(spark, f"{store.root}/_inbox", batch_bytes=batch_bytes, state_partitions=partitions)
+    if files.exists(spark, inbox.folder):
+        raise FileExistsError(f"{store.root} already has an inbox; a replay into it could repeat rows.")
     wave = F.pmod(F.xxhash64("*"), F.lit(WAVES)) if wave is None else wave
 
     def deliver(table: str, number: int) -> None:
@@ -61,3 +64,9 @@ def replay(
     for number in range(WAVES):
         run_together(spark, {table: partial(deliver, table, number) for table in stored})
         job(inbox, store).awaitTermination()
+
+
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """The session's shuffle partitions, or fewer for a small history: each costs a commit per batch."""
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STATE_PARTITION)
+    return min(needed, shuffle_partitions(spark))

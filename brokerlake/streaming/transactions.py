@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,11 +53,11 @@ def pass_after_silence(transaction: Transaction, deliveries: DataFrame, quiet: t
         "passes": previous.isNull() | (F.col("first") - previous > limit),
         "is_newest": F.lead("span").over(of_id.orderBy("span")).isNull(),
     }
-    with cached(spans.withColumns(flags)) as judged:
+    with cached(spans.withColumns(flags)) as flagged:
         passed_at = F.timestamp_seconds("first").alias("passed_at")
-        transaction.append("passed_ids", judged.where("passes").select("feed", "id", passed_at))
-        now = judged.agg(F.max("last")).first()[0] or 0
-        recent = judged.where(F.col("is_newest") & (F.col("last") >= now - limit))
+        transaction.append("passed_ids", flagged.where("passes").select("feed", "id", passed_at))
+        now = flagged.agg(F.max("last")).first()[0] or 0
+        recent = flagged.where(F.col("is_newest") & (F.col("last") >= now - limit))
         transaction.replace("recent_ids", recent.select("id", "feed", F.col("last").alias("second")))
 
 
@@ -76,7 +76,8 @@ def start_region_volume(
 ) -> StreamingQuery:
     """Keep ``region_volume``, the distinct ids per feed, region and month. No row is too late."""
     typed = with_regions(type_deliveries(inbox.deliveries(), "feed"), districts, towns)
-    placed = typed.select("transaction_id", "feed", F.col("property_region").alias("region"), transaction_month())
+    region = F.col("property_region").alias("region")
+    placed = typed.select("transaction_id", "feed", region, transaction_month())
     counts = (
         drop_repeats(placed.dropna(subset=["transaction_id", "month_start"]), placed.columns)
         .groupBy("feed", "region", "month_start")

@@ -46,6 +46,8 @@ MOBILES += [str(number) for number in range(81035290, 81035320)]
 LICENSES = ["L1", "L1", "L2", "L3", "", None]
 PROFILES = [f"profile-{serial}" for serial in range(60)] + ["", None]
 SNAPSHOTS = [date(2023, 1, 1), date(2023, 4, 1), date(2023, 7, 1), date(2024, 1, 1), date(2024, 4, 1)]
+DISTRICT_LOOKUP = [(1, "North", "Inner"), (2, ' "Bay", East ', ""), (104, "West", "Outer")]
+ITEM_SECONDS = [0, 0.05, 0.15, 0.25, -0.35, -900, 60, 1.000001, 5000]
 
 ODD_BODIES = [
     None,
@@ -97,7 +99,7 @@ def build_odd_register(seed: int = 7) -> dict[str, list[dict]]:
         "fetch_log": _with_copies(random, _log(random)),
         "districts": [
             {"property_district_number": number, "region": region, "central_region_category": ring}
-            for number, region, ring in [(1, "North", "Inner"), (2, ' "Bay", East ', ""), (104, "West", "Outer")]
+            for number, region, ring in DISTRICT_LOOKUP
         ],
         "towns": [
             {"property_town": town, "region": region, "central_region_category": "Outer\\"}
@@ -172,13 +174,16 @@ def _directory(random: Random) -> list[dict]:
             for column, value in _profile(random, number).items():
                 if random.random() < 0.15:
                     profile[column] = value
-            entries.append({**profile, "snapshot_date": snapshot, "profiletype": random.choice([2] * 8 + [1, None])})
+            profile_type = random.choice([2] * 8 + [1, None])
+            entries.append({**profile, "snapshot_date": snapshot, "profiletype": profile_type})
     return entries
 
 
 def _body(random: Random, records: int) -> str:
     deliveries = [_delivery(random) for _ in range(records)]
-    data = [{key: row[field] for field, key in RECORD_KEYS.items() if random.random() < 0.9} for row in deliveries]
+    data = [
+        {key: row[field] for field, key in RECORD_KEYS.items() if random.random() < 0.9} for row in deliveries
+    ]
     return json.dumps({"data": [{**record, "registrationNumber": "someone else"} for record in data]})
 
 
@@ -193,7 +198,8 @@ def _pages(random: Random) -> list[dict]:
                 answers.append((number, feed, page_number, body))
     pages = []
     for page_id, (number, feed, page_number, body) in enumerate(_with_copies(random, answers)):
-        requested_at = CRAWL_START + timedelta(seconds=random.choice([0, 60, 299, 300, 43_200, random.randrange(900)]))
+        second = random.choice([0, 60, 299, 300, 43_200, random.randrange(900)])
+        requested_at = CRAWL_START + timedelta(seconds=second)
         latency = timedelta(microseconds=random.randrange(-1000, 900_000))
         pages.append(
             {
@@ -225,7 +231,7 @@ def _log(random: Random) -> list[dict]:
         finished_at = CRAWL_START
         for item_number in item_numbers:
             finished_at += timedelta(seconds=random.choice([0] * 20 + [60, 60, 60.000001, 59.999999]))
-            duration = timedelta(seconds=random.choice([0, 0.05, 0.15, 0.25, -0.35, -900, 60, 1.000001, 5000]))
+            duration = timedelta(seconds=random.choice(ITEM_SECONDS))
             items.append(
                 {
                     "run_id": run_id,

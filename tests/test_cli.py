@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 from brokerlake.cli import build_parser, main
+from brokerlake.feeds import FEEDS
+from brokerlake.sources.tables import read_table
 from tests.support import assert_matches_definition
 
 
@@ -17,3 +19,10 @@ def test_options_follow_the_jobs_parameters():
 def test_a_job_writes_its_result(spark, odd, tmp_path):
     main(["latest_contacts", odd, "--output", str(tmp_path / "result")])
     assert_matches_definition(spark.read.parquet(str(tmp_path / "result")), odd, "latest_contacts")
+
+
+def test_a_stream_follows_its_inbox(spark, odd, store):
+    for feed in FEEDS:
+        read_table(spark, odd, feed).write.parquet(f"{store.root}/_inbox/{feed}.parquet")
+    main(["follow", "region_volume", store.root, "--source", odd])
+    assert_matches_definition(store.read("region_volume"), odd, "stream_region_volume")

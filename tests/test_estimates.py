@@ -1,13 +1,21 @@
 """Estimates stay within their stated error of the exact answers."""
 
 from collections import defaultdict
+from itertools import product
 from math import ceil, floor
 
 import numpy as np
 import pytest
 
-from brokerlake.estimates.agents import approx_active_agents, approx_busiest_agents, approx_similar_agents
+from brokerlake.definitions import sql_definition
+from brokerlake.estimates.agents import (
+    approx_active_agents,
+    approx_busiest_agents,
+    approx_similar_agents,
+    closest_competitors,
+)
 from brokerlake.estimates.crawl import approx_fetch_latency, approx_new_records
+from brokerlake.models.fact import read_fact
 from tests.support import delivery, rows, run_sql
 
 
@@ -21,7 +29,8 @@ def test_active_agents(spark, register):
         register,
         """
         -- uses: enriched_fact
-        SELECT property_region, year(transaction_date) * 12 + month(transaction_date), agent_registration_number
+        SELECT property_region, year(transaction_date) * 12 + month(transaction_date),
+               agent_registration_number
         FROM enriched_fact WHERE transaction_date IS NOT NULL
         """,
     )
@@ -43,9 +52,9 @@ def test_latency_percentiles(spark, register):
     exact = run_sql(
         register,
         """
-        -- uses: judged_pages
+        -- uses: checked_pages
         SELECT feed, requested_at::DATE, list(latency_ms ORDER BY latency_ms)
-        FROM judged_pages WHERE received_at IS NOT NULL GROUP BY ALL
+        FROM checked_pages WHERE received_at IS NOT NULL GROUP BY ALL
         """,
     )
     estimates = rows(approx_fetch_latency(spark, register))
@@ -53,7 +62,8 @@ def test_latency_percentiles(spark, register):
         size = len(latencies)
         assert estimate[:3] == (*key, size)
         for quantile, value in zip((0.5, 0.95, 0.99), estimate[3:]):
-            low, high = max(floor((quantile - 0.005) * size), 1), min(ceil((quantile + 0.005) * size) + 1, size)
+            low = max(floor((quantile - 0.005) * size), 1)
+            high = min(ceil((quantile + 0.005) * size) + 1, size)
             assert latencies[low - 1] <= value <= latencies[high - 1]
 
 
@@ -63,7 +73,8 @@ def test_busiest_agents_among_more_than_the_sketch_tracks(spark, source):
     agents += [f"R{serial}" for serial in range(90_000 - len(agents))]
     found = rows(approx_busiest_agents(spark, source(hdb_rental=[delivery("t", agent) for agent in agents])))
     assert found == [
-        ("hdb_rental", agent, pytest.approx(volumes[agent], abs=90), 90_000) for agent in ("a third", "just in")
+        ("hdb_rental", agent, pytest.approx(volumes[agent], abs=90), 90_000)
+        for agent in ("a third", "just in")
     ]
 
 
@@ -82,16 +93,28 @@ def test_no_loaded_record_is_called_new(spark, register):
     assert sum(alarms) <= 0.02 * len(alarms) + 5
 
 
-def test_similar_agents(spark, register):
-    located = run_sql(register, "-- uses: stamped_fact\nSELECT agent_registration_number, area FROM stamped_fact")
+def assert_close_competitors(result, register, min_deals):
+    located = run_sql(register, sql_definition("stamped_fact")).select(["agent_registration_number", "area"])
     counts = located.to_pandas().value_counts().unstack(fill_value=0)
-    counts = counts[counts.sum(axis=1) >= 20]
+    counts = counts[counts.sum(axis=1) >= min_deals]
     unit = counts.div(np.linalg.norm(counts, axis=1), axis=0)
     cosines = unit @ unit.T
 
-    found = rows(approx_similar_agents(spark, register))
+    found = rows(result)
     places = range(1, min(5, len(counts) - 1) + 1)
-    assert [row[:2] for row in found] == [(agent, place) for agent in sorted(counts.index) for place in places]
+    assert [row[:2] for row in found] == sorted(product(counts.index, places))
     assert all(value == pytest.approx(cosines[agent][other]) for agent, _, other, value in found)
     best = {agent: sorted(cosines[agent].drop(agent), reverse=True) for agent in counts.index}
-    assert sum(value >= best[agent][place - 1] - 0.02 for agent, place, _, value in found) >= 0.95 * len(found)
+    assert np.mean([value >= best[agent][place - 1] - 0.02 for agent, place, _, value in found]) >= 0.95
+
+
+def test_similar_established_agents(spark, sample):
+    assert_close_competitors(approx_similar_agents(spark, sample), sample, min_deals=20)
+
+
+def test_similar_agents_with_few_deals_in_odd_places(spark, odd):
+    assert_close_competitors(closest_competitors(read_fact(spark, odd), min_deals=3), odd, min_deals=3)
+
+
+def test_the_only_established_agent_has_no_competitors(spark, odd):
+    assert approx_similar_agents(spark, odd).isEmpty()

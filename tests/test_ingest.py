@@ -9,7 +9,7 @@ import pytest
 from brokerlake.feeds import FEEDS, STAMP
 from brokerlake.ingest.contacts import load_contact_numbers
 from brokerlake.ingest.crawl import validate_pages
-from brokerlake.ingest.directory import load_agent_directory
+from brokerlake.ingest.directory import fetch_directory, load_agent_directory
 from brokerlake.ingest.progress import running_eta
 from brokerlake.ingest.transactions import landed, load_transaction_feeds, load_transactions
 from brokerlake.sources.remote import fetch_pages
@@ -89,7 +89,8 @@ def test_a_remote_source_is_paged_to_the_end(spark, source, store):
         return 200, json.dumps({"data": records[first : first + request["pageSize"]]})
 
     agents = read_table(spark, source(agents=[agent(number) for number in sizes]), "agents")
-    load_transactions(agents, partial(fetch_pages, fetch=fetch, run_id=1, page_size=2), store, MONDAY, page_size=2)
+    remote = partial(fetch_pages, fetch=fetch, run_id=1, page_size=2)
+    load_transactions(agents, remote, store, MONDAY, page_size=2)
     assert rows(store.read("hdb_rental"), "registrationnumber", "id") == sorted(
         (number, f"{id:02d}") for number in sizes.keys() - {"offline"} for id in range(sizes[number])
     )
@@ -102,9 +103,23 @@ def test_an_endless_source_fails_the_job(spark):
         fetch_pages(requests, lambda feed, payload: (200, '{"data":[{}]}'), 1, page_size=1, endless_after=2)
 
 
+def test_the_live_directory_is_fetched_whole_or_not_at_all(spark):
+    def fetch(feed, payload):
+        request = json.loads(payload)
+        profiles = [{"registrationNumber": f"R{n}", "currentEa": request["name"]} for n in range(3)]
+        return 200, json.dumps({"data": profiles[request["page"] * 2 - 2 :][:2]})
+
+    entries = fetch_directory(spark, fetch, MONDAY.date(), "oak", page_size=2)
+    shown = rows(entries, "registrationnumber", "currentea", "profiletype", "snapshot_date")
+    assert shown == [(f"R{n}", "oak", 2, MONDAY.date()) for n in range(3)]
+    with pytest.raises(RuntimeError, match="no_data"):
+        fetch_directory(spark, lambda feed, payload: (429, '{"message":"slow down"}'), MONDAY.date())
+
+
 def test_unusable_pages_are_quarantined_with_their_body(spark, source, store):
     bodies = [body_of("t"), "{}", "<html>"]
-    validate_pages(spark, source(feed_pages=[page(n, "R1", 1, body) for n, body in enumerate(bodies)]), store.root)
+    folder = source(feed_pages=[page(n, "R1", 1, body) for n, body in enumerate(bodies)])
+    validate_pages(spark, folder, store.root)
     assert rows(store.read("quarantined_pages"), "page_id", "body", "verdict") == [(2, "<html>", "bad_json")]
 
 
@@ -124,7 +139,8 @@ def test_a_directory_load_replaces_the_agents(spark, source, store):
 
 
 def test_contacts_at_both_ends_of_the_range_are_appended_once_per_load(spark, source, store):
-    numbers = {"Zed": "80000010", "Abe": "80000010", "End": "80000020", "Out": "80000021", "Long": "800000150"}
+    numbers = {"Zed": "80000010", "Abe": "80000010", "End": "80000020"}
+    numbers |= {"Outside": "80000021", "Too long": "800000150"}
     folder = source(directory_entries=[entry(name, name, contactnumber=n) for name, n in numbers.items()])
     for clock in (MONDAY, MONDAY, TUESDAY):
         contacts = load_contact_numbers(spark, folder, store.root, clock, (80000010, 80000020))

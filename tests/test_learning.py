@@ -58,7 +58,8 @@ def test_dormancy_risk_ranks_better_than_volume_and_ignores_the_future(spark, sa
     assert_same_rows(result.drop("risk"), run_sql(sample, outcomes))
     agents = result.toPandas()
     assert agents.risk.between(0, 1).all()
-    assert ranking_quality(agents.risk, agents.went_dormant) > ranking_quality(-agents.recent_count, agents.went_dormant)
+    baseline = ranking_quality(-agents.recent_count, agents.went_dormant)
+    assert ranking_quality(agents.risk, agents.went_dormant) > baseline
 
     blind = predict_dormancy(fact.where(F.col("transaction_date") < CUT_OFF), 2023)
     assert rows(blind, AGENT, "risk") == rows(result, AGENT, "risk")
@@ -110,9 +111,11 @@ def test_imputation_beats_the_locations_commonest_district_without_seeing_the_an
     assert rows(blind.drop("known_district")) == rows(result.drop("known_district"))
 
 
-@pytest.mark.parametrize("cut_off, expected", [(CUT_OFF, {"stranger": 1, "local": 2}), (date(2000, 1, 1), {})])
+@pytest.mark.parametrize(
+    "cut_off, expected", [(CUT_OFF, {"stranger": 1, "local": 2}), (date(2000, 1, 1), {})]
+)
 def test_imputation_for_unseen_locations_and_without_training(spark, source, cut_off, expected):
     training = [delivery("a", district="1"), delivery("b", district="1"), delivery("c", "R2", district="2")]
-    unseen = [delivery("stranger", "R9", generallocation="New"), delivery("local", "R2", generallocation="New")]
+    unseen = [delivery(*deal, generallocation="New") for deal in (("stranger", "R9"), ("local", "R2"))]
     result = impute_districts(read_fact(spark, source(private_sale=training + unseen)), cut_off)
-    assert dict(rows(result.dropna(subset="predicted_district"), "transaction_id", "predicted_district")) == expected
+    assert dict(rows(result.select("transaction_id", "predicted_district").dropna())) == expected

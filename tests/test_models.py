@@ -47,8 +47,9 @@ def test_the_full_mart_repeats_rows_and_the_deduplicated_one_does_not(spark, sou
         districts=DISTRICTS,
     )
     assert mart_property_transactions(spark, folder).where("transaction_id = 'a'").count() == 2 * 3
-    corrected = rows(mart_deduplicated(spark, folder), "transaction_id", "agent_mobile_number", "property_region")
-    assert corrected == [(place, "80000003", "Centre") for place in "abc"]
+    shown = ("transaction_id", "agent_mobile_number", "property_region")
+    corrected = mart_deduplicated(spark, folder)
+    assert rows(corrected, *shown) == [(place, "80000003", "Centre") for place in "abc"]
 
 
 def test_district_zero_matches_every_row_without_a_district(spark, source):

@@ -43,7 +43,8 @@ def test_first_per_key_keeps_the_smallest_with_nulls_first(spark, pairs):
 @pytest.mark.parametrize("group", [["key"], []])
 def test_row_numbers_run_on_across_slices(spark, group):
     random = Random(1)
-    data = [(random.choice(["hot"] * 6 + ["a", "z", None]), value) for value in random.sample(range(9999), 900)]
+    keys = ["hot"] * 6 + ["a", "z", None]
+    data = [(random.choice(keys), value) for value in random.sample(range(9999), 900)]
     counters = defaultdict(lambda: count(1))
     expected = {
         (key, value, next(counters[key if group else ""]))
@@ -90,7 +91,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         current = [row]
         for column, rival in enumerate(other):
-            current.append(min(previous[column] + (letter != rival), previous[column + 1] + 1, current[-1] + 1))
+            substituted = previous[column] + (letter != rival)
+            current.append(min(substituted, previous[column + 1] + 1, current[-1] + 1))
         previous = current
     return previous[-1]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerlake.definitions import sql_definition
-from brokerlake.feeds import FEEDS, STAMP
+from brokerlake.feeds import STAMP
 from brokerlake.history.versions import agent_history, merge_snapshot, store_history
 from brokerlake.models.fact import read_fact
 from brokerlake.models.mart import Enrichment
@@ -32,7 +32,7 @@ def test_a_rebuild_replaces_every_published_model(spark, source, odd, store):
     assert_matches_definition(store.read("unreadable_values"), odd, "raw_value_rejects")
 
 
-def test_a_build_stops_at_missing_tables_and_columns_and_optionally_at_bad_values(spark, odd, store, tmp_path):
+def test_a_build_stops_at_missing_input_and_if_strict_at_bad_values(spark, odd, store, tmp_path):
     with pytest.raises(MissingTableError):
         build_warehouse(spark, str(tmp_path), store.root)
 
@@ -71,7 +71,8 @@ def test_a_refresh_equals_the_loads_and_the_build_and_can_be_run_again(spark, so
         mart = refresh_end_to_end(spark, odd, store.root, schema_prefix="refreshed")
         assert_matches_definition(mart, refreshed, "mart_property_transactions")
     assert_matches_definition(read_deliveries(spark, store.root), refreshed, "deliveries")
-    assert_matches_definition(spark.table("refreshed_staging.stg_mobile_numbers"), refreshed, "stg_mobile_numbers")
+    published = spark.table("refreshed_staging.stg_mobile_numbers")
+    assert_matches_definition(published, refreshed, "stg_mobile_numbers")
     assert inputs == {path: path.read_bytes() for path in Path(odd).iterdir()}
 
 
@@ -83,7 +84,7 @@ def test_a_refresh_equals_the_loads_and_the_build_and_can_be_run_again(spark, so
     ],
     ids=["fact", "records"],
 )
-def test_merged_batches_equal_a_rebuild_and_a_replay_changes_nothing(spark, odd, store, merge, read, definition):
+def test_late_and_replayed_batches_equal_a_rebuild(spark, odd, store, merge, read, definition):
     deliveries = read_deliveries(spark, odd)
     for number in (1, 2, 0, 2):
         with store.transaction() as transaction:
@@ -112,7 +113,7 @@ def test_records_without_an_id_are_set_aside_once(spark, source, store):
 
 
 def test_a_refresh_touches_only_the_months_that_change(spark, source, store):
-    held = source(hdb_resale=[delivery(f"t{month}", transactiondate=f"2023-0{month}-01") for month in (1, 2, 3)])
+    held = source(hdb_resale=[delivery(f"t{n}", transactiondate=f"2023-0{n}-01") for n in (1, 2, 3)])
     arriving = [
         delivery("t1", stamp="2025-01-01 00:00:00", transactiondate="2023-09-09"),
         delivery("t2", stamp="2020-01-01 00:00:00", transactiondate=None),

@@ -63,7 +63,8 @@ def test_small_appends_are_packed_and_keep_their_hidden_columns(spark, store, mo
 
     stored = store.snapshot()
     assert large in stored.folders("table") and len(stored.folders("table")) == 2
-    assert rows(stored.read("table", StructType().add("note", "string")).dropna()) == [(0, "late"), (1, "late")]
+    noted = stored.read("table", StructType().add("note", "string"))
+    assert rows(noted.dropna()) == [(0, "late"), (1, "late")]
     assert stored.read("table").count() == 4992 and stored.read("table").columns == ["id"]
     assert len(stored.unused_folders()) == 2
 
@@ -88,12 +89,14 @@ def test_stamped_write_modes(spark, store):
 
 
 def test_stamps_are_utc_to_the_second():
-    assert stamp_text(datetime(2025, 5, 1, 7, 0, 0, 999, timezone(timedelta(hours=8)))) == "2025-04-30 23:00:00"
+    clock = datetime(2025, 5, 1, 7, 0, 0, 999, timezone(timedelta(hours=8)))
+    assert stamp_text(clock) == "2025-04-30 23:00:00"
 
 
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=str))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from brokerlake.feeds import FEEDS
 from brokerlake.models.mart import Enrichment
 from brokerlake.plans.incremental import read_monthly_mart
+from brokerlake.sources.schemas import SCHEMAS
 from brokerlake.sources.store import Transaction
 from brokerlake.sources.tables import read_deliveries, read_table
 from brokerlake.streaming import contacts, crawl, transactions
@@ -59,7 +60,9 @@ def test_a_replayed_batch_of_pages_adds_no_rows(deliver, deliver_and_die, store)
     pages = [page(1, "R1", 1, body_of("a")), page(2, "R1", 2, "<html>"), page(3, "R1", 1, "{}", feed="shops")]
     deliver_and_die(crawl.start_page_ingest, feed_pages=pages)
     deliver(crawl.start_page_ingest, feed_pages=[page(4, "R2", 1, body_of("a", "b"))])
-    assert rows(store.read("hdb_resale"), "page_id", "id") == [(1, "a"), (4, "a"), (4, "b")]
+    records = store.snapshot().read("hdb_resale", crawl.PAGE_ORIGIN)
+    assert store.read("hdb_resale").schema == SCHEMAS["hdb_resale"]
+    assert rows(records, "page_id", "id") == [(1, "a"), (4, "a"), (4, "b")]
     assert rows(store.read("quarantined_pages"), "page_id", "body") == [(2, "<html>"), (3, "{}")]
 
 
@@ -72,7 +75,8 @@ def test_state_survives_a_replayed_batch(deliver, deliver_and_die, store):
 
 def test_a_row_once_passed_on_is_never_revised(deliver, store):
     deliver(transactions.start_first_seen, hdb_resale=[delivery("t", "first", "2025-01-01 00:00:00")])
-    deliver(transactions.start_first_seen, hdb_resale=[delivery("t", "late")], hdb_rental=[delivery("t", "other")])
+    late, other_feed = delivery("t", "late"), delivery("t", "other")
+    deliver(transactions.start_first_seen, hdb_resale=[late], hdb_rental=[other_feed])
     assert rows(store.read("first_seen"), "registrationnumber") == [("first",), ("other",)]
 
 
@@ -96,7 +100,8 @@ def test_every_sighting_restarts_the_clock_and_quiet_ids_are_forgotten(deliver,
         [("kept", on_day(70)), ("kept", on_day(105, 1))],
     ]
     for batch in batches:
-        deliver(transactions.start_expiring_dedup, hdb_resale=[delivery(id, stamp=str(at)) for id, at in batch])
+        sightings = [delivery(id, stamp=str(at)) for id, at in batch]
+        deliver(transactions.start_expiring_dedup, hdb_resale=sightings)
     passed = rows(store.read("passed_ids"), "id", "passed_at")
     assert passed == [("kept", on_day(0)), ("kept", on_day(105, 1)), ("quiet", on_day(0))]
     assert rows(store.read("recent_ids"), "id") == [("kept",)]
