@@ -65,16 +65,26 @@ def closest_competitors(fact: DataFrame, count: int = 5, min_deals: int = 20) ->
 
 
 def approx_active_agents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Estimate the trading agents per region, by month and trailing year, from stored sketches."""
+    """Count each region's trading agents per month and rolling year, to within about 1%.
+
+    The monthly sketches are stored, so other periods can be put together without reading the fact
+    again.
+    """
     sketches = monthly_agent_sketches(read_regional_fact(spark, source))
     return estimate_active_agents(TableStore(spark, target).replace("monthly_agent_sketches", sketches))
 
 
 def approx_busiest_agents(spark: SparkSession, source: str) -> DataFrame:
-    """Spot the agents who dominate each raw feed, without keeping a count for every agent."""
+    """Name the hot keys of each raw feed: the agents with about 0.5% of its rows or more.
+
+    It needs one scan of one column, which makes it a cheap check before a heavy job.
+    """
     return heavy_hitters(read_deliveries(spark, source))
 
 
 def approx_similar_agents(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
-    """Find each established agent's closest competitors by where they trade."""
+    """Suggest the rivals of each agent who has at least 20 located deals.
+
+    ``count`` rows per agent, ranked by the cosine between the two agents' deals per area.
+    """
     return closest_competitors(read_fact(spark, source), count)

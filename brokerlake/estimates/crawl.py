@@ -40,12 +40,19 @@ def screen_records(pages: DataFrame, stored: Snapshot) -> DataFrame:
 
 
 def approx_fetch_latency(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median and tail response times of each feed per day."""
+    """Summarise how quickly the source answered on each day.
+
+    One row per feed and UTC day, with the 50th, 95th and 99th percentile in milliseconds.
+    """
     return latency_percentiles(read_table(spark, source, "feed_pages"))
 
 
 def approx_new_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Screen freshly landed records against a summary of the loaded ids. False means new."""
+    """Tell which landed ids are certainly not loaded yet, without joining the raw feeds.
+
+    One row per feed and id. ``maybe_loaded`` is true for every loaded id and for under 1% of the
+    others.
+    """
     store = TableStore(spark, target)
     store_id_filters(read_deliveries(spark, source), store)
     return screen_records(read_pages(spark, source), store.snapshot())

@@ -69,12 +69,19 @@ def count_moves(fact: DataFrame, history: DataFrame, lookback_days: int = 365) -
 
 
 def transactions_agency_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Credit each transaction to the agency that its agent belonged to on that day."""
+    """Look up each transaction's agency as it was on the day of the deal.
+
+    The marts show today's agency, which flatters those that recruit. ``basis`` is ``listed``, or else
+    tells why no agency is known.
+    """
     history = build_history(read_table(spark, source, "directory_entries"))
     return credit_as_of(read_fact(spark, source), history)
 
 
 def agency_moves(spark: SparkSession, source: str) -> DataFrame:
-    """Measure the flow of agents between agencies, and the business that moved with them."""
+    """Count who went from which agency to which, and how much they had been closing.
+
+    One row per snapshot and pair of licences, with the movers' deals in the 365 days before.
+    """
     history = build_history(read_table(spark, source, "directory_entries"))
     return count_moves(read_fact(spark, source), history)

@@ -163,10 +163,10 @@ def read_history(stored: Snapshot) -> DataFrame:
 
 
 def agent_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep the history that replacing the agents table loses.
+    """Store how each agent's agency, name and number changed over time.
 
-    A new history is built in one pass from all snapshots but the latest. From then on, each
-    snapshot that the history doesn't cover yet is merged into it.
+    One row per agent and version. A new history is built in one pass from all snapshots but the
+    latest. From then on, each snapshot that it doesn't cover yet is merged into it.
     """
     directory = read_table(spark, source, "directory_entries")
     store = TableStore(spark, target)
@@ -181,5 +181,8 @@ def agent_history(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def directory_changes(spark: SparkSession, source: str) -> DataFrame:
-    """A change feed of agents added, removed and altered between consecutive snapshots."""
+    """List who joined, left or changed in each directory snapshot.
+
+    One row per snapshot and agent that differs from the snapshot before, naming the changed columns.
+    """
     return list_changes(read_table(spark, source, "directory_entries"))

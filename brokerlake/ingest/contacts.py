@@ -95,7 +95,10 @@ def load_contact_numbers(
     numbers: tuple[int, int] = MOBILE_RANGE,
     profile_type: int = AGENT_PROFILE,
 ) -> DataFrame:
-    """Append each mobile number's first agent in the directory to the raw contacts table."""
+    """Add the directory's mobile numbers within a range to the raw contacts.
+
+    A number that several entries share goes to the first of them by name. Returns the stored table.
+    """
     store = TableStore(spark, target)
     append_contacts(read_table(spark, source, "directory_entries"), store, clock, numbers, profile_type)
     return store.read("mobile_numbers")
@@ -104,6 +107,10 @@ def load_contact_numbers(
 def contact_range_coverage(
     spark: SparkSession, source: str, numbers: tuple[int, int] = MOBILE_RANGE, block_size: int = 1000
 ) -> DataFrame:
-    """Show, block by block, where the stored contacts fall short of the current directory."""
+    """Find the stretches of the number range that the contact loads have missed.
+
+    One row per block of ``block_size`` numbers, empty blocks included, with how many the directory
+    lists, how many are stored, and how many are listed but not stored.
+    """
     entries = snapshot_entries(read_table(spark, source, "directory_entries"))
     return range_coverage(entries, read_table(spark, source, "mobile_numbers"), numbers, block_size)

@@ -88,10 +88,10 @@ def load_agent_directory(
     name_filter: str = NAME_FILTER,
     profile_type: int = AGENT_PROFILE,
 ) -> DataFrame:
-    """Replace the raw agents table with a stamped directory snapshot.
+    """Refresh the raw ``agents`` from the directory.
 
-    Without a ``snapshot``, a new table is set up from the earliest one, and any table is then
-    brought up to the latest.
+    Without a ``snapshot``, a new table is set up from the earliest one, and any table is then brought
+    up to the latest. Agents who have left disappear; ``agent_history`` remembers them.
     """
     directory = read_table(spark, source, "directory_entries")
     store = TableStore(spark, target)
@@ -107,7 +107,11 @@ def load_agent_directory(
 
 
 def directory_pages(spark: SparkSession, source: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The current directory's agents sorted by name and numbered in pages."""
+    """Give each agent in the current directory a page and a place on it, in name order.
+
+    A listing can then serve any page with a filter instead of a sort. Repeated entries each take a
+    place.
+    """
     shown = ("name", "id", "registrationnumber")
     entries = snapshot_entries(read_table(spark, source, "directory_entries"))
     # An entry's place in its file tells copies apart, so that many copies can span several tasks.

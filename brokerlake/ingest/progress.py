@@ -74,12 +74,20 @@ def find_restart_points(log: DataFrame, items_per_write: int = ITEMS_PER_WRITE)
 
 
 def running_eta(spark: SparkSession, source: str) -> DataFrame:
-    """Track every run's last and mean item duration and its estimated completion time."""
+    """Say after each finished item when its run could be expected to end.
+
+    One row per run and item. ``eta`` assumes that the remaining items take the run's mean time so
+    far.
+    """
     return estimate_completion(read_table(spark, source, "fetch_log"))
 
 
 def run_restart_points(
     spark: SparkSession, source: str, items_per_write: int = ITEMS_PER_WRITE
 ) -> DataFrame:
-    """The cursor at which each logged run can safely be restarted."""
+    """Work out from the log where each run should be taken up again.
+
+    One row per run. Pass ``restart_after`` to the transaction load as its cursor; null means from the
+    start.
+    """
     return find_restart_points(read_table(spark, source, "fetch_log"), items_per_write)

@@ -85,5 +85,9 @@ def impute_districts(private_fact: DataFrame, train_before: date) -> DataFrame:
 def district_imputation(
     spark: SparkSession, source: str, train_before: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Predict the district of private transactions, beside the known one where there is one."""
+    """Guess the district of private deals, so that those without one can get a region.
+
+    One row per private transaction outside the training data. Where ``known_district`` is filled, it
+    shows how good the guesses are.
+    """
     return impute_districts(read_fact(spark, source, PRIVATE_FEEDS), train_before)

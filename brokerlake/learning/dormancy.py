@@ -69,5 +69,8 @@ def predict_dormancy(fact: DataFrame, year: int, training_years: int = 4) -> Dat
 
 
 def agent_dormancy_risk(spark: SparkSession, source: str, year: int = 2023) -> DataFrame:
-    """Predict which of a year's trading agents will close nothing in the next."""
+    """Score each agent who traded in ``year`` by the chance of no deal in the next.
+
+    ``went_dormant`` is what really happened, for checking the scores; it plays no part in them.
+    """
     return predict_dormancy(read_fact(spark, source), year)

@@ -23,5 +23,8 @@ def fit_fetch_times(pages: DataFrame) -> DataFrame:
 
 
 def fetch_time_model(spark: SparkSession, source: str) -> DataFrame:
-    """Learn each feed's fixed and per-record response time, for better completion estimates."""
+    """Split each feed's response time into a fixed part and a part per record.
+
+    With an agent's record count, that predicts how long it will take to fetch.
+    """
     return fit_fetch_times(read_pages(spark, source))

@@ -72,5 +72,9 @@ def forecast_volumes(fact: DataFrame, year: int, history_years: int = 5) -> Data
 
 
 def area_volume_forecast(spark: SparkSession, source: str, year: int = 2024) -> DataFrame:
-    """Forecast a year's monthly transactions per feed and area, and compare with what happened."""
+    """Project each feed's monthly deals per town and district over ``year``.
+
+    Only earlier years are used. The actual count and that of a year before stand beside each
+    forecast.
+    """
     return forecast_volumes(read_fact(spark, source), year)

@@ -28,5 +28,8 @@ def segment_agents(fact: DataFrame, segments: int = 5, min_deals: int = 10) -> D
 
 
 def agent_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
-    """Learn segments of agents from the feeds that they trade in."""
+    """Sort agents into a few types by the kind of business that they do.
+
+    One row per agent with ten deals or more. ``distance`` tells how untypical it is of its segment.
+    """
     return segment_agents(read_fact(spark, source), segments)

@@ -83,19 +83,28 @@ def memberships(agents: DataFrame) -> DataFrame:
 
 
 def dim_agents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the stored agent dimension: every agent with each number stored for it."""
+    """Rebuild the stored table of agents and their mobile numbers.
+
+    An agent appears once per contact row, so its id is not a key.
+    """
     rows = build_dim_agents(stg_agents(spark, source), stg_mobile_numbers(spark, source))
     return TableStore(spark, target).replace("dim_agents", rows)
 
 
 def dim_agencies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the stored agency dimension: head count and validity span per agency."""
+    """Rebuild the stored table of agencies, with their number of agents.
+
+    One row per licence and name, with the earliest start and latest end of its agents' registrations.
+    """
     rows = build_dim_agencies(stg_agents(spark, source))
     return TableStore(spark, target).replace("dim_agencies", rows)
 
 
 def dim_districts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the stored district dimension and list it by district."""
+    """Rebuild the stored table of the places where private homes changed hands.
+
+    One row per district and general location, listed by district. Unlisted districts have no region.
+    """
     fact = read_fact(spark, source, PRIVATE_FEEDS)
     rows = build_dim_districts(fact, read_table(spark, source, "districts"))
     stored = TableStore(spark, target).replace("dim_districts", rows)
@@ -103,11 +112,14 @@ def dim_districts(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def dim_towns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the stored town dimension and list it by town."""
+    """Rebuild the stored table of the towns where public housing changed hands.
+
+    One row per spelling, listed in order. Spellings that the lookup lacks have no region.
+    """
     rows = build_dim_towns(read_fact(spark, source, HDB_FEEDS), read_table(spark, source, "towns"))
     return TableStore(spark, target).replace("dim_towns", rows).orderBy("property_town")
 
 
 def latest_contacts(spark: SparkSession, source: str) -> DataFrame:
-    """Each agent's most recently seen mobile number."""
+    """The one mobile number to use for each agent: the last that was loaded."""
     return newest_contacts(stg_mobile_numbers(spark, source))

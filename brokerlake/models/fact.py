@@ -68,5 +68,8 @@ def read_fact(spark: SparkSession, source: str, feeds: Iterable[str] = FEEDS) ->
 def fact_property_transactions(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the stored fact: the four feeds, each deduplicated, in one table."""
+    """Rebuild the stored fact, which has one row per feed and transaction id.
+
+    Columns that a feed doesn't have are null. There are no prices, so analysis means counting rows.
+    """
     return TableStore(spark, target).replace("fact_property_transactions", read_fact(spark, source))

@@ -130,7 +130,11 @@ class Enrichment:
 def mart_property_transactions(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the stored full mart, along with the fact and dimensions that it reads."""
+    """Rebuild the stored wide table of transactions, agents, agencies and regions.
+
+    The fact and the dimensions that it joins are rebuilt with it. It repeats transactions, so use it
+    for looking things up and ``mart_deduplicated`` for counting.
+    """
     with TableStore(spark, target).transaction() as transaction:
         fact = transaction.replace("fact_property_transactions", read_fact(spark, source))
         dimensions = transaction.replace_all(mart_dimensions(spark, source, fact))
@@ -138,6 +142,10 @@ def mart_property_transactions(
 
 
 def mart_deduplicated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the stored mart that has exactly one row per transaction."""
+    """Rebuild the stored wide table in which each transaction occurs exactly once.
+
+    An agent contributes one profile and its newest number, and regions come straight from the
+    lookups.
+    """
     rows = Enrichment.read(spark, source).apply(read_fact(spark, source))
     return TableStore(spark, target).replace("mart_deduplicated", rows)

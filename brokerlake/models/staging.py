@@ -114,30 +114,30 @@ def staging_views(raw_schema: str, photo_url_prefix: str = PHOTO_URL_PREFIX) ->
 def stg_agents(
     spark: SparkSession, source: str, photo_url_prefix: str = PHOTO_URL_PREFIX
 ) -> DataFrame:
-    """Every raw agent under model names, with typed dates and a photo address."""
+    """The raw agents under model names, with typed dates and a photo address."""
     return stage_agents(read_table(spark, source, "agents"), photo_url_prefix)
 
 
 def stg_mobile_numbers(spark: SparkSession, source: str) -> DataFrame:
-    """Every raw contact row under model names."""
+    """The raw contact rows under model names, none left out."""
     return stage_contacts(read_table(spark, source, "mobile_numbers"))
 
 
 def stg_hdb_rental(spark: SparkSession, source: str) -> DataFrame:
-    """Public-housing rentals, typed and reduced to the earliest load of each."""
+    """One typed row per public-housing rental, as it was first loaded."""
     return stage_feed(read_deliveries(spark, source, ["hdb_rental"]), "hdb_rental")
 
 
 def stg_hdb_resale(spark: SparkSession, source: str) -> DataFrame:
-    """Public-housing resales, typed and reduced to the earliest load of each."""
+    """One typed row per public-housing resale, as it was first loaded."""
     return stage_feed(read_deliveries(spark, source, ["hdb_resale"]), "hdb_resale")
 
 
 def stg_private_rental(spark: SparkSession, source: str) -> DataFrame:
-    """Private rentals, typed and reduced to the earliest load of each."""
+    """One typed row per private rental, as it was first loaded."""
     return stage_feed(read_deliveries(spark, source, ["private_rental"]), "private_rental")
 
 
 def stg_private_sale(spark: SparkSession, source: str) -> DataFrame:
-    """Private sales, typed and reduced to the earliest load of each."""
+    """One typed row per private sale, as it was first loaded."""
     return stage_feed(read_deliveries(spark, source, ["private_sale"]), "private_sale")

@@ -71,16 +71,26 @@ def find_teams(pairs: DataFrame) -> DataFrame:
 
 
 def co_broking_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """Recover which agents close deals together, from ids listed under exactly two of them."""
+    """List the agents who have been on the two ends of the same deals.
+
+    One row per pair, with the number of those deals and whether the two work for one agency.
+    """
     pairs = materialize(partnerships(read_deliveries(spark, source)))
     return flag_colleagues(pairs, stg_agents(spark, source))
 
 
 def co_broking_influence(spark: SparkSession, source: str, iterations: int = 20) -> DataFrame:
-    """Rank agents by their weight in the network of shared deals."""
+    """Score how central each agent is among those who share deals.
+
+    One row per agent with a partner. ``influence`` is its PageRank, which sums to 1 over all of them.
+    """
     return rank_influence(partnerships(read_deliveries(spark, source)), iterations)
 
 
 def co_broking_teams(spark: SparkSession, source: str) -> DataFrame:
-    """Discover informal teams: agents who share deals mostly among themselves."""
+    """Group the agents who mostly deal with one another.
+
+    One row per agent with a partner. Teams need not follow agencies, and each is connected by its own
+    deals.
+    """
     return find_teams(partnerships(read_deliveries(spark, source)))

@@ -74,17 +74,29 @@ def cluster_identities(agents: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def shared_contact_numbers(spark: SparkSession, source: str) -> DataFrame:
-    """Find phone numbers that several agents have used, at once or in turn."""
+    """List the phone numbers that belong to more than one registration.
+
+    Numbers are compared by their digits. A ``max_at_once`` above 1 means shared rather than handed
+    on.
+    """
     directory = read_table(spark, source, "directory_entries")
     return find_shared_numbers(directory, read_table(spark, source, "mobile_numbers"))
 
 
 def lookalike_agent_names(spark: SparkSession, source: str) -> DataFrame:
-    """Find likely duplicate profiles: names that are equal or one typing error apart."""
+    """Pair up registrations that may be one person entered twice.
+
+    One row per pair whose names, apart from case and spacing, are the same or differ by a single
+    character.
+    """
     return find_lookalikes(read_table(spark, source, "agents"))
 
 
 def agent_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Group the registration numbers that a chain of shared ids or mobile numbers connects."""
+    """Resolve registration numbers into the people behind them.
+
+    One row per number. Those that a chain of shared profile ids or mobile numbers connects get the
+    same ``cluster_id``, the smallest among them.
+    """
     agents = read_table(spark, source, "agents")
     return cluster_identities(agents, read_table(spark, source, "mobile_numbers"))

@@ -31,7 +31,11 @@ def verify_deliveries(raw: Mapping[str, DataFrame], compacted: Mapping[str, Data
 
 
 def raw_compaction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write a compacted copy of each raw feed, published only if the deliveries add up."""
+    """Shrink the raw feeds by storing each distinct record once.
+
+    A row keeps its first and last stamp and its number of deliveries. The copy can stand in for the
+    raw feeds in any model, and is published only if those numbers add up to the input.
+    """
     store = TableStore(spark, target)
     if store.root == files.absolute(spark, source):
         raise ValueError("Compact into another folder than the source.")

@@ -134,21 +134,31 @@ def upsert_records(transaction: Transaction, deliveries: DataFrame) -> set[str]:
 
 
 def update_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the source's deliveries into the target's stored fact."""
+    """Merge the source's deliveries into the target's stored fact.
+
+    Batches may come late or twice; the table always equals a rebuild from all of them.
+    """
     with TableStore(spark, target).transaction() as transaction:
         merge_into_fact(transaction, read_deliveries(spark, source))
         return read_merged_fact(transaction)
 
 
 def update_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Upsert the source's deliveries into the target's table of corrected records."""
+    """Upsert the source's deliveries into the target's table of corrected records.
+
+    One row per feed, id and agent, with its newest values and the stamps of its first and last
+    delivery.
+    """
     with TableStore(spark, target).transaction() as transaction:
         upsert_records(transaction, read_deliveries(spark, source))
         return transaction.read(CURRENT_RECORDS.name)
 
 
 def update_monthly_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh the target's monthly mart from the source, touching only the months that change."""
+    """Refresh the target's monthly mart from the source, touching only the months that change.
+
+    Returns each month's row count before and after, and whether it changed.
+    """
     deliveries, enrichment = read_deliveries(spark, source), Enrichment.read(spark, source)
     with TableStore(spark, target).transaction() as transaction:
         return refresh_mart_months(transaction, deliveries, enrichment)

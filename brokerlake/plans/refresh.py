@@ -39,10 +39,10 @@ def refresh_end_to_end(
     schema_prefix: str | None = None,
     photo_url_prefix: str = PHOTO_URL_PREFIX,
 ) -> DataFrame:
-    """Reload the agents, append contacts and transactions, rebuild every model, return the mart.
+    """Do the scheduled run: load agents, contacts and transactions, then rebuild every model.
 
-    Each step commits before the next starts. After a stop, run again with the same ``clock``:
-    the appends that were committed are recognised and skipped.
+    Each step commits before the next starts. After a stop, run again with the same ``clock``: the
+    appends that were committed are recognised and skipped. Returns the new mart.
     """
     require_tables(spark, source, ["directory_entries", "feed_pages"])
     store = TableStore(spark, target)

@@ -118,7 +118,11 @@ def build_warehouse(
     photo_url_prefix: str = PHOTO_URL_PREFIX,
     strict: bool = False,
 ) -> DataFrame:
-    """Rebuild and publish all twelve models from the raw tables, and list what was published."""
+    """Rebuild all twelve models and publish them in the catalog.
+
+    Staging becomes views and the rest tables, in the schemas ``<schema_prefix>_<layer>``. Returns one
+    row per model with its published size.
+    """
     store = TableStore(spark, target)
     schema_prefix = schema_prefix or default_schema_prefix(store)
     rebuild_models(source, store, photo_url_prefix, strict)

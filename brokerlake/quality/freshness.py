@@ -43,6 +43,9 @@ def estimate_backlog(fact: DataFrame, agents: DataFrame, log: DataFrame, pace_da
 
 
 def agent_fetch_backlog(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how many deals each agent's stale data lacks, to choose whom to crawl first."""
+    """Estimate how many deals each agent's stale data lacks.
+
+    One row per listed agent, to choose whom the next crawl should visit first.
+    """
     agents, log = read_table(spark, source, "agents"), read_table(spark, source, "fetch_log")
     return estimate_backlog(read_fact(spark, source), agents, log)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.feeds import FEEDS, RECORD_KEYS
 from brokerlake.operators.unions import union_by_name
+from brokerlake.session import session_settings
 from brokerlake.sources.pages import parse_page_ids, parse_pages, read_pages
 from brokerlake.sources.tables import read_deliveries
 
@@ -47,7 +48,9 @@ def reconcile(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def observed_fields(pages: DataFrame) -> DataFrame:
     """Count the records of each feed by key and JSON type, with when they were seen."""
-    parsed = parse_pages(pages, "map<string, variant>")
+    # Without this, a repeated key inside a nested value would make a good page count as bad.
+    with session_settings(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        parsed = parse_pages(pages, "map<string, variant>")
     records = parsed.select("feed", "requested_at", F.explode("records").alias("record"))
     typed = F.transform_values("record", lambda _, value: F.substring(F.to_json(value), 1, 1))
     members = records.select("feed", "requested_at", F.inline(F.array_distinct(F.map_entries(typed))))
@@ -66,10 +69,16 @@ def observed_fields(pages: DataFrame) -> DataFrame:
 
 
 def landing_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each agent's freshly landed records with those already in the raw tables."""
+    """Preview what loading the landed pages would add, and what the source no longer lists.
+
+    One row per feed and agent with a good page, counting the ids that are landed, held, or both.
+    """
     return reconcile(read_pages(spark, source), read_deliveries(spark, source))
 
 
 def page_schema_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Discover which keys and value types the source sends, and which no raw table stores."""
+    """Take stock of the JSON fields that the source sends, to notice when it changes them.
+
+    One row per feed, key and value type. ``is_known`` is false for keys that the loads discard.
+    """
     return observed_fields(read_pages(spark, source))

@@ -88,15 +88,26 @@ def find_dual_representation(deliveries: DataFrame) -> DataFrame:
 
 
 def load_batch_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Show for every write to a raw feed how much was new and how much came again."""
+    """Measure how much of each write to a raw feed was worth making.
+
+    One row per feed and stamp. Its rows split into null ids, new ids, ids already held and extra
+    copies.
+    """
     return audit_batches(read_deliveries(spark, source))
 
 
 def ignored_corrections(spark: SparkSession, source: str) -> DataFrame:
-    """List the source's later corrections, which keeping the earliest load throws away."""
+    """Show where the fact is out of date because it keeps the first load.
+
+    One row per transaction and field for which the same agent's newest delivery has another value.
+    """
     return find_ignored_corrections(read_deliveries(spark, source))
 
 
 def dual_representation(spark: SparkSession, source: str) -> DataFrame:
-    """Find transactions in which one agent is recorded for more than one side."""
+    """Pick out the deals in which an agent acted for both sides.
+
+    One row per feed, id and agent, with the first write that shows it. The fact keeps only one of the
+    sides.
+    """
     return find_dual_representation(read_deliveries(spark, source))

@@ -94,7 +94,10 @@ def find_unmapped(
 
 
 def model_tests(spark: SparkSession, source: str) -> DataFrame:
-    """Run the not-null, uniqueness and relationship tests of the models."""
+    """Check the models for missing values, repeated keys and broken links.
+
+    One row per test with its number of failures. The job itself succeeds either way.
+    """
     tested = ("transaction_id", "transaction_date", "property_town", _DISTRICT, _LOCATION, AGENT)
     fact = materialize(read_fact(spark, source).select(*tested))
     agents = stg_agents(spark, source)
@@ -116,11 +119,19 @@ def model_tests(spark: SparkSession, source: str) -> DataFrame:
 
 
 def mart_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Explain how far the full mart overcounts, and whether agents or districts cause it."""
+    """Account for the difference between the row counts of the fact and the full mart.
+
+    One row per feed and pair of factors by which the agent join and the district join repeat a
+    transaction.
+    """
     dim_agents = build_dim_agents(stg_agents(spark, source), stg_mobile_numbers(spark, source))
     return audit_fanout(read_fact(spark, source), dim_agents)
 
 
 def unmapped_locations(spark: SparkSession, source: str) -> DataFrame:
-    """List towns and districts that the lookups lack, with the likely intended town."""
+    """Show the keepers of the lookups which places are missing from them.
+
+    One row per unlisted town or district with its number of transactions. A town within two edits of
+    a listed one gets that as a suggestion.
+    """
     return find_unmapped(read_fact(spark, source), *read_lookups(spark, source))

@@ -68,13 +68,20 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def raw_value_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List the raw values that cannot be typed, and copy their rows to ``quarantined_rows``."""
+    """Report the dates, districts and stamps that staging cannot read.
+
+    One row per table, column and value. The rows that hold them are copied to ``quarantined_rows``.
+    """
     store = TableStore(spark, target)
     return count_rejects(store.replace("quarantined_rows", read_rejected_rows(spark, source)))
 
 
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Nulls, blanks, distinct values, length and commonest value of every raw column."""
+    """Describe what each column of the raw tables really holds.
+
+    One row per table and column, with exact counts of nulls, blanks and distinct values, the greatest
+    length and the commonest value. A change between two profiles points to a change at the source.
+    """
     return union_by_name(
         profile_columns(read_table(spark, source, table)).select(F.lit(table).alias("source_table"), "*")
         for table in RAW_TABLES

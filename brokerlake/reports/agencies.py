@@ -102,17 +102,28 @@ def monthly_head_counts(
 
 
 def agency_market_share(spark: SparkSession, source: str) -> DataFrame:
-    """Each agency's yearly share and rank in every feed."""
+    """Rank the agencies in each feed and year by the part of the deals that they closed.
+
+    A deal counts for its agent's current licence.
+    """
     return market_shares(read_fact(spark, source), stg_agents(spark, source))
 
 
 def area_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """How far a few agencies dominate each town and district, year by year."""
+    """Score the competition between agencies in each town and district.
+
+    One row per area and year. ``concentration`` nears 0 with many equal agencies and is 1 for a
+    monopoly.
+    """
     return concentration(read_fact(spark, source), stg_agents(spark, source))
 
 
 def agency_productivity(spark: SparkSession, source: str, year: int = 2024) -> DataFrame:
-    """Compare agencies by transactions per agent, counting the agents who closed nothing."""
+    """Set each agency's volume in a year against its head count.
+
+    One row per licence. Members without a deal lower the mean and median, and an agent listed under
+    two licences counts in both.
+    """
     return productivity(read_fact(spark, source), stg_agents(spark, source), year)
 
 
@@ -122,6 +133,9 @@ def registered_agents_by_month(
     first_month: date = date(2019, 1, 1),
     last_month: date = date(2025, 12, 1),
 ) -> DataFrame:
-    """A monthly head count per agency, and how many of those agents traded."""
+    """Track the size of each agency's workforce, and how much of it is active.
+
+    One row per licence and month. An agent counts if its registration covers the month's first day.
+    """
     fact, agents = read_fact(spark, source), stg_agents(spark, source)
     return monthly_head_counts(fact, agents, first_month, last_month)

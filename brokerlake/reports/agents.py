@@ -95,20 +95,36 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 
 def top_agents_by_area(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
-    """The busiest agents of every town and district in each year."""
+    """Draw up a yearly league table of agents for each town and district.
+
+    The first ``count`` places, with ties going to the smaller registration number. Unlisted agents
+    compete too.
+    """
     return top_agents(read_fact(spark, source), stg_agents(spark, source), count)
 
 
 def agent_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """One track record per agent, whether it has traded, is listed, or both."""
+    """Sum up each agent's career in one row.
+
+    Covers everyone who is listed or has traded: deals by feed, first and last date, and favourite
+    area.
+    """
     return scorecards(read_fact(spark, source), stg_agents(spark, source))
 
 
 def agent_activity_deciles(spark: SparkSession, source: str) -> DataFrame:
-    """Show how unevenly each year's transactions are spread over the agents who traded."""
+    """Measure how much of the market the busiest agents take.
+
+    One row per year and tenth of its trading agents, from the quietest up. The cumulative shares
+    trace a Lorenz curve.
+    """
     return activity_deciles(read_fact(spark, source))
 
 
 def agent_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each quarter's newly trading agents through the later quarters."""
+    """See how long newcomers stay in the business.
+
+    One row per quarter of first deal and number of quarters since, with the part of the cohort that
+    traded then.
+    """
     return cohort_retention(read_fact(spark, source))

@@ -79,15 +79,27 @@ def load_lags(deliveries: DataFrame) -> DataFrame:
 
 
 def region_monthly_volume(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly volume per feed and region, with year-on-year growth and a trailing total."""
+    """Chart each feed's activity by region and month.
+
+    Beside each month's transactions and agents stand the same month a year earlier, the growth since,
+    and the total of the last twelve months.
+    """
     return monthly_volume(read_regional_fact(spark, source))
 
 
 def market_totals(spark: SparkSession, source: str) -> DataFrame:
-    """A dashboard table with every subtotal over feed, region category and year."""
+    """Precompute every slice of the market by feed, region category and year.
+
+    Distinct agents and agencies cannot be added up from smaller slices, so a dashboard needs each
+    subtotal as a row. ``grouping_level`` tells a subtotal from a null value.
+    """
     return cube_totals(read_regional_fact(spark, source), stg_agents(spark, source))
 
 
 def reporting_lag(spark: SparkSession, source: str) -> DataFrame:
-    """How long transactions take to be loaded, to tell when a month's figures are complete."""
+    """Tell how long to wait before a month's figures can be trusted.
+
+    One row per feed and load month, with the median, 95th percentile and maximum age in days of the
+    transactions first loaded in it.
+    """
     return load_lags(read_deliveries(spark, source))

@@ -83,15 +83,25 @@ def _validity_spans(agents: DataFrame) -> DataFrame:
 
 
 def agent_transaction_pages(spark: SparkSession, source: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Cut every agent's transactions into sorted pages, so that any page can be served."""
+    """Give each transaction a page and a place in its agent's feed, newest first.
+
+    A profile can then serve any page with a filter instead of a sort.
+    """
     return transaction_pages(read_fact(spark, source), page_size)
 
 
 def agent_experience_at_deal(spark: SparkSession, source: str) -> DataFrame:
-    """Attach to every transaction its agent's earlier deals and the pause before it."""
+    """Tell how seasoned the agent was at each dated transaction.
+
+    Counts its deals before that day, in all and in the past year, and the days since the last of
+    them.
+    """
     return experience(read_fact(spark, source))
 
 
 def transactions_outside_validity(spark: SparkSession, source: str) -> DataFrame:
-    """Flag transactions by agents who are unlisted or were not registered on that day."""
+    """Pick out the deals for which the register shows no valid registration.
+
+    ``reason`` is ``unknown_agent``, ``before_start``, ``after_end`` or ``between_periods``.
+    """
     return outside_validity(read_fact(spark, source), stg_agents(spark, source))

@@ -41,7 +41,11 @@ def load_lookup_files(folder: str, store: TableStore) -> None:
 
 
 def import_lookups(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the district and town lookups from the source's CSV files, and list both."""
+    """Turn ``districts.csv`` and ``towns.csv`` into the stored lookups.
+
+    These hand-kept files are the only source of regions. Returns the rows of both, labelled by
+    ``lookup_name``.
+    """
     store = TableStore(spark, target)
     load_lookup_files(source, store)
     both = union_by_name(store.read(table).withColumn("lookup_name", F.lit(table)) for table in LOOKUP_TABLES)

@@ -38,7 +38,11 @@ def start_latest_contacts(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
 
 def stream_latest_contacts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Maintain each agent's current mobile number and how many numbers it has had."""
+    """Stream the contact rows into one row per agent with its newest number.
+
+    A late, older row changes only ``numbers_seen``, the count of different numbers that the agent has
+    had.
+    """
     store = TableStore(spark, target)
     replay(source, store, ["mobile_numbers"], start_latest_contacts)
     return store.read(CURRENT_CONTACTS.name)

@@ -150,7 +150,11 @@ def read_item_pages(stored: Snapshot) -> DataFrame:
 
 
 def stream_page_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Turn arriving pages into rows of the four raw tables, exactly once across restarts."""
+    """Stream the landed pages into the four raw feeds.
+
+    Unlike the batch load it takes every good page, whatever became of its neighbours. Returns the
+    records with the page and position that each came from.
+    """
     store = TableStore(spark, target)
     replay(source, store, ["feed_pages"], start_page_ingest)
     stored = store.snapshot()
@@ -159,21 +163,31 @@ def stream_page_ingest(spark: SparkSession, source: str, target: str | None = No
 
 
 def stream_fetch_health(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Monitor the crawl: requests, failures, records and latency per feed and five minutes."""
+    """Stream the landed pages into five-minute figures on the crawl's health.
+
+    One row per feed and window, with pages, failures, records and mean latency.
+    """
     store = TableStore(spark, target)
     replay(source, store, ["feed_pages"], start_fetch_health)
     return store.read(FETCH_HEALTH.name)
 
 
 def stream_run_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Split each run's progress into stretches of steady work, so that stalls show."""
+    """Stream the progress log into each run's spells of uninterrupted work.
+
+    One row per spell. The time between two spells is a stall of over a minute.
+    """
     store = TableStore(spark, target)
     replay(source, store, ["fetch_log"], start_run_sessions)
     return store.read("run_sessions")
 
 
 def stream_item_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Catch agents logged as done whose responses never landed properly."""
+    """Stream the progress log and the pages together, to check the log's claims.
+
+    One row per finished item. Fewer than four ``ok_feeds`` means that the agent was not really
+    fetched in full.
+    """
     store = TableStore(spark, target)
     replay(source, store, ["fetch_log", "feed_pages"], start_item_pages)
     return read_item_pages(store.snapshot())

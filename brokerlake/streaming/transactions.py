@@ -87,14 +87,20 @@ def start_region_volume(
 
 
 def stream_first_seen(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Drop re-delivered transactions as they arrive, passing each on once."""
+    """Stream the raw feeds into a table that takes each feed and id once.
+
+    The first row to arrive wins and is final, which suits consumers that cannot take a correction.
+    """
     store = TableStore(spark, target)
     replay(source, store, FEEDS, start_first_seen)
     return store.read("first_seen")
 
 
 def stream_expiring_dedup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Suppress re-deliveries with bounded memory, by forgetting an id after 35 quiet days."""
+    """Stream the raw feeds through a filter that remembers ids for 35 days.
+
+    One row each time that an id appears after a longer silence, or for the first time.
+    """
     store = TableStore(spark, target)
     wave = waves_by_load_time(read_deliveries(spark, source))
     replay(source, store, FEEDS, start_expiring_dedup, wave, batch_bytes=None)
@@ -102,10 +108,10 @@ def stream_expiring_dedup(spark: SparkSession, source: str, target: str | None =
 
 
 def stream_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Keep a wide table with one row per transaction current while raw transactions stream in.
+    """Stream the raw feeds into the deduplicated mart.
 
-    Any order of arrival gives the same table. The backfill goes by load time because stored rows
-    are then seldom replaced.
+    Any order of arrival gives the same table. The backfill goes by load time because stored rows are
+    then seldom replaced.
     """
     store = TableStore(spark, target)
     job = partial(start_mart, enrichment=Enrichment.read(spark, source))
@@ -114,7 +120,10 @@ def stream_mart(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def stream_region_volume(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Live monthly counts per feed and region that re-deliveries don't inflate."""
+    """Stream the raw feeds into running counts per feed, region and month.
+
+    An id counts once in a cell, however often it is delivered.
+    """
     store = TableStore(spark, target)
     districts, towns = read_lookups(spark, source)
     replay(source, store, FEEDS, partial(start_region_volume, districts=districts, towns=towns))

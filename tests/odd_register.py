@@ -81,6 +81,7 @@ ODD_BODIES = [
     '{"data":[{"id":"t1"},3]}',
     '{"data":["{}"]}',
     '{"data":[{}]}',
+    '{"data":[{"twice":1,"twice":2,"nested":{"k":1,"k":2},"huge":1e300,"long":' + "9" * 50 + "}]}",
     '\n{ "seal": [1], "error": "none", "values": 2,\n "data": [ ] }\n',
     '{"data":[{"id":9,"ID":"t2","district":9,"client":true,"property":{"z":1, "a":[null, "\\u00f4"]}}]}',
     '{"data":[{"id":"","town":"A\\"B\\\\","source":{"id":"desk"},"storey":-1.5,"tags":[],"a.b":"1"}]}',

@@ -1,9 +1,11 @@
 """The command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 from brokerlake.cli import build_parser, main
 from brokerlake.feeds import FEEDS
+from brokerlake.jobs import JOBS
 from brokerlake.sources.tables import read_table
 from tests.support import assert_matches_definition
 
@@ -16,6 +18,12 @@ def test_options_follow_the_jobs_parameters():
     assert parse(["build_warehouse", "in", "--strict"]).strict
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for job in JOBS:
+        assert f"`{job.__name__}`" in guide and job.__doc__.splitlines()[0].replace("``", "`") in guide
+
+
 def test_a_job_writes_its_result(spark, odd, tmp_path):
     main(["latest_contacts", odd, "--output", str(tmp_path / "result")])
     assert_matches_definition(spark.read.parquet(str(tmp_path / "result")), odd, "latest_contacts")
