@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from brokerlake.feeds import FEEDS, RECORD_KEYS
 from brokerlake.operators.unions import union_by_name
-from brokerlake.session import session_settings
 from brokerlake.sources.pages import parse_page_ids, parse_pages, read_pages
 from brokerlake.sources.tables import read_deliveries
 
 KNOWN_KEYS = (*RECORD_KEYS.values(), "registrationNumber")
 
+# Read as text, "9" and 9 look alike. So a space is first put behind the opening quote of every
+# string value, and behind every key, where it means nothing. No body turns valid or invalid by it.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_KEY_OR_STRING = rf'("{_STRING_REST}(?=\s*+:))|(")({_STRING_REST})'
+
 # A JSON value's type by the first character of its text. Anything else is a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+_JSON_TYPES = {" ": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def reconcile(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -48,19 +52,12 @@ def reconcile(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def observed_fields(pages: DataFrame) -> DataFrame:
     """Count the records of each feed by key and JSON type, with when they were seen."""
-    # Without this, a repeated key inside a nested value would make a good page count as bad.
-    with session_settings(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = parse_pages(pages, "map<string, variant>")
+    marked = pages.withColumn("body", F.regexp_replace("body", _KEY_OR_STRING, "$1$2 $3"))
+    parsed = parse_pages(marked, "map<string, string>")
     records = parsed.select("feed", "requested_at", F.explode("records").alias("record"))
-    typed = F.transform_values("record", lambda _, value: F.substring(F.to_json(value), 1, 1))
+    typed = F.transform_values("record", lambda _, value: _json_type(value))
     members = records.select("feed", "requested_at", F.inline(F.array_distinct(F.map_entries(typed))))
-
-    initial = F.coalesce("value", F.lit("n"))
-    json_type = F.coalesce(
-        *(F.when(initial == character, name) for character, name in _JSON_TYPES.items()),
-        F.lit("number"),
-    )
-    fields = members.groupBy("feed", F.col("key").alias("json_key"), json_type.alias("json_type")).agg(
+    fields = members.groupBy("feed", F.col("key").alias("json_key"), F.col("value").alias("json_type")).agg(
         F.count("*").alias("records"),
         F.min("requested_at").alias("first_seen"),
         F.max("requested_at").alias("last_seen"),
@@ -68,6 +65,11 @@ def observed_fields(pages: DataFrame) -> DataFrame:
     return fields.withColumn("is_known", F.col("json_key").isin(*KNOWN_KEYS))
 
 
+def _json_type(text: Column) -> Column:
+    by_initial = (F.when(text.startswith(initial), name) for initial, name in _JSON_TYPES.items())
+    return F.coalesce(F.when(text.isNull(), "null"), *by_initial, F.lit("number"))
+
+
 def landing_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Preview what loading the landed pages would add, and what the source no longer lists.
 
