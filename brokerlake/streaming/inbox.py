@@ -58,7 +58,9 @@ class Inbox:
         """The table as a stream, with its declared schema. Nothing need have arrived yet."""
         files.make_folder(self.spark, self.path(table))
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(self.path(table))
+        # By default Spark skips a file whose modification time is a week behind the newest one's.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **limit)
+        return reader.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def deliveries(self) -> DataFrame:
         """The four feeds as one stream."""

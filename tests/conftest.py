@@ -42,6 +42,12 @@ def odd(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("odd"), **build_odd_register())
 
 
+@pytest.fixture(params=["odd", "sample"])
+def register(request) -> str:
+    """Each of the two registers in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def source(tmp_path_factory) -> Callable[..., str]:
     """Write a source folder from the rows given for each table."""

@@ -19,11 +19,6 @@ from brokerlake.models.fact import read_fact
 from tests.support import delivery, rows, run_sql
 
 
-@pytest.fixture(params=["odd", "sample"])
-def register(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_active_agents(spark, register):
     deals = run_sql(
         register,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brokerlake.learning.districts import impute_districts
+from brokerlake.learning.districts import district_imputation, impute_districts
 from brokerlake.learning.dormancy import agent_dormancy_risk, predict_dormancy
 from brokerlake.learning.forecast import area_volume_forecast, forecast_volumes
 from brokerlake.learning.segments import SHARES, agent_segments, segment_agents
@@ -15,6 +15,32 @@ from tests.support import assert_same_rows, delivery, rows, run_sql
 
 CUT_OFF = date(2024, 1, 1)
 
+DORMANCY_OUTCOMES = """
+-- uses: stamped_fact
+SELECT agent_registration_number,
+       count(*) FILTER (year(transaction_date) = 2023) AS recent_count,
+       count(*) FILTER (year(transaction_date) = 2024) = 0 AS went_dormant
+FROM stamped_fact GROUP BY 1 HAVING recent_count > 0
+"""
+
+MONTHLY_COUNTS = """
+-- uses: stamped_fact
+SELECT feed, area, make_date(2024, n, 1) AS month_start,
+       count(*) FILTER (year(transaction_date) = 2024 AND month(transaction_date) = n) AS actual,
+       count(*) FILTER (year(transaction_date) = 2023 AND month(transaction_date) = n) AS year_ago
+FROM (SELECT *, unnest(range(1, 13)) AS n FROM stamped_fact WHERE area IS NOT NULL)
+GROUP BY feed, area, n HAVING bool_or(year(transaction_date) = 2023)
+"""
+
+COMMONEST_BY_LOCATION = """
+-- uses: stamped_fact
+SELECT feed, transaction_id, property_district_number AS known_district,
+       mode(property_district_number) FILTER (transaction_date < '2024-01-01')
+           OVER (PARTITION BY property_general_location) AS predicted_district
+FROM stamped_fact WHERE hdb_or_private = 'private'
+QUALIFY (known_district IS NOT NULL AND transaction_date < '2024-01-01') IS NOT TRUE
+"""
+
 
 @pytest.fixture(scope="module")
 def fact(spark, sample):
@@ -48,14 +74,7 @@ def test_agents_with_equal_shares_form_one_segment(spark, source):
 
 def test_dormancy_risk_ranks_better_than_volume_and_ignores_the_future(spark, sample, fact):
     result = agent_dormancy_risk(spark, sample)
-    outcomes = """
-        -- uses: stamped_fact
-        SELECT agent_registration_number,
-               count(*) FILTER (year(transaction_date) = 2023) AS recent_count,
-               count(*) FILTER (year(transaction_date) = 2024) = 0 AS went_dormant
-        FROM stamped_fact GROUP BY 1 HAVING recent_count > 0
-    """
-    assert_same_rows(result.drop("risk"), run_sql(sample, outcomes))
+    assert_same_rows(result.drop("risk"), run_sql(sample, DORMANCY_OUTCOMES))
     agents = result.toPandas()
     assert agents.risk.between(0, 1).all()
     baseline = ranking_quality(-agents.recent_count, agents.went_dormant)
@@ -73,15 +92,7 @@ def test_dormancy_risk_without_history_falls_back_to_volume(spark, source):
 
 def test_the_forecast_beats_last_years_figures_and_ignores_the_future(spark, sample, fact):
     result = area_volume_forecast(spark, sample)
-    counts = """
-        -- uses: stamped_fact
-        SELECT feed, area, make_date(2024, n, 1) AS month_start,
-               count(*) FILTER (year(transaction_date) = 2024 AND month(transaction_date) = n) AS actual,
-               count(*) FILTER (year(transaction_date) = 2023 AND month(transaction_date) = n) AS year_ago
-        FROM (SELECT *, unnest(range(1, 13)) AS n FROM stamped_fact WHERE area IS NOT NULL)
-        GROUP BY feed, area, n HAVING bool_or(year(transaction_date) = 2023)
-    """
-    assert_same_rows(result.drop("forecast"), run_sql(sample, counts))
+    assert_same_rows(result.drop("forecast"), run_sql(sample, MONTHLY_COUNTS))
     months = result.toPandas()
     assert np.isfinite(months.forecast).all() and (months.forecast >= 0).all()
     assert (months.forecast - months.actual).abs().sum() < 0.9 * (months.year_ago - months.actual).abs().sum()
@@ -90,18 +101,22 @@ def test_the_forecast_beats_last_years_figures_and_ignores_the_future(spark, sam
     assert rows(blind.drop("actual")) == rows(result.drop("actual"))
 
 
+def test_a_steady_season_is_forecast_exactly(spark, source):
+    per_month = {1: 3, 7: 1}
+    deals = [
+        delivery(f"{year}-{month}-{n}", town="ALDER", transactiondate=f"{year}-0{month}-15")
+        for year in (2022, 2023)
+        for month, volume in per_month.items()
+        for n in range(volume)
+    ]
+    forecast = rows(area_volume_forecast(spark, source(hdb_resale=deals)), "month_start", "forecast")
+    assert forecast == [(date(2024, n, 1), pytest.approx(per_month.get(n, 0))) for n in range(1, 13)]
+
+
 def test_imputation_beats_the_locations_commonest_district_without_seeing_the_answer(sample, fact):
     private = fact.where("hdb_or_private = 'private'")
     result = impute_districts(private, CUT_OFF)
-    by_location = """
-        -- uses: stamped_fact
-        SELECT feed, transaction_id, property_district_number AS known_district,
-               mode(property_district_number) FILTER (transaction_date < '2024-01-01')
-                   OVER (PARTITION BY property_general_location) AS predicted_district
-        FROM stamped_fact WHERE hdb_or_private = 'private'
-        QUALIFY (known_district IS NOT NULL AND transaction_date < '2024-01-01') IS NOT TRUE
-    """
-    found, baseline = rows(result), rows(run_sql(sample, by_location))
+    found, baseline = rows(result), rows(run_sql(sample, COMMONEST_BY_LOCATION))
     assert [row[:3] for row in found] == [row[:3] for row in baseline]
     assert all(predicted is not None for *_, predicted in found)
     assert sum(row[2] == row[3] for row in found) > sum(row[2] == row[3] for row in baseline)
@@ -119,3 +134,27 @@ def test_imputation_for_unseen_locations_and_without_training(spark, source, cut
     unseen = [delivery(*deal, generallocation="New") for deal in (("stranger", "R9"), ("local", "R2"))]
     result = impute_districts(read_fact(spark, source(private_sale=training + unseen)), cut_off)
     assert dict(rows(result.select("transaction_id", "predicted_district").dropna())) == expected
+
+
+def test_segments_of_odd_rows(spark, odd):
+    agents = segment_agents(read_fact(spark, odd), min_deals=1).toPandas()
+    shares = agents[list(SHARES)]
+    centres = shares.groupby(agents.segment).transform("mean")
+    assert agents.transaction_count.sum() == read_fact(spark, odd).count()
+    assert np.allclose(agents.distance, np.linalg.norm(shares - centres, axis=1))
+
+
+def test_dormancy_risk_of_odd_rows(spark, odd):
+    result = agent_dormancy_risk(spark, odd)
+    assert_same_rows(result.where("risk BETWEEN 0 AND 1").drop("risk"), run_sql(odd, DORMANCY_OUTCOMES))
+
+
+def test_forecast_of_odd_rows(spark, odd):
+    result = area_volume_forecast(spark, odd).where("forecast BETWEEN 0 AND 100")
+    assert_same_rows(result.drop("forecast"), run_sql(odd, MONTHLY_COUNTS))
+
+
+def test_imputation_of_odd_rows(spark, odd):
+    result = district_imputation(spark, odd).dropna(subset="predicted_district")
+    expected = run_sql(odd, COMMONEST_BY_LOCATION).drop_columns("predicted_district")
+    assert_same_rows(result.drop("predicted_district"), expected)

@@ -71,9 +71,9 @@ def test_roots_of_a_deep_tree(spark):
     assert dict(rows(found)) == {**dict.fromkeys(range(100), 0), 500: 500}
 
 
-def test_teams_are_connected_and_beat_both_baselines(spark, sample):
-    pairs = run_sql(sample, sql_definition("co_broking_pairs"))
-    assert_good_teams(co_broking_teams(spark, sample), rows(pairs, "agent_a", "agent_b", "shared_deals"))
+def test_teams_are_connected_and_beat_both_baselines(spark, register):
+    pairs = run_sql(register, sql_definition("co_broking_pairs"))
+    assert_good_teams(co_broking_teams(spark, register), rows(pairs, "agent_a", "agent_b", "shared_deals"))
 
 
 @pytest.mark.parametrize("heavy", [0, 10**6])

@@ -1,7 +1,9 @@
 """Streams across restarts, replayed batches and late rows. The phone numbers are made up."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
+from shutil import copy
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -132,3 +134,12 @@ def test_items_and_pages_match_whichever_arrives_first(deliver, store):
     )
     matched = rows(crawl.read_item_pages(store.snapshot()), "item_number", "page_count", "ok_feeds")
     assert matched == [(1, 1, 0), (2, 1, 1), (3, 0, 0)]
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_is_read(deliver, source, store, tmp_path):
+    deliver(crawl.start_page_ingest, feed_pages=[page(1, "R1", 1, body_of("fresh"))])
+    archive = source(feed_pages=[page(2, "R2", 1, body_of("restored"))])
+    restored = copy(f"{archive}/feed_pages.parquet", tmp_path / "inbox" / "feed_pages.parquet")
+    os.utime(restored, (10**9, 10**9))
+    deliver(crawl.start_page_ingest)
+    assert rows(store.read("hdb_resale"), "id") == [("fresh",), ("restored",)]
