@@ -72,6 +72,11 @@ class Snapshot:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema).limit(0)
 
+    def plain_paths(self, table: str) -> list[str]:
+        """The ``<table>.parquet`` that was put into the folder without a commit, if there is one."""
+        path = f"{self.root}/{table}.parquet"
+        return [path] if files.exists(self.spark, path) else []
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which may be removed once no job is running."""
         used = {folder for table in self._tables for folder in self.folders(table)}
@@ -103,7 +108,7 @@ class Transaction(Snapshot):
         """Add ``rows`` to the table, creating it if need be. Its schema never changes."""
         visible = rows.drop(*hidden).schema
         if table not in self:
-            self.adopt(table, [], visible)
+            self.adopt(table, self.plain_paths(table), visible)
         schema = self.schema(table)
         if {field.simpleString() for field in visible} == {field.simpleString() for field in schema}:
             folder = self._write(f"{self.root}/{table}", rows.select(*schema.names, *hidden))

@@ -5,6 +5,7 @@ files, or as a table that one of the loads committed there.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,9 @@ def table_paths(spark: SparkSession, source: str, table: str) -> list[str]:
     committed = Snapshot(spark, source)
     if table in committed:
         return committed.folders(table)
-    path = f"{source}/{table}.parquet"
-    if not files.exists(spark, path):
-        raise MissingTableError(f"There is no table {table} in {source}.")
-    return [path]
+    if paths := committed.plain_paths(table):
+        return paths
+    raise MissingTableError(f"There is no table {table} in {source}.")
 
 
 def table_size(spark: SparkSession, source: str, table: str) -> int:
@@ -61,11 +61,11 @@ def read_lookups(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame
 def require_tables(spark: SparkSession, source: str, tables: Iterable[str]) -> None:
     """Fail if a table or a column is missing. A declared schema would read the column as null."""
 
-    def stored_columns(table: str):
-        paths = table_paths(spark, source, table)
-        return lambda: {name.lower() for name in spark.read.parquet(*paths).columns}
+    def stored_columns(table: str) -> set[str]:
+        schemas = (spark.read.parquet(path).columns for path in table_paths(spark, source, table))
+        return set.intersection(*({name.lower() for name in columns} for columns in schemas))
 
-    found = run_together(spark, {table: stored_columns(table) for table in tables})
+    found = run_together(spark, {table: partial(stored_columns, table) for table in tables})
     missing = [
         f"{table}.{name}"
         for table, columns in found.items()

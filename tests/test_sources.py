@@ -13,10 +13,10 @@ from brokerlake.operators.lineage import shared_folder
 from brokerlake.sources.lookups import import_lookups
 from brokerlake.sources.pages import land_pages, parse_pages, read_landed_pages
 from brokerlake.sources.stamped import TableExistsError, stamp_text, write_stamped
-from brokerlake.sources.store import MissingTableError
-from brokerlake.sources.tables import read_table
+from brokerlake.sources.store import MissingTableError, TableStore
+from brokerlake.sources.tables import MissingColumnError, read_table, require_tables
 from tests.odd_register import ODD_BODIES
-from tests.support import assert_same_rows, page, rows
+from tests.support import assert_same_rows, delivery, page, rows
 
 DISTRICTS_HEADER = "property_district_number,region,central_region_category\n"
 TOWNS_FILE = 'property_town,region,central_region_category\n" A/B, ""C"" ",North ,\n'
@@ -69,6 +69,25 @@ def test_small_appends_are_packed_and_keep_their_hidden_columns(spark, store, mo
     assert len(stored.unused_folders()) == 2
 
 
+def test_appending_inside_a_source_folder_keeps_the_rows_already_there(spark, source):
+    folder = source(hdb_resale=[delivery("held")])
+    arriving = read_table(spark, source(hdb_resale=[delivery("new")]), "hdb_resale")
+    with TableStore(spark, folder).transaction() as transaction:
+        with pytest.raises(TableExistsError):
+            write_stamped(transaction, "hdb_resale", arriving, "fail")
+        write_stamped(transaction, "hdb_resale", arriving, "append")
+    assert rows(read_table(spark, folder, "hdb_resale"), "id") == [("held",), ("new",)]
+
+
+def test_a_column_missing_from_any_folder_of_a_table_is_noticed(spark, odd, store, tmp_path):
+    towns = read_table(spark, odd, "towns")
+    towns.drop("region").write.parquet(str(tmp_path / "narrow"))
+    with store.transaction() as transaction:
+        transaction.adopt("towns", [f"{odd}/towns.parquet", str(tmp_path / "narrow")], towns.schema)
+    with pytest.raises(MissingColumnError, match="towns.region"):
+        require_tables(spark, store.root, ["towns"])
+
+
 def test_stamped_write_modes(spark, store):
     def write(day, frame, **mode):
         with store.transaction() as transaction:
