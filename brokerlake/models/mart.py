@@ -20,7 +20,7 @@ from brokerlake.models.dimensions import (
 )
 from brokerlake.models.fact import AGENT, read_fact
 from brokerlake.models.staging import PHOTO_URL_PREFIX, stg_agents, stg_mobile_numbers
-from brokerlake.operators.joins import broadcast_if_small
+from brokerlake.operators.joins import broadcast_if_small, fits_broadcast, left_join_many
 from brokerlake.operators.lineage import materialize
 from brokerlake.sources.store import TableStore
 from brokerlake.sources.tables import read_lookups
@@ -96,14 +96,17 @@ def build_mart(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     """Combine each fact row with every matching row of the :func:`mart_dimensions`.
 
     Pass stored dimensions, whose sizes are known. Small ones are broadcast and the fact is not
-    shuffled at all. If the agents are too many for that, Spark splits a busy agent's rows.
+    shuffled at all. If the agents are too many for that, it is shuffled once, and an agent with
+    very many deals or contact rows is split among tasks.
     """
     district = F.coalesce("property_district_number", F.lit(NO_DISTRICT))
     town = F.coalesce("property_town", F.lit(NO_TOWN))
-    agents, districts, towns = (
-        broadcast_if_small(dimensions[name]) for name in ("dim_agents", "dim_districts", "dim_towns")
-    )
-    with_agents = fact.join(agents, AGENT, "left")
+    agents = dimensions["dim_agents"]
+    if fits_broadcast(agents):
+        with_agents = fact.join(F.broadcast(agents), AGENT, "left")
+    else:
+        with_agents = left_join_many(fact, agents, AGENT)
+    districts, towns = (broadcast_if_small(dimensions[name]) for name in ("dim_districts", "dim_towns"))
     return _join_regions(with_agents, districts, district, towns, town).select(*MART_COLUMNS)
 
 

@@ -21,8 +21,8 @@ _ROW_BYTES = 48
 _COLUMN_BYTES = 16
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored, flat table for broadcast if its rows fit the session's limit in memory.
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the rows of a stored, flat table fit the session's broadcast limit in memory.
 
     Spark goes by compressed file size and must therefore be far more careful. This measures the
     rows with one scan.
@@ -30,8 +30,12 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(stored.columns)}L", *texts])
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit else stored
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it :func:`fits_broadcast`."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def join_dimension(
@@ -52,15 +56,16 @@ def join_dimension(
 def left_join_many(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
     """Left join in which the hot key may be on either side.
 
-    Spark can split only the left side of a left join, but both sides of an inner join, so the
-    matched and the unmatched rows are found separately.
+    Spark can split only the left side of a left join, but both sides of an inner join. So every
+    key without a match is given a row of nulls, after which an inner join loses nothing.
     """
-    unmatched = join_dimension(rows, matches.select(key).distinct(), key, "left_anti")
-    return union_by_name([rows.join(matches, key), unmatched])
+    unmatched = rows.select(key).distinct().join(matches.select(key).distinct(), key, "left_anti")
+    padded = union_by_name([matches.dropna(subset=key), unmatched])
+    return join_null_safe(rows, padded, [key], "inner")
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Left, semi or anti join on ``keys`` in which null equals null."""
+    """Inner, left, semi or anti join on ``keys`` in which null equals null."""
     renamed = {key: f"_other_{key}" for key in keys}
     equal = (F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items())
     joined = rows.join(other.withColumnsRenamed(renamed), reduce(operator.and_, equal), how)

@@ -1,10 +1,14 @@
 """The models' less obvious rules, on hand-written rows. The phone numbers are made up."""
 
+import pytest
+
 from brokerlake.models.dimensions import dim_agencies, dim_districts, dim_towns
 from brokerlake.models.fact import fact_property_transactions, read_fact
 from brokerlake.models.mart import mart_deduplicated, mart_property_transactions
 from brokerlake.models.staging import stg_agents, stg_hdb_resale
-from tests.support import agent, contact, delivery, rows
+from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
+from brokerlake.session import session_settings
+from tests.support import agent, assert_matches_definition, contact, delivery, rows
 
 DISTRICTS = [{"property_district_number": 9, "region": "Centre", "central_region_category": "Inner"}]
 TOWNS = [
@@ -52,6 +56,13 @@ def test_the_full_mart_repeats_rows_and_the_deduplicated_one_does_not(spark, sou
     assert rows(corrected, *shown) == [(place, "80000003", "Centre") for place in "abc"]
 
 
+@pytest.mark.parametrize("job", [mart_property_transactions, mart_deduplicated])
+def test_the_marts_are_the_same_when_no_dimension_can_be_broadcast(spark, odd, job):
+    too_large = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, too_large):
+        assert_matches_definition(job(spark, odd), odd, job.__name__)
+
+
 def test_district_zero_matches_every_row_without_a_district(spark, source):
     folder = source(
         private_sale=[delivery(place, district="00", generallocation=place) for place in "ab"],
