@@ -17,6 +17,7 @@ from brokerlake.plans.compaction import collapse_deliveries, raw_compaction, ver
 from brokerlake.plans.refresh import refresh_end_to_end
 from brokerlake.plans.warehouse import LAYERS, UnreadableValuesError, build_warehouse
 from brokerlake.quality.values import raw_value_rejects
+from brokerlake.reports.agencies import market_shares
 from brokerlake.sources.store import MissingTableError
 from brokerlake.sources.tables import MissingColumnError, read_deliveries, read_table
 from tests.odd_register import SNAPSHOTS, build_odd_register
@@ -31,6 +32,10 @@ def test_a_rebuild_replaces_every_published_model(spark, source, odd, store):
             assert_matches_definition(spark.newSession().table(f"rebuilt_{layer}.{model}"), odd, model)
     assert_matches_definition(store.read("unreadable_values"), odd, "raw_value_rejects")
 
+    fact = spark.table("rebuilt_facts.fact_property_transactions")
+    shares = market_shares(fact, spark.table("rebuilt_staging.stg_agents"))
+    assert_matches_definition(shares, odd, "agency_market_share")
+
 
 def test_a_build_stops_at_missing_input_and_if_strict_at_bad_values(spark, odd, store, tmp_path):
     with pytest.raises(MissingTableError):

@@ -143,3 +143,19 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_read(deliver, sour
     os.utime(restored, (10**9, 10**9))
     deliver(crawl.start_page_ingest)
     assert rows(store.read("hdb_resale"), "id") == [("fresh",), ("restored",)]
+
+
+def test_a_running_query_works_off_new_files_in_bounded_batches(spark, source, store, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), interval="100 milliseconds", batch_bytes=1)
+    query = crawl.start_page_ingest(inbox, store)
+    try:
+        folder = source(feed_pages=[page(n, "R1", n, body_of(f"t{n}")) for n in (1, 2)])
+        writer = read_table(spark, folder, "feed_pages").write.option("maxRecordsPerFile", 1)
+        writer.parquet(inbox.path("feed_pages"), mode="append")
+        # The first wait can be ended by a listing that began before the files arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(store.read("hdb_resale"), "id") == [("t1",), ("t2",)]
+    assert store.snapshot().version == 2
