@@ -1,3 +1,4 @@
+-- For tables that have rows. The job also lists the columns of an empty table, with counts of 0.
 WITH cells AS (
     SELECT 'hdb_resale' AS source_table, *
     FROM hdb_resale UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
