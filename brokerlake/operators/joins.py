@@ -8,8 +8,9 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from brokerlake.operators.unions import union_by_name
 
@@ -22,15 +23,34 @@ _COLUMN_BYTES = 16
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the rows of a stored, flat table fit the session's broadcast limit in memory.
+    """Whether the rows of a stored table fit the session's broadcast limit in memory.
 
     Spark goes by compressed file size and must therefore be far more careful. This measures the
     rows with one scan.
     """
     limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(stored.columns)}L", *texts])
-    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    row_bytes = _fields_bytes(stored, stored.schema) + _ROW_BYTES
+    return (stored.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _fields_bytes(record: DataFrame | Column, schema: StructType) -> Column:
+    slots = F.lit(_COLUMN_BYTES * len(schema)).cast("long")
+    return sum((_content_bytes(record[field.name], field.dataType) for field in schema), slots)
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column | int:
+    """What a value takes beyond its slot."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return _fields_bytes(value, kind)
+    if isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("long")
+        total = F.aggregate(
+            value, nothing, lambda so_far, item: so_far + _COLUMN_BYTES + _content_bytes(item, kind.elementType)
+        )
+        return F.coalesce(total, nothing)
+    return 0
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
