@@ -74,3 +74,22 @@ def without_positions(items: Column, dropped: Column) -> Column:
 def wide_hash(value: Column) -> Column:
     """A 128-bit hash, wide enough to stand for its value among trillions."""
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
+
+
+def merge_spans(spans: Column) -> Column:
+    """The maximal runs (``start``, ``end``) that the spans cover, in order. Spans that touch are one run."""
+
+    def runs(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return let(starts, lambda first: let(ends, lambda last: runs(first, last)))
+
+
+def between_runs(runs: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """``cut(position from 1, length)`` of each stretch before, between and after ordered runs."""
+    starts = F.concat(F.array(F.lit(0)), runs["end"])
+    ends = F.concat(runs["start"], F.array(length))
+    return F.zip_with(starts, ends, lambda start, end: cut((start + 1).cast("int"), (end - start).cast("int")))

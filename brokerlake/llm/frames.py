@@ -26,14 +26,14 @@ def working_rows(docs: DataFrame) -> DataFrame:
 
 
 def result_rows(docs: DataFrame, rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
-    """The columns of ``docs`` as ``rows`` carried them, followed by the given results."""
+    """The columns of ``docs`` as ``rows`` carried them, with the given results in their place or after them."""
     results = {name: F.col(name) for name in names} | columns
     carried = [
-        F.col(_carried(position)).alias(name)
+        results.get(name.lower(), F.col(_carried(position))).alias(name)
         for position, name in enumerate(docs.columns)
-        if name.lower() not in results
     ]
-    return rows.select(*carried, *(column.alias(name) for name, column in results.items()))
+    taken = {name.lower() for name in docs.columns}
+    return rows.select(*carried, *(column.alias(name) for name, column in results.items() if name not in taken))
 
 
 def _carried(position: int) -> str:

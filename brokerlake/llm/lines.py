@@ -39,6 +39,17 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     )
 
 
+def without_common_lines(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with each ``text`` as :func:`drop_common_lines` leaves it, and ``n_chars``, if any, to match.
+
+    Every row stays, even one that is left empty. A null text becomes an empty one.
+    """
+    updates = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    present = {name.lower() for name in docs.columns}
+    deduplicated = drop_common_lines(working_rows(docs), **options)
+    return result_rows(docs, deduplicated, **{name: value for name, value in updates.items() if name in present})
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 

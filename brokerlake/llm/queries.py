@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.llm.batches import batch_udf, flat_view
-from brokerlake.llm.corpus import read_benchmark, read_documents, tokenizer_path
+from brokerlake.llm.corpus import read_benchmark, read_documents, read_labels, tokenizer_path
 from brokerlake.llm.decontamination import find_contamination
+from brokerlake.llm.language_model import fit_language_model, score_texts
+from brokerlake.llm.licenses import scan_licenses
 from brokerlake.llm.lines import drop_common_lines
+from brokerlake.llm.personal_data import find_personal_data, fit_span_classifiers
 from brokerlake.llm.pieces import decode_ids, encode_texts
+from brokerlake.llm.quality import fit_quality_rules, judge_quality
+from brokerlake.llm.repeats import remove_repeats
 from brokerlake.llm.simhash import group_near_duplicates
 from brokerlake.llm.token_counts import count_tokens
 
@@ -24,6 +29,12 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
 
+def license_scan(spark: SparkSession, source: str) -> DataFrame:
+    """The licence phrases in each document, and the licences whose notices a block of it contains."""
+    scanned = scan_licenses(read_documents(spark, source))
+    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document lie in a 13-word window of a benchmark item, and of which items."""
     return find_contamination(read_documents(spark, source), read_benchmark(spark, source)).select(
@@ -64,6 +75,37 @@ def _ids_digest(ids: Column) -> Column:
     return batch_udf(lambda: digests, "string")(ids)
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Counts and a digest of each document's checked personal data, and all spans that were found."""
+    docs = read_documents(spark, source)
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return find_personal_data(docs, fit_span_classifiers(docs)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that the corpus holds twice or more."""
+    return remove_repeats(read_documents(spark, source)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     return drop_common_lines(read_documents(spark, source)).select(
@@ -71,6 +113,33 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a neural model of nine tenths of the corpus.
+
+    The tenth that is held out goes by the CRC-32 of the id. A null id is held out.
+    """
+    docs = read_documents(spark, source)
+    held_out = F.crc32(F.concat_ws("", "doc_id").cast("binary")) % 10 == 0
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's statistics, and whether the base rule and rules learned from ``labels`` keep it."""
+    docs = read_documents(spark, source)
+    return judge_quality(docs, fit_quality_rules(docs, read_labels(spark, source))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and byte-level BPE tokens, and whether they exceed a context of 512."""
     return count_tokens(read_documents(spark, source), tokenizer_path(BYTE_TOKENIZER, tokenizers)).select(
