@@ -28,12 +28,11 @@ def working_rows(docs: DataFrame) -> DataFrame:
 def result_rows(docs: DataFrame, rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """The columns of ``docs`` as ``rows`` carried them, with the given results in their place or after them."""
     results = {name: F.col(name) for name in names} | columns
-    carried = [
-        results.get(name.lower(), F.col(_carried(position))).alias(name)
-        for position, name in enumerate(docs.columns)
-    ]
-    taken = {name.lower() for name in docs.columns}
-    return rows.select(*carried, *(column.alias(name) for name, column in results.items() if name not in taken))
+    taken = [name.lower() for name in docs.columns]
+    added = {name: column for name, column in results.items() if name not in taken}
+    values = [*(results.get(name, F.col(_carried(at))) for at, name in enumerate(taken)), *added.values()]
+    # Named in a second step, or an expression could take an output column for the working one of that name.
+    return rows.select(*(value.alias(f"_output_{at}") for at, value in enumerate(values))).toDF(*docs.columns, *added)
 
 
 def _carried(position: int) -> str:

@@ -50,7 +50,16 @@ def test_the_report_matches_brute_force(spark, sample, sample_texts):
     groups = smallest_reachable(ids, ((ids[i], ids[j]) for i, j in all_near_pairs(prints)))
     expected = {i: (i, f"{bits:016x}", groups[i]) for i, bits in zip(ids, prints)}
     assert by_id(queries.simhash_near_dedup(spark, sample)) == expected
-    assert len(set(groups.values())) < len(set(prints)) < len(ids)
+    assert len(set(groups.values())) < len(ids)
+
+
+def test_chains_of_edits_match_brute_force(documents):
+    words = prose(5, 900).split()
+    texts = [" ".join(words[start : start + 600]) for start in range(0, 300, 3)]
+    prints = list(map(plain_fingerprint, texts))
+    groups = smallest_reachable(range(len(texts)), all_near_pairs(prints))
+    assert {i: row.component_id for i, row in by_id(group_near_duplicates(documents(texts))).items()} == groups
+    assert 1 < len(set(groups.values())) < len(set(prints))
 
 
 def test_odd_and_long_texts(documents):
