@@ -22,10 +22,10 @@ _PACE_PADDING_DAYS = 30
 _COEFFICIENT_DECIMALS = 4
 
 
-def agent_years(fact: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def agent_years(fact: DataFrame, last_year: int) -> DataFrame:
     """One example per agent and trading year. Only its label looks beyond that year."""
     years = (
-        fact.where(F.year("transaction_date").between(first_year, last_year + 1))
+        fact.where(F.year("transaction_date") <= last_year + 1)
         .groupBy(AGENT, transaction_year())
         .agg(F.count("*").alias("recent_count"), F.max(F.dayofyear("transaction_date")).alias("last_day"))
     )
@@ -60,9 +60,9 @@ def fit_risk(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def predict_dormancy(fact: DataFrame, year: int, training_years: int = 4) -> DataFrame:
-    """Score the agents who traded in ``year`` by the years before it, beside what then happened."""
-    examples = materialize(agent_years(fact, year - training_years, year))
+def predict_dormancy(fact: DataFrame, year: int) -> DataFrame:
+    """Score the agents who traded in ``year`` by all years before it, beside what then happened."""
+    examples = materialize(agent_years(fact, year))
     risk = fit_risk(examples.where(F.col("transaction_year") < year))
     scored = examples.where(F.col("transaction_year") == year)
     return scored.select(AGENT, "recent_count", "went_dormant", risk.alias("risk"))

@@ -12,7 +12,7 @@ from brokerlake.models.fact import area, feed_name, read_fact
 from brokerlake.operators.joins import join_dimension
 from brokerlake.operators.lineage import materialize
 
-# In an area's share, each year counts this much of the year after it.
+# All earlier years shape the season and the areas' shares. Each counts this much of the year after it.
 _YEARLY_DECAY = 0.4
 
 # The part of last year's growth that is carried forward, and the growth that is believed at most.
@@ -20,15 +20,15 @@ _TREND_DAMPING = 0.3
 _GROWTH_LIMITS = (0.8, 1.25)
 
 
-def _total(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+def _total(condition: Column, amount: str = "count") -> Column:
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
-def _by_month(condition: Column) -> Column:
-    return F.array(*(_total(condition & (F.col("month") == month)) for month in range(1, 13)))
+def _by_month(condition: Column, amount: str = "count") -> Column:
+    return F.array(*(_total(condition & (F.col("month") == month), amount) for month in range(1, 13)))
 
 
-def forecast_volumes(fact: DataFrame, year: int, history_years: int = 5) -> DataFrame:
+def forecast_volumes(fact: DataFrame, year: int) -> DataFrame:
     """Forecast ``year`` for the series that traded the year before, beside what happened."""
     age = F.col("age")
     placed = fact.select(
@@ -38,18 +38,17 @@ def forecast_volumes(fact: DataFrame, year: int, history_years: int = 5) -> Data
         F.month("transaction_date").alias("month"),
     )
     cells = placed.groupBy(*placed.columns).count()
-    counts = materialize(cells.where(F.col("area").isNotNull() & age.between(0, history_years)))
     # Summed as decimals, so that the order of the rows cannot change the forecast.
-    decayed = (F.col("count") * F.pow(F.lit(_YEARLY_DECAY), age)).cast("decimal(28,6)")
-    recent_weight = F.sum(F.when(age > 0, decayed)).cast("double")
+    decayed = (F.col("count") * F.pow(F.lit(_YEARLY_DECAY), age)).cast("decimal(28,14)")
+    counts = materialize(cells.where(F.col("area").isNotNull() & (age >= 0)).withColumn("weight", decayed))
+    recent_weight = _total(age > 0, "weight").cast("double")
 
     lowest, highest = (F.lit(limit) for limit in _GROWTH_LIMITS)
     growth = F.coalesce(F.try_divide(_total(age == 1), _total(age == 2)), F.lit(1.0))
     trend = F.pow(F.least(F.greatest(growth, lowest), highest), _TREND_DAMPING)
     feeds = counts.groupBy("feed").agg(
         (_total(age == 1) * trend).alias("feed_year"),
-        _by_month(age > 0).alias("season"),
-        _total(age > 0).alias("season_total"),
+        _by_month(age > 0, "weight").cast("array<double>").alias("season"),
         recent_weight.alias("feed_weight"),
     )
     series = counts.groupBy("feed", "area").agg(
@@ -60,7 +59,7 @@ def forecast_volumes(fact: DataFrame, year: int, history_years: int = 5) -> Data
 
     active = join_dimension(series.where(F.array_max("year_ago") > 0), feeds, "feed")
     month = F.col("month")
-    month_share = F.element_at("season", month) / F.col("season_total")
+    month_share = F.element_at("season", month) / F.col("feed_weight")
     return active.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).select(
         "feed",
         "area",
@@ -74,7 +73,7 @@ def forecast_volumes(fact: DataFrame, year: int, history_years: int = 5) -> Data
 def area_volume_forecast(spark: SparkSession, source: str, year: int = 2024) -> DataFrame:
     """Project each feed's monthly deals per town and district over ``year``.
 
-    Only earlier years are used. The actual count and that of a year before stand beside each
-    forecast.
+    All earlier years are used, and no later one. The actual count and that of a year before
+    stand beside each forecast.
     """
     return forecast_volumes(read_fact(spark, source), year)

@@ -1,7 +1,7 @@
 """Split a weighted graph into connected communities of high modularity.
 
-Every node first joins its heaviest neighbour. The resulting groups then merge along edges where
-that raises modularity. Last, a component whose split scores worse than leaving it whole is left
+Every node first joins its heaviest neighbour. The resulting groups then merge along edges for as long
+as that raises modularity. Last, a component whose split scores worse than leaving it whole is left
 whole. The result is therefore at least as good as the first grouping and as the components. All
 gains are compared as integers, so the same graph always gives the same communities.
 """
@@ -16,18 +16,18 @@ from brokerlake.operators.lineage import materialize
 from brokerlake.operators.pagerank import both_directions
 
 
-def find_communities(edges: DataFrame, merge_passes: int = 2) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``strength`` and ``community``, which is named after one of its members."""
     arcs = materialize(both_directions(edges))
     total = arcs.agg(F.sum("weight")).first()[0] or 0
     members = _strengths(arcs).withColumn("community", F.col("node"))
 
     moves = _follow_heaviest(arcs)
-    for passes_left in range(merge_passes, -1, -1):
-        members = _relabel(members, "community", moves)
+    while not moves.isEmpty():
+        members = materialize(_relabel(members, "community", moves))
         arcs = materialize(_collapse(arcs, moves))
-        moves = _merge_groups(arcs, total) if passes_left else _undo_poor_splits(arcs, total)
-    return _relabel(members, "community", moves)
+        moves = _merge_groups(arcs, total)
+    return _relabel(members, "community", _undo_poor_splits(arcs, total))
 
 
 def _exact(column: Column | str) -> Column:

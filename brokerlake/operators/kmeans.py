@@ -18,14 +18,15 @@ def refine_clusters(
     features: Sequence[str],
     initial: Column,
     clusters: int,
-    iterations: int = 10,
     tolerance: float = 1e-3,
+    give_up_after: int = 1000,
 ) -> DataFrame:
     """Add each point's ``cluster``, numbered from 0, and its ``distance`` to that cluster's mean.
 
     ``initial`` gives every point one of at most ``clusters`` integer labels. Spare clusters start
     at the points that lie farthest out. Features must lie between -1000 and 1000. ``points`` is
-    read once per iteration, and only the centres are collected.
+    read once per iteration, and only the centres are collected. It stops when no centre moves by
+    ``tolerance``, and fails if that takes more than ``give_up_after`` iterations.
     """
     centres = _means(points, features, initial)
     if not centres:
@@ -35,10 +36,12 @@ def refine_clusters(
         centres[max(centres) + 1] = tuple(points.agg(F.max(remoteness)).first()[0][1:])
 
     means = _means(points, features, _nearest(features, centres)["label"])
-    for _ in range(iterations):
+    for _ in range(give_up_after):
         if all(dist(mean, centres[label]) < tolerance for label, mean in means.items()):
             break
         centres, means = means, _means(points, features, _nearest(features, means)["label"])
+    else:
+        raise RuntimeError(f"The centres still move after {give_up_after} iterations.")
 
     labelled = points.withColumn("_label", _nearest(features, centres)["label"])
     cluster = (F.array_position(F.lit(list(means)), F.col("_label")) - 1).cast("int")

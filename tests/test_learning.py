@@ -113,6 +113,12 @@ def test_a_steady_season_is_forecast_exactly(spark, source):
     assert forecast == [(date(2024, n, 1), pytest.approx(per_month.get(n, 0))) for n in range(1, 13)]
 
 
+def test_even_old_years_shape_the_season(spark, source):
+    deals = [delivery(day, town="ALDER", transactiondate=day) for day in ("2023-01-15", "2015-07-15")]
+    forecast = dict(rows(area_volume_forecast(spark, source(hdb_resale=deals)), "month_start", "forecast"))
+    assert forecast[date(2024, 2, 1)] == 0 < forecast[date(2024, 7, 1)] < forecast[date(2024, 1, 1)]
+
+
 def test_imputation_beats_the_locations_commonest_district_without_seeing_the_answer(sample, fact):
     private = fact.where("hdb_or_private = 'private'")
     result = impute_districts(private, CUT_OFF)
