@@ -1,17 +1,20 @@
 """The transaction fact: one row per feed and transaction id."""
 
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.feeds import FEEDS
 from brokerlake.models.staging import earliest_deliveries, type_deliveries
-from brokerlake.sources.store import TableStore
-from brokerlake.sources.tables import read_deliveries
+from brokerlake.sources import files
+from brokerlake.sources.store import Snapshot, TableStore, Transaction
+from brokerlake.sources.tables import read_deliveries, table_paths
 
 AGENT = "agent_registration_number"
 
+FACT_TABLE = "fact_property_transactions"
 FACT_KEY = ("transaction_id", "hdb_or_private", "rental_or_resale")
 FACT_COLUMNS = (
     "transaction_id",
@@ -27,6 +30,8 @@ FACT_COLUMNS = (
     AGENT,
 )
 
+_BUILT_FROM = "fact built from"
+
 
 def feed_name() -> Column:
     """The ``feed`` that a fact row came from."""
@@ -61,10 +66,34 @@ def build_fact(deliveries: DataFrame) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, source: str, feeds: Iterable[str] = FEEDS) -> DataFrame:
-    """The fact rows of the given feeds, computed from the raw tables and not stored."""
+    """The fact rows of the given feeds.
+
+    They come from the source's stored fact if no raw feed has changed since it was built, and are
+    otherwise computed from the raw tables.
+    """
+    stored = Snapshot(spark, source)
+    if FACT_TABLE in stored and not _is_outdated(stored):
+        return stored.read(FACT_TABLE).where(feed_name().isin(*feeds))
     return build_fact(read_deliveries(spark, source, feeds))
 
 
+def store_fact(transaction: Transaction, source: str) -> DataFrame:
+    """Rebuild the stored fact from the source's raw feeds, and note which state of them it shows."""
+    transaction.progress[_BUILT_FROM] = _feeds_state(transaction.spark, source)
+    return transaction.replace(FACT_TABLE, build_fact(read_deliveries(transaction.spark, source)))
+
+
+def _is_outdated(stored: Snapshot) -> bool:
+    """A folder that holds models but no raw feeds has nothing newer than its fact."""
+    has_feeds = any(feed in stored or stored.plain_paths(feed) for feed in FEEDS)
+    return has_feeds and stored.progress.get(_BUILT_FROM) != _feeds_state(stored.spark, stored.root)
+
+
+def _feeds_state(spark: SparkSession, source: str) -> str:
+    paths = (path for feed in FEEDS for path in table_paths(spark, source, feed))
+    return sha256("\n".join(files.signature(spark, path) for path in paths).encode()).hexdigest()
+
+
 def fact_property_transactions(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -72,4 +101,5 @@ def fact_property_transactions(
 
     Columns that a feed doesn't have are null. There are no prices, so analysis means counting rows.
     """
-    return TableStore(spark, target).replace("fact_property_transactions", read_fact(spark, source))
+    with TableStore(spark, target).transaction() as transaction:
+        return store_fact(transaction, source)

@@ -7,6 +7,7 @@ columns with exactly one row per transaction, and is the one to count on.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from brokerlake.models.dimensions import (
     build_dim_districts,
     build_dim_towns,
 )
-from brokerlake.models.fact import AGENT, read_fact
+from brokerlake.models.fact import AGENT, read_fact, store_fact
 from brokerlake.models.staging import PHOTO_URL_PREFIX, stg_agents, stg_mobile_numbers
 from brokerlake.operators.joins import broadcast_if_small, fits_broadcast, left_join_many
 from brokerlake.operators.lineage import materialize
+from brokerlake.operators.unions import union_by_name
 from brokerlake.sources.store import TableStore
 from brokerlake.sources.tables import read_lookups
 
@@ -124,6 +126,13 @@ class Enrichment:
         profiles = agent_profiles(stg_agents(spark, source), stg_mobile_numbers(spark, source))
         return cls(broadcast_if_small(materialize(profiles)), *read_lookups(spark, source))
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A text that changes with the content of any of the tables, but not with the order of their rows."""
+        tables = (self.profiles, self.districts, self.towns)
+        hashes = union_by_name(table.select(F.xxhash64(F.to_json(F.struct("*"))).alias("row")) for table in tables)
+        return str(hashes.agg(F.sum(F.col("row").cast("decimal(20,0)"))).first()[0])
+
     def apply(self, fact: DataFrame) -> DataFrame:
         """Widen fact rows one for one to the mart's columns. Any further columns follow those."""
         wide = with_regions(fact.join(self.profiles, AGENT, "left"), self.districts, self.towns)
@@ -139,7 +148,7 @@ def mart_property_transactions(
     for looking things up and ``mart_deduplicated`` for counting.
     """
     with TableStore(spark, target).transaction() as transaction:
-        fact = transaction.replace("fact_property_transactions", read_fact(spark, source))
+        fact = store_fact(transaction, source)
         dimensions = transaction.replace_all(mart_dimensions(spark, source, fact))
         return transaction.replace("mart_property_transactions", build_mart(fact, dimensions))
 

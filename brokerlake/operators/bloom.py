@@ -5,10 +5,19 @@ one in a hundred absent values are mistaken for present. See Putze, Sanders and
 "Cache-, Hash- and Space-Efficient Bloom Filters" (2007).
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.operators.joins import broadcast_if_small
+from brokerlake.operators.lineage import materialize
+from brokerlake.operators.unions import union_by_name
+
+BITS_PER_VALUE = 12
+
+# A broadcast filter is sized for no more values than this, which keeps it under 470,000 rows.
+MAX_BROADCAST_VALUES = 20_000_000
 
 _WORDS = tuple(f"word_{index}" for index in range(8))
 _BLOCK_BITS = 64 * len(_WORDS)
@@ -22,7 +31,16 @@ def _bit(value: str, word: str) -> Column:
     return F.expr(f"shiftleft(1L, int(pmod(xxhash64('{word}', {value}), 64)))")
 
 
-def size_filters(rows: DataFrame, group: str, value: str, bits_per_value: int = 12) -> DataFrame:
+def _set_bits(value: str) -> list[Column]:
+    return [F.bit_or(_bit(value, word)).alias(word) for word in _WORDS]
+
+
+def _is_present(value: str) -> Column:
+    are_set = (F.col(word).bitwiseAND(_bit(value, word)) != 0 for word in _WORDS)
+    return F.coalesce(F.least(*are_set), F.lit(False))
+
+
+def size_filters(rows: DataFrame, group: str, value: str, bits_per_value: int = BITS_PER_VALUE) -> DataFrame:
     """How many ``blocks`` the filter of each group needs."""
     values = F.approx_count_distinct(value)
     return rows.groupBy(group).agg((F.floor(values * bits_per_value / _BLOCK_BITS) + 1).alias("blocks"))
@@ -31,8 +49,7 @@ def size_filters(rows: DataFrame, group: str, value: str, bits_per_value: int =
 def build_filters(rows: DataFrame, sizes: DataFrame, group: str, value: str) -> DataFrame:
     """One row per group and used block, holding the bits of the non-null values."""
     sized = rows.dropna(subset=value).join(broadcast_if_small(sizes), group)
-    blocks = sized.groupBy(group, _block(value).alias("block"))
-    return blocks.agg(*(F.bit_or(_bit(value, word)).alias(word) for word in _WORDS))
+    return sized.groupBy(group, _block(value).alias("block")).agg(*_set_bits(value))
 
 
 def probe_filters(
@@ -40,6 +57,40 @@ def probe_filters(
 ) -> DataFrame:
     """Add the column ``result``, which is false only if the group certainly lacks the value."""
     placed = rows.join(broadcast_if_small(sizes), group, "left").withColumn("block", _block(value))
-    are_set = (F.col(word).bitwiseAND(_bit(value, word)) != 0 for word in _WORDS)
-    is_present = F.coalesce(F.least(*are_set), F.lit(False))
-    return placed.join(filters, [group, "block"], "left").select(*rows.columns, is_present.alias(result))
+    probed = placed.join(filters, [group, "block"], "left")
+    return probed.select(*rows.columns, _is_present(value).alias(result))
+
+
+def screen(rows: DataFrame, wanted: DataFrame, value: str, expected: int) -> DataFrame:
+    """Add ``maybe``, which is false only if ``wanted`` lacks the row's value. ``rows`` are not shuffled.
+
+    The filter is sized for ``expected`` values, up to its limit, and errs more often beyond that.
+    """
+    blocks = F.lit(min(expected, MAX_BROADCAST_VALUES) * BITS_PER_VALUE // _BLOCK_BITS + 1)
+
+    def placed(table: DataFrame) -> DataFrame:
+        return table.withColumn("blocks", blocks).withColumn("block", _block(value))
+
+    bits = F.broadcast(placed(wanted).groupBy("block").agg(*_set_bits(value)))
+    return placed(rows).join(bits, "block", "left").select(*rows.columns, _is_present(value).alias("maybe"))
+
+
+def possible_matches(stored: DataFrame, wanted: DataFrame, key_hash: str) -> DataFrame:
+    """The stored rows whose 64-bit ``key_hash`` is ``wanted``, and under 1% of the others, without a shuffle.
+
+    More hashes than one filter holds are taken range by range. If the stored files are sorted by the
+    hash, each range reads only its own part of them.
+    """
+    count = wanted.count()
+    ranges = -(-count // MAX_BROADCAST_VALUES)
+
+    def within(condition: Column) -> DataFrame:
+        screened = screen(stored.where(condition), wanted.where(condition), key_hash, count)
+        return screened.where("maybe").drop("maybe")
+
+    if ranges <= 1:
+        return within(F.lit(True))
+    bounds = [number * 2**64 // ranges - 2**63 for number in range(ranges + 1)]
+    return union_by_name(
+        materialize(within(F.col(key_hash).between(low, high - 1))) for low, high in pairwise(bounds)
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from brokerlake.operators.unions import union_by_name
+from brokerlake.operators.lineage import materialize
+from brokerlake.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.brokerlake.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
@@ -21,6 +22,9 @@ _DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
 _ROW_BYTES = 48
 _COLUMN_BYTES = 16
 
+# A key with more matches than this multiplies its rows too much for their size to tell of the skew.
+_CROWDED_MATCHES = 16
+
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the rows of a stored table fit the session's broadcast limit in memory.
@@ -66,22 +70,46 @@ def join_dimension(
     Spark splits a skewed join only if both inputs come straight from a shuffle. A dimension
     that is known to be partitioned by the key gets none, which would leave the whole hot key in
     one task. Passing the key through a generator hides that partitioning, and costs nothing if
-    the dimension turns out small enough to broadcast.
+    the dimension turns out small enough to broadcast. The result's partitioning is hidden too,
+    because Spark gives up the split if a later step could otherwise do without a shuffle.
     """
     keys = [on] if isinstance(on, str) else on
-    attributes = [name for name in dimension.columns if name not in keys]
-    return rows.join(dimension.select(F.inline(F.array(F.struct(*keys))), *attributes), keys, how)
+    return _hide_partitioning(rows.join(_hide_partitioning(dimension, keys), keys, how), keys)
+
+
+def _hide_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.select(F.inline(F.array(F.struct(*keys))), *(name for name in rows.columns if name not in keys))
 
 
 def left_join_many(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
-    """Left join in which the hot key may be on either side.
+    """Left join in which a key may have very many rows on either side, or on both.
 
-    Spark can split only the left side of a left join, but both sides of an inner join. So every
-    key without a match is given a row of nulls, after which an inner join loses nothing.
+    Spark splits a skewed join by the size of its input, and only on the left. So the pairs of a key with
+    many matches are dealt into a grid of cells instead: each row takes one line of the grid, each match
+    one column, and both are copied along it. Without such a key this is a plain join.
     """
-    unmatched = rows.select(key).distinct().join(matches.select(key).distinct(), key, "left_anti")
-    padded = union_by_name([matches.dropna(subset=key), unmatched])
-    return join_null_safe(rows, padded, [key], "inner")
+    crowded = matches.dropna(subset=key).groupBy(key).count().where(F.col("count") > _CROWDED_MATCHES)
+    if crowded.isEmpty():
+        return rows.join(matches, key, "left")
+
+    sizes = rows.groupBy(key).agg(F.count("*").alias("rows")).join(crowded, key)
+    cells = F.least(F.sqrt(F.col("rows") * F.col("count")), F.lit(shuffle_partitions(rows.sparkSession)))
+    lines = F.ceil(F.least(F.sqrt(cells * F.col("rows") / F.col("count")), cells))
+    shapes = sizes.select(key, lines.alias("_lines"), F.ceil(cells / lines).alias("_columns"))
+    grids = broadcast_if_small(materialize(shapes))
+
+    def dealt(table: DataFrame, draw: Column, chosen: str, copied: str) -> DataFrame:
+        shaped = table.withColumn("_draw", draw).join(grids, key, "left").fillna(1, [chosen, copied])
+        copies = F.explode(F.sequence(F.lit(0), F.col(copied) - 1))
+        place = (F.pmod("_draw", chosen).alias(chosen), copies.alias(copied))
+        return shaped.select(*table.columns, *place, (F.col(copied) > 1).alias(f"{copied}_copied"))
+
+    numbered = materialize(matches.withColumn("_match", F.monotonically_increasing_id()))
+    joined = dealt(rows, F.xxhash64(*rows.columns), "_lines", "_columns").join(
+        dealt(numbered, F.xxhash64("_match"), "_columns", "_lines"), [key, "_lines", "_columns"], "left"
+    )
+    wanted = dict.fromkeys([key, *rows.columns, *matches.columns])
+    return joined.where("_match IS NOT NULL OR NOT _columns_copied").select(*wanted)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -16,9 +16,9 @@ from brokerlake.models.mart import MART_COLUMNS, Enrichment
 from brokerlake.models.staging import type_deliveries
 from brokerlake.operators.dedup import latest_of
 from brokerlake.operators.joins import join_null_safe
-from brokerlake.sources.store import Snapshot, TableStore, Transaction
+from brokerlake.sources.store import MissingTableError, Snapshot, TableStore, Transaction
 from brokerlake.sources.tables import read_deliveries
-from brokerlake.sources.upsert import KeyedTable
+from brokerlake.sources.upsert import STALE_SHARE, KeyedTable
 
 # Typing loses the raw text of date and district, on which ties between deliveries are decided.
 _RAW_TEXT = ("transactiondate", "district")
@@ -39,6 +39,9 @@ _STORED_ORDER = (
 
 _RECORD_KEY = ("id", "feed", "registrationnumber")
 
+# The fingerprint of the agents and lookups that all rows of the monthly mart show; null if they differ.
+_ENRICHED_WITH = "monthly mart enriched with"
+
 
 def _earliest_row() -> Column:
     return F.min(F.struct(*_STORED_ORDER, "transaction_date", "property_district_number"))
@@ -48,8 +51,7 @@ def _newest_record() -> Column:
     return latest_of("last_stamp", DETAIL_FIELDS).withField("first_stamp", F.min("first_stamp"))
 
 
-# The fact and the records are split by the month of their first load. A late or corrected row
-# then costs a copy of the one month that it changes.
+# The fact and the records are split by the month of their first load, so a new load adds to one partition.
 MERGED_FACT = KeyedTable("merged_fact", FACT_KEY, partial(load_month, "last_updated_at_utc"), _earliest_row)
 CURRENT_RECORDS = KeyedTable(
     "current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record
@@ -68,52 +70,58 @@ def merge_into_fact(transaction: Transaction, deliveries: DataFrame) -> set[str]
 
 def read_merged_fact(snapshot: Snapshot) -> DataFrame:
     """The fact kept by :func:`merge_into_fact`, with the stamp of each kept delivery."""
-    return snapshot.read(MERGED_FACT.name).drop(*_RAW_TEXT)
+    return MERGED_FACT.read(snapshot).drop(*_RAW_TEXT)
 
 
-def merge_into_mart(transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment) -> set[str]:
+def merge_into_mart(
+    transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment, stale_share: float = STALE_SHARE
+) -> set[str]:
     """Merge into the deduplicated mart, stored by transaction month; return the months changed.
 
     Only entering rows are enriched. Stored rows keep their details until :func:`reenrich_mart`.
     """
-    return MONTHLY_MART.upsert(transaction, _fact_rows(deliveries), enrichment.apply)
+    is_empty = not MONTHLY_MART.row_counts(transaction)
+    changed = MONTHLY_MART.upsert(transaction, _fact_rows(deliveries), enrichment.apply, stale_share)
+    if changed and transaction.progress.get(_ENRICHED_WITH) != enrichment.fingerprint:
+        transaction.progress[_ENRICHED_WITH] = enrichment.fingerprint if is_empty else None
+    return changed
 
 
 def read_monthly_mart(snapshot: Snapshot) -> DataFrame:
     """The mart kept by :func:`merge_into_mart`."""
-    return snapshot.read(MONTHLY_MART.name).select(*MART_COLUMNS)
+    return MONTHLY_MART.read(snapshot).select(*MART_COLUMNS)
+
 
+def reenrich_mart(transaction: Transaction, enrichment: Enrichment) -> dict[str, int]:
+    """Rewrite the months in which an agent's or a place's details are out of date; count those rows in each.
 
-def reenrich_mart(transaction: Transaction, enrichment: Enrichment) -> set[str]:
-    """Rewrite the months in which an agent's or a place's details are out of date, and return them."""
-    stored = transaction.read(MONTHLY_MART.name)
+    The mart is not even read if it was last brought up to date with the same agents and lookups.
+    """
+    if not MONTHLY_MART.row_counts(transaction) or transaction.progress[_ENRICHED_WITH] == enrichment.fingerprint:
+        return {}
+    stored = MONTHLY_MART.read(transaction)
     compared = enrichment.apply(stored.select(*FACT_COLUMNS, F.struct(*MART_COLUMNS).alias("stored")))
     stale = compared.where(F.struct(*MART_COLUMNS) != F.col("stored"))
-    months = {row[0] for row in stale.select(MONTHLY_MART.partition()).distinct().collect()}
-    if months:
-        partitions = transaction.partitions(MONTHLY_MART.name)
-        folders = [folder for month in months for folder in partitions[month]]
-        rows = transaction.retire(MONTHLY_MART.name, folders).select(*_STORED_FACT)
-        fresh = enrichment.apply(rows).withColumn("part", MONTHLY_MART.partition())
-        transaction.add_to_partitions(MONTHLY_MART.name, fresh)
+    months = dict(stale.groupBy(MONTHLY_MART.partition()).count().collect())
+    details = set(MART_COLUMNS) - set(FACT_COLUMNS)
+    MONTHLY_MART.rewrite(transaction, months, lambda rows: enrichment.apply(rows.drop(*details)))
+    transaction.progress[_ENRICHED_WITH] = enrichment.fingerprint
     return months
 
 
 def refresh_mart_months(transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment) -> DataFrame:
     """Bring the monthly mart in line with a new load and the current agents and lookups.
 
-    Returns each month's row count before and after, and whether its rows changed.
+    A month that loses a row is rewritten at once, so that its files hold only current rows. Returns each
+    month's row count before and after, and whether its rows changed.
     """
-    if MONTHLY_MART.name not in transaction:
-        merge_into_mart(transaction, deliveries.limit(0), enrichment)
-    before = transaction.read(MONTHLY_MART.name).withColumn("is_after", F.lit(False))
-    rewritten = reenrich_mart(transaction, enrichment) | merge_into_mart(transaction, deliveries, enrichment)
-    after = transaction.read(MONTHLY_MART.name).withColumn("is_after", F.lit(True))
-    months = before.unionByName(after).groupBy(month_label("transaction_date").alias("transaction_month"))
-    counts = months.agg(
-        F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after")
-    )
-    return counts.withColumn("rewritten", F.col("transaction_month").isin(sorted(rewritten)))
+    before = MONTHLY_MART.row_counts(transaction)
+    changed = set(reenrich_mart(transaction, enrichment))
+    changed |= merge_into_mart(transaction, deliveries, enrichment, stale_share=0)
+    after = MONTHLY_MART.row_counts(transaction)
+    report = [(month, before.get(month, 0), after.get(month, 0), month in changed) for month in before | after]
+    columns = "transaction_month string, rows_before long, rows_after long, rewritten boolean"
+    return transaction.spark.createDataFrame(report, columns)
 
 
 def upsert_records(transaction: Transaction, deliveries: DataFrame) -> set[str]:
@@ -151,7 +159,7 @@ def update_records(spark: SparkSession, source: str, target: str | None = None)
     """
     with TableStore(spark, target).transaction() as transaction:
         upsert_records(transaction, read_deliveries(spark, source))
-        return transaction.read(CURRENT_RECORDS.name)
+        return CURRENT_RECORDS.read(transaction)
 
 
 def update_monthly_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -162,3 +170,18 @@ def update_monthly_mart(spark: SparkSession, source: str, target: str | None = N
     deliveries, enrichment = read_deliveries(spark, source), Enrichment.read(spark, source)
     with TableStore(spark, target).transaction() as transaction:
         return refresh_mart_months(transaction, deliveries, enrichment)
+
+
+def refresh_mart_details(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Bring the agents' and places' details in a stored monthly mart up to date.
+
+    The mart is that of the target, or else of the source. No raw feed is read, and only months with a
+    changed row are rewritten. Returns each month's rows, how many changed, and whether any did.
+    """
+    with TableStore(spark, target or source).transaction() as transaction:
+        if MONTHLY_MART.versions not in transaction:
+            raise MissingTableError(f"There is no monthly mart in {transaction.root}.")
+        changed = reenrich_mart(transaction, Enrichment.read(spark, source))
+    months = MONTHLY_MART.row_counts(transaction).items()
+    report = [(month, rows, changed.get(month, 0), month in changed) for month, rows in months]
+    return spark.createDataFrame(report, "transaction_month string, row_count long, changed_rows long, rewritten boolean")

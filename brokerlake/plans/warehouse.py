@@ -1,6 +1,7 @@
 """The whole model build: staging views, dimensions, fact and mart, each layer in its own schema."""
 
 import logging
+from functools import partial
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from brokerlake.feeds import FEEDS
 from brokerlake.models.dimensions import build_dim_agencies
-from brokerlake.models.fact import read_fact
+from brokerlake.models.fact import store_fact
 from brokerlake.models.mart import build_mart, mart_dimensions
 from brokerlake.models.staging import PHOTO_URL_PREFIX, staging_views, stg_agents
 from brokerlake.operators.unions import union_by_name
 from brokerlake.quality.values import count_rejects, read_rejected_rows
+from brokerlake.session import run_together
 from brokerlake.sources.catalog import create_schema, publish_files, publish_table, publish_view
 from brokerlake.sources.schemas import LOOKUP_TABLES, RAW_TABLES, SCHEMAS
 from brokerlake.sources.store import TableStore
@@ -44,15 +46,13 @@ def rebuild_models(
     spark = store.spark
     require_tables(spark, source, RAW_TABLES + LOOKUP_TABLES)
     with store.transaction() as transaction:
-        stored = transaction.replace_all(
-            {
-                "fact_property_transactions": read_fact(spark, source),
-                "dim_agencies": build_dim_agencies(stg_agents(spark, source)),
-                "unreadable_values": count_rejects(read_rejected_rows(spark, source)),
-            }
-        )
-        _report_unreadable(stored["unreadable_values"], strict)
-        fact = stored["fact_property_transactions"]
+        others = {
+            "dim_agencies": build_dim_agencies(stg_agents(spark, source)),
+            "unreadable_values": count_rejects(read_rejected_rows(spark, source)),
+        }
+        jobs = {"fact": partial(store_fact, transaction, source), "others": partial(transaction.replace_all, others)}
+        fact = run_together(spark, jobs)["fact"]
+        _report_unreadable(transaction.read("unreadable_values"), strict)
         dimensions = transaction.replace_all(mart_dimensions(spark, source, fact, photo_url_prefix))
         transaction.replace("mart_property_transactions", build_mart(fact, dimensions))
 

@@ -1,6 +1,6 @@
 """What the loads delivered more than once, and what deduplication hides."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerlake.feeds import DETAIL_FIELDS, STAMP
@@ -13,25 +13,30 @@ from brokerlake.sources.tables import read_deliveries
 
 
 def audit_batches(deliveries: DataFrame) -> DataFrame:
-    """Split the rows of every write into null ids, new ids, re-delivered ids and extra copies."""
-    write = ["feed", "load_stamp"]
-    rows = deliveries.withColumnRenamed(STAMP, "load_stamp")
-    totals = rows.groupBy(write).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("registrationnumber").alias("agent_count"),
-        F.count_if(F.col("id").isNull()).alias("null_id_rows"),
+    """Split the rows of every write into null ids, new ids, re-delivered ids and extra copies.
+
+    One scan counts each write's rows both by id and by agent. Either then has one row per write at
+    most, however often it was delivered.
+    """
+    facets = F.posexplode(F.array("id", "registrationnumber")).alias("facet", "value")
+    counted = (
+        deliveries.select("feed", F.col(STAMP).alias("load_stamp"), facets)
+        .groupBy("value", "facet", "feed", "load_stamp")
+        .count()
+        .withColumn("place", F.row_number().over(Window.partitionBy("value", "facet", "feed").orderBy("load_stamp")))
     )
-    identified = rows.where(F.col("id").isNotNull())
-    ids = identified.groupBy(write).agg(F.count_distinct("id").alias("ids"))
-    first_loads = identified.groupBy("id", "feed").agg(F.min("load_stamp").alias("load_stamp"))
-    new_ids = first_loads.groupBy(write).agg(F.count("*").alias("new_ids"))
-
-    counted = totals.join(ids, write, "left").join(new_ids, write, "left").fillna(0)
-    return counted.select(
-        *totals.columns,
-        "new_ids",
-        (F.col("ids") - F.col("new_ids")).alias("redelivered_ids"),
-        (F.col("row_count") - F.col("null_id_rows") - F.col("ids")).alias("extra_rows"),
+    of_id, is_known = F.col("facet") == 0, F.col("value").isNotNull()
+
+    def total(condition: Column, rows: Column) -> Column:
+        return F.sum(F.when(condition, rows).otherwise(0))
+
+    return counted.groupBy("feed", "load_stamp").agg(
+        total(of_id, F.col("count")).alias("row_count"),
+        F.count_if(~of_id & is_known).alias("agent_count"),
+        total(of_id & ~is_known, F.col("count")).alias("null_id_rows"),
+        F.count_if(of_id & is_known & (F.col("place") == 1)).alias("new_ids"),
+        F.count_if(of_id & is_known & (F.col("place") > 1)).alias("redelivered_ids"),
+        total(of_id & is_known, F.col("count") - 1).alias("extra_rows"),
     )
 
 

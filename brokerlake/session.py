@@ -21,9 +21,18 @@ SESSION_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with the library's defaults overridden by ``settings``."""
-    builder = SparkSession.builder.appName("brokerlake").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    """The running session, or a new one, with the library's defaults overridden by ``settings``.
+
+    A running session takes those that can still change, but keeps its own values over the defaults.
+    """
+    spark, settings = SparkSession.getActiveSession(), dict(settings or {})
+    if spark is None:
+        return SparkSession.builder.appName("brokerlake").config(map=SESSION_DEFAULTS | settings).getOrCreate()
+    unset = {key: value for key, value in SESSION_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | settings).items():
+        if spark.conf.isModifiable(key) or key.startswith("spark.brokerlake."):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -40,10 +40,33 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or [])
+    found = system.globStatus(location) or []
+    return found[len(found) - 1].getPath().getName() if len(found) else None
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file is replaced, or when files are added under the folder."""
+    system, location = _locate(spark, path)
+    summary, modified = system.getContentSummary(location), system.getFileStatus(location).getModificationTime()
+    return f"{location.getName()}: {summary.getFileCount()} files, {summary.getLength()} bytes, at {modified}"
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    system, location = _locate(spark, path)
+    destination = _locate(spark, new_path)[1]
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} cannot be moved to {new_path}.")
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, epoch_millis, -1)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

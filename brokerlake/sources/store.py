@@ -33,12 +33,13 @@ class MissingTableError(LookupError):
 
 
 class Snapshot:
-    """The tables and job progress of a store as of its latest commit."""
+    """The tables and job progress of a store as of its latest commit. Older commit files are not needed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.version = files.count_matches(spark, f"{root}/_commits/*.json")
+        latest = files.last_match(spark, f"{root}/_commits/*.json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
         state = {"tables": {}, "progress": {}}
         if self.version:
             state = json.loads(files.read_text(spark, self._commit_file(self.version)))
@@ -57,17 +58,20 @@ class Snapshot:
         stored = self._tables[table]["partitions"] if table in self else {}
         return {part: list(folders) for part, folders in stored.items() if folders}
 
-    def folders(self, table: str) -> list[str]:
-        """All folders that make up the table."""
-        return [folder for folders in self.partitions(table).values() for folder in folders]
+    def folders(self, table: str, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that make up the table, or the given partitions of it."""
+        chosen = (folders for part, folders in self.partitions(table).items() if parts is None or part in parts)
+        return [folder for folders in chosen for folder in folders]
 
-    def read(self, table: str, hidden: Iterable[StructField] = ()) -> DataFrame:
-        """The table's rows, which stay readable whatever is committed later.
+    def read(
+        self, table: str, hidden: Iterable[StructField] = (), parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of the table or of some ``parts``, which stay readable whatever is committed later.
 
         A write may have put ``hidden`` columns into its files without adding them to the table.
         Those are read on request, and are null in the rows of other writes.
         """
-        schema, folders = StructType([*self.schema(table), *hidden]), self.folders(table)
+        schema, folders = StructType([*self.schema(table), *hidden]), self.folders(table, parts)
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema).limit(0)
@@ -127,10 +131,14 @@ class Transaction(Snapshot):
         jobs = {table: partial(self.append, table, rows, hidden) for table, rows in tables.items()}
         run_together(self.spark, jobs)
 
-    def add_to_partitions(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> dict[str, str]:
+    def add_to_partitions(
+        self, table: str, rows: DataFrame, hidden: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> dict[str, str]:
         """Add each row to the partition named in its column ``part``, and return the new folders."""
         parent, write = f"{self.root}/{table}", self._new_write()
-        rows.withColumn("write", F.lit(write)).write.parquet(parent, "append", ["part", "write"])
+        # Spark would drop a plain constant from the sort, and then sort again by the folders alone.
+        labelled = rows.withColumn("write", F.explode(F.array(F.lit(write))))
+        labelled.sortWithinPartitions("part", "write", *sort_by).write.parquet(parent, "append", ["part", "write"])
         if table not in self:
             self.adopt(table, [], rows.drop("part", *hidden).schema)
         written = {
@@ -141,20 +149,21 @@ class Transaction(Snapshot):
             self._entry(table)["partitions"].setdefault(part, []).append(folder)
         return written
 
-    def retire(self, table: str, folders: Collection[str]) -> DataFrame:
-        """Take folders out of the table, and return their rows for rewriting. The files stay."""
-        for listed in self._entry(table)["partitions"].values():
-            listed[:] = [folder for folder in listed if folder not in folders]
-        return self.spark.read.schema(self.schema(table)).parquet(*folders)
+    def retire(self, table: str, parts: Iterable[str]) -> None:
+        """Take partitions out of the table. Their files stay."""
+        for part in self.partitions(table).keys() & set(parts):
+            del self._entry(table)["partitions"][part]
 
-    def repack(self, table: str) -> None:
+    def repack(self, table: str, sort_by: Sequence[str] = ()) -> None:
         """Keep frequent small writes from piling up folders. Large folders are left alone."""
         for part, folders in self._entry(table)["partitions"].items():
             if len(folders) > MAX_FOLDERS:
                 folders.sort(key=partial(files.size, self.spark), reverse=True)
                 small = self.spark.read.parquet(*folders[MAX_FOLDERS // 2 :], mergeSchema=True)
                 parent = folders[0].rpartition("/")[0] if part else f"{self.root}/{table}"
-                folders[MAX_FOLDERS // 2 :] = [self._write(parent, small.hint("rebalance"))]
+                packed = small.hint("rebalance")
+                ordered = packed.sortWithinPartitions(*sort_by) if sort_by else packed
+                folders[MAX_FOLDERS // 2 :] = [self._write(parent, ordered)]
 
     def adopt(self, table: str, paths: Iterable[str], schema: StructType) -> None:
         """Make existing Parquet files the whole table, without copying or changing them."""

@@ -1,25 +1,30 @@
-"""Merge a batch into a partitioned table without rewriting the table.
+"""Merge a batch into a partitioned table at a cost that follows the batch.
 
-New keys are added as new files. Only a partition in which a stored row is replaced is copied,
-and the rows that stay in it are not shuffled.
+New and changed rows are added as new files, and a small table notes which stored rows they replace.
+Only the stored rows that a batch may change are shuffled. A partition is rewritten once enough of it
+has been replaced for that to be worth the copy.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerlake.operators.joins import broadcast_if_small, join_null_safe
-from brokerlake.sources.store import Transaction
+from brokerlake.operators.bloom import possible_matches, screen
+from brokerlake.operators.joins import fits_broadcast, join_null_safe
+from brokerlake.operators.lineage import materialize
+from brokerlake.sources.store import Snapshot, Transaction
 
-# The most 8-byte key hashes that are broadcast to pick the stored rows that a batch may change.
-_MAX_PROBE_KEYS = 2_000_000
+STALE_SHARE = 0.25
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, in which null keys equal each other.
+    """A table with one row per key, in which null keys equal each other.
 
     ``partition`` labels a row with text from a small set, such as months. ``combine`` aggregates
     a key's stored and arriving rows, told apart by ``is_stored``, to a struct of the columns
@@ -31,56 +36,117 @@ class KeyedTable:
     partition: Callable[[], Column]
     combine: Callable[[], Column]
 
+    @property
+    def versions(self) -> str:
+        """The stored table of all rows that entered, each with its key's hash and its merge's ``version``."""
+        return f"{self.name}_versions"
+
+    @property
+    def replaced(self) -> str:
+        """The stored table of the keys and versions that no longer count."""
+        return f"{self.name}_replaced"
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current row of each key."""
+        return self._current(snapshot, snapshot.read(self.versions)).drop("key_hash", "version")
+
+    def row_counts(self, snapshot: Snapshot) -> dict[str, int]:
+        """The current rows of each partition, from the commit alone."""
+        return {part: rows for part, rows in snapshot.progress.get(f"rows: {self.name}", {}).items() if rows}
+
     def upsert(
         self,
         transaction: Transaction,
         batch: DataFrame,
-        widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        widen: Transform = lambda rows: rows,
+        stale_share: float = STALE_SHARE,
     ) -> set[str]:
         """Merge a batch, which is read more than once, and return the partitions that changed.
 
-        ``widen`` adds the table's remaining columns, and is applied only to the rows that enter.
+        ``widen`` adds the table's remaining columns, and is applied only to the rows that enter. A
+        partition is rewritten when its replaced rows exceed ``stale_share`` of its current ones.
         """
-        changes = widen(self._changes(transaction, batch)).withColumn("part", self.partition())
-        before = transaction.partitions(self.name)
-        entered = transaction.add_to_partitions(
-            self.name, changes.hint("rebalance", "part"), hidden=["old_part"]
-        )
-        if not before or not entered:
-            return set(entered)
-
-        written = transaction.spark.read.schema(changes.drop("part").schema).parquet(*entered.values())
-        replacing = written.where(F.col("old_part").isNotNull())
-        outdated = {row.old_part for row in replacing.select("old_part").distinct().collect()}
-        if outdated:
-            stale = [folder for part in outdated for folder in before[part]]
-            replaced = broadcast_if_small(replacing.select(*self.keys))
-            kept = join_null_safe(transaction.retire(self.name, stale), replaced, self.keys, "left_anti")
-            transaction.add_to_partitions(self.name, kept.withColumn("part", self.partition()))
-        transaction.repack(self.name)
-        return outdated | set(entered)
+        version = transaction.progress.get(f"version: {self.name}", 0) + 1
+        changes = widen(self._changes(transaction, batch)).withColumn("version", F.lit(version).cast("long"))
+        placed = changes.withColumn("part", self.partition()).hint("rebalance", "part")
+        entered = transaction.add_to_partitions(self.versions, placed, hidden=["replaces"], sort_by=["key_hash"])
+        if not entered:
+            return set()
+
+        transaction.progress[f"version: {self.name}"] = version
+        written = transaction.spark.read.schema(changes.schema).parquet(*entered.values())
+        current, lost = self._counts(transaction, "rows"), Counter()
+        for part, old_part, rows in written.groupBy(self.partition(), "replaces.part").count().collect():
+            current[part] = current.get(part, 0) + rows
+            lost[old_part] += rows
+        del lost[None]
+        replaced = written.dropna(subset="replaces").select(*self.keys, "key_hash", "replaces.*")
+        self._strike_out(transaction, replaced, lost, stale_share)
+        transaction.repack(self.versions, sort_by=["key_hash"])
+        return entered.keys() | lost.keys()
+
+    def delete(self, transaction: Transaction, unwanted: Column, stale_share: float = STALE_SHARE) -> DataFrame:
+        """Delete the current rows that meet a condition, and return them."""
+        rows = materialize(self._current(transaction, transaction.read(self.versions).where(unwanted)))
+        replaced = rows.select(*self.keys, "key_hash", "version", self.partition().alias("part"))
+        self._strike_out(transaction, replaced, dict(replaced.groupBy("part").count().collect()), stale_share)
+        return rows.drop("key_hash", "version")
+
+    def rewrite(
+        self, transaction: Transaction, parts: Collection[str], change: Transform = lambda rows: rows
+    ) -> None:
+        """Copy the current rows of some partitions, with a ``change`` that leaves their keys and places alone."""
+        if parts:
+            rows = self._current(transaction, transaction.read(self.versions, parts=parts), parts)
+            for table in (self.versions, self.replaced):
+                transaction.retire(table, parts)
+            for part in parts:
+                self._counts(transaction, "stale rows").pop(part, None)
+            placed = change(rows).withColumn("part", self.partition())
+            transaction.add_to_partitions(self.versions, placed, sort_by=["key_hash"])
+
+    def _strike_out(
+        self, transaction: Transaction, replaced: DataFrame, lost: Mapping[str, int], stale_share: float
+    ) -> None:
+        """Note rows as replaced, of which each partition has ``lost`` so many, and rewrite where it is due."""
+        if lost:
+            current, stale = self._counts(transaction, "rows"), self._counts(transaction, "stale rows")
+            for part, rows in lost.items():
+                current[part], stale[part] = current[part] - rows, stale.get(part, 0) + rows
+            transaction.add_to_partitions(self.replaced, replaced.hint("rebalance", "part"))
+            self.rewrite(transaction, [part for part in lost if stale[part] > stale_share * current[part]])
+            transaction.repack(self.replaced)
+
+    def _counts(self, transaction: Transaction, kind: str) -> dict[str, int]:
+        """A number per partition that is committed with the table."""
+        return transaction.progress.setdefault(f"{kind}: {self.name}", {})
+
+    def _current(self, snapshot: Snapshot, versions: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
+        """Leave out replaced rows. If they are too many to broadcast, only suspects are shuffled."""
+        if not snapshot.folders(self.replaced, parts):
+            return versions
+        replaced, identity = snapshot.read(self.replaced, parts=parts), [*self.keys, "version"]
+        if fits_broadcast(replaced):
+            return join_null_safe(versions, F.broadcast(replaced), identity, "left_anti")
+        screened = screen(versions, replaced, "key_hash", replaced.count())
+        cleared = join_null_safe(screened.where("maybe"), replaced, identity, "left_anti")
+        return screened.where("NOT maybe").unionByName(cleared).drop("maybe")
 
     def _changes(self, transaction: Transaction, batch: DataFrame) -> DataFrame:
-        """The rows to store, each with the ``old_part`` of the row that it replaces, if any."""
-        rows = batch.withColumns({"is_stored": F.lit(False), "old_part": F.lit(None).cast("string")})
-        if self.name in transaction:
-            stored = self._within_reach(transaction.read(self.name).select(*batch.columns), batch)
-            marks = {"is_stored": F.lit(True), "old_part": self.partition()}
-            rows = rows.unionByName(stored.withColumns(marks))
+        """The rows to store, each with the version and partition of the row that it ``replaces``, if any."""
+        key_hash = F.xxhash64(*self.keys).alias("key_hash")
+        rows = batch.withColumn("replaces", F.lit(None).cast("struct<version: long, part: string>"))
+        if transaction.folders(self.versions):
+            versions = transaction.read(self.versions).select(*batch.columns, "key_hash", "version")
+            stored = self._current(transaction, possible_matches(versions, batch.select(key_hash), "key_hash"))
+            place = F.struct("version", self.partition().alias("part"))
+            rows = rows.unionByName(stored.select(*batch.columns, place.alias("replaces")))
 
         values = [name for name in batch.columns if name not in self.keys]
-        merged = rows.groupBy(*self.keys).agg(
+        merged = rows.withColumn("is_stored", F.isnotnull("replaces")).groupBy(*self.keys).agg(
             self.combine().alias("new"),
             F.first(F.when(F.col("is_stored"), F.struct(*values)), ignorenulls=True).alias("old"),
-            F.max("old_part").alias("old_part"),
+            F.max("replaces").alias("replaces"),
         )
-        flat = merged.select(*self.keys, "new.*", "old", "old_part")
-        return flat.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(*batch.columns, "old_part")
-
-    def _within_reach(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """For a small batch, only the stored rows that share a key hash with it; else all of them."""
-        if batch.count() > _MAX_PROBE_KEYS:
-            return stored
-        key_hash = F.xxhash64(*self.keys)
-        probe = F.broadcast(batch.select(key_hash.alias("_probe")))
-        return stored.join(probe, key_hash == F.col("_probe"), "left_semi")
+        flat = merged.select(*self.keys, "new.*", "old", "replaces")
+        return flat.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(*batch.columns, key_hash, "replaces")

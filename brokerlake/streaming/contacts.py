@@ -45,4 +45,4 @@ def stream_latest_contacts(spark: SparkSession, source: str, target: str | None
     """
     store = TableStore(spark, target)
     replay(source, store, ["mobile_numbers"], start_latest_contacts)
-    return store.read(CURRENT_CONTACTS.name)
+    return CURRENT_CONTACTS.read(store.snapshot())

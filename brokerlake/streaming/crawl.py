@@ -3,13 +3,13 @@
 Pages and log rows can land days late and still count, so none of these sets a watermark.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from brokerlake.feeds import FEEDS, RECORD_KEYS, STAMP, split_feeds, stack_feeds
-from brokerlake.functions.times import elapsed_micros, utc_day, utc_text
+from brokerlake.functions.times import MICROS_PER_SECOND, elapsed_micros, utc_day, utc_text
 from brokerlake.ingest.progress import finished_items
 from brokerlake.operators.lineage import cached
 from brokerlake.operators.unions import union_by_name
@@ -22,7 +22,7 @@ from brokerlake.sources.pages import (
 )
 from brokerlake.sources.store import Snapshot, TableStore, Transaction
 from brokerlake.sources.upsert import KeyedTable
-from brokerlake.streaming.inbox import Inbox, replace_table, upsert_into
+from brokerlake.streaming.inbox import Inbox, upsert_into
 from brokerlake.streaming.replay import replay
 
 # Where a streamed record came from. It is hidden, so that batch loads can share the raw tables.
@@ -32,6 +32,8 @@ _HEALTH_FIGURES = ("page_count", "failed_pages", "records", "mean_latency_ms")
 _ITEM_COLUMNS = ("run_id", "item_number", "registration_number")
 _JOIN_SLOTS = 512
 _SLOT_SECONDS = 5
+_STALL_SECONDS = 60
+_STRETCH_SECONDS = 6 * 3600
 
 
 def _arriving_figures() -> Column:
@@ -82,22 +84,64 @@ def start_fetch_health(inbox: Inbox, store: TableStore) -> StreamingQuery:
     return inbox.start("fetch_health", windows, store, upsert_into(FETCH_HEALTH), "update")
 
 
-def work_sessions(log: DataFrame, gap: str = "60 seconds") -> DataFrame:
-    """Each run's stretches in which no item finished more than ``gap`` after the one before."""
-    sessions = finished_items(log).groupBy("run_id", F.session_window("finished_at", gap))
-    return sessions.agg(
-        F.min("finished_at").alias("session_start"),
-        F.max("finished_at").alias("session_end"),
-        F.count("*").alias("item_count"),
-        F.min("item_number").alias("first_item"),
-        F.max("item_number").alias("last_item"),
-    ).drop("session_window")
+def tally_minutes(items: DataFrame) -> DataFrame:
+    """Each run's finished items per minute of the clock. No stall fits into one, so it is part of one session."""
+    spells = items.select(
+        "run_id",
+        *(F.col("finished_at").alias(name) for name in ("session_start", "session_end")),
+        F.lit(1).alias("item_count"),
+        *(F.col("item_number").alias(name) for name in ("first_item", "last_item")),
+    )
+    return _merge_spells(spells, _period("session_start", _STALL_SECONDS))
+
+
+def work_sessions(minutes: DataFrame) -> DataFrame:
+    """Join :func:`tally_minutes` into stretches in which no item finished over a minute after the one before.
+
+    A run is worked on six hours at a time. Only sessions that touch the ends of those periods then
+    meet in one task, so a run may hold any part of the log.
+    """
+    whole_minutes = _merge_spells(minutes, _period("session_start", _STALL_SECONDS))
+    sessions = _join_spells(whole_minutes, _period("session_start", _STRETCH_SECONDS))
+    earliest = _period("session_start", _STRETCH_SECONDS, -_STALL_SECONDS)
+    is_settled = earliest == _period("session_end", _STRETCH_SECONDS, _STALL_SECONDS)
+    return _join_spells(sessions, F.when(is_settled, F.col("session_start")))
+
+
+def _period(instant: str, seconds: int, shift: int = 0) -> Column:
+    return F.floor((F.unix_seconds(instant) + shift) / seconds)
+
+
+def _join_spells(spells: DataFrame, scope: Column) -> DataFrame:
+    """Merge the spells of a run and ``scope`` that follow each other without a stall."""
+    in_order = Window.partitionBy("run_id", "scope").orderBy("session_start")
+    pause = elapsed_micros(F.lag("session_end").over(in_order), "session_start")
+    numbered = (
+        spells.withColumn("scope", scope)
+        .withColumn("after_stall", pause > _STALL_SECONDS * MICROS_PER_SECOND)
+        .withColumn("session", F.count_if("after_stall").over(in_order))
+    )
+    return _merge_spells(numbered, "scope", "session")
+
+
+def _merge_spells(spells: DataFrame, *together: Column | str) -> DataFrame:
+    merges = {"session_start": F.min, "session_end": F.max, "item_count": F.sum, "first_item": F.min, "last_item": F.max}
+    merged = spells.groupBy("run_id", *together).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    return merged.select("run_id", *merges)
 
 
 def start_run_sessions(inbox: Inbox, store: TableStore) -> StreamingQuery:
-    """Keep ``run_sessions`` current. It is replaced whole, as a late row can join two sessions."""
-    sessions = work_sessions(inbox.read("fetch_log"))
-    return inbox.start("run_sessions", sessions, store, replace_table("run_sessions"), "complete")
+    """Append each batch's new items to ``run_minutes``, so that a late one rewrites nothing."""
+
+    def write(transaction: Transaction, items: DataFrame) -> None:
+        transaction.append("run_minutes", tally_minutes(items))
+
+    return inbox.start("run_sessions", finished_items(inbox.read("fetch_log")), store, write)
+
+
+def read_run_sessions(stored: Snapshot) -> DataFrame:
+    """The sessions of all items that :func:`start_run_sessions` has seen."""
+    return work_sessions(stored.read("run_minutes"))
 
 
 def match_item_pages(log: DataFrame, pages: DataFrame) -> DataFrame:
@@ -169,7 +213,7 @@ def stream_fetch_health(spark: SparkSession, source: str, target: str | None = N
     """
     store = TableStore(spark, target)
     replay(source, store, ["feed_pages"], start_fetch_health)
-    return store.read(FETCH_HEALTH.name)
+    return FETCH_HEALTH.read(store.snapshot())
 
 
 def stream_run_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -179,7 +223,7 @@ def stream_run_sessions(spark: SparkSession, source: str, target: str | None = N
     """
     store = TableStore(spark, target)
     replay(source, store, ["fetch_log"], start_run_sessions)
-    return store.read("run_sessions")
+    return read_run_sessions(store.snapshot())
 
 
 def stream_item_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

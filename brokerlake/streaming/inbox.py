@@ -20,14 +20,12 @@ BatchWriter = Callable[[Transaction, DataFrame], object]
 BATCH_BYTES = 16 * 1024**3
 
 # State lives on the executors' disks and not their heaps, and only its changes are uploaded.
-# Sessions are merged before the shuffle, so that a busy key sends sessions instead of rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # A query copies the session's settings when it starts, so queries must start one at a time.
@@ -36,7 +34,7 @@ _starting = Lock()
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which new files of each table arrive under ``<table>.parquet/``.
+    """A folder in which new files, or folders of them, arrive under ``<table>.parquet/``.
 
     With an ``interval`` such as ``"1 minute"`` a query keeps running. Without one it works off
     what has arrived and stops, to go on from there at its next start. ``batch_bytes`` limits the
@@ -59,7 +57,7 @@ class Inbox:
         files.make_folder(self.spark, self.path(table))
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         # By default Spark skips a file whose modification time is a week behind the newest one's.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **limit)
+        reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, **limit)
         return reader.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def deliveries(self) -> DataFrame:
@@ -98,14 +96,19 @@ def replace_table(table: str) -> BatchWriter:
     return lambda transaction, batch: transaction.replace(table, batch)
 
 
-def upsert_into(table: KeyedTable) -> BatchWriter:
-    """Write each batch by merging it into a table, running the stream's stateful steps only once."""
+def from_cache(write: BatchWriter) -> BatchWriter:
+    """For a writer that reads its batch more than once: run the stream's own steps only once."""
 
-    def write(transaction: Transaction, batch: DataFrame) -> None:
+    def write_cached(transaction: Transaction, batch: DataFrame) -> None:
         with cached(batch) as rows:
-            table.upsert(transaction, rows)
+            write(transaction, rows)
+
+    return write_cached
 
-    return write
+
+def upsert_into(table: KeyedTable) -> BatchWriter:
+    """Write each batch by merging it into a table."""
+    return from_cache(table.upsert)
 
 
 def commit_once(name: str, store: TableStore, write: BatchWriter) -> Callable[[DataFrame, int], None]:

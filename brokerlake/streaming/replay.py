@@ -1,7 +1,9 @@
 """Feed stored tables through a streaming job, to backfill its state and tables from history."""
 
+import time
 from collections.abc import Callable, Iterable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +45,13 @@ def replay(
     job: StreamingJob,
     wave: Column | None = None,
     batch_bytes: int | None = BATCH_BYTES,
+    order: Column | None = None,
 ) -> None:
     """Copy ``tables`` to the store's ``_inbox`` in waves, and let ``job`` catch up after each.
 
     The job stops after every wave and starts again from its saved progress, as it does under a
     scheduler. ``wave`` numbers each row's wave from 0; by default rows are dealt out by hash.
-    Within a wave there is no order, so a job that needs one must take waves as single batches.
+    With an ``order``, which the waves must follow, each table's files arrive in that order.
     """
     spark = store.spark
     stored = {table: read_table(spark, source, table) for table in tables}
@@ -57,15 +60,32 @@ def replay(
     if files.exists(spark, inbox.folder):
         raise FileExistsError(f"{store.root} already has an inbox; a replay into it could repeat rows.")
     wave = F.pmod(F.xxhash64("*"), F.lit(WAVES)) if wave is None else wave
-
-    def deliver(table: str, number: int) -> None:
-        stored[table].where(wave == number).write.mode("append").parquet(inbox.path(table))
-
+    waiting = f"{store.root}/_waves-{uuid4().hex}"
+    copies = {table: partial(_write_waves, rows, f"{waiting}/{table}", wave, order) for table, rows in stored.items()}
+    run_together(spark, copies)
     for number in range(WAVES):
-        run_together(spark, {table: partial(deliver, table, number) for table in stored})
+        for table in stored:
+            if files.exists(spark, folder := f"{waiting}/{table}/wave={number}"):
+                files.move(spark, folder, f"{inbox.path(table)}/wave-{number}")
         job(inbox, store).awaitTermination()
 
 
+def _write_waves(rows: DataFrame, folder: str, wave: Column, order: Column | None) -> None:
+    """Write all waves in one pass. A stream takes files by modification time, so that carries the order."""
+    spark = rows.sparkSession
+    if order is not None:
+        rows = rows.repartitionByRange(order, F.xxhash64(*rows.columns))
+    rows.withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
+    if order is not None:
+        written = sorted(files.matches(spark, f"{folder}/wave=*/part-*"), key=_task_number)
+        for second, path in enumerate(written, start=int(time.time()) - len(written)):
+            files.set_modified(spark, path, second * 1000)
+
+
+def _task_number(path: str) -> int:
+    return int(path.rpartition("/")[2].split("-")[1])
+
+
 def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
     """The session's shuffle partitions, or fewer for a small history: each costs a commit per batch."""
     needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STATE_PARTITION)

@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brokerlake.feeds import FEEDS
+from brokerlake.feeds import FEEDS, STAMP
 from brokerlake.models.fact import transaction_month
 from brokerlake.models.mart import Enrichment, with_regions
 from brokerlake.models.staging import type_deliveries
+from brokerlake.operators.bloom import possible_matches
 from brokerlake.operators.dedup import drop_repeats
 from brokerlake.operators.lineage import cached
 from brokerlake.plans.incremental import merge_into_mart, read_monthly_mart
 from brokerlake.sources.store import TableStore, Transaction
 from brokerlake.sources.tables import read_deliveries, read_lookups
-from brokerlake.streaming.inbox import Inbox, append_to, replace_table
+from brokerlake.streaming.inbox import BATCH_BYTES, Inbox, append_to, from_cache, replace_table
 from brokerlake.streaming.replay import load_second, replay, waves_by_load_time
 
 QUIET_LIMIT = timedelta(days=35)
 
+# Sightings are stored in slices of this part of the quiet limit, and forgotten slice by slice.
+_SLICES_PER_LIMIT = 5
+
 
 def start_first_seen(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append to ``first_seen`` the first row to arrive of each feed and id. Ids are kept for good."""
@@ -29,20 +33,23 @@ def start_first_seen(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
 
 def pass_after_silence(transaction: Transaction, deliveries: DataFrame, quiet: timedelta) -> None:
-    """Append a batch's first sightings to ``passed_ids``, and update ``recent_ids``.
+    """Append a batch's first sightings to ``passed_ids``, and its last ones to ``recent_ids``.
 
     An id passes when it is new or has been quiet for longer than ``quiet``. Every sighting
-    restarts that clock, which Spark's own expiring deduplication does not do. Batches must come
-    in event-time order; a sighting older than the remembered one never passes.
+    restarts that clock, which Spark's own expiring deduplication does not do. Each feed's rows
+    must come in event-time order, but one feed may run ahead of another. A sighting older than the
+    remembered one never passes.
 
     Time is cut into spans of ``quiet``. Only the first sighting in a span can pass and only the
     last matters to the next, so an id has one row per span however often it is delivered.
     """
     limit = int(quiet.total_seconds())
     sightings = deliveries.select("id", "feed", load_second().alias("second")).dropna()
+    key_hash = F.xxhash64("id", "feed").alias("key_hash")
     events = sightings.withColumn("remembered", F.lit(None).cast("long"))
-    if "recent_ids" in transaction:
-        events = events.unionByName(transaction.read("recent_ids").withColumn("remembered", F.col("second")))
+    if transaction.folders("recent_ids"):
+        recalled = possible_matches(transaction.read("recent_ids"), sightings.select(key_hash), "key_hash")
+        events = events.unionByName(recalled.drop("key_hash").withColumn("remembered", F.col("second")))
     spans = events.groupBy("id", "feed", F.floor(F.col("second") / limit).alias("span")).agg(
         F.min("second").alias("first"), F.max("second").alias("last"), F.max("remembered").alias("remembered")
     )
@@ -56,19 +63,33 @@ def pass_after_silence(transaction: Transaction, deliveries: DataFrame, quiet: t
     with cached(spans.withColumns(flags)) as flagged:
         passed_at = F.timestamp_seconds("first").alias("passed_at")
         transaction.append("passed_ids", flagged.where("passes").select("feed", "id", passed_at))
-        now = flagged.agg(F.max("last")).first()[0] or 0
-        recent = flagged.where(F.col("is_newest") & (F.col("last") >= now - limit))
-        transaction.replace("recent_ids", recent.select("id", "feed", F.col("last").alias("second")))
+        renewed = flagged.where(F.col("is_newest") & ~F.col("last").eqNullSafe(F.col("remembered")))
+        _remember(transaction, renewed.select("id", "feed", F.col("last").alias("second"), key_hash), limit)
+
+
+def _remember(transaction: Transaction, sightings: DataFrame, limit: int) -> None:
+    """Add sightings to their feed's slices of time, and drop the slices that the feed has left behind."""
+    width = max(limit // _SLICES_PER_LIMIT, 1)
+    placed = sightings.withColumn("part", F.concat_ws(".", "feed", F.floor(F.col("second") / width)))
+    transaction.add_to_partitions("recent_ids", placed.hint("rebalance", "part"), sort_by=["key_hash"])
+    for feed in FEEDS:
+        own = (part for part in transaction.partitions("recent_ids") if part.startswith(f"{feed}."))
+        starts = {part: int(part.partition(".")[2]) * width for part in own}
+        horizon = max(starts.values(), default=0) - limit
+        transaction.retire("recent_ids", [part for part, start in starts.items() if start + width <= horizon])
+    transaction.repack("recent_ids")
 
 
 def start_expiring_dedup(inbox: Inbox, store: TableStore, quiet: timedelta = QUIET_LIMIT) -> StreamingQuery:
     """Suppress re-deliveries, remembering only the ids seen within the last ``quiet`` period."""
-    return inbox.start("expiring_dedup", inbox.deliveries(), store, partial(pass_after_silence, quiet=quiet))
+    sightings = inbox.deliveries().select("id", "feed", STAMP)
+    return inbox.start("expiring_dedup", sightings, store, from_cache(partial(pass_after_silence, quiet=quiet)))
 
 
 def start_mart(inbox: Inbox, store: TableStore, enrichment: Enrichment) -> StreamingQuery:
     """Upsert each batch into the monthly mart. A late row with an earlier stamp still wins."""
-    return inbox.start("mart", inbox.deliveries(), store, partial(merge_into_mart, enrichment=enrichment))
+    write = from_cache(partial(merge_into_mart, enrichment=enrichment))
+    return inbox.start("mart", inbox.deliveries(), store, write)
 
 
 def start_region_volume(
@@ -96,14 +117,17 @@ def stream_first_seen(spark: SparkSession, source: str, target: str | None = Non
     return store.read("first_seen")
 
 
-def stream_expiring_dedup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_expiring_dedup(
+    spark: SparkSession, source: str, target: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the raw feeds through a filter that remembers ids for 35 days.
 
-    One row each time that an id appears after a longer silence, or for the first time.
+    One row each time that an id appears after a longer silence, or for the first time. A batch
+    takes up to ``batch_bytes`` of each feed, which does not change the result.
     """
     store = TableStore(spark, target)
     wave = waves_by_load_time(read_deliveries(spark, source))
-    replay(source, store, FEEDS, start_expiring_dedup, wave, batch_bytes=None)
+    replay(source, store, FEEDS, start_expiring_dedup, wave, batch_bytes, order=load_second())
     return store.read("passed_ids")
 
 

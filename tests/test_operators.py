@@ -7,6 +7,7 @@ from random import Random
 from statistics import median as exact_median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from brokerlake.operators.bloom import build_filters, probe_filters, size_filter
 from brokerlake.operators.dedup import first_per_key
 from brokerlake.operators.histograms import histogram, median, percentile
 from brokerlake.operators.joins import left_join_many
+from brokerlake.operators.kmeans import refine_clusters
 from brokerlake.operators.neighbours import nearest_neighbours
 from brokerlake.operators.ordering import first_gap, number_rows, running_totals
 from brokerlake.operators.typos import lookalike_owners
@@ -80,9 +82,10 @@ def test_histogram_quantiles_are_exact(spark):
     assert rows(found) == [(n, xs[ceil(95 * n / 100) - 1], exact_median(xs)) for n, xs in groups.items()]
 
 
-def test_left_join_many_is_a_left_join(spark):
+@pytest.mark.parametrize("copies", [1, 20])
+def test_left_join_many_is_a_left_join(spark, copies):
     left = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key int, l string")
-    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "key int, r string")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")] * copies, "key int, r string")
     assert_same_rows(left_join_many(left, right, "key"), left.join(right, "key", "left"))
 
 
@@ -146,6 +149,30 @@ def test_neighbours_are_near_the_true_ones_with_true_cosines(spark):
     assert np.mean([value >= best[int(item), place - 1] - 0.02 for item, place, _, value in found]) > 0.95
 
 
+def test_neighbours_are_still_found_among_fifty_thousand_items(spark):
+    random, items = np.random.default_rng(6), 50_000
+    counts = random.poisson(0.15, (items, 54))
+    for weight in (20, 9, 4):
+        counts[np.arange(items), random.integers(0, 54, items)] += random.poisson(weight, items)
+    item, area = np.nonzero(counts)
+    weights = pa.table({"item": item.astype(str), "feature": area.astype(str), "weight": counts[item, area]})
+    found = rows(nearest_neighbours(spark.createDataFrame(weights), 5).where("int(item) % 100 = 0"))
+
+    unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    best = -np.sort(np.partition(-unit[::100] @ unit.T, 6)[:, :6])
+    assert len(found) == items // 100 * 5
+    assert np.mean([value >= best[int(item) // 100, place] - 0.02 for item, place, _, value in found]) > 0.95
+
+
+def test_clustering_fails_rather_than_return_centres_that_still_move(spark):
+    points = spark.range(100).select((F.col("id") ** 2 / 100).alias("x"))
+    lopsided = (F.col("x") > 0).cast("int")
+    with pytest.raises(RuntimeError, match="still move"):
+        refine_clusters(points, ["x"], lopsided, 2, give_up_after=2)
+    found = refine_clusters(points, ["x"], lopsided, 2).toPandas()
+    assert ((found.x > found.groupby("cluster").x.mean().mean()) == found.cluster).all()
+
+
 @pytest.mark.parametrize("items", [1, 3])
 def test_few_items_are_all_neighbours_even_with_nothing_in_common(spark, items):
     weights = [(str(item), f"{item}-{area}", 1) for item in range(items) for area in range(700)]

@@ -1,12 +1,14 @@
 """The physical plans keep the shapes on which the jobs' behaviour at scale rests."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.ingest.crawl import registration_numbers
 from brokerlake.jobs import JOBS
-from brokerlake.models.fact import read_fact
+from brokerlake.models.fact import AGENT, fact_property_transactions, read_fact
 from brokerlake.models.mart import build_mart, mart_dimensions
 from brokerlake.operators.dedup import first_per_key
 from brokerlake.operators.joins import (
@@ -15,9 +17,14 @@ from brokerlake.operators.joins import (
     join_dimension,
     left_join_many,
 )
+from brokerlake.quality.loads import load_batch_audit
 from brokerlake.session import session_settings
 from brokerlake.sources.pages import page_records, parse_pages
+from brokerlake.sources.store import TableStore
 from brokerlake.sources.tables import read_table
+from brokerlake.streaming.crawl import tally_minutes, work_sessions
+from brokerlake.streaming.replay import replay
+from tests.support import delivery
 
 # Spark's thresholds, scaled down until the test tables count as large.
 AS_IF_LARGE = {
@@ -39,10 +46,45 @@ def final_plan(frame: DataFrame) -> str:
     return plan(frame).split("== Initial Plan ==")[0]
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The part of the rows that the fullest task of the last stage returns."""
+    tasks = frame.select(F.spark_partition_id(), "*").toArrow()[0]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def shuffle_sizes(node):
+    """The bytes per partition of each shuffle under a node of an executed plan."""
+    if node.nodeName() == "ShuffleQueryStage":
+        yield list(node.mapStats().get().bytesByPartitionId())
+    children = node.children()
+    for child in [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size())):
+        yield from shuffle_sizes(child)
+
+
+def hot_third(spark, rows: int = 30_000) -> DataFrame:
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(0, rows, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
+
+
 @pytest.fixture
 def skewed(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
+    return hot_third(spark)
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session without the library's settings, with 200 partitions and nothing small enough to broadcast."""
+    session = spark.newSession()
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "200",
+        BROADCAST_LIMIT_SETTING: "0",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def test_the_fact_takes_one_shuffle_and_drops_copies_before_it(spark, sample):
@@ -71,9 +113,64 @@ def test_a_hot_key_is_split_when_joined_to_a_ranked_dimension(spark, skewed):
         assert "skew=true" in final_plan(join_dimension(skewed, dimension, "key"))
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
-    with session_settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(left_join_many(spark.range(30_000).toDF("key"), skewed, "key"))
+def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(plain_session):
+    rows = hot_third(plain_session)
+    with session_settings(plain_session, AS_IF_LARGE):
+        joined = join_dimension(rows, rows.groupBy("key").count(), "key")
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("payload") % F.col("count"))))
+
+
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(plain_session):
+    joined = left_join_many(plain_session.range(30_000).toDF("key"), hot_third(plain_session), "key")
+    assert largest_share(joined) < 0.15
+
+
+def test_an_agent_with_many_deals_and_contact_rows_is_spread_over_the_marts_tasks(plain_session, odd):
+    def shaped_like(model: DataFrame, rows: DataFrame, identifier: str) -> DataFrame:
+        keyed = rows.select(F.col("key").cast("string").alias(AGENT), F.col("payload").cast("string").alias(identifier))
+        return model.limit(0).unionByName(keyed, allowMissingColumns=True)
+
+    fact = read_fact(plain_session, odd)
+    dimensions = {name: rows.limit(0) for name, rows in mart_dimensions(plain_session, odd, fact).items()}
+    dimensions["dim_agents"] = shaped_like(dimensions["dim_agents"], hot_third(plain_session, 300), "agent_id")
+    mart = build_mart(shaped_like(fact, hot_third(plain_session, 3000), "transaction_id"), dimensions)
+    assert largest_share(mart) < 0.15
+    assert mart.count() == 1000 * 100 + 2000
+
+
+def test_a_run_with_a_third_of_the_log_is_no_hot_key(plain_session):
+    finished = F.timestamp_seconds(F.col("id") * 10 + F.floor(F.col("id") / 9000) * 100)
+    run = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 100))
+    items = plain_session.range(0, 30_000, numPartitions=8).select(
+        run.alias("run_id"), F.col("id").alias("item_number"), finished.alias("finished_at")
+    )
+    sessions = work_sessions(tally_minutes(items.repartition("item_number")))
+    assert sorted(row.item_count for row in sessions.collect() if row.run_id < 0) == [1000, 3000, 3000, 3000]
+    shuffles = list(shuffle_sizes(sessions._jdf.queryExecution().executedPlan().executedPlan()))
+    assert len(shuffles) >= 4 and all(max(sizes) < 0.15 * sum(sizes) for sizes in shuffles)
+
+
+def test_the_load_audit_reads_each_feed_once(spark, sample):
+    text = plan(load_batch_audit(spark, sample))
+    assert (text.count("FileScan"), text.count("Exchange")) == (4, 3)
+
+
+def test_reports_read_the_stored_fact_until_a_feed_changes(spark, source):
+    folder = source(hdb_resale=[delivery("held")])
+    fact_property_transactions(spark, folder, folder)
+    text = plan(read_fact(spark, folder))
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 0)
+    assert (read_fact(spark, folder).count(), read_fact(spark, folder, ["hdb_rental"]).count()) == (1, 0)
+    with TableStore(spark, folder).transaction() as transaction:
+        transaction.append("hdb_resale", read_table(spark, source(hdb_resale=[delivery("new")]), "hdb_resale"))
+    assert read_fact(spark, folder).count() == 2
+
+
+def test_a_replay_reads_its_input_once(spark, odd, store):
+    spark.sparkContext.setJobGroup("replay", "copy the log in waves")
+    replay(odd, store, ["fetch_log"], lambda inbox, store: Mock())
+    spark.sparkContext.setJobGroup("other", "everything else")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("replay")) == 1
 
 
 def test_the_cursor_reaches_the_scan_which_reads_one_column(spark, sample):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from brokerlake.feeds import FEEDS
 from brokerlake.models.mart import Enrichment
 from brokerlake.plans.incremental import read_monthly_mart
+from brokerlake.session import session_settings
 from brokerlake.sources.schemas import SCHEMAS
 from brokerlake.sources.store import Transaction
 from brokerlake.sources.tables import read_deliveries, read_table
@@ -72,7 +73,7 @@ def test_state_survives_a_replayed_batch(deliver, deliver_and_die, store):
     newest = contact("R1", "80000002", "2025-01-01 00:00:00")
     deliver_and_die(contacts.start_latest_contacts, mobile_numbers=[newest])
     deliver(contacts.start_latest_contacts, mobile_numbers=[newest, contact("R1", "80000001")])
-    assert rows(store.read("current_contacts"), "mobile_number", "numbers_seen") == [("80000002", 2)]
+    assert rows(contacts.CURRENT_CONTACTS.read(store.snapshot()), "mobile_number", "numbers_seen") == [("80000002", 2)]
 
 
 def test_a_row_once_passed_on_is_never_revised(deliver, store):
@@ -109,6 +110,28 @@ def test_every_sighting_restarts_the_clock_and_quiet_ids_are_forgotten(deliver,
     assert rows(store.read("recent_ids"), "id") == [("kept",)]
 
 
+def test_a_feed_that_runs_ahead_makes_no_other_feed_forget(deliver, store):
+    def sighting(id, day):
+        return [delivery(id, stamp=str(datetime(2024, 1, 1) + timedelta(days=day)))]
+
+    deliver(transactions.start_expiring_dedup, hdb_resale=sighting("t", 0), hdb_rental=sighting("u", 100))
+    remembered = store.snapshot().folders("recent_ids")
+    deliver(transactions.start_expiring_dedup, hdb_resale=sighting("t", 10))
+    assert rows(store.read("passed_ids"), "id") == [("t",), ("u",)]
+    assert set(remembered) < set(store.snapshot().folders("recent_ids"))
+
+
+def test_expiry_does_not_depend_on_the_size_of_the_batches(spark, source, store):
+    def sightings(days):
+        return [delivery(f"t{day % 3}", stamp=str(datetime(2024, 1, 1) + timedelta(days=day))) for day in days]
+
+    folder = source(hdb_resale=sightings([91, 0, 9, 45, 1, 48, 37, 130, 2, 200]), hdb_rental=sightings([300, 100]))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}):
+        passed = transactions.stream_expiring_dedup(spark, folder, store.root, batch_bytes=1)
+    assert_matches_definition(passed, folder, "stream_expiring_dedup")
+    assert store.snapshot().progress["stream: expiring_dedup"] >= 4
+
+
 def test_the_streamed_mart_equals_the_rebuilt_one(spark, sample):
     assert_matches_definition(transactions.stream_mart(spark, sample), sample, "mart_deduplicated")
 
@@ -120,9 +143,9 @@ def test_the_streamed_mart_does_not_depend_on_the_order_of_arrival(spark, odd, s
 
 def test_a_late_item_joins_two_sessions(deliver, store):
     deliver(crawl.start_run_sessions, fetch_log=[item(1, 0), item(3, 120)])
-    assert store.read("run_sessions").count() == 2
+    assert crawl.read_run_sessions(store.snapshot()).count() == 2
     deliver(crawl.start_run_sessions, fetch_log=[item(2, 60), item(1, 0)])
-    assert rows(store.read("run_sessions"), "item_count", "first_item", "last_item") == [(3, 1, 3)]
+    assert rows(crawl.read_run_sessions(store.snapshot()), "item_count", "first_item", "last_item") == [(3, 1, 3)]
 
 
 def test_items_and_pages_match_whichever_arrives_first(deliver, store):
