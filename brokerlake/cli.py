@@ -1,13 +1,14 @@
 """Run a job from the command line: ``python -m brokerlake <job> <source> [options]``.
 
 A job's parameters after ``spark`` and ``source`` become its options, and its docstring the help.
+Keyword-only parameters take Python objects, and are not offered.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from typing import get_args, get_origin
 
 from brokerlake.jobs import JOBS
@@ -20,9 +21,10 @@ def _option(parameter: inspect.Parameter) -> dict:
     kinds = get_args(parameter.annotation) or (parameter.annotation,)
     if kinds[0] is bool:
         return {"action": "store_true"}
-    if parameter.name == "clock":
-        now = datetime.now(timezone.utc)
-        return {"type": datetime.fromisoformat, "default": now, "help": "the load time; default: now"}
+    if kinds[0] is datetime:
+        return {"type": datetime.fromisoformat, "help": "the load time; default: now"}
+    if parameter.default is parameter.empty:
+        return {"type": kinds[0], "required": True}
     return {
         "type": date.fromisoformat if kinds[0] is date else kinds[0],
         "nargs": len(kinds) if get_origin(parameter.annotation) is tuple else None,
@@ -47,7 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="the folder of the input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; default: show it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
 
     command = add_command(follow)
     command.add_argument("stream", choices=STREAMS)

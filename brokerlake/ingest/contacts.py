@@ -3,12 +3,12 @@
 The range is a filter on the directory, so its size costs nothing and no remote source is asked.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.ingest.defaults import AGENT_PROFILE, LOAD_CLOCK, MOBILE_RANGE
+from brokerlake.ingest.defaults import AGENT_PROFILE, MOBILE_RANGE
 from brokerlake.ingest.directory import snapshot_entries
 from brokerlake.operators.dedup import first_per_key
 from brokerlake.operators.unions import union_by_name
@@ -91,7 +91,7 @@ def load_contact_numbers(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    clock: datetime = LOAD_CLOCK,
+    clock: datetime | None = None,
     numbers: tuple[int, int] = MOBILE_RANGE,
     profile_type: int = AGENT_PROFILE,
 ) -> DataFrame:
@@ -99,7 +99,7 @@ def load_contact_numbers(
 
     A number that several entries share goes to the first of them by name. Returns the stored table.
     """
-    store = TableStore(spark, target)
+    clock, store = clock or datetime.now(timezone.utc), TableStore(spark, target)
     append_contacts(read_table(spark, source, "directory_entries"), store, clock, numbers, profile_type)
     return store.read("mobile_numbers")
 

@@ -1,18 +1,7 @@
-"""What a load uses when the caller names nothing else: the settings of the May 2025 load.
+"""Facts about the register that the loads assume unless told otherwise."""
 
-The clock is fixed so that a call without arguments is repeatable. Scheduled runs pass their own.
-"""
-
-from datetime import datetime
-
-LOAD_CLOCK = datetime(2025, 5, 1)
-
-# Transactions are loaded for the registration numbers above this one.
-START_CURSOR = "R011469G"
-
-# The directory's profile type for individual agents, and the text that their names must contain.
+# The directory's profile type for individual agents.
 AGENT_PROFILE = 2
-NAME_FILTER = "a"
 
 # The first and last mobile number that contacts are matched for.
 MOBILE_RANGE = (81034300, 98999999)

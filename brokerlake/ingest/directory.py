@@ -6,43 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerlake.functions.text import ascii_lower
-from brokerlake.ingest.defaults import AGENT_PROFILE, LOAD_CLOCK, NAME_FILTER
+from brokerlake.ingest.crawl import latest_attempts, stopping_pages
+from brokerlake.ingest.defaults import AGENT_PROFILE
+from brokerlake.ingest.transactions import PageSource
+from brokerlake.operators.lineage import materialize
 from brokerlake.operators.ordering import paginate
-from brokerlake.sources.pages import PAGE_SIZE, parse_pages, record_type
-from brokerlake.sources.remote import Fetch, fetch_pages
+from brokerlake.sources.pages import PAGE_SIZE, parse_pages
+from brokerlake.sources.remote import query_text
 from brokerlake.sources.schemas import PROFILE_KEYS, SCHEMAS
 from brokerlake.sources.stamped import write_stamped
 from brokerlake.sources.store import TableStore
 from brokerlake.sources.tables import read_table
 
+# The request under which a paged source serves the directory.
+DIRECTORY_REQUEST = {"registration_number": "", "feed": "directory"}
+
 
 def fetch_directory(
     spark: SparkSession,
-    fetch: Fetch,
+    source: PageSource,
     snapshot: date,
-    name_filter: str = NAME_FILTER,
+    name_filter: str | None = None,
     profile_type: int = AGENT_PROFILE,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Page through the live directory, asked for as the feed ``directory``, into one snapshot.
+    """Page through a source's directory into one snapshot, with the ``page_number`` of each entry.
 
     Any page that is not ok fails the job, because a partial snapshot would drop agents.
     """
     query = {"sortAscFlag": True, "sort": "name", "name": name_filter, "profileType": profile_type}
-    request = spark.sql("SELECT '' AS registration_number, 'directory' AS feed")
-    pages = fetch_pages(request, fetch, snapshot.toordinal(), page_size, query=query)
-    parsed = parse_pages(pages, record_type([*PROFILE_KEYS.values(), "contactNumber"]))
+    request = spark.range(1).select(*(F.lit(value).alias(name) for name, value in DIRECTORY_REQUEST.items()))
+    pages = latest_attempts(source(request.withColumn("query", query_text(query))))
+    parsed = materialize(parse_pages(pages, [*PROFILE_KEYS.values(), "contactNumber"]).drop("body"))
 
-    is_full = F.coalesce(F.col("record_count") >= page_size, F.lit(False))
-    last_page, verdict = parsed.where(~is_full).agg(F.min(F.struct("page_number", "verdict"))).first()[0]
+    last_page, verdict = stopping_pages(request, parsed, page_size).select("page_number", "verdict").first()
     if verdict != "ok":
-        raise RuntimeError(f"Page {last_page} of the directory is unusable: {verdict}.")
+        raise RuntimeError(f"Page {last_page} of the directory is unusable: {verdict or 'missing'}.")
     return (
-        parsed.where(F.col("page_number") <= last_page)
-        .select(F.inline("records"))
-        .toDF(*PROFILE_KEYS, "contactnumber")
+        parsed.where(F.col("page_number").between(1, last_page))
+        .select(F.inline("records"), "page_number")
+        .toDF(*PROFILE_KEYS, "contactnumber", "page_number")
         .withColumns({"profiletype": F.lit(profile_type), "snapshot_date": F.lit(snapshot)})
-        .select(*SCHEMAS["directory_entries"].names)
+        .select(*SCHEMAS["directory_entries"].names, "page_number")
     )
 
 
@@ -69,12 +74,13 @@ def replace_agents(
     clock: datetime | None = None,
     *,
     snapshot: date | None = None,
-    name_filter: str = NAME_FILTER,
+    name_filter: str | None = None,
     profile_type: int = AGENT_PROFILE,
 ) -> None:
-    """Replace the raw ``agents`` with a snapshot's entries whose name contains ``name_filter``."""
-    matches = ascii_lower("name").contains(ascii_lower(F.lit(name_filter)))
-    entries = snapshot_entries(directory, snapshot, profile_type).where(matches)
+    """Replace the raw ``agents`` with a snapshot's entries, or those whose name contains ``name_filter``."""
+    entries = snapshot_entries(directory, snapshot, profile_type)
+    if name_filter is not None:
+        entries = entries.where(ascii_lower("name").contains(ascii_lower(F.lit(name_filter))))
     with store.transaction() as transaction:
         write_stamped(transaction, "agents", entries.select(*PROFILE_KEYS), clock=clock)
 
@@ -83,9 +89,9 @@ def load_agent_directory(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    clock: datetime = LOAD_CLOCK,
+    clock: datetime | None = None,
     snapshot: date | None = None,
-    name_filter: str = NAME_FILTER,
+    name_filter: str | None = None,
     profile_type: int = AGENT_PROFILE,
 ) -> DataFrame:
     """Refresh the raw ``agents`` from the directory.

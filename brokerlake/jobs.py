@@ -8,7 +8,7 @@ from brokerlake.ingest import contacts, crawl, directory, progress, transactions
 from brokerlake.learning import districts, dormancy, fetch_time, forecast, segments
 from brokerlake.models import dimensions, fact, mart, staging
 from brokerlake.network import co_broking, identity
-from brokerlake.plans import compaction, incremental, refresh, warehouse
+from brokerlake.plans import compaction, comparison, incremental, refresh, rollback, warehouse
 from brokerlake.quality import freshness, landing, loads, values
 from brokerlake.quality import models as model_quality
 from brokerlake.reports import agencies, agents, market
@@ -21,6 +21,7 @@ from brokerlake.streaming import transactions as transaction_streams
 JOBS = (
     lookups.import_lookups,
     transactions.load_transaction_feeds,
+    transactions.load_in_batches,
     directory.load_agent_directory,
     directory.directory_pages,
     contacts.load_contact_numbers,
@@ -51,6 +52,9 @@ JOBS = (
     incremental.update_fact,
     incremental.update_records,
     incremental.update_monthly_mart,
+    incremental.refresh_mart_details,
+    rollback.roll_back_load,
+    comparison.compare_builds,
     compaction.raw_compaction,
     values.raw_value_rejects,
     values.raw_column_profile,

@@ -1,31 +1,38 @@
-"""The scheduled run from source to mart: all three loads, then the model build."""
+"""Runs from source to mart: the loads, then the model build."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerlake.feeds import FEEDS
 from brokerlake.ingest.contacts import append_contacts
-from brokerlake.ingest.defaults import LOAD_CLOCK, START_CURSOR
-from brokerlake.ingest.directory import replace_agents
-from brokerlake.ingest.transactions import landed, load_transactions
+from brokerlake.ingest.defaults import AGENT_PROFILE
+from brokerlake.ingest.directory import fetch_directory, replace_agents
+from brokerlake.ingest.transactions import (
+    AGENTS_PER_COMMIT,
+    LANDED_AGENTS_PER_COMMIT,
+    PageSource,
+    landed,
+    load_transactions,
+)
+from brokerlake.models.fact import AGENT, FACT_TABLE
 from brokerlake.models.staging import PHOTO_URL_PREFIX
+from brokerlake.operators.unions import union_by_name
 from brokerlake.plans.warehouse import default_schema_prefix, publish_models, rebuild_models
-from brokerlake.sources.pages import read_pages
 from brokerlake.sources.schemas import LOOKUP_TABLES, SCHEMAS
 from brokerlake.sources.store import TableStore
-from brokerlake.sources.tables import read_table, require_tables, table_paths
+from brokerlake.sources.tables import read_deliveries, read_table, require_tables, table_paths
 
-_APPENDED_TABLES = (*FEEDS, "mobile_numbers")
 
-
-def adopt_raw_layer(source: str, store: TableStore) -> None:
-    """Start the store's raw tables from the source's files, which are neither copied nor changed.
+def adopt_raw_layer(source: str, store: TableStore, tables: Sequence[str] = (*FEEDS, "mobile_numbers")) -> None:
+    """Start the store's raw ``tables`` from the source's files, which are neither copied nor changed.
 
     Tables that the store already has keep their loads. The lookups always follow the source.
     """
     with store.transaction() as transaction:
-        new_tables = [table for table in _APPENDED_TABLES if table not in transaction]
+        new_tables = [table for table in tables if table not in transaction]
         for table in (*new_tables, *LOOKUP_TABLES):
             transaction.adopt(table, table_paths(store.spark, source, table), SCHEMAS[table])
 
@@ -34,26 +41,87 @@ def refresh_end_to_end(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    clock: datetime = LOAD_CLOCK,
-    cursor: str | None = START_CURSOR,
+    clock: datetime | None = None,
+    cursor: str | None = None,
+    name_filter: str | None = None,
     schema_prefix: str | None = None,
     photo_url_prefix: str = PHOTO_URL_PREFIX,
+    agents_per_commit: int | None = None,
+    *,
+    pages: PageSource | None = None,
 ) -> DataFrame:
     """Do the scheduled run: load agents, contacts and transactions, then rebuild every model.
 
-    Each step commits before the next starts. After a stop, run again with the same ``clock``: the
+    The directory and the feeds are those landed in the source, unless a live source of ``pages`` is
+    given. Each step commits before the next starts. After a stop, run again with the same ``clock``: the
     appends that were committed are recognised and skipped. Returns the new mart.
     """
-    require_tables(spark, source, ["directory_entries", "feed_pages"])
+    clock, is_live = clock or datetime.now(timezone.utc), pages is not None
+    if is_live:
+        directory = fetch_directory(spark, pages, clock.date())
+    else:
+        require_tables(spark, source, ["directory_entries", "feed_pages"])
+        directory = read_table(spark, source, "directory_entries")
+        pages = landed(read_table(spark, source, "feed_pages"))
     store = TableStore(spark, target)
     adopt_raw_layer(source, store)
 
-    directory = read_table(spark, source, "directory_entries")
-    replace_agents(directory, store, clock)
+    replace_agents(directory, store, clock, name_filter=name_filter)
     append_contacts(directory, store, clock)
-    pages = landed(read_pages(spark, source))
-    load_transactions(store.read("agents"), pages, store, clock, cursor=cursor)
+    per_commit = agents_per_commit or (AGENTS_PER_COMMIT if is_live else LANDED_AGENTS_PER_COMMIT)
+    load_transactions(
+        store.read("agents"), pages, store, clock, cursor=cursor, agents_per_commit=per_commit, keep_pages=is_live
+    )
+    _build_and_publish(store, schema_prefix, photo_url_prefix)
+    return store.read("mart_property_transactions")
 
+
+def crawl_into_warehouse(
+    spark: SparkSession,
+    source: str,
+    pages: PageSource,
+    target: str | None = None,
+    clock: datetime | None = None,
+    name_filter: str | None = None,
+    profile_type: int = AGENT_PROFILE,
+    schema_prefix: str | None = None,
+    **load_options,
+) -> DataFrame:
+    """Fill a warehouse from a paged source: crawl the directory, then its agents' feeds, then build.
+
+    Only contacts and lookups come from ``source``. An unusable directory page stops the run before
+    anything is stored, and a second run with the same ``clock`` appends nothing twice. ``load_options``
+    go to :func:`load_transactions`. Returns, per listed agent, the first directory page that shows it
+    and its rows in each layer.
+    """
+    clock, store = clock or datetime.now(timezone.utc), TableStore(spark, target)
+    directory = fetch_directory(spark, pages, clock.date(), name_filter, profile_type)
+    adopt_raw_layer(source, store, ["mobile_numbers"])
+    replace_agents(directory, store, clock, snapshot=clock.date(), profile_type=profile_type)
+    load_transactions(store.read("agents"), pages, store, clock, **load_options)
+    _build_and_publish(store, schema_prefix, PHOTO_URL_PREFIX)
+    return _trace_agents(directory, store)
+
+
+def _build_and_publish(store: TableStore, schema_prefix: str | None, photo_url_prefix: str) -> None:
     rebuild_models(store.root, store, photo_url_prefix)
     publish_models(store.root, store, schema_prefix or default_schema_prefix(store), photo_url_prefix)
-    return store.read("mart_property_transactions")
+
+
+def _trace_agents(directory: DataFrame, store: TableStore) -> DataFrame:
+    stored, number = store.snapshot(), "registrationnumber"
+    layers = {
+        "listings": stored.read("agents").select(number),
+        "failed_feeds": stored.read("failed_requests").select("registration_number"),
+        "raw_rows": read_deliveries(store.spark, store.root).select(number),
+        "fact_rows": stored.read(FACT_TABLE).select(AGENT),
+        "mart_rows": stored.read("mart_property_transactions").select(AGENT),
+    }
+    marked = (rows.toDF(number).withColumn(layer, F.lit(True)) for layer, rows in layers.items())
+    traced = (
+        union_by_name([directory.select(number, "page_number"), *marked])
+        .groupBy(number)
+        .agg(F.min("page_number").cast("long").alias("directory_page"), *(F.count(name).alias(name) for name in layers))
+    )
+    listed = traced.where(F.isnotnull(number) & (F.col("listings") > 0))
+    return listed.withColumn("failed_feeds", F.col("failed_feeds").cast("int"))

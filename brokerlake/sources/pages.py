@@ -10,7 +10,7 @@ A good body is ``{"data": [record, ...]}``. Every page gets the first verdict th
 * ``ok``: anything else, an empty array included.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,13 @@ _STRICT_JSON = {
 _LANDED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
+# A number with a fraction or an exponent: what may start one, and the next one with all that precedes it.
+_FRACTION_HINT = r'(?:"\s*+:|[,\[])\s*+-?[0-9]++[.eE]'
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
+
 
 def read_pages(spark: SparkSession, source: str) -> DataFrame:
     """The ``feed_pages`` table, spread over all cores if it is too small to be split by file."""
@@ -59,21 +66,20 @@ def latency_ms() -> Column:
     return elapsed_micros("requested_at", "received_at") / 1000
 
 
-def record_type(keys: Iterable[str] = RECORD_KEYS.values()) -> str:
-    """The schema of a record with the given JSON keys. Any value reads as its text."""
-    return "struct<" + ", ".join(f"{key}: string" for key in keys) + ">"
-
-
-def parse_pages(pages: DataFrame, record: str = record_type()) -> DataFrame:
+def parse_pages(pages: DataFrame, keys: Collection[str] = RECORD_KEYS.values()) -> DataFrame:
     """Add each page's ``verdict``, ``records`` (null unless ok) and ``record_count``.
 
-    A good page is parsed once. Only the others are parsed again, to find what is wrong.
+    Records have the given JSON ``keys``, and any value reads as its text. A good page is parsed once.
+    Only the others are parsed again, to find what is wrong.
     """
-    typed = _evaluate_once(pages, "_typed", _parse_body(f"struct<data: array<{record}>, seal: string>"))
+    record = "struct<" + ", ".join(f"{key}: string" for key in keys) + ">"
+    marked = _evaluate_once(pages, "_marked", F.when(F.col("body").rlike(_FRACTION_HINT), _mark_fractions()))
+    parsed = _parse_body(f"struct<data: array<{record}>, seal: string>", F.coalesce("_marked", "body"))
+    typed = _evaluate_once(marked, "_typed", parsed)
     data = _whole_object(F.col("_typed"))["data"]
     is_ok = F.coalesce(F.forall(data, lambda item: item.isNotNull()), F.lit(False))
 
-    loose = _evaluate_once(typed, "_loose", F.when(~is_ok, _parse_body("map<string, string>")))
+    loose = _evaluate_once(typed, "_loose", F.when(~is_ok, _parse_body("map<string, string>", F.col("body"))))
     members = _whole_object(F.col("_loose"))
     verdict = (
         F.when(is_ok, "ok")
@@ -83,14 +89,15 @@ def parse_pages(pages: DataFrame, record: str = record_type()) -> DataFrame:
         .when(members["data"].isNull(), "null_data")
         .otherwise("bad_data")
     )
-    checked = loose.select(*pages.columns, verdict.alias("verdict"), F.when(is_ok, data).alias("records"))
+    records = F.when(is_ok & F.isnull("_marked"), data).when(is_ok, _unmark_fractions(data, keys))
+    checked = loose.select(*pages.columns, verdict.alias("verdict"), records.alias("records"))
     record_count = F.when(F.col("verdict") == "no_data", 0).otherwise(F.array_size("records"))
     return checked.withColumn("record_count", record_count)
 
 
 def parse_page_ids(pages: DataFrame) -> DataFrame:
     """As :func:`parse_pages`, but cheaper: of each record only the ``id`` is kept."""
-    return parse_pages(pages, record_type(["id"]))
+    return parse_pages(pages, ["id"])
 
 
 def is_usable() -> Column:
@@ -123,13 +130,25 @@ def _seal() -> Column:
     return F.xxhash64("body").cast("string")
 
 
-def _parse_body(schema: str) -> Column:
+def _mark_fractions() -> Column:
+    """The body with each fraction as a marked string. Spark would read it through a double and change it."""
+    return F.regexp_replace("body", F.lit(_UP_TO_FRACTION), F.concat(F.lit('$1"'), _seal(), F.lit('#$2"')))
+
+
+def _unmark_fractions(records: Column, keys: Collection[str]) -> Column:
+    mark = F.concat(F.lit('"?'), _seal(), F.lit('#([^"]+)"?'))
+    return F.transform(
+        records, lambda record: F.struct(*(F.regexp_replace(record[key], mark, F.lit("$1")).alias(key) for key in keys))
+    )
+
+
+def _parse_body(schema: str, body: Column) -> Column:
     """Parse the body followed by a seal.
 
     Spark stops reading after the first JSON value, and so overlooks any text behind it. The
     seal is found in second place only if the body is exactly one value.
     """
-    sealed = F.concat(F.lit('{"values":['), "body", F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"values":['), body, F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
     return F.from_json(sealed, f"values array<{schema}>, error string", _STRICT_JSON)
 
 

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -18,6 +18,9 @@ from brokerlake.sources.schemas import SCHEMAS
 
 CRAWL_START = datetime(2025, 4, 1, 12)
 
+# The settings of the run that the loads' SQL definitions describe.
+STATED_RUN = {"clock": datetime(2025, 5, 1), "cursor": "R011469G", "name_filter": "a"}
+
 
 def write_source(folder: Path, **tables: list[dict]) -> str:
     """Write a source folder. Tables that aren't given are empty, and missing columns are null."""
@@ -38,6 +41,11 @@ def agent(number: str | None, **fields) -> dict:
     return {"id": f"profile-{number}", "registrationnumber": number, STAMP: "2025-02-14 09:00:00 ", **fields}
 
 
+def entry(number: str | None, name: str | None, snapshot=date(2025, 4, 1), profiletype=2, **fields) -> dict:
+    """An entry of a directory snapshot."""
+    return agent(number, name=name, snapshot_date=snapshot, profiletype=profiletype, **fields)
+
+
 def contact(number: str | None, mobile: str, stamp: str = "2024-03-01 00:00:00 ") -> dict:
     """A raw contact row of the agent that :func:`agent` builds."""
     return {"mobile_number": mobile, "id": f"profile-{number}", "registration_number": number, STAMP: stamp}

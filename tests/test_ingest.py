@@ -1,30 +1,29 @@
 """The loads: paging, restarts and repeats. Names and phone numbers are made up."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark.errors import PythonException
 
 from brokerlake.feeds import FEEDS, STAMP
 from brokerlake.ingest.contacts import load_contact_numbers
-from brokerlake.ingest.crawl import validate_pages
+from brokerlake.ingest.crawl import fetch_counts, validate_pages
 from brokerlake.ingest.directory import fetch_directory, load_agent_directory
 from brokerlake.ingest.progress import running_eta
-from brokerlake.ingest.transactions import landed, load_transaction_feeds, load_transactions
+from brokerlake.ingest.transactions import landed, load_in_batches, load_transaction_feeds, load_transactions
 from brokerlake.sources.remote import fetch_pages
 from brokerlake.sources.schemas import SCHEMAS
+from brokerlake.sources.stamped import stamp_text
 from brokerlake.sources.store import Transaction
 from brokerlake.sources.tables import read_deliveries, read_table
-from tests.support import agent, body_of, page, rows
+from tests.support import agent, body_of, entry, page, rows
 
 MONDAY, TUESDAY = datetime(2025, 5, 5), datetime(2025, 5, 6)
 
 
-def entry(number, name, snapshot=date(2025, 4, 1), profiletype=2, **fields):
-    return agent(number, name=name, snapshot_date=snapshot, profiletype=profiletype, **fields)
-
-
 def test_paging_stops_at_the_first_short_page_and_a_bad_page_fails_its_feed(spark, source, store):
     answers = [
         ("retried", 1, "<html>"),
@@ -89,7 +88,7 @@ def test_a_remote_source_is_paged_to_the_end(spark, source, store):
         return 200, json.dumps({"data": records[first : first + request["pageSize"]]})
 
     agents = read_table(spark, source(agents=[agent(number) for number in sizes]), "agents")
-    remote = partial(fetch_pages, fetch=fetch, run_id=1, page_size=2)
+    remote = partial(fetch_pages, fetch=fetch, run_id=1, page_size=2, pause_seconds=0)
     load_transactions(agents, remote, store, MONDAY, page_size=2)
     assert rows(store.read("hdb_rental"), "registrationnumber", "id") == sorted(
         (number, f"{id:02d}") for number in sizes.keys() - {"offline"} for id in range(sizes[number])
@@ -97,9 +96,79 @@ def test_a_remote_source_is_paged_to_the_end(spark, source, store):
     assert rows(store.read("failed_requests"), "registration_number", "reason") == [("offline", "no_body")]
 
 
+def test_a_source_is_asked_for_no_page_past_the_short_one(spark, tmp_path):
+    asked = tmp_path / "asked"
+
+    def fetch(feed, payload):
+        request = json.loads(payload)
+        with asked.open("a") as log:
+            log.write(f"{request['registrationNumber']} {request['page']}\n")
+        records = [{}] * int(request["registrationNumber"])
+        return 200, json.dumps({"data": records[2 * request["page"] - 2 :][:2]})
+
+    sizes = (0, 1, 4, 15)
+    requests = spark.createDataFrame([(str(n), "hdb_resale") for n in sizes], "registration_number string, feed string")
+    fetch_pages(requests, fetch, page_size=2).collect()
+    assert Counter(asked.read_text().splitlines()) == {f"{n} {p + 1}": 1 for n in sizes for p in range(n // 2 + 1)}
+
+
+def test_a_throttled_page_is_retried_or_fails_its_request(spark, source, store):
+    refusals = {"patient": [429, 503], "shut out": [429] * 9, "forbidden": [403]}
+
+    def fetch(feed, payload):
+        request = json.loads(payload)
+        if request["page"] == 2 and refusals[request["registrationNumber"]]:
+            return refusals[request["registrationNumber"]].pop(), '{"message":"slow down"}'
+        return 200, json.dumps({"data": [{"id": request["page"]}] * (feed == "hdb_resale" and request["page"] < 4)})
+
+    agents = read_table(spark, source(agents=[agent(number) for number in refusals]), "agents")
+    load_transactions(agents, partial(fetch_pages, fetch=fetch, page_size=1, pause_seconds=0.001), store, page_size=1)
+    assert rows(store.read("hdb_resale"), "registrationnumber", "id") == [("patient", id) for id in "123"]
+    assert rows(store.read("failed_requests"), "registration_number", "page_number") == [("forbidden", 2), ("shut out", 2)]
+    counts = rows(fetch_counts(spark, store.root, 1).where("feed = 'hdb_resale'"), "registration_number", "attempts", "outcome")
+    assert counts == [("forbidden", 2, "failed"), ("patient", 6, "complete"), ("shut out", 6, "failed")]
+
+
+def test_a_paused_run_is_logged_and_the_next_asks_for_no_committed_agent(spark, source, store):
+    answers = [("R1", 1, body_of(*"a" * 100)), ("R1", 2, body_of("b")), ("R4", 1, body_of(*"c" * 100)), ("R4", 2, "<html>")]
+    folder = source(
+        agents=[agent(f"R{n}") for n in (1, 2, 2, 3, 4, 5)],
+        feed_pages=[page(number, *answer) for number, answer in enumerate(answers)],
+    )
+    asked = []
+
+    def pages(requests):
+        asked.append({number for number, _ in requests.collect()})
+        return landed(read_table(spark, folder, "feed_pages"))(requests)
+
+    run = partial(load_in_batches, spark, folder, store.root, batch_size=2, pages=pages)
+    run(pause_after=1)
+    progress = running_eta(spark, store.root)
+    assert rows(progress.where("mean_seconds > 0"), "run_id", "item_number", "items_left") == [(1, 1, 4), (1, 2, 3)]
+    assert rows(run()) == [
+        (1, 1, 5, "R1", 1, 5, 0, 101),
+        (1, 2, 5, "R2", 1, 4, 0, 0),
+        (2, 1, 3, "R3", 1, 4, 0, 0),
+        (2, 2, 3, "R4", 1, 5, 1, 0),
+        (2, 3, 3, "R5", 2, 4, 0, 0),
+    ]
+    assert asked == [{"R1", "R2"}, {"R3", "R4"}, {"R5"}]
+
+
+def test_loads_without_arguments_cover_every_agent_as_of_now(spark, source):
+    folder = source(
+        agents=[agent("A1")],
+        feed_pages=[page(1, "A1", 1, body_of("t"))],
+        directory_entries=[entry("R1", "Kim"), entry("R2", None)],
+    )
+    started = stamp_text()
+    loaded = rows(load_transaction_feeds(spark, folder), STAMP) + rows(load_agent_directory(spark, folder), STAMP)
+    assert len(loaded) == 3 and all(started <= stamp <= stamp_text() for (stamp,) in loaded)
+
+
 def test_an_endless_source_fails_the_job(spark):
     requests = spark.createDataFrame([("R1", "hdb_resale")], "registration_number string, feed string")
-    with pytest.raises(RuntimeError, match="not ended"):
+    with pytest.raises(PythonException, match="not ended"):
         fetch_pages(requests, lambda feed, payload: (200, '{"data":[{}]}'), 1, page_size=1, endless_after=2)
 
 
@@ -109,11 +178,13 @@ def test_the_live_directory_is_fetched_whole_or_not_at_all(spark):
         profiles = [{"registrationNumber": f"R{n}", "currentEa": request["name"]} for n in range(3)]
         return 200, json.dumps({"data": profiles[request["page"] * 2 - 2 :][:2]})
 
-    entries = fetch_directory(spark, fetch, MONDAY.date(), "oak", page_size=2)
+    entries = fetch_directory(spark, partial(fetch_pages, fetch=fetch, page_size=2), MONDAY.date(), "oak", page_size=2)
     shown = rows(entries, "registrationnumber", "currentea", "profiletype", "snapshot_date")
     assert shown == [(f"R{n}", "oak", 2, MONDAY.date()) for n in range(3)]
-    with pytest.raises(RuntimeError, match="no_data"):
-        fetch_directory(spark, lambda feed, payload: (429, '{"message":"slow down"}'), MONDAY.date())
+    for status, verdict in ((200, "no_data"), (429, "no_body")):
+        refusing = partial(fetch_pages, fetch=lambda *_, status=status: (status, '{"message":"slow"}'), retries=0)
+        with pytest.raises(RuntimeError, match=verdict):
+            fetch_directory(spark, refusing, MONDAY.date())
 
 
 def test_unusable_pages_are_quarantined_with_their_body(spark, source, store):
@@ -134,7 +205,7 @@ def test_a_directory_load_replaces_the_agents(spark, source, store):
     )
     january = load_agent_directory(spark, folder, store.root, MONDAY, date(2025, 1, 1))
     assert rows(january, "registrationnumber") == [("left",)]
-    latest = load_agent_directory(spark, folder, store.root, TUESDAY)
+    latest = load_agent_directory(spark, folder, store.root, TUESDAY, name_filter="a")
     assert rows(latest, "registrationnumber", STAMP) == [("taken", str(TUESDAY))]
 
 

@@ -1,5 +1,7 @@
-"""The warehouse build, the end-to-end refresh, incremental merges and compaction."""
+"""The warehouse build, the end-to-end refresh, incremental merges and upkeep. Phone numbers are made up."""
 
+import json
+from functools import partial
 from pathlib import Path
 from shutil import copytree
 
@@ -12,16 +14,21 @@ from brokerlake.feeds import STAMP
 from brokerlake.history.versions import agent_history, merge_snapshot, store_history
 from brokerlake.models.fact import read_fact
 from brokerlake.models.mart import Enrichment
+from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
 from brokerlake.plans import incremental
 from brokerlake.plans.compaction import collapse_deliveries, raw_compaction, verify_deliveries
-from brokerlake.plans.refresh import refresh_end_to_end
+from brokerlake.plans.comparison import MODELS, compare_builds
+from brokerlake.plans.refresh import crawl_into_warehouse, refresh_end_to_end
+from brokerlake.plans.rollback import roll_back_load
 from brokerlake.plans.warehouse import LAYERS, UnreadableValuesError, build_warehouse
 from brokerlake.quality.values import raw_value_rejects
 from brokerlake.reports.agencies import market_shares
-from brokerlake.sources.store import MissingTableError
+from brokerlake.session import session_settings
+from brokerlake.sources.remote import fetch_pages
+from brokerlake.sources.store import MissingTableError, TableStore
 from brokerlake.sources.tables import MissingColumnError, read_deliveries, read_table
 from tests.odd_register import SNAPSHOTS, build_odd_register
-from tests.support import agent, assert_matches_definition, assert_same_rows, delivery, rows, run_sql
+from tests.support import STATED_RUN, agent, assert_matches_definition, assert_same_rows, delivery, rows, run_sql
 
 
 def test_a_rebuild_replaces_every_published_model(spark, source, odd, store):
@@ -73,7 +80,7 @@ def test_a_refresh_equals_the_loads_and_the_build_and_can_be_run_again(spark, so
 
     inputs = {path: path.read_bytes() for path in Path(odd).iterdir()}
     for _ in range(2):
-        mart = refresh_end_to_end(spark, odd, store.root, schema_prefix="refreshed")
+        mart = refresh_end_to_end(spark, odd, store.root, schema_prefix="refreshed", **STATED_RUN)
         assert_matches_definition(mart, refreshed, "mart_property_transactions")
     assert_matches_definition(read_deliveries(spark, store.root), refreshed, "deliveries")
     published = spark.table("refreshed_staging.stg_mobile_numbers")
@@ -85,7 +92,7 @@ def test_a_refresh_equals_the_loads_and_the_build_and_can_be_run_again(spark, so
     "merge, read, definition",
     [
         (incremental.merge_into_fact, incremental.read_merged_fact, "merged_fact"),
-        (incremental.upsert_records, lambda stored: stored.read("current_records"), "current_records"),
+        (incremental.upsert_records, incremental.CURRENT_RECORDS.read, "current_records"),
     ],
     ids=["fact", "records"],
 )
@@ -99,14 +106,34 @@ def test_late_and_replayed_batches_equal_a_rebuild(spark, odd, store, merge, rea
 
 
 def test_large_batches_and_repacked_partitions_give_the_same_fact(spark, odd, store, monkeypatch):
-    monkeypatch.setattr("brokerlake.sources.upsert._MAX_PROBE_KEYS", 0)
+    monkeypatch.setattr("brokerlake.operators.bloom.MAX_BROADCAST_VALUES", read_deliveries(spark, odd).count() // 8)
     monkeypatch.setattr("brokerlake.sources.store.MAX_FOLDERS", 1)
     for is_old in (False, True):
         with store.transaction() as transaction:
             batch = read_deliveries(spark, odd).where((F.col(STAMP) < "2024-01-05 01:00:00 ") == is_old)
             incremental.merge_into_fact(transaction, batch)
     assert_matches_definition(incremental.read_merged_fact(store.snapshot()), odd, "merged_fact")
-    assert {len(folders) for folders in store.snapshot().partitions("merged_fact").values()} == {1}
+    assert {len(folders) for folders in store.snapshot().partitions(incremental.MERGED_FACT.versions).values()} == {1}
+
+
+@pytest.mark.parametrize(
+    "merge, table, stamp",
+    [(incremental.merge_into_fact, incremental.MERGED_FACT, "2023"), (incremental.upsert_records, incremental.CURRENT_RECORDS, "2025")],
+    ids=["fact", "records"],
+)
+def test_a_small_batch_writes_few_rows(spark, source, store, tmp_path, merge, table, stamp):
+    def merged_rows_on_disk(deliveries):
+        with store.transaction() as transaction:
+            merge(transaction, read_deliveries(spark, source(hdb_resale=deliveries)))
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "store").rglob("*.parquet"))
+
+    held = merged_rows_on_disk([delivery(f"t{n}", client="held") for n in range(1000)])
+    corrections = [delivery(f"t{n}", stamp=f"{stamp}-01-01 00:00:00", client="corrected") for n in range(20)]
+    assert merged_rows_on_disk(corrections) - held < 100
+    for limit in ("0", "1000000"):
+        with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+            assert rows(table.read(store.snapshot()).groupBy("client").count()) == [("corrected", 20), ("held", 980)]
+    assert sum(table.row_counts(store.snapshot()).values()) == 1000
 
 
 def test_records_without_an_id_are_set_aside_once(spark, source, store):
@@ -132,7 +159,7 @@ def test_a_refresh_touches_only_the_months_that_change(spark, source, store):
 
     with store.transaction() as transaction:
         incremental.merge_into_mart(transaction, read_deliveries(spark, held), enrichment)
-    january = store.snapshot().partitions("monthly_mart")["2023-01"]
+    january = store.snapshot().partitions(incremental.MONTHLY_MART.versions)["2023-01"]
 
     assert refresh() == [
         ("2023-01", 1, 1, False),
@@ -140,7 +167,7 @@ def test_a_refresh_touches_only_the_months_that_change(spark, source, store):
         ("2023-03", 1, 2, True),
         ("unknown", 0, 1, True),
     ]
-    assert store.snapshot().partitions("monthly_mart")["2023-01"] == january
+    assert store.snapshot().partitions(incremental.MONTHLY_MART.versions)["2023-01"] == january
     assert not any(rewritten for *_, rewritten in refresh())
     assert store.snapshot().version == 2
 
@@ -156,6 +183,79 @@ def test_a_changed_agent_rewrites_only_the_months_of_its_deals(spark, source, st
     assert [folder.split("/")[-2] for folder in store.snapshot().unused_folders()] == ["part=2023-01"]
 
 
+def test_details_are_refreshed_without_the_feeds_and_only_if_they_changed(spark, source, store, monkeypatch):
+    deals = [delivery(f"t{n}", f"R{n % 2}", transactiondate=f"2023-0{n // 4 + 1}-01") for n in range(5)]
+    incremental.update_monthly_mart(spark, source(hdb_resale=deals), store.root)
+    listed = source(agents=[agent("R1")])
+    assert rows(incremental.refresh_mart_details(spark, listed, store.root)) == [("2023-01", 4, 2, True), ("2023-02", 1, 0, False)]
+
+    monkeypatch.setattr(Enrichment, "apply", lambda *_: pytest.fail("The mart was joined again."))
+    assert rows(incremental.refresh_mart_details(spark, listed, store.root), "changed_rows") == [(0,), (0,)]
+    assert store.snapshot().version == 2
+
+
+def test_a_rollback_lets_later_deliveries_take_over(spark, source):
+    may, june, july = (f"2024-0{month}-05 00:00:00" for month in (5, 6, 7))
+    faulty = [delivery(id, stamp=june, client="wrong") for id in ("again", "only", "only", "later", None)]
+    sound = [delivery(id, stamp=july) for id in ("later", None)] + [delivery("again", stamp=may)]
+    other = [delivery("only", stamp=july)]
+    folder, repaired = source(hdb_resale=faulty + sound, private_sale=other), source(hdb_resale=sound, private_sale=other)
+    store = TableStore(spark, folder)
+    incremental.update_fact(spark, folder, folder)
+
+    changes = rows(roll_back_load(spark, folder, "2024-06", "2024-07"), "action", "transaction_id", "client", "last_updated_at_utc")
+    assert changes == [("deleted", "only", "wrong", june), ("replaced", "later", None, july), ("replaced", None, None, july)]
+    assert_matches_definition(incremental.read_merged_fact(store.snapshot()), repaired, "merged_fact")
+    assert_matches_definition(read_deliveries(spark, folder), repaired, "deliveries")
+    assert store.read("withdrawn_rows").count() == len(faulty)
+    assert roll_back_load(spark, folder, "2024-06", "2024-07").isEmpty() and store.snapshot().version == 2
+
+
+def test_builds_are_compared_as_bags_of_whole_rows(spark, store):
+    def build(agents, columns="a string, b string"):
+        stored = TableStore(spark)
+        with stored.transaction() as transaction:
+            empty = transaction.replace("dim_agents", spark.createDataFrame(agents, columns)).schema
+            for model in set(MODELS) - {"dim_agents"}:
+                transaction.adopt(model, [], empty)
+        return stored.root
+
+    old = build([("x", None)] * 3 + [("same", None), ("y", None), ("case", "a")])
+    new = build([("x", None), ("same", None), (None, "y"), ("case", "A"), ("case", "A")])
+    summary = compare_builds(spark, old, new, store.root)
+    assert rows(summary) == sorted((model, *((6, 5, 2, 4, 3) if model == "dim_agents" else [0] * 5)) for model in MODELS)
+    assert rows(store.read("dim_agents_differences"))[:3] == [("case", "A", 0, 2), ("case", "a", 1, 0), ("x", None, 3, 1)]
+    with pytest.raises(ValueError, match="columns of dim_agents"):
+        compare_builds(spark, old, build([], "a string, b int"))
+    with pytest.raises(MissingTableError):
+        compare_builds(spark, old, store.root)
+
+
+@pytest.fixture
+def live_register():
+    """A paged source with two agents, who each have one public-housing resale."""
+
+    def fetch(feed, payload):
+        answers = {
+            "directory": [{"id": f"p{n}", "registrationNumber": f"R{n}", "contactNumber": f"9000000{n}"} for n in (1, 2, 2)],
+            "hdb_resale": [{"id": json.loads(payload).get("registrationNumber")}],
+        }
+        return 200, json.dumps({"data": answers.get(feed, [])})
+
+    return partial(fetch_pages, fetch=fetch, concurrency=2)
+
+
+def test_a_new_warehouse_is_filled_from_a_paged_source(spark, source, store, live_register):
+    traced = crawl_into_warehouse(spark, source(), live_register, store.root, schema_prefix="crawled")
+    assert rows(traced) == [("R1", 1, 1, 0, 1, 1, 1), ("R2", 1, 2, 0, 1, 1, 2)]
+    assert spark.table("crawled_staging.stg_hdb_resale").count() == 2
+
+
+def test_a_refresh_can_run_against_a_paged_source(spark, source, live_register):
+    mart = refresh_end_to_end(spark, source(hdb_resale=[delivery("held")]), pages=live_register)
+    assert set(rows(mart, "transaction_id", "agent_mobile_number")) == {("held", "90000001"), ("R1", "90000001"), ("R2", "90000002")}
+
+
 def test_compaction_leaves_the_fact_unchanged(spark, odd, store):
     raw_compaction(spark, odd, store.root)
     assert_matches_definition(read_fact(spark, store.root), odd, "fact_property_transactions")

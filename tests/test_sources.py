@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from brokerlake.feeds import STAMP
 from brokerlake.operators.lineage import shared_folder
+from brokerlake.session import build_session, session_settings
 from brokerlake.sources.lookups import import_lookups
-from brokerlake.sources.pages import land_pages, parse_pages, read_landed_pages
+from brokerlake.sources.pages import land_pages, page_records, parse_pages, read_landed_pages
 from brokerlake.sources.stamped import TableExistsError, stamp_text, write_stamped
 from brokerlake.sources.store import MissingTableError, TableStore
 from brokerlake.sources.tables import MissingColumnError, read_table, require_tables
@@ -46,6 +47,21 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, store):
     assert before.count() == 4
 
 
+def test_a_store_does_not_need_its_older_commit_files(spark, store, tmp_path):
+    for size in (1, 2, 3):
+        store.replace("table", spark.range(size))
+    min((tmp_path / "store" / "_commits").glob("*.json")).unlink()
+    assert (store.read("table").count(), store.snapshot().version) == (3, 3)
+
+
+def test_a_running_session_takes_new_settings_and_missing_defaults(spark):
+    skew, zone = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.session.timeZone"
+    with session_settings(spark, {skew: "true", zone: "Asia/Tokyo", "spark.sql.shuffle.partitions": "8"}):
+        spark.conf.unset(skew)
+        conf = build_session({"spark.sql.shuffle.partitions": "5", "spark.master": "too late"}).conf
+        assert (conf.get("spark.sql.shuffle.partitions"), conf.get(skew), conf.get(zone)) == ("5", "true", "Asia/Tokyo")
+
+
 def test_the_second_of_two_overlapping_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.transaction() as slower:
         slower.replace("table", spark.range(5))
@@ -176,6 +192,14 @@ def test_verdicts_agree_with_pythons_parser_on_damaged_bodies(spark, source):
     assert verdicts == {body: python_verdict(body) for body in bodies}
 
 
+def test_numbers_keep_their_own_text(spark, source):
+    values = ["12345678901234567890.25", "1e999", "-0.10", "9", '[1.50,{"k":2E-3,"s":"a\\":1.5,"}]']
+    bodies = [f'{{"data":[{{"note":"x, 1.5]", "id": {value} }}]}}' for value in [*values, '"7.0"']]
+    folder = source(feed_pages=[page(number, "R1", 1, body) for number, body in enumerate(bodies)])
+    records = page_records(parse_pages(read_table(spark, folder, "feed_pages")))
+    assert rows(records, "page_id", "id") == list(enumerate([*values, "7.0"]))
+
+
 def test_landed_pages_read_back_unchanged(spark, odd, tmp_path):
     pages = read_table(spark, odd, "feed_pages")
     land_pages(pages, str(tmp_path))
