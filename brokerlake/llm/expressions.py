@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # A run of anything but ASCII white space; and a run of digits, a-z and non-ASCII characters.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ALPHANUMERIC_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 def lower_ascii(text: Column) -> Column:
