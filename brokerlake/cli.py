@@ -33,36 +33,40 @@ def _option(parameter: inspect.Parameter) -> dict:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = (*JOBS, follow)) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="brokerlake")
     commands = parser.add_subparsers(metavar="job", required=True)
-
-    def add_command(job: Callable) -> argparse.ArgumentParser:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
-        return command
+        if job is follow:
+            _add_stream_arguments(command)
+        else:
+            _add_job_arguments(command, job)
+    return parser
+
 
-    for job in JOBS:
-        command = add_command(job)
-        command.add_argument("source", help="the folder of the input tables")
-        command.add_argument("--output", help="a new folder for the result as Parquet; default: show it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.kind is not parameter.KEYWORD_ONLY:
-                command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.add_argument("source", help="the folder of the input tables")
+    command.add_argument("--output", help="a new folder for the result as Parquet; default: show it")
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
 
-    command = add_command(follow)
+
+def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("stream", choices=STREAMS)
     command.add_argument("target", help="the folder of the stream's inbox, state and tables")
     command.add_argument("--source", help="the folder of the agents and lookups; default: the target")
     command.add_argument("--interval", help="such as '1 minute'; default: stop once caught up")
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = (*JOBS, follow)) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = job(build_session(), **options)

@@ -184,4 +184,5 @@ def refresh_mart_details(spark: SparkSession, source: str, target: str | None =
         changed = reenrich_mart(transaction, Enrichment.read(spark, source))
     months = MONTHLY_MART.row_counts(transaction).items()
     report = [(month, rows, changed.get(month, 0), month in changed) for month, rows in months]
-    return spark.createDataFrame(report, "transaction_month string, row_count long, changed_rows long, rewritten boolean")
+    columns = "transaction_month string, row_count long, changed_rows long, rewritten boolean"
+    return spark.createDataFrame(report, columns)

@@ -125,9 +125,14 @@ def _join_spells(spells: DataFrame, scope: Column) -> DataFrame:
 
 
 def _merge_spells(spells: DataFrame, *together: Column | str) -> DataFrame:
-    merges = {"session_start": F.min, "session_end": F.max, "item_count": F.sum, "first_item": F.min, "last_item": F.max}
-    merged = spells.groupBy("run_id", *together).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-    return merged.select("run_id", *merges)
+    merged = spells.groupBy("run_id", *together).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("item_count").alias("item_count"),
+        F.min("first_item").alias("first_item"),
+        F.max("last_item").alias("last_item"),
+    )
+    return merged.select("run_id", "session_start", "session_end", "item_count", "first_item", "last_item")
 
 
 def start_run_sessions(inbox: Inbox, store: TableStore) -> StreamingQuery:

@@ -16,6 +16,12 @@ def test_options_follow_the_jobs_parameters():
     assert (contacts.numbers, contacts.clock, contacts.profile_type) == ([1, 2], datetime(2025, 6, 1, 8), 2)
     assert parse(["load_agent_directory", "in", "--snapshot", "2025-01-01"]).snapshot == date(2025, 1, 1)
     assert parse(["build_warehouse", "in", "--strict"]).strict
+    assert parse(["compare_builds", "old", "--new-build", "new"]).new_build == "new"
+
+
+def test_the_help_lists_every_job():
+    listing = build_parser().format_help()
+    assert all(job.__name__ in listing for job in JOBS)
 
 
 def test_the_guide_describes_every_job():

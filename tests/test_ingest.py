@@ -124,13 +124,16 @@ def test_a_throttled_page_is_retried_or_fails_its_request(spark, source, store):
     agents = read_table(spark, source(agents=[agent(number) for number in refusals]), "agents")
     load_transactions(agents, partial(fetch_pages, fetch=fetch, page_size=1, pause_seconds=0.001), store, page_size=1)
     assert rows(store.read("hdb_resale"), "registrationnumber", "id") == [("patient", id) for id in "123"]
-    assert rows(store.read("failed_requests"), "registration_number", "page_number") == [("forbidden", 2), ("shut out", 2)]
-    counts = rows(fetch_counts(spark, store.root, 1).where("feed = 'hdb_resale'"), "registration_number", "attempts", "outcome")
+    failed = rows(store.read("failed_requests"), "registration_number", "page_number")
+    assert failed == [("forbidden", 2), ("shut out", 2)]
+    resales = fetch_counts(spark, store.root, page_size=1).where("feed = 'hdb_resale'")
+    counts = rows(resales, "registration_number", "attempts", "outcome")
     assert counts == [("forbidden", 2, "failed"), ("patient", 6, "complete"), ("shut out", 6, "failed")]
 
 
 def test_a_paused_run_is_logged_and_the_next_asks_for_no_committed_agent(spark, source, store):
-    answers = [("R1", 1, body_of(*"a" * 100)), ("R1", 2, body_of("b")), ("R4", 1, body_of(*"c" * 100)), ("R4", 2, "<html>")]
+    answers = [("R1", 1, body_of(*"a" * 100)), ("R1", 2, body_of("b"))]
+    answers += [("R4", 1, body_of(*"c" * 100)), ("R4", 2, "<html>")]
     folder = source(
         agents=[agent(f"R{n}") for n in (1, 2, 2, 3, 4, 5)],
         feed_pages=[page(number, *answer) for number, answer in enumerate(answers)],

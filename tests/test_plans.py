@@ -118,7 +118,10 @@ def test_large_batches_and_repacked_partitions_give_the_same_fact(spark, odd, st
 
 @pytest.mark.parametrize(
     "merge, table, stamp",
-    [(incremental.merge_into_fact, incremental.MERGED_FACT, "2023"), (incremental.upsert_records, incremental.CURRENT_RECORDS, "2025")],
+    [
+        (incremental.merge_into_fact, incremental.MERGED_FACT, "2023"),
+        (incremental.upsert_records, incremental.CURRENT_RECORDS, "2025"),
+    ],
     ids=["fact", "records"],
 )
 def test_a_small_batch_writes_few_rows(spark, source, store, tmp_path, merge, table, stamp):
@@ -187,7 +190,8 @@ def test_details_are_refreshed_without_the_feeds_and_only_if_they_changed(spark,
     deals = [delivery(f"t{n}", f"R{n % 2}", transactiondate=f"2023-0{n // 4 + 1}-01") for n in range(5)]
     incremental.update_monthly_mart(spark, source(hdb_resale=deals), store.root)
     listed = source(agents=[agent("R1")])
-    assert rows(incremental.refresh_mart_details(spark, listed, store.root)) == [("2023-01", 4, 2, True), ("2023-02", 1, 0, False)]
+    report = incremental.refresh_mart_details(spark, listed, store.root)
+    assert rows(report) == [("2023-01", 4, 2, True), ("2023-02", 1, 0, False)]
 
     monkeypatch.setattr(Enrichment, "apply", lambda *_: pytest.fail("The mart was joined again."))
     assert rows(incremental.refresh_mart_details(spark, listed, store.root), "changed_rows") == [(0,), (0,)]
@@ -199,12 +203,17 @@ def test_a_rollback_lets_later_deliveries_take_over(spark, source):
     faulty = [delivery(id, stamp=june, client="wrong") for id in ("again", "only", "only", "later", None)]
     sound = [delivery(id, stamp=july) for id in ("later", None)] + [delivery("again", stamp=may)]
     other = [delivery("only", stamp=july)]
-    folder, repaired = source(hdb_resale=faulty + sound, private_sale=other), source(hdb_resale=sound, private_sale=other)
+    folder = source(hdb_resale=faulty + sound, private_sale=other)
+    repaired = source(hdb_resale=sound, private_sale=other)
     store = TableStore(spark, folder)
     incremental.update_fact(spark, folder, folder)
 
-    changes = rows(roll_back_load(spark, folder, "2024-06", "2024-07"), "action", "transaction_id", "client", "last_updated_at_utc")
-    assert changes == [("deleted", "only", "wrong", june), ("replaced", "later", None, july), ("replaced", None, None, july)]
+    changes = roll_back_load(spark, folder, "2024-06", "2024-07")
+    assert rows(changes, "action", "transaction_id", "client", "last_updated_at_utc") == [
+        ("deleted", "only", "wrong", june),
+        ("replaced", "later", None, july),
+        ("replaced", None, None, july),
+    ]
     assert_matches_definition(incremental.read_merged_fact(store.snapshot()), repaired, "merged_fact")
     assert_matches_definition(read_deliveries(spark, folder), repaired, "deliveries")
     assert store.read("withdrawn_rows").count() == len(faulty)
@@ -223,8 +232,10 @@ def test_builds_are_compared_as_bags_of_whole_rows(spark, store):
     old = build([("x", None)] * 3 + [("same", None), ("y", None), ("case", "a")])
     new = build([("x", None), ("same", None), (None, "y"), ("case", "A"), ("case", "A")])
     summary = compare_builds(spark, old, new, store.root)
-    assert rows(summary) == sorted((model, *((6, 5, 2, 4, 3) if model == "dim_agents" else [0] * 5)) for model in MODELS)
-    assert rows(store.read("dim_agents_differences"))[:3] == [("case", "A", 0, 2), ("case", "a", 1, 0), ("x", None, 3, 1)]
+    expected = dict.fromkeys(MODELS, (0, 0, 0, 0, 0)) | {"dim_agents": (6, 5, 2, 4, 3)}
+    assert {row[0]: row[1:] for row in rows(summary)} == expected
+    differences = rows(store.read("dim_agents_differences"))
+    assert differences[:3] == [("case", "A", 0, 2), ("case", "a", 1, 0), ("x", None, 3, 1)]
     with pytest.raises(ValueError, match="columns of dim_agents"):
         compare_builds(spark, old, build([], "a string, b int"))
     with pytest.raises(MissingTableError):
@@ -234,12 +245,10 @@ def test_builds_are_compared_as_bags_of_whole_rows(spark, store):
 @pytest.fixture
 def live_register():
     """A paged source with two agents, who each have one public-housing resale."""
+    profiles = [{"id": f"p{n}", "registrationNumber": f"R{n}", "contactNumber": f"9000000{n}"} for n in (1, 2, 2)]
 
     def fetch(feed, payload):
-        answers = {
-            "directory": [{"id": f"p{n}", "registrationNumber": f"R{n}", "contactNumber": f"9000000{n}"} for n in (1, 2, 2)],
-            "hdb_resale": [{"id": json.loads(payload).get("registrationNumber")}],
-        }
+        answers = {"directory": profiles, "hdb_resale": [{"id": json.loads(payload).get("registrationNumber")}]}
         return 200, json.dumps({"data": answers.get(feed, [])})
 
     return partial(fetch_pages, fetch=fetch, concurrency=2)
@@ -253,7 +262,8 @@ def test_a_new_warehouse_is_filled_from_a_paged_source(spark, source, store, liv
 
 def test_a_refresh_can_run_against_a_paged_source(spark, source, live_register):
     mart = refresh_end_to_end(spark, source(hdb_resale=[delivery("held")]), pages=live_register)
-    assert set(rows(mart, "transaction_id", "agent_mobile_number")) == {("held", "90000001"), ("R1", "90000001"), ("R2", "90000002")}
+    numbers = set(rows(mart, "transaction_id", "agent_mobile_number"))
+    assert numbers == {("held", "90000001"), ("R1", "90000001"), ("R2", "90000002")}
 
 
 def test_compaction_leaves_the_fact_unchanged(spark, odd, store):

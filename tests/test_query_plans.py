@@ -56,9 +56,10 @@ def shuffle_sizes(node):
     """The bytes per partition of each shuffle under a node of an executed plan."""
     if node.nodeName() == "ShuffleQueryStage":
         yield list(node.mapStats().get().bytesByPartitionId())
-    children = node.children()
-    for child in [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size())):
-        yield from shuffle_sizes(child)
+    if node.nodeName().endswith("QueryStage"):
+        yield from shuffle_sizes(node.plan())
+    for number in range(node.children().size()):
+        yield from shuffle_sizes(node.children().apply(number))
 
 
 def hot_third(spark, rows: int = 30_000) -> DataFrame:

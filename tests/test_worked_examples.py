@@ -31,13 +31,19 @@ JANUARY, APRIL = date(2025, 1, 1), date(2025, 4, 1)
 @pytest.fixture(scope="module")
 def market(tmp_path_factory) -> str:
     """Six deals: R1 and R2 of agency L1 close three and one, R3 of L2 one, and the unlisted R9 one."""
-    resales = [("a", "R1", "2024-01-01"), ("b", "R1", "2024-01-03"), ("c", "R3", "2024-01-04"), ("d", "R9", "2023-12-26")]
+    resales = [("a", "R1", "2024-01-01"), ("b", "R1", "2024-01-03"), ("c", "R3", "2024-01-04")]
+    resales += [("d", "R9", "2023-12-26"), resales[0]]
     sales = [("e", "R1", "2024-07-09"), ("f", "R2", None)]
     return write_source(
         tmp_path_factory.mktemp("market"),
-        hdb_resale=[delivery(id, by, town="ALDER", transactiondate=day) for id, by, day in [*resales, resales[0]]],
-        private_sale=[delivery(id, by, district="01", generallocation=id, transactiondate=day) for id, by, day in sales],
-        agents=[agent(f"R{n}", name=f"Agent {n}", licensenumber=f"L{1 + (n == 3)}", currentea="Oak") for n in (1, 2, 3, 4)],
+        hdb_resale=[delivery(id, by, town="ALDER", transactiondate=day) for id, by, day in resales],
+        private_sale=[
+            delivery(id, by, district="01", generallocation=id, transactiondate=day) for id, by, day in sales
+        ],
+        agents=[
+            agent(f"R{n}", name=f"Agent {n}", licensenumber=licence, currentea="Oak")
+            for n, licence in enumerate(["L1", "L1", "L2", "L1"], start=1)
+        ],
         mobile_numbers=[contact("R1", "80000001"), contact("R1", "80000002"), contact("R1", "80000003")],
         towns=[{"property_town": "ALDER", "region": "North", "central_region_category": "Outer"}],
     )
@@ -84,7 +90,8 @@ def test_fetch_counts(spark, source):
 
 def test_retry_outcomes(spark, source):
     good = body_of()
-    at_second = {0: ("R1", None), 10: ("R1", good), 99: ("R1", good), 1: ("R2", None), 2: ("R2", None), 31: ("R2", good)}
+    at_second = {0: ("R1", None), 10: ("R1", good), 99: ("R1", good)}
+    at_second |= {1: ("R2", None), 2: ("R2", None), 31: ("R2", good)}
     at_second |= {3: ("R3", None), 4: ("R4", "<html>"), 5: ("R4", None), 6: ("R5", good), 7: ("R5", None)}
     folder = source(feed_pages=[page(second, number, 1, body) for second, (number, body) in at_second.items()])
     assert rows(retry_outcomes(spark, folder)) == [
@@ -110,7 +117,7 @@ def test_contact_range_coverage(spark, source):
 def test_landing_reconciliation(spark, source):
     folder = source(
         feed_pages=[page(1, "R1", 1, body_of("a", "b", "b", "c")), page(2, "R2", 1, body_of()), page(3, "R3", 1, "{}")],
-        hdb_resale=[delivery("a"), delivery("a"), delivery("z"), delivery(None), delivery("b", "R2"), delivery("y", "R3")],
+        hdb_resale=[*map(delivery, ["a", "a", "z", None]), delivery("b", "R2"), delivery("y", "R3")],
         hdb_rental=[delivery("c")],
     )
     assert rows(landing_reconciliation(spark, folder)) == [("hdb_resale", "R1", 1, 2, 1), ("hdb_resale", "R2", 0, 0, 1)]
@@ -253,10 +260,12 @@ def test_stream_region_volume(spark, market):
 
 
 def test_shared_contact_numbers(spark, source):
-    sightings = [("R2", JANUARY, "8000 0001"), ("R3", APRIL, "80000001"), ("R4", APRIL, "8000-0001"), ("R5", APRIL, "+6580000001")]
+    sightings = [("R2", JANUARY, "8000 0001"), ("R3", APRIL, "80000001"), ("R4", APRIL, "8000-0001")]
+    sightings.append(("R5", APRIL, "+6580000001"))
+    stored = {"R1": "80000001", "R7": "90000000", "R6": "90000000", None: "6580000001"}
     folder = source(
         directory_entries=[entry(number, "Ada", day, contactnumber=phone) for number, day, phone in sightings],
-        mobile_numbers=[contact("R1", "80000001"), contact("R7", "90000000"), contact("R6", "90000000"), contact(None, "6580000001")],
+        mobile_numbers=[contact(*pair) for pair in stored.items()],
     )
     assert rows(shared_contact_numbers(spark, folder)) == [("80000001", 4, "R1", 2), ("90000000", 2, "R6", 0)]
 
