@@ -152,3 +152,17 @@ def simhash_near_dedup(spark: SparkSession, source: str) -> DataFrame:
     return group_near_duplicates(read_documents(spark, source)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+REPORTS = (
+    license_scan,
+    benchmark_contamination,
+    sentencepiece_encoding,
+    personal_data,
+    suffix_array_dedup,
+    line_dedup,
+    language_model_scores,
+    quality_rules,
+    token_counts,
+    simhash_near_dedup,
+)

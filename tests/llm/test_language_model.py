@@ -62,7 +62,8 @@ def test_word_order_is_learned(documents):
 
     model = fit_language_model(documents([" ".join(counting(200)) for _ in range(400)]))
     words = counting(200)
-    ordered, shuffled = column(score_texts(documents([" ".join(words), " ".join(draw.sample(words, 200))]), model), "score")
+    texts = documents([" ".join(words), " ".join(draw.sample(words, 200))])
+    ordered, shuffled = column(score_texts(texts, model), "score")
     assert shuffled < 200 * math.log10(1 / 30) < 200 * math.log10(1 / 2) < ordered
 
 

@@ -35,7 +35,8 @@ def test_the_report_matches_brute_force(spark, sample, sample_texts):
 
 
 def test_phrases_in_odd_and_long_texts(documents):
-    texts = [*ODD_TEXTS, "CC-BY-NC", "acc by nc, cc by ncé", "cc by nc\nunder\tTHE (MIT) license cc by", "cc by nc " * 40_000]
+    texts = [*ODD_TEXTS, "CC-BY-NC", "acc by nc, cc by ncé", "cc by nc\nunder\tTHE (MIT) license cc by"]
+    texts.append("cc by nc " * 40_000)
     result = by_id(scan_licenses(documents(texts)))
     assert [result[i][1:6] for i in range(len(texts))] == list(map(phrase_places, texts))
 
@@ -58,7 +59,8 @@ def test_the_filters_lose_no_pair(documents, threshold):
 
 def test_each_notice_gets_its_own_label_wherever_it_stands(documents):
     notices = [(label, text) for label, texts in TEMPLATES.items() for text in texts]
-    texts = [" ".join([prose(n, 7 * n), text.replace(" ", "\n * "), prose(n, 90)]) for n, (_, text) in enumerate(notices)]
+    wrapped = [text.replace(" ", "\n * ") for _, text in notices]
+    texts = [f"{prose(n, 7 * n)} {notice} {prose(n, 90)}" for n, notice in enumerate(wrapped)]
     assert column(scan_licenses(documents(texts)), "labels") == [[label] for label, _ in notices]
 
 

@@ -56,7 +56,8 @@ def test_the_report_matches_brute_force_and_adds_only_the_keys(spark, sample, sa
 
 def test_checked_spans_in_random_and_odd_texts(documents):
     draw = random.Random(5)
-    parts = [*"..@@+- ()_🙂é\n", "a", "b.c", "1", "25", "256", ".0", ".007", "4111111111111111", "5500-0000-0000-0004"]
+    parts = [*"..@@+- ()_🙂é\n", "a", "b.c", "1", "25", "256", ".0", ".007"]
+    parts += ["4111111111111111", "5500-0000-0000-0004"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1.1.1.00000000000000000001", "1.1.1.99999999999"]
     texts += ["".join(draw.choices(parts, k=80)) for _ in range(600)]
     result = scan(documents(texts))

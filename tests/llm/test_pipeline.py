@@ -58,5 +58,6 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, corpus, name, stage):
 
 
 def test_line_dedup_updates_the_length(spark, corpus):
-    docs = spark.createDataFrame([(n, f"é{n}\nfooter", 9) for n in range(10)], "doc_id long, text string, n_chars long")
+    rows = [(n, f"é{n}\nfooter", 9) for n in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     assert sorted(corpus_pipeline.line_dedup(spark, docs, corpus[0]).collect()) == [(n, f"é{n}", 2) for n in range(10)]
