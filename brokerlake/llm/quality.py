@@ -47,8 +47,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     """
     rows = working_rows(docs).select("doc_id", "text", "key")
     votes = labels.groupBy("doc_id").agg((F.avg(F.col("quality").cast("double")) < 0.5).alias("junk")).dropna()
-    present = votes.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = broadcast_if_small(stored(present.orderBy(F.xxhash64("doc_id")).limit(max_examples)))
+    present = stored(votes.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+    chosen = broadcast_if_small(stored(_lowest_draws(present, max_examples)))
     statistics = _rule_statistics()
     examples = (
         _with_counts(rows.join(chosen, "doc_id"))
@@ -88,6 +88,12 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return result_rows(docs, judge_quality(working_rows(docs), rules).where("kept"))
 
 
+def _lowest_draws(labelled: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows whose ids hash lowest. Rows that are clearly not among them never reach the sort."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return labelled.where(draw * labelled.count() < 2 * count + 100).orderBy(draw).limit(count)
+
+
 def _fails_base_rule() -> Column:
     n_words = F.col("n_words")
     return (n_words < MIN_WORDS) | (F.col("n_repeat_words") * 100 > n_words * MAX_REPEAT_PERCENT)
