@@ -29,15 +29,15 @@ def batch_udf(prepare: Callable[[], BatchFunction], returns: str) -> Callable[[C
     ``prepare`` runs once per task. The function that it returns is given slices of about equal
     size, so its working memory does not depend on how many long rows a batch happens to hold.
     """
+    function = None
 
     @F.arrow_udf(returns)
-    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
-        for batch in batches:
-            function = function or prepare()
-            values, offsets = flat_view(batch)
-            ranges = balanced_ranges(offsets, BATCH_BYTES // values.itemsize)
-            yield pa.concat_arrays([function(batch[first:end]) for first, end in ranges])
+    def in_slices(batch: pa.Array) -> pa.Array:
+        nonlocal function
+        function = function or prepare()
+        values, offsets = flat_view(batch)
+        ranges = balanced_ranges(offsets, BATCH_BYTES // values.itemsize)
+        return pa.concat_arrays([function(batch[first:end]) for first, end in ranges])
 
     return in_slices
 
