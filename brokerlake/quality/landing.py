@@ -53,7 +53,7 @@ def reconcile(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
 def observed_fields(pages: DataFrame) -> DataFrame:
     """Count the records of each feed by key and JSON type, with when they were seen."""
     marked = pages.withColumn("body", F.regexp_replace("body", _KEY_OR_STRING, "$1$2 $3"))
-    parsed = parse_pages(marked, "map<string, string>")
+    parsed = parse_pages(marked, keys=None)
     records = parsed.select("feed", "requested_at", F.explode("records").alias("record"))
     typed = F.transform_values("record", lambda _, value: _json_type(value))
     members = records.select("feed", "requested_at", F.inline(F.array_distinct(F.map_entries(typed))))

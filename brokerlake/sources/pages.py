@@ -66,13 +66,13 @@ def latency_ms() -> Column:
     return elapsed_micros("requested_at", "received_at") / 1000
 
 
-def parse_pages(pages: DataFrame, keys: Collection[str] = RECORD_KEYS.values()) -> DataFrame:
+def parse_pages(pages: DataFrame, keys: Collection[str] | None = RECORD_KEYS.values()) -> DataFrame:
     """Add each page's ``verdict``, ``records`` (null unless ok) and ``record_count``.
 
-    Records have the given JSON ``keys``, and any value reads as its text. A good page is parsed once.
-    Only the others are parsed again, to find what is wrong.
+    Records are structs of the given JSON ``keys``, or without any, maps of all their keys. Any value reads
+    as its text. A good page is parsed once. Only the others are parsed again, to find what is wrong.
     """
-    record = "struct<" + ", ".join(f"{key}: string" for key in keys) + ">"
+    record = "struct<" + ", ".join(f"{key}: string" for key in keys) + ">" if keys else "map<string, string>"
     marked = _evaluate_once(pages, "_marked", F.when(F.col("body").rlike(_FRACTION_HINT), _mark_fractions()))
     parsed = _parse_body(f"struct<data: array<{record}>, seal: string>", F.coalesce("_marked", "body"))
     typed = _evaluate_once(marked, "_typed", parsed)
@@ -135,11 +135,15 @@ def _mark_fractions() -> Column:
     return F.regexp_replace("body", F.lit(_UP_TO_FRACTION), F.concat(F.lit('$1"'), _seal(), F.lit('#$2"')))
 
 
-def _unmark_fractions(records: Column, keys: Collection[str]) -> Column:
-    mark = F.concat(F.lit('"?'), _seal(), F.lit('#([^"]+)"?'))
-    return F.transform(
-        records, lambda record: F.struct(*(F.regexp_replace(record[key], mark, F.lit("$1")).alias(key) for key in keys))
-    )
+def _unmark_fractions(records: Column, keys: Collection[str] | None) -> Column:
+    mark, number = F.concat(F.lit('"?'), _seal(), F.lit('#([^"]+)"?')), F.lit("$1")
+
+    def unmarked(record: Column) -> Column:
+        if keys:
+            return F.struct(*(F.regexp_replace(record[key], mark, number).alias(key) for key in keys))
+        return F.transform_values(record, lambda _, value: F.regexp_replace(value, mark, number))
+
+    return F.transform(records, unmarked)
 
 
 def _parse_body(schema: str, body: Column) -> Column:

@@ -3,6 +3,8 @@
 Pages and log rows can land days late and still count, so none of these sets a watermark.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,7 @@ from brokerlake.functions.times import MICROS_PER_SECOND, elapsed_micros, utc_da
 from brokerlake.ingest.progress import finished_items
 from brokerlake.operators.lineage import cached
 from brokerlake.operators.unions import union_by_name
+from brokerlake.session import run_together
 from brokerlake.sources.pages import (
     QUARANTINE_COLUMNS,
     is_usable,
@@ -56,8 +59,12 @@ def append_page_records(transaction: Transaction, pages: DataFrame) -> None:
     is_loadable = is_usable() & F.col("feed").isin(*FEEDS)
     slimmed = parse_pages(pages).withColumns({STAMP: stamp, "body": F.when(~is_loadable, F.col("body"))})
     with cached(slimmed) as parsed:
-        transaction.append_all(split_feeds(page_records(parsed, STAMP)), hidden=PAGE_ORIGIN.names)
-        transaction.append("quarantined_pages", parsed.where(~is_loadable).select(*QUARANTINE_COLUMNS))
+        records, unusable = split_feeds(page_records(parsed, STAMP)), parsed.where(~is_loadable)
+        writes = {
+            "records": partial(transaction.append_all, records, hidden=PAGE_ORIGIN.names),
+            "pages": partial(transaction.append, "quarantined_pages", unusable.select(*QUARANTINE_COLUMNS)),
+        }
+        run_together(transaction.spark, writes)
 
 
 def start_page_ingest(inbox: Inbox, store: TableStore) -> StreamingQuery:

@@ -65,8 +65,11 @@ def replay(
     run_together(spark, copies)
     for number in range(WAVES):
         for table in stored:
-            if files.exists(spark, folder := f"{waiting}/{table}/wave={number}"):
-                files.move(spark, folder, f"{inbox.path(table)}/wave-{number}")
+            folder = f"{waiting}/{table}/wave={number}"
+            if not files.exists(spark, folder):
+                # Even an empty wave must arrive, or a job over empty tables would never create its own.
+                stored[table].limit(0).write.parquet(folder)
+            files.move(spark, folder, f"{inbox.path(table)}/wave-{number}")
         job(inbox, store).awaitTermination()
 
 

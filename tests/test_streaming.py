@@ -141,6 +141,13 @@ def test_the_streamed_mart_does_not_depend_on_the_order_of_arrival(spark, odd, s
     assert_matches_definition(read_monthly_mart(store.snapshot()), odd, "mart_deduplicated")
 
 
+@pytest.mark.parametrize(
+    "job", [crawl.stream_run_sessions, transactions.stream_expiring_dedup, transactions.stream_mart]
+)
+def test_a_backfill_of_empty_tables_gives_an_empty_result(spark, source, job):
+    assert job(spark, source()).isEmpty()
+
+
 def test_a_late_item_joins_two_sessions(deliver, store):
     deliver(crawl.start_run_sessions, fetch_log=[item(1, 0), item(3, 120)])
     assert crawl.read_run_sessions(store.snapshot()).count() == 2
