@@ -15,12 +15,9 @@ BATCH_BYTES = 2 * 1024**2
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
-_BYTES = np.arange(256, dtype=np.uint8)
-_LOWER_CASE = np.frombuffer(_BYTES.tobytes().lower(), np.uint8)
-
 # Which UTF-8 bytes belong to a word, for the two word patterns of the ``expressions`` module.
-SPACED_WORD_BYTES = np.array([not bytes([byte]).isspace() for byte in range(256)])
-ALPHANUMERIC_WORD_BYTES = np.array([bytes([byte]).isalnum() or byte > 0x7F for byte in range(256)])
+SPACED_WORD_BYTES = bytes(not bytes([byte]).isspace() for byte in range(256))
+ALPHANUMERIC_WORD_BYTES = bytes(bytes([byte]).isalnum() or byte > 0x7F for byte in range(256))
 
 
 def batch_udf(prepare: Callable[[], BatchFunction], returns: str) -> Callable[[Column], Column]:
@@ -53,7 +50,7 @@ def flat_view(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """The byte strings between ``offsets``, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
@@ -111,15 +108,15 @@ def balanced_ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]
         first = end
 
 
-def lower_case_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def lower_case_words(texts: pa.Array, word_bytes: bytes) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts with A-Z lower-cased, and the offsets of each text's words."""
     data, offsets = flat_view(texts)
-    inside = word_bytes.take(data)
+    inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    words = binary_array(_LOWER_CASE.take(data[inside]), offsets_of(ends - starts))
+    words = binary_array(data[inside].tobytes().lower(), offsets_of(ends - starts))
     return words, np.searchsorted(starts, offsets)
 
 

@@ -1,6 +1,7 @@
 """Read a SentencePiece BPE model into lookup arrays."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,7 @@ class PieceTables:
     pair_keys: np.ndarray
     pair_ids: np.ndarray
     ranks: np.ndarray
+    neighbour_keys: np.ndarray
     surfaces: np.ndarray
     surface_offsets: np.ndarray
     opens_word: np.ndarray
@@ -37,6 +39,10 @@ class PieceTables:
         found = self.pair_keys.searchsorted(keys)
         return np.where(self.pair_keys[found] == keys, self.pair_ids[found], NO_PIECE)
 
+    def can_touch(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether any piece has each pair of characters side by side."""
+        return np.isin(np.int64(left) << 32 | right, self.neighbour_keys)
+
 
 def read_model(path: str) -> ModelProto:
     """The content of a ``.model`` file."""
@@ -90,6 +96,7 @@ def read_tables(path: str) -> PieceTables:
         pair_keys=np.array(pair_keys, np.int64),
         pair_ids=np.array(pair_ids, np.int32),
         ranks=np.unique([-piece.score for piece in pieces] + [np.inf], return_inverse=True)[1],
+        neighbour_keys=np.unique([ids[left] << 32 | ids[right] for text in ids for left, right in pairwise(text)]),
         surfaces=np.frombuffer(b"".join(surfaces), np.uint8),
         surface_offsets=offsets_of(np.array([len(surface) for surface in surfaces])),
         opens_word=np.array([piece.piece.startswith(SPACE_MARK) for piece in pieces]),

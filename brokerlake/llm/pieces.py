@@ -25,7 +25,7 @@ from brokerlake.llm.piece_model import NO_PIECE, SPACE_MARK, PieceTables, read_t
 
 _SPACE = ord(" ")
 _MERGE_BYTES = 128 * 1024
-_PASSES_BEFORE_QUEUE = 256
+_LONG_WORD = 512
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -95,18 +95,34 @@ def _symbols(tables: PieceTables, words: pa.Array) -> tuple[np.ndarray, np.ndarr
 def _merge_words(tables: PieceTables, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of words that lie side by side in ``symbols``, and how many each word has.
 
+    A pass over the words reads each of them whole to make one merge. So long ones, as in Chinese or base64,
+    are first cut between characters that no piece joins. What is still long, such as a thousand spaces,
+    makes the same merges from a queue.
+    """
+    word_offsets = offsets = offsets_of(lengths)
+    if lengths.max() > _LONG_WORD:
+        offsets = np.union1d(offsets, np.flatnonzero(~tables.can_touch(symbols[:-1], symbols[1:])) + 1)
+    lengths, finished = np.diff(offsets), np.empty_like(symbols)
+    is_long = lengths > _LONG_WORD
+    in_short_word = np.repeat(~is_long, lengths)
+    finished[in_short_word] = _merge_in_passes(tables, symbols[in_short_word], lengths[~is_long])
+    for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+        finished[start:end] = _merge_from_queue(tables, symbols[start:end].tolist())
+    is_piece = finished != NO_PIECE
+    return finished[is_piece], sums_between(is_piece, word_offsets)
+
+
+def _merge_in_passes(tables: PieceTables, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each piece at the place of its first symbol, and ``NO_PIECE`` at the others.
+
     In one pass every word merges its leftmost pair of the best rank. The right halves and the words
-    without a pair are then compacted away. A pass reads a whole word to make one merge, so the rare
-    word that needs hundreds of them, such as a base64 blob, makes the rest from a queue.
+    without a pair are then compacted away, until no word is left.
     """
-    word_offsets = offsets_of(lengths)
     finished = np.full(len(symbols), NO_PIECE, np.int32)
     origins = np.arange(len(symbols))
     pairs = tables.merged(symbols, np.roll(symbols, -1))
-    pairs[word_offsets[1:] - 1] = NO_PIECE
-    for _ in range(_PASSES_BEFORE_QUEUE):
-        if not len(lengths):
-            break
+    pairs[np.cumsum(lengths) - 1] = NO_PIECE
+    while len(lengths):
         offsets = offsets_of(lengths)
         ranked_places = tables.ranks[pairs] << 32 | np.arange(len(pairs))
         best = np.minimum.reduceat(ranked_places, offsets[:-1]) & 0xFFFFFFFF
@@ -122,15 +138,11 @@ def _merge_words(tables: PieceTables, symbols: np.ndarray, lengths: np.ndarray)
 
         left = np.flatnonzero(stays)
         symbols, pairs, origins, lengths = symbols[left], pairs[left], origins[left], lengths[merging] - 1
-    for start, length in zip(offsets_of(lengths), lengths):
-        word = slice(start, start + length)
-        finished[origins[word]] = _merge_from_queue(tables, symbols[word].tolist())
-    is_piece = finished != NO_PIECE
-    return finished[is_piece], sums_between(is_piece, word_offsets)
+    return finished
 
 
 def _merge_from_queue(tables: PieceTables, symbols: list[int]) -> list[int]:
-    """Finish one long word with the same merges in the same order. Merged-away places hold ``NO_PIECE``."""
+    """As :func:`_merge_in_passes`, for one long word."""
     count = len(symbols)
     symbols = [*symbols, NO_PIECE]
     before, after = list(range(-1, count)), list(range(1, count + 2))

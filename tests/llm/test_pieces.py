@@ -1,5 +1,6 @@
 """Encoding and decoding agree with the SentencePiece library id by id."""
 
+import base64
 import random
 import struct
 
@@ -48,6 +49,7 @@ def test_odd_texts_and_random_runs_of_pieces(documents, model, library):
 
 def test_long_texts_and_long_words(documents, model, library):
     texts = [prose(3, 500_000), prose(4, 20_000).replace(" ", ""), " " * 30_001, "ab" * 20_000]
+    texts += [base64.b64encode(random.Random(5).randbytes(50_000)).decode(), "漢字とかな、空白なし。" * 5000]
     result = by_id(decode_ids(encode_texts(documents(texts), model, add_begin_end=False), model))
     for number, text in enumerate(texts):
         assert result[number].ids == library.encode(text)[1:-1]
