@@ -1,11 +1,12 @@
 """SentencePiece BPE encoding and decoding, with all words of a batch merged at once."""
 
 import heapq
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.llm.batches import (
@@ -18,9 +19,10 @@ from brokerlake.llm.batches import (
     flat_view,
     list_array,
     offsets_of,
+    struct_array,
     sums_between,
 )
-from brokerlake.llm.frames import result_rows, with_computed, working_rows
+from brokerlake.llm.frames import result_rows, with_computed, with_fields, working_rows
 from brokerlake.llm.piece_model import NO_PIECE, SPACE_MARK, PieceTables, read_tables
 
 _SPACE = ord(" ")
@@ -34,14 +36,17 @@ def encode_texts(docs: DataFrame, model_file: str, add_begin_end: bool = True) -
 
     ``model_file`` is read where the job starts. A null or empty text has only the begin and end ids.
     """
-    tables = read_tables(model_file)
-    if add_begin_end and min(tables.begin_id, tables.end_id) < 0:
-        raise ValueError(f"{model_file} has no begin and end ids.")
-    shared = docs.sparkSession.sparkContext.broadcast(vars(tables))
-    encode = batch_udf(lambda: partial(_encode, PieceTables(**shared.value), add_begin_end), "array<int>")
-    spaced = F.replace(F.make_valid_utf8("text"), F.lit(SPACE_MARK), F.lit(" "))
-    text = F.when(F.col("text") != "", F.concat(F.lit(" " * tables.adds_space), spaced)).otherwise("")
-    return result_rows(docs, with_computed(working_rows(docs), ids=encode(text)), "ids")
+    ids = _applied_to_text(docs, model_file, add_begin_end, _encode, "array<int>")
+    return result_rows(docs, with_computed(working_rows(docs), ids=ids), "ids")
+
+
+def encode_and_decode(docs: DataFrame, model_file: str, add_begin_end: bool = True) -> DataFrame:
+    """Add ``packed_ids``, the ids of :func:`encode_texts` as little-endian 32-bit integers, and their ``decoded`` text.
+
+    This is the form in which trainers read ids. Doing both steps at once needs half the Python workers.
+    """
+    both = _applied_to_text(docs, model_file, add_begin_end, _round_trip, "struct<packed_ids: binary, decoded: string>")
+    return result_rows(docs, with_fields(working_rows(docs), both), "packed_ids", "decoded")
 
 
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -55,6 +60,24 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.withColumn("decoded", decode(F.coalesce("ids", F.array())))
 
 
+def _applied_to_text(docs: DataFrame, model_file: str, add_begin_end: bool, encode: Callable, returns: str) -> Column:
+    """``encode`` of each text, in which the space mark stands for a space and the model's prefix comes first."""
+    tables = read_tables(model_file)
+    if add_begin_end and min(tables.begin_id, tables.end_id) < 0:
+        raise ValueError(f"{model_file} has no begin and end ids.")
+    shared = docs.sparkSession.sparkContext.broadcast(vars(tables))
+    spaced = F.replace(F.make_valid_utf8("text"), F.lit(SPACE_MARK), F.lit(" "))
+    text = F.when(F.col("text") != "", F.concat(F.lit(" " * tables.adds_space), spaced)).otherwise("")
+    return batch_udf(lambda: partial(encode, PieceTables(**shared.value), add_begin_end), returns)(text)
+
+
+def _round_trip(tables: PieceTables, add_begin_end: bool, texts: pa.Array) -> pa.Array:
+    id_lists = _encode(tables, add_begin_end, texts)
+    ids, offsets = flat_view(id_lists)
+    packed = binary_array(ids.astype("<i4", copy=False), offsets * 4)
+    return struct_array(packed_ids=packed.cast(pa.binary()), decoded=_decode(tables, id_lists))
+
+
 def _encode(tables: PieceTables, add_begin_end: bool, texts: pa.Array) -> pa.Array:
     """Cut texts into words with their leading spaces, and encode each distinct word once."""
     data, offsets = flat_view(texts)

@@ -4,21 +4,16 @@ Each has a row per document. Long outputs appear as SHA-256 digests, so that run
 the operators themselves return the texts, ids and spans.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.llm.batches import batch_udf, flat_view
 from brokerlake.llm.corpus import read_benchmark, read_documents, read_labels, tokenizer_path
 from brokerlake.llm.decontamination import find_contamination
 from brokerlake.llm.language_model import fit_language_model, score_texts
 from brokerlake.llm.licenses import scan_licenses
 from brokerlake.llm.lines import drop_common_lines
 from brokerlake.llm.personal_data import find_personal_data, fit_span_classifiers
-from brokerlake.llm.pieces import decode_ids, encode_texts
+from brokerlake.llm.pieces import encode_and_decode
 from brokerlake.llm.quality import fit_quality_rules, judge_quality
 from brokerlake.llm.repeats import remove_repeats
 from brokerlake.llm.simhash import group_near_duplicates
@@ -49,32 +44,20 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 def sentencepiece_encoding(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of their decoding."""
-    return encoded_with_digests(read_documents(spark, source), tokenizers).drop("ids")
+    return encoded_with_digests(read_documents(spark, source), tokenizers).drop("packed_ids")
 
 
 def encoded_with_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, digests of the ids and of the text they decode to, and the ``ids``."""
-    model = tokenizer_path(PIECE_MODEL, tokenizers)
-    return decode_ids(encode_texts(docs, model), model).select(
+    """``doc_id``, ``n_tokens``, digests of the ids and of the text they decode to, and the ``packed_ids``."""
+    return encode_and_decode(docs, tokenizer_path(PIECE_MODEL, tokenizers)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest(F.col("ids")).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
+        "packed_ids",
     )
 
 
-def _ids_digest(ids: Column) -> Column:
-    """SHA-256 of the ids as little-endian 32-bit integers, the form in which trainers read them."""
-
-    def digests(id_lists: pa.Array) -> pa.Array:
-        values, offsets = flat_view(id_lists)
-        packed = values.astype("<u4")
-        return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in pairwise(offsets)])
-
-    return batch_udf(lambda: digests, "string")(ids)
-
-
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Counts and a digest of each document's checked personal data, and all spans that were found."""
     docs = read_documents(spark, source)

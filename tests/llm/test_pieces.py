@@ -10,7 +10,7 @@ import sentencepiece
 from brokerlake.llm import queries
 from brokerlake.llm.corpus import tokenizer_path
 from brokerlake.llm.piece_model import read_model, read_tables
-from brokerlake.llm.pieces import decode_ids, encode_texts
+from brokerlake.llm.pieces import decode_ids, encode_and_decode, encode_texts
 from tests.llm.support import ODD_TEXTS, by_id, column, prose, sha256
 
 
@@ -42,9 +42,11 @@ def test_odd_texts_and_random_runs_of_pieces(documents, model, library):
         *("".join(draw.choices("ab= \n\r🙂", k=60)) for _ in range(500)),
     ]
     result = by_id(decode_ids(encode_texts(documents(texts), model), model))
+    at_once = by_id(encode_and_decode(documents(texts), model))
     for number, text in enumerate(texts):
         ids = library.encode(text or "")
         assert (result[number].ids, result[number].decoded) == (ids, library.decode(ids))
+        assert at_once[number][2:] == (struct.pack(f"<{len(ids)}I", *ids), library.decode(ids))
 
 
 def test_long_texts_and_long_words(documents, model, library):

@@ -1,5 +1,6 @@
 """Each stage's decisions reach the next, and clean documents come through."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -39,7 +40,8 @@ def test_only_the_clean_texts_are_encoded(spark, corpus):
     folder, clean = corpus
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL), add_bos=True, add_eos=True)
     result = by_id(corpus_pipeline.run(spark, folder))
-    assert {i: row.ids for i, row in result.items()} == {i: library.encode(text) for i, text in clean.items()}
+    encoded = {i: np.frombuffer(row.packed_ids, "<u4").tolist() for i, row in result.items()}
+    assert encoded == {i: library.encode(text) for i, text in clean.items()}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
