@@ -39,7 +39,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``ids`` and their number, with digests of the ids and of their decoding."""
+    """Give each document's ``packed_ids`` and their number, with digests of the ids and of their decoding."""
     limit_arrow_batches(spark)
     return encoded_with_digests(docs)
 
