@@ -1,6 +1,7 @@
 """Judge documents by readable rules over their statistics, learned from labelled examples."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -131,8 +132,17 @@ def _distinct_per_passage(words: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, REPEAT_WINDOW)))
+    """Hash pairs of words, then pairs of those pairs and so on, which costs less than slicing out each window."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        shifted = F.slice(hashes, step + 1, F.size(hashes))
+        return F.zip_with(hashes, shifted, lambda first, second: F.xxhash64(first, second))
+
+    hashes, width = words, 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        hashes, width = let(hashes, partial(widened, step=step)), width + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
 
 
 def _words_in_repeats(hashes: Column) -> Column:
