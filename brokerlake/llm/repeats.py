@@ -6,6 +6,7 @@ anchor occurs again are shuffled with their bytes, and identical ones enter a su
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,6 @@ from brokerlake.llm.expressions import between_runs, let, merge_spans, total, wi
 from brokerlake.llm.frames import attach, result_rows, stored, with_computed, working_rows
 from brokerlake.llm.suffix_array import build_suffix_array, maximal_repeats
 from brokerlake.operators.joins import broadcast_if_small, join_dimension
-from brokerlake.operators.unions import union_by_name
 
 ANCHOR_BYTES = 1024**2
 
@@ -31,6 +31,17 @@ _Repeats = Iterator[tuple[int, np.ndarray]]
 _Report = Callable[[pa.RecordBatch, _Repeats], Iterator[pa.RecordBatch]]
 
 
+@dataclass(frozen=True)
+class _Search:
+    """``report`` turns a shard's repeats into rows of ``schema``; ``condense`` may shorten a text's findings."""
+
+    min_length: int
+    anchor_bytes: int
+    report: _Report
+    schema: str
+    condense: Callable[[DataFrame], DataFrame]
+
+
 def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_length`` bytes that also starts elsewhere.
 
@@ -44,9 +55,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = A
     ``anchor_bytes`` bounds the distinct text that a task must hold at once. It never changes the result.
     """
     rows = working_rows(docs)
-    covered = _scan(_repeated_segments(rows, min_length, anchor_bytes), min_length, _covered_ranges, _RANGES)
-    ranges = covered.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    found = attach(rows, ranges.select("key", merge_spans(F.col("ranges")).alias("runs")))
+    search = _Search(
+        min_length, anchor_bytes, _covered_ranges, _RANGES, lambda found: _runs(found).select("key", F.inline("runs"))
+    )
+    found = attach(rows, _runs(_find(_whole_texts(rows), search)))
     kept = let(F.col("text").cast("binary"), _outside_spans)
     return result_rows(
         docs,
@@ -68,8 +80,8 @@ def repeat_groups(docs: DataFrame, min_length: int = 400, anchor_bytes: int = AN
     Together the occurrences cover exactly what :func:`remove_repeats` removes. Identical rows are
     listed once.
     """
-    segments = _repeated_segments(working_rows(docs), min_length, anchor_bytes)
-    found = stored(_scan(segments, min_length, _occurrences, f"{_RANGES}, piece binary").distinct())
+    search = _Search(min_length, anchor_bytes, _occurrences, f"{_RANGES}, piece binary", lambda found: found)
+    found = stored(_find(_whole_texts(working_rows(docs)), search).distinct())
     origins = found.groupBy("piece").agg(F.min(F.struct("key", "start", "end")).alias("origin"))
     relative_place = F.xxhash64("key", F.col("start") - F.col("origin.start"))
     pieces = (
@@ -97,35 +109,51 @@ def _outside_spans(body: Column) -> Column:
     return F.array_join(between_runs(F.col("spans"), F.length(body), cut), "")
 
 
-def _repeated_segments(rows: DataFrame, min_length: int, anchor_bytes: int) -> DataFrame:
-    """The segments that may hold a repeat, such that no anchor has over ``anchor_bytes`` of distinct ones.
+def _runs(found: DataFrame) -> DataFrame:
+    ranges = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return ranges.select("key", merge_spans(F.col("ranges")).alias("runs"))
+
+
+def _whole_texts(rows: DataFrame) -> DataFrame:
+    return rows.select("key", F.col("text").cast("binary").alias("body"), F.lit(1).cast("long").alias("copies"))
+
 
-    A passage that is quoted in very many contexts crowds the anchors at its ends. Their segments are
-    cut again with longer anchors, which tell the contexts apart. An anchor as long as the window
-    leaves nothing to differ in.
+def _find(texts: DataFrame, search: _Search, depth: int = 0) -> DataFrame:
+    """The ``key``, ``start`` and ``end`` of what the search reports in texts that each stand for some ``copies``.
+
+    Near copies, or a passage in very many contexts, can crowd an anchor with more distinct segments than a
+    task should hold. Those segments are searched as texts of their own with longer anchors, which tell the
+    variants apart. An anchor as long as the window leaves nothing to differ in.
     """
-    pieces = rows.select("key", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("body"))
-    settled = []
-    for anchor_length in (min_length // 4 + 1, min_length - min_length // 12):
-        segments = _cut_and_filter(pieces, min_length, anchor_length)
-        sizes = segments.select("anchor", "segment", "length").distinct().groupBy("anchor").sum("length")
-        crowded = stored(sizes.where(F.col("sum(length)") > anchor_bytes).select("anchor"))
-        if crowded.isEmpty():
-            return union_by_name([*settled, segments])
+    window = search.min_length
+    anchor_length = (window // 4 + 1, window - window // 12, window)[depth]
+    segments = _cut_and_filter(texts, window, anchor_length)
+    sizes = segments.select("anchor", "segment", "length").distinct().groupBy("anchor").sum("length")
+    is_crowded = (F.col("sum(length)") > search.anchor_bytes) & (anchor_length < window)
+    crowded = stored(sizes.where(is_crowded).select("anchor"))
+    if crowded.isEmpty():
+        found = _scan(_distinct(segments), search)
+    else:
         crowded = broadcast_if_small(crowded)
-        settled.append(segments.join(crowded, "anchor", "left_anti"))
-        pieces = segments.join(crowded, "anchor", "left_semi").select("key", "start", "body")
-    return union_by_name([*settled, _cut_and_filter(pieces, min_length, min_length)])
+        variants = stored(_distinct(segments.join(crowded, "anchor", "left_semi")))
+        inner = _find(variants.select(wide_hash(F.col("body")).alias("key"), "body", "copies"), search, depth + 1)
+        placed = search.condense(inner).withColumn("size", F.col("end") - F.col("start")).drop("end")
+        found = _scan(_distinct(segments.join(crowded, "anchor", "left_anti")), search).unionByName(
+            placed.withColumnsRenamed({"key": "segment", "start": "offset"})
+        )
+    start = F.col("start") + F.col("offset")
+    in_texts = segments.select("segment", "key", "start").join(found, "segment")
+    return in_texts.withColumns({"start": start, "end": start + F.col("size")}).drop("segment", "offset", "size")
 
 
-def _cut_and_filter(pieces: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
+def _cut_and_filter(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
     """Count the anchors of all segments, then fetch the bytes of those whose anchor is not unique."""
     cut = batch_udf(lambda: Segmenter(min_length, anchor_length).cut, SEGMENTS)
-    segments = stored(pieces.select("key", "start", F.inline(cut(F.col("body")))))
-    anchors = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("repeated"))
+    segments = stored(texts.select("key", "copies", F.inline(cut(F.col("body")))))
+    anchors = segments.groupBy("anchor").agg(((F.sum("copies") > 1) | F.bool_or("recurs")).alias("repeated"))
     wanted = (
         join_dimension(segments, anchors.where("repeated").select("anchor"), "anchor", "left_semi")
-        .groupBy("key", "start")
+        .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("wanted"))
     )
 
@@ -133,7 +161,7 @@ def _cut_and_filter(pieces: DataFrame, min_length: int, anchor_length: int) -> D
         def with_bytes(segment: Column) -> Column:
             offset, length = segment["offset"].cast("int"), segment["length"].cast("int")
             return F.struct(
-                (F.col("start") + offset).alias("start"),
+                offset.alias("start"),
                 length.alias("length"),
                 segment["anchor"].alias("anchor"),
                 F.substring(body, offset + 1, length).alias("body"),
@@ -141,20 +169,19 @@ def _cut_and_filter(pieces: DataFrame, min_length: int, anchor_length: int) -> D
 
         return F.transform("wanted", with_bytes)
 
-    fetched = attach(pieces, wanted, ["key", "start"], "inner").select("key", F.inline(let(F.col("body"), fetch)))
+    fetched = attach(texts, wanted, how="inner").select("key", "copies", F.inline(let(F.col("body"), fetch)))
     return stored(fetched.withColumn("segment", wide_hash(F.col("body"))))
 
 
-def _scan(segments: DataFrame, min_length: int, report: _Report, schema: str) -> DataFrame:
-    """Scan the distinct segments, and give what ``report`` lists a ``key``, ``start`` and ``end`` in each copy."""
-    distinct = segments.groupBy("anchor", "body").agg(F.count("*").alias("copies"))
+def _distinct(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("anchor", "body").agg(F.sum("copies").alias("copies"))
+
+
+def _scan(distinct: DataFrame, search: _Search) -> DataFrame:
+    """Bring each anchor's distinct segments together, and report the repeats among them."""
     together = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    found = together.withColumn("segment", wide_hash(F.col("body"))).mapInArrow(
-        partial(_scan_shards, min_length, report), schema
-    )
-    placed = segments.select("segment", "key", "start").join(found, "segment")
-    start = F.col("start") + F.col("offset")
-    return placed.withColumns({"start": start, "end": start + F.col("size")}).drop("segment", "offset", "size")
+    scan = partial(_scan_shards, search.min_length, search.report)
+    return together.withColumn("segment", wide_hash(F.col("body"))).mapInArrow(scan, search.schema)
 
 
 def _scan_shards(min_length: int, report: _Report, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

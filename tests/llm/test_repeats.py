@@ -64,12 +64,13 @@ def test_a_long_text_and_repeated_rows(documents):
     assert spans == {(1, (1000, 3000), (len(long) + 1, len(long) + 2001)): 1, (None, (0, len(twice))): 2, (2,): 2}
 
 
-def test_groups_list_every_occurrence_and_cover_what_is_removed(documents):
+@pytest.mark.parametrize("anchor_bytes", [ANCHOR_BYTES, 70])
+def test_groups_list_every_occurrence_and_cover_what_is_removed(documents, anchor_bytes):
     passage = prose(4, 300).upper()
     texts = [f"1{passage}2", f"33{passage}4{passage}", *tangled_texts()[len(ODD_TEXTS) + 4 :]]
     bodies = [text.encode() for text in texts]
     groups, covered = defaultdict(set), [set() for _ in texts]
-    for group_id, length, doc_id, start in repeat_groups(documents(texts), 24).collect():
+    for group_id, length, doc_id, start in repeat_groups(documents(texts), 24, anchor_bytes).collect():
         groups[group_id, bodies[doc_id][start : start + length]].add((doc_id, start))
         covered[doc_id].update(range(start, start + length))
     assert len(groups) == len({group_id for group_id, _ in groups})
