@@ -32,7 +32,7 @@ _LANDED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
 # A number with a fraction or an exponent: what may start one, and the next one with all that precedes it.
-_FRACTION_HINT = r'(?:"\s*+:|[,\[])\s*+-?[0-9]++[.eE]'
+_FRACTION_HINT = r"[:,\[](?<![0-9]:)\s*+-?[0-9]++[.eE]"
 _UP_TO_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
