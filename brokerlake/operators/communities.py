@@ -6,13 +6,15 @@ whole. The result is therefore at least as good as the first grouping and as the
 gains are compared as integers, so the same graph always gives the same communities.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.operators.components import connected_components, find_roots
 from brokerlake.operators.dedup import first_per_key
 from brokerlake.operators.joins import join_dimension
-from brokerlake.operators.lineage import materialize
+from brokerlake.operators.lineage import advance, materialize
 from brokerlake.operators.pagerank import both_directions
 
 
@@ -24,8 +26,8 @@ def find_communities(edges: DataFrame) -> DataFrame:
 
     moves = _follow_heaviest(arcs)
     while not moves.isEmpty():
-        members = materialize(_relabel(members, "community", moves))
-        arcs = materialize(_collapse(arcs, moves))
+        members = advance(members, partial(_relabel, column="community", moves=moves))
+        arcs = advance(arcs, partial(_collapse, moves=moves))
         moves = _merge_groups(arcs, total)
     return _relabel(members, "community", _undo_poor_splits(arcs, total))
 

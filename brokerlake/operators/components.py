@@ -1,14 +1,14 @@
 """Connected components, in a number of passes that is logarithmic in the longest chain.
 
 Neighbours are only ever aggregated and joined, never gathered in a list, so a node may have any
-number of them. Every pass is written to the shared folder.
+number of them. Every pass is written to the shared folder, in place of the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.operators.joins import join_dimension
-from brokerlake.operators.lineage import materialize
+from brokerlake.operators.lineage import advance, materialize
 
 _HOPS_PER_PASS = 3
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = advance(links, lambda tangled: _small_star(_large_star(tangled)))
     centres = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(centres).withColumnRenamed("parent", "component")
 
@@ -60,11 +60,14 @@ def find_roots(forest: DataFrame) -> DataFrame:
     """
     pointers = materialize(forest.select("node", "parent"))
     while True:
-        onward = pointers.select(F.col("node").alias("previous"), "parent")
-        walked = pointers
-        for _ in range(_HOPS_PER_PASS):
-            step = walked.select("node", F.col("parent").alias("previous"))
-            walked = step.join(onward, "previous", "left")
-        pointers = materialize(walked)
+        pointers = advance(pointers, _follow_pointers)
         if pointers.where("parent != previous").isEmpty():
             return pointers.select("node", F.col("parent").alias("root"))
+
+
+def _follow_pointers(pointers: DataFrame) -> DataFrame:
+    onward = pointers.select(F.col("node").alias("previous"), "parent")
+    for _ in range(_HOPS_PER_PASS):
+        step = pointers.select("node", F.col("parent").alias("previous"))
+        pointers = step.join(onward, "previous", "left")
+    return pointers

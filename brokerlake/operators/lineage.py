@@ -1,12 +1,20 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brokerlake.sources import files
+
+# The folder that this process wrote for each result of ``materialize``. Only these are ever removed.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -36,7 +44,42 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    _TEMPORARY.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, at the end of a block, what its thread materialized in it. No lazy result may outlive the block."""
+    steps = []
+    outer = _TEMPORARY.set(steps)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for stored in steps:
+            _release(stored)
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Materialize ``step(state)`` in place of ``state``, so that a long job holds two states at most.
+
+    What the step materialized on its way is removed. So is ``state`` if it is a result of
+    :func:`materialize`, and it must not be read again then.
+    """
+    with temporary_steps():
+        result = materialize(step(state))
+        _TEMPORARY.get().remove(result)
+    _TEMPORARY.get([]).append(result)
+    _release(state)
+    return result
+
+
+def _release(stored: DataFrame) -> None:
+    if folder := _FOLDERS.pop(stored, None):
+        files.remove_own_folder(stored.sparkSession, folder)
 
 
 @contextmanager

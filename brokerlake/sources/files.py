@@ -63,6 +63,13 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} cannot be moved to {new_path}.")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller named and wrote itself in this run. Never pass a path from elsewhere."""
+    system, location = _locate(spark, path)
+    if not system.delete(location, True) and system.exists(location):
+        raise OSError(f"{path} cannot be removed.")
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time."""
     system, location = _locate(spark, path)
