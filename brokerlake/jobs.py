@@ -8,7 +8,7 @@ from brokerlake.ingest import contacts, crawl, directory, progress, transactions
 from brokerlake.learning import districts, dormancy, fetch_time, forecast, segments
 from brokerlake.models import dimensions, fact, mart, staging
 from brokerlake.network import co_broking, identity
-from brokerlake.plans import compaction, comparison, incremental, refresh, rollback, warehouse
+from brokerlake.plans import compaction, comparison, erasure, incremental, refresh, rollback, warehouse
 from brokerlake.quality import freshness, landing, loads, values
 from brokerlake.quality import models as model_quality
 from brokerlake.reports import agencies, agents, market
@@ -56,6 +56,7 @@ JOBS = (
     rollback.roll_back_load,
     comparison.compare_builds,
     compaction.raw_compaction,
+    erasure.departed_agent_erasure,
     values.raw_value_rejects,
     values.raw_column_profile,
     model_quality.model_tests,

@@ -3,7 +3,8 @@
 Plain Parquet cannot replace a table that is being read, nor append to several tables together.
 So every write goes to a new folder, and a small numbered file in ``_commits`` lists the folders
 that make up each table, along with the cursors of the jobs that wrote them. A job that stops
-before its commit leaves only folders that no reader is pointed at. Nothing is ever deleted.
+before its commit leaves only folders that no reader is pointed at. Nothing that an earlier run
+wrote is ever deleted.
 
 A store takes one writer at a time. A writer that finds its commit number taken fails.
 """
@@ -102,6 +103,7 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._initial_state = self._state()
+        self.written: list[str] = []
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -184,6 +186,7 @@ class Transaction(Snapshot):
     def _write(self, parent: str, rows: DataFrame) -> str:
         folder = f"{parent}/write={self._new_write()}"
         rows.write.parquet(folder)
+        self.written.append(folder)
         return folder
 
 
@@ -193,6 +196,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root or scratch_folder(spark, "tables"))
+        self._written: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """A consistent view of everything committed so far."""
@@ -204,6 +208,18 @@ class TableStore:
         transaction = Transaction(self.spark, self.root)
         yield transaction
         transaction.commit()
+        self._written.update(transaction.written)
+
+    def remove_own_unused(self, tables: Iterable[str]) -> None:
+        """Remove the replaced versions of plain ``tables`` that were written through this very object.
+
+        Older snapshots can no longer read them. Adopted files and the folders of other runs stay.
+        """
+        parents = tuple(f"{self.root}/{table}/" for table in tables)
+        unused = set(self.snapshot().unused_folders())
+        for folder in sorted(self._written):
+            if folder in unused and folder.startswith(parents):
+                files.remove_own_folder(self.spark, folder)
 
     def read(self, table: str) -> DataFrame:
         """The table as last committed."""
