@@ -34,7 +34,7 @@ def read_benchmark(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Judgements of some documents: ``doc_id`` and ``quality``, which is 0 for junk."""
+    """Judgements of some documents: ``doc_id``, ``quality`` (0 for junk) and perhaps ``toxic`` (0 or 1)."""
     return spark.read.parquet(f"{source}/labels.parquet")
 
 

@@ -114,10 +114,14 @@ def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[
 
 
 def _prune(conditions: tuple[Condition, ...], examples: Examples, wanted: np.ndarray) -> Rule:
-    """The leading conditions that do best on unseen examples; of equals, the fewest."""
+    """The leading conditions that do best on unseen examples; of equals, the fewest.
+
+    A bound that a later condition tightens is left out.
+    """
 
     def smoothed_precision(rule: Rule) -> float:
         covered = rule.covers(examples)
         return (wanted[covered].sum() + 1) / (covered.sum() + 2)
 
-    return max((Rule(conditions[:size]) for size in range(1, len(conditions) + 1)), key=smoothed_precision)
+    best = max((Rule(conditions[:size]) for size in range(1, len(conditions) + 1)), key=smoothed_precision)
+    return Rule(tuple({(bound.statistic, bound.above): bound for bound in best.conditions}.values()))

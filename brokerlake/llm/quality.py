@@ -1,21 +1,25 @@
 """Judge documents by readable rules over their statistics, learned from labelled examples."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from brokerlake.llm.decision_list import Rule, first_match, learn_rules
 from brokerlake.llm.expressions import SPACED_WORD, let, matches, positions, total
+from brokerlake.llm.flagged_words import MAX_FLAGGED_WORDS, count_flagged_words, learn_flagged_words
 from brokerlake.llm.frames import result_rows, stored, with_fields, working_rows
 from brokerlake.operators.joins import broadcast_if_small
+from brokerlake.operators.lineage import temporary_steps
 
 MAX_EXAMPLES = 20_000
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+TOXIC_PRECISION = 0.95
 
 _PASSAGE_WORDS = 50
 _COUNTED_CHARACTERS = {
@@ -25,7 +29,7 @@ _COUNTED_CHARACTERS = {
     "n_digits": r"[0-9]",
 }
 
-# What the rules may test, besides the number of words: one count divided by another.
+# What the rules for junk may test, besides the number of words: one count divided by another.
 _RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
@@ -39,44 +43,65 @@ _RATIOS = {
 }
 
 
-def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Rule]:
-    """Rules that reject documents like those whose ``quality`` in ``labels`` is 0.
+@dataclass(frozen=True)
+class QualityRules:
+    """Rules that reject a document, in the order in which they are tried, and the words that they count."""
+
+    rules: Sequence[Rule] = ()
+    flagged_words: Sequence[str] = ()
+
+
+def fit_quality_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_flagged_words: int = MAX_FLAGGED_WORDS
+) -> QualityRules:
+    """Rules that reject documents like those whose ``quality`` in ``labels`` is 0, or whose ``toxic`` is 1.
 
     They are learned from at most ``max_examples`` labelled documents, chosen by a hash of the id, less
     those that the base rule rejects anyway. Null labels and ids are ignored. A document with several
-    labels is junk if most of them say so. Without examples of both kinds there are no rules.
-    """
-    rows = working_rows(docs).select("doc_id", "text", "key")
-    votes = labels.groupBy("doc_id").agg((F.avg(F.col("quality").cast("double")) < 0.5).alias("junk")).dropna()
-    present = stored(votes.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
-    chosen = broadcast_if_small(stored(_lowest_draws(present, max_examples)))
-    statistics = _rule_statistics()
-    examples = (
-        _with_counts(rows.join(chosen, "doc_id"))
-        .where(~_fails_base_rule())
-        .select(F.xxhash64("key").alias("draw"), "junk", F.array(*statistics.values()).alias("values"))
-        .orderBy("draw")
-        .limit(max_examples)
-        .collect()
-    )
-    values = np.array([example["values"] for example in examples]).reshape(-1, len(statistics))
-    return learn_rules(dict(zip(statistics, values.T)), np.array([example.junk for example in examples], bool))
+    labels is junk or toxic if most of them say so. A label without examples of both kinds gives no rules.
 
-
-def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    The rules for toxic texts come last, and there are none without that column. They test how many of at
+    most ``max_flagged_words`` words a text holds. Two thirds of the examples choose those words and the
+    other third the thresholds, which would be too bold on the texts that the words came from.
+    """
+    statistics = _junk_statistics() | _toxic_statistics()
+    chooses_words = F.pmod("key.text_hash", F.lit(3)) > 0
+    with temporary_steps():
+        sample = _labelled_sample(docs, labels, max_examples)
+        flagged_words = learn_flagged_words(sample.where(chooses_words), max_flagged_words)
+        examples = (
+            _with_counts(sample, flagged_words)
+            .where(~_fails_base_rule())
+            .select(
+                F.xxhash64("key").alias("draw"),
+                "junk",
+                F.when(~chooses_words, F.col("toxic")).alias("toxic"),
+                *(value.alias(name) for name, value in statistics.items()),
+            )
+            .orderBy("draw")
+            .limit(max_examples)
+            .collect()
+        )
+    junk_rules = learn_rules(*_training_set(examples, _junk_statistics(), "junk"))
+    toxic_rules = learn_rules(*_training_set(examples, _toxic_statistics(), "toxic"), TOXIC_PRECISION)
+    return QualityRules((*junk_rules, *toxic_rules), flagged_words if toxic_rules else ())
+
+
+def judge_quality(docs: DataFrame, model: QualityRules) -> DataFrame:
     """Add each document's counts and the verdict. Words are runs of anything but ASCII white space.
 
     - ``n_words``, ``word_chars`` (their characters) and ``n_symbols`` (any of ``#*$%&|<>``);
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in any occurrence of an 8-word window that the text holds twice or more;
     - ``base_failed``: under 20 words, as in a null or empty text, or over 30% of them repeated;
-    - ``rejected_by``: ``base``, the text of the first of the ``rules`` that applies, or null;
+    - ``rejected_by``: ``base``, the text of the first of the model's rules that applies, or null;
     - ``kept``: whether nothing rejects it.
     """
-    rejected_by = F.when(_fails_base_rule(), "base").otherwise(first_match(rules, _rule_statistics()))
+    statistics = _junk_statistics() | _toxic_statistics()
+    rejected_by = F.when(_fails_base_rule(), "base").otherwise(first_match(model.rules, statistics))
     return result_rows(
         docs,
-        _with_counts(working_rows(docs)),
+        _with_counts(working_rows(docs), model.flagged_words),
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed=_fails_base_rule(),
         rejected_by=rejected_by,
@@ -84,9 +109,29 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityRules) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`judge_quality` keeps."""
-    return result_rows(docs, judge_quality(working_rows(docs), rules).where("kept"))
+    return result_rows(docs, judge_quality(working_rows(docs), model).where("kept"))
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
+    """The stored ``key``, ``text``, ``junk`` and ``toxic`` of some labelled documents. One label may be null."""
+    rows = working_rows(docs).select("doc_id", "text", "key")
+    toxic = F.col("toxic") if "toxic" in map(str.lower, labels.columns) else F.lit(None)
+    votes = labels.groupBy("doc_id").agg(
+        (F.avg(F.col("quality").cast("double")) < 0.5).alias("junk"), (F.avg(toxic.cast("double")) > 0.5).alias("toxic")
+    )
+    labelled = votes.dropna(how="all", subset=["junk", "toxic"])
+    present = stored(labelled.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+    return stored(rows.join(broadcast_if_small(stored(_lowest_draws(present, max_ids))), "doc_id"))
+
+
+def _training_set(
+    examples: Iterable[Row], statistics: Iterable[str], label: str
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    labelled = [example.asDict() for example in examples if example[label] is not None]
+    values = {name: np.array([example[name] for example in labelled], float) for name in statistics}
+    return values, np.array([example[label] for example in labelled], bool)
 
 
 def _lowest_draws(labelled: DataFrame, count: int) -> DataFrame:
@@ -100,12 +145,17 @@ def _fails_base_rule() -> Column:
     return (n_words < MIN_WORDS) | (F.col("n_repeat_words") * 100 > n_words * MAX_REPEAT_PERCENT)
 
 
-def _rule_statistics() -> dict[str, Column]:
+def _junk_statistics() -> dict[str, Column]:
     ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
     return ratios | {"n_words": F.col("n_words").cast("double")}
 
 
-def _with_counts(rows: DataFrame) -> DataFrame:
+def _toxic_statistics() -> dict[str, Column]:
+    flagged = F.col("n_flagged_words").cast("double")
+    return {"flagged_words": flagged, "flagged_word_share": flagged / F.greatest("n_words", F.lit(1))}
+
+
+def _with_counts(rows: DataFrame, flagged_words: Sequence[str]) -> DataFrame:
     text = F.col("text")
 
     def counts(words: Column, lines: Column) -> Column:
@@ -116,6 +166,7 @@ def _with_counts(rows: DataFrame) -> DataFrame:
             "n_worded_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
+            "n_flagged_words": count_flagged_words(text, flagged_words),
         } | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED_CHARACTERS.items()}
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 

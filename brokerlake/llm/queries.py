@@ -116,11 +116,14 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's statistics, and whether the base rule and rules learned from ``labels`` keep it."""
+    """Each document's statistics, and whether the base rule and rules learned from ``labels`` keep it.
+
+    ``rejected_by`` names the rule that took it for junk or for toxic.
+    """
     docs = read_documents(spark, source)
-    return judge_quality(docs, fit_quality_rules(docs, read_labels(spark, source))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
-    )
+    judged = judge_quality(docs, fit_quality_rules(docs, read_labels(spark, source)))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
