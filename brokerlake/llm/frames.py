@@ -1,10 +1,12 @@
 """Carry a caller's rows through an operator, and join findings back to them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.operators.joins import broadcast_if_small
-from brokerlake.operators.lineage import materialize
+from brokerlake.operators.lineage import advance, materialize
 from brokerlake.session import session_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -59,6 +61,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_step(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store ``step(rows)``, and remove the step's intermediate tables, as well as ``rows`` if they are one."""
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return advance(rows, step)
+
+
 def attach(rows: DataFrame, findings: DataFrame, on: str | list[str] = "key", how: str = "left") -> DataFrame:
     """Join narrow ``findings`` to ``rows``.
 

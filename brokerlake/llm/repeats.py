@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from brokerlake.llm.anchors import SEGMENTS, Segmenter
 from brokerlake.llm.batches import balanced_ranges, batch_udf, flat_view, owners, run_starts, whole_groups
 from brokerlake.llm.expressions import between_runs, let, merge_spans, total, wide_hash
-from brokerlake.llm.frames import attach, result_rows, stored, with_computed, working_rows
+from brokerlake.llm.frames import attach, result_rows, stored, stored_step, with_computed, working_rows
 from brokerlake.llm.suffix_array import build_suffix_array, maximal_repeats
 from brokerlake.operators.joins import broadcast_if_small, join_dimension
 
@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = A
     search = _Search(
         min_length, anchor_bytes, _covered_ranges, _RANGES, lambda found: _runs(found).select("key", F.inline("runs"))
     )
-    found = attach(rows, _runs(_find(_whole_texts(rows), search)))
+    runs = stored_step(_whole_texts(rows), lambda texts: _runs(_find(texts, search)))
+    found = rows.join(broadcast_if_small(runs), "key", "left")
     kept = let(F.col("text").cast("binary"), _outside_spans)
     return result_rows(
         docs,
@@ -81,7 +82,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 400, anchor_bytes: int = AN
     listed once.
     """
     search = _Search(min_length, anchor_bytes, _occurrences, f"{_RANGES}, piece binary", lambda found: found)
-    found = stored(_find(_whole_texts(working_rows(docs)), search).distinct())
+    found = stored_step(_whole_texts(working_rows(docs)), lambda texts: _find(texts, search).distinct())
     origins = found.groupBy("piece").agg(F.min(F.struct("key", "start", "end")).alias("origin"))
     relative_place = F.xxhash64("key", F.col("start") - F.col("origin.start"))
     pieces = (
