@@ -5,11 +5,13 @@ return the columns of ``documents``. The operators' rules for null texts, repeat
 columns hold in each stage, and an empty table passes through as an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerlake.llm.corpus import limit_arrow_batches, read_benchmark, read_documents, read_labels
 from brokerlake.llm.decontamination import drop_contaminated
-from brokerlake.llm.frames import stored
+from brokerlake.llm.frames import stored_step
 from brokerlake.llm.lines import without_common_lines
 from brokerlake.llm.quality import drop_low_quality, fit_quality_rules
 from brokerlake.llm.queries import encoded_with_digests
@@ -17,7 +19,7 @@ from brokerlake.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rule or the rules learned from ``labels`` reject."""
+    """Drop the documents that the base rule or the rules learned from ``labels`` reject as junk or toxic."""
     return drop_low_quality(docs, fit_quality_rules(docs, read_labels(spark, sf_dir)))
 
 
@@ -54,8 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each result is written to the shared folder as Parquet and read back."""
+    """Apply the stages in order. Each result is written to the shared folder as Parquet and read back.
+
+    A stage's result and working tables are removed once they are spent, so two copies of the corpus exist at most.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_step(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
