@@ -1,6 +1,6 @@
 """Judge documents by readable rules over their statistics, learned from labelled examples."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +22,7 @@ REPEAT_WINDOW = 8
 TOXIC_PRECISION = 0.95
 
 _PASSAGE_WORDS = 50
+_REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _COUNTED_CHARACTERS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
@@ -29,8 +30,8 @@ _COUNTED_CHARACTERS = {
     "n_digits": r"[0-9]",
 }
 
-# What the rules for junk may test, besides the number of words: one count divided by another.
-_RATIOS = {
+# What the rules may test: a count, or one count divided by another.
+_JUNK_STATISTICS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
@@ -40,7 +41,13 @@ _RATIOS = {
     "distinct_word_share": ("n_distinct_words", "n_words"),
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_worded_lines"),
+    "n_words": ("n_words",),
 }
+_TOXIC_STATISTICS = {
+    "flagged_words": ("n_flagged_words",),
+    "flagged_word_share": ("n_flagged_words", "n_words"),
+}
+_STATISTICS = _JUNK_STATISTICS | _TOXIC_STATISTICS
 
 
 @dataclass(frozen=True)
@@ -64,26 +71,25 @@ def fit_quality_rules(
     most ``max_flagged_words`` words a text holds. Two thirds of the examples choose those words and the
     other third the thresholds, which would be too bold on the texts that the words came from.
     """
-    statistics = _junk_statistics() | _toxic_statistics()
     chooses_words = F.pmod("key.text_hash", F.lit(3)) > 0
     with temporary_steps():
         sample = _labelled_sample(docs, labels, max_examples)
         flagged_words = learn_flagged_words(sample.where(chooses_words), max_flagged_words)
         examples = (
-            _with_counts(sample, flagged_words)
+            _with_counts(sample, _counts_behind(_STATISTICS), flagged_words)
             .where(~_fails_base_rule())
             .select(
                 F.xxhash64("key").alias("draw"),
                 "junk",
                 F.when(~chooses_words, F.col("toxic")).alias("toxic"),
-                *(value.alias(name) for name, value in statistics.items()),
+                *(value.alias(name) for name, value in _statistics().items()),
             )
             .orderBy("draw")
             .limit(max_examples)
             .collect()
         )
-    junk_rules = learn_rules(*_training_set(examples, _junk_statistics(), "junk"))
-    toxic_rules = learn_rules(*_training_set(examples, _toxic_statistics(), "toxic"), TOXIC_PRECISION)
+    junk_rules = learn_rules(*_training_set(examples, _JUNK_STATISTICS, "junk"))
+    toxic_rules = learn_rules(*_training_set(examples, _TOXIC_STATISTICS, "toxic"), TOXIC_PRECISION)
     return QualityRules((*junk_rules, *toxic_rules), flagged_words if toxic_rules else ())
 
 
@@ -97,21 +103,22 @@ def judge_quality(docs: DataFrame, model: QualityRules) -> DataFrame:
     - ``rejected_by``: ``base``, the text of the first of the model's rules that applies, or null;
     - ``kept``: whether nothing rejects it.
     """
-    statistics = _junk_statistics() | _toxic_statistics()
-    rejected_by = F.when(_fails_base_rule(), "base").otherwise(first_match(model.rules, statistics))
-    return result_rows(
-        docs,
-        _with_counts(working_rows(docs), model.flagged_words),
-        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        base_failed=_fails_base_rule(),
-        rejected_by=rejected_by,
-        kept=rejected_by.isNull(),
-    )
+    rows = _with_verdict(docs, model, *_REPORTED_COUNTS)
+    verdict = {"base_failed": _fails_base_rule(), "rejected_by": F.col("rejected_by"), "kept": F.isnull("rejected_by")}
+    return result_rows(docs, rows, *_REPORTED_COUNTS, **verdict)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityRules) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`judge_quality` keeps."""
-    return result_rows(docs, judge_quality(working_rows(docs), model).where("kept"))
+    return result_rows(docs, _with_verdict(docs, model).where(F.isnull("rejected_by")))
+
+
+def _with_verdict(docs: DataFrame, model: QualityRules, *counts: str) -> DataFrame:
+    """Working rows with ``rejected_by``. Besides the given ``counts``, only those that a rule tests are computed."""
+    tested = _counts_behind(condition.statistic for rule in model.rules for condition in rule.conditions)
+    rows = _with_counts(working_rows(docs), {"n_words", "n_repeat_words", *tested, *counts}, model.flagged_words)
+    rejected_by = F.when(_fails_base_rule(), "base").otherwise(first_match(model.rules, _statistics()))
+    return rows.withColumn("rejected_by", rejected_by)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
@@ -145,17 +152,18 @@ def _fails_base_rule() -> Column:
     return (n_words < MIN_WORDS) | (F.col("n_repeat_words") * 100 > n_words * MAX_REPEAT_PERCENT)
 
 
-def _junk_statistics() -> dict[str, Column]:
-    ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
-    return ratios | {"n_words": F.col("n_words").cast("double")}
+def _statistics() -> dict[str, Column]:
+    def value(part: str, whole: str | None = None) -> Column:
+        return F.col(part) / (F.greatest(whole, F.lit(1)) if whole else 1)
+
+    return {name: value(*counts) for name, counts in _STATISTICS.items()}
 
 
-def _toxic_statistics() -> dict[str, Column]:
-    flagged = F.col("n_flagged_words").cast("double")
-    return {"flagged_words": flagged, "flagged_word_share": flagged / F.greatest("n_words", F.lit(1))}
+def _counts_behind(statistics: Iterable[str]) -> set[str]:
+    return {count for name in statistics for count in _STATISTICS[name]}
 
 
-def _with_counts(rows: DataFrame, flagged_words: Sequence[str]) -> DataFrame:
+def _with_counts(rows: DataFrame, wanted: Collection[str], flagged_words: Sequence[str]) -> DataFrame:
     text = F.col("text")
 
     def counts(words: Column, lines: Column) -> Column:
@@ -168,7 +176,7 @@ def _with_counts(rows: DataFrame, flagged_words: Sequence[str]) -> DataFrame:
             "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
             "n_flagged_words": count_flagged_words(text, flagged_words),
         } | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED_CHARACTERS.items()}
-        return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
+        return F.struct(*(count.cast("long").alias(name) for name, count in found.items() if name in wanted))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
     return with_fields(
