@@ -5,7 +5,7 @@ each of its agent's rows and each location of its district. ``mart_deduplicated`
 columns with exactly one row per transaction, and is the one to count on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,7 +21,14 @@ from brokerlake.models.dimensions import (
 )
 from brokerlake.models.fact import AGENT, read_fact, store_fact
 from brokerlake.models.staging import PHOTO_URL_PREFIX, stg_agents, stg_mobile_numbers
-from brokerlake.operators.joins import broadcast_if_small, fits_broadcast, left_join_many
+from brokerlake.operators.bloom import screen
+from brokerlake.operators.joins import (
+    broadcast_if_small,
+    fits_broadcast,
+    join_clustered,
+    join_null_safe,
+    left_join_many,
+)
 from brokerlake.operators.lineage import materialize
 from brokerlake.operators.unions import union_by_name
 from brokerlake.sources.store import TableStore
@@ -43,6 +50,9 @@ MART_COLUMNS = (
     *AGENT_COLUMNS,
 )
 
+PROFILE_DETAILS = tuple(name for name in AGENT_COLUMNS if name != AGENT)
+REGION_DETAILS = ("property_region", "property_central_region_category")
+
 # The keys under which the full mart looks up a transaction that has no district or no town.
 NO_DISTRICT = 0
 NO_TOWN = " "
@@ -112,6 +122,29 @@ def build_mart(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     return _join_regions(with_agents, districts, district, towns, town).select(*MART_COLUMNS)
 
 
+def join_profiles(fact: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each row's agent's details from stored ``profiles``, without a shuffle if those are few."""
+    return fact.join(broadcast_if_small(profiles), AGENT, "left")
+
+
+def cluster_with_profiles(fact: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each row's agent's details, and bring the agent's rows together so that few files repeat them."""
+    alike = ("hdb_or_private", "rental_or_resale", "property_town", "property_general_location")
+    return join_clustered(fact, profiles, AGENT, alike)
+
+
+def renew_profiles(mart: DataFrame, profiles: DataFrame, agents: DataFrame) -> DataFrame:
+    """Give the rows of some distinct ``agents`` their details anew. Nearly all other rows stay unshuffled."""
+    current = materialize(agents.join(profiles, AGENT, "left"))
+    if fits_broadcast(current):
+        packed, new = current.select(AGENT, F.struct(*PROFILE_DETAILS).alias("_new")), F.col("_new")
+        chosen = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in PROFILE_DETAILS}
+        return join_null_safe(mart, F.broadcast(packed), [AGENT], "left").withColumns(chosen).drop("_new")
+    screened = screen(mart, current, AGENT, current.count())
+    renewed = cluster_with_profiles(screened.where("maybe").drop("maybe", *PROFILE_DETAILS), profiles)
+    return screened.where("NOT maybe").drop("maybe").unionByName(renewed)
+
+
 @dataclass(frozen=True)
 class Enrichment:
     """What the deduplicated mart adds to a fact row. Each table has one row per key."""
@@ -124,7 +157,7 @@ class Enrichment:
     def read(cls, spark: SparkSession, source: str) -> "Enrichment":
         """Prepare the tables once from a source's agents, contacts and lookups."""
         profiles = agent_profiles(stg_agents(spark, source), stg_mobile_numbers(spark, source))
-        return cls(broadcast_if_small(materialize(profiles)), *read_lookups(spark, source))
+        return cls(materialize(profiles), *read_lookups(spark, source))
 
     @cached_property
     def fingerprint(self) -> str:
@@ -133,9 +166,11 @@ class Enrichment:
         hashes = union_by_name(table.select(F.xxhash64(F.to_json(F.struct("*"))).alias("row")) for table in tables)
         return str(hashes.agg(F.sum(F.col("row").cast("decimal(20,0)"))).first()[0])
 
-    def apply(self, fact: DataFrame) -> DataFrame:
+    def apply(
+        self, fact: DataFrame, add_profiles: Callable[[DataFrame, DataFrame], DataFrame] = join_profiles
+    ) -> DataFrame:
         """Widen fact rows one for one to the mart's columns. Any further columns follow those."""
-        wide = with_regions(fact.join(self.profiles, AGENT, "left"), self.districts, self.towns)
+        wide = with_regions(add_profiles(fact, self.profiles), self.districts, self.towns)
         return wide.select(*MART_COLUMNS, *fact.drop(*MART_COLUMNS).columns)
 
 

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from brokerlake.feeds import DETAIL_FIELDS, STAMP
 from brokerlake.functions.times import load_month, month_label
 from brokerlake.models.fact import AGENT, FACT_COLUMNS, FACT_KEY
-from brokerlake.models.mart import MART_COLUMNS, Enrichment
-from brokerlake.models.staging import type_deliveries
+from brokerlake.models.mart import (
+    MART_COLUMNS,
+    PROFILE_DETAILS,
+    REGION_DETAILS,
+    Enrichment,
+    cluster_with_profiles,
+    renew_profiles,
+)
+from brokerlake.models.staging import TRANSACTION_COLUMNS, type_deliveries
 from brokerlake.operators.dedup import latest_of
-from brokerlake.operators.joins import join_null_safe
+from brokerlake.operators.joins import join_clustered, join_null_safe
+from brokerlake.operators.lineage import materialize, temporary_steps
+from brokerlake.operators.sizing import bounded_tasks
 from brokerlake.sources.store import MissingTableError, Snapshot, TableStore, Transaction
 from brokerlake.sources.tables import read_deliveries
 from brokerlake.sources.upsert import STALE_SHARE, KeyedTable
@@ -44,7 +53,7 @@ _ENRICHED_WITH = "monthly mart enriched with"
 
 
 def _earliest_row() -> Column:
-    return F.min(F.struct(*_STORED_ORDER, "transaction_date", "property_district_number"))
+    return F.min(F.struct(*_STORED_ORDER))
 
 
 def _newest_record() -> Column:
@@ -56,16 +65,24 @@ MERGED_FACT = KeyedTable("merged_fact", FACT_KEY, partial(load_month, "last_upda
 CURRENT_RECORDS = KeyedTable(
     "current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record
 )
-MONTHLY_MART = KeyedTable("monthly_mart", FACT_KEY, partial(month_label, "transaction_date"), _earliest_row)
+MONTHLY_MART = KeyedTable(
+    "monthly_mart", FACT_KEY, partial(month_label, "transaction_date"), _earliest_row, cluster_by=(AGENT,)
+)
 
 
 def _fact_rows(deliveries: DataFrame) -> DataFrame:
-    return type_deliveries(deliveries, *_RAW_TEXT).select(*_STORED_FACT)
+    """Only the columns that decide a merge. The others follow from them in :func:`_typed`."""
+    return type_deliveries(deliveries, *_RAW_TEXT).select(*FACT_KEY, *_STORED_ORDER)
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    typed = {name: F.expr(TRANSACTION_COLUMNS[name]) for name in ("transaction_date", "property_district_number")}
+    return rows.withColumns(typed).select(*_STORED_FACT, *rows.drop(*_STORED_FACT).columns)
 
 
 def merge_into_fact(transaction: Transaction, deliveries: DataFrame) -> set[str]:
     """Insert new transactions, and replace stored ones for which an earlier delivery turns up."""
-    return MERGED_FACT.upsert(transaction, _fact_rows(deliveries))
+    return MERGED_FACT.upsert(transaction, _fact_rows(deliveries), _typed)
 
 
 def read_merged_fact(snapshot: Snapshot) -> DataFrame:
@@ -81,7 +98,8 @@ def merge_into_mart(
     Only entering rows are enriched. Stored rows keep their details until :func:`reenrich_mart`.
     """
     is_empty = not MONTHLY_MART.row_counts(transaction)
-    changed = MONTHLY_MART.upsert(transaction, _fact_rows(deliveries), enrichment.apply, stale_share)
+    widen = partial(enrichment.apply, add_profiles=lambda *tables: _typed(cluster_with_profiles(*tables)))
+    changed = MONTHLY_MART.upsert(transaction, _fact_rows(deliveries), widen, stale_share)
     if changed and transaction.progress.get(_ENRICHED_WITH) != enrichment.fingerprint:
         transaction.progress[_ENRICHED_WITH] = enrichment.fingerprint if is_empty else None
     return changed
@@ -97,18 +115,34 @@ def reenrich_mart(transaction: Transaction, enrichment: Enrichment) -> dict[str,
 
     The mart is not even read if it was last brought up to date with the same agents and lookups.
     """
-    if not MONTHLY_MART.row_counts(transaction) or transaction.progress[_ENRICHED_WITH] == enrichment.fingerprint:
+    held = sum(MONTHLY_MART.row_counts(transaction).values())
+    if not held or transaction.progress[_ENRICHED_WITH] == enrichment.fingerprint:
         return {}
-    stored = MONTHLY_MART.read(transaction)
-    compared = enrichment.apply(stored.select(*FACT_COLUMNS, F.struct(*MART_COLUMNS).alias("stored")))
-    stale = compared.where(F.struct(*MART_COLUMNS) != F.col("stored"))
-    months = dict(stale.groupBy(MONTHLY_MART.partition()).count().collect())
-    details = set(MART_COLUMNS) - set(FACT_COLUMNS)
-    MONTHLY_MART.rewrite(transaction, months, lambda rows: enrichment.apply(rows.drop(*details)))
+    with bounded_tasks(transaction.spark, held), temporary_steps():
+        stale = materialize(_count_stale(MONTHLY_MART.read(transaction), enrichment))
+        months = dict(stale.groupBy("month").sum("count").collect())
+        renew = partial(renew_profiles, agents=stale.where("agent_differs").select(AGENT).distinct())
+        MONTHLY_MART.rewrite(transaction, months, lambda rows: enrichment.apply(rows.drop(*REGION_DETAILS), renew))
     transaction.progress[_ENRICHED_WITH] = enrichment.fingerprint
     return months
 
 
+def _count_stale(mart: DataFrame, enrichment: Enrichment) -> DataFrame:
+    """Count the outdated rows by month and agent. A 64-bit hash stands for the agent's details in the shuffle."""
+    regions = F.struct(*REGION_DETAILS)
+    details = F.xxhash64(*PROFILE_DETAILS, *map(F.isnull, PROFILE_DETAILS))
+    placed = enrichment.apply(mart.withColumn("stored", regions).drop(*REGION_DETAILS), lambda rows, _: rows)
+    counts = placed.groupBy(
+        AGENT,
+        MONTHLY_MART.partition().alias("month"),
+        details.alias("stored_details"),
+        (regions != F.col("stored")).alias("region_differs"),
+    ).count()
+    compared = join_clustered(counts, enrichment.profiles, AGENT)
+    flagged = compared.withColumn("agent_differs", details != F.col("stored_details"))
+    return flagged.where("agent_differs OR region_differs").select("month", AGENT, "agent_differs", "count")
+
+
 def refresh_mart_months(transaction: Transaction, deliveries: DataFrame, enrichment: Enrichment) -> DataFrame:
     """Bring the monthly mart in line with a new load and the current agents and lookups.
 

@@ -1,8 +1,8 @@
 """Merge a batch into a partitioned table at a cost that follows the batch.
 
 New and changed rows are added as new files, and a small table notes which stored rows they replace.
-Only the stored rows that a batch may change are shuffled. A partition is rewritten once enough of it
-has been replaced for that to be worth the copy.
+Unless the batch dwarfs the table, only the stored rows that it may change are shuffled. A partition is
+rewritten once enough of it has been replaced for that to be worth the copy.
 """
 
 from collections import Counter
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from brokerlake.operators.bloom import possible_matches, screen
 from brokerlake.operators.joins import fits_broadcast, join_null_safe
 from brokerlake.operators.lineage import materialize
+from brokerlake.operators.sizing import bounded_tasks, rows_per_task
 from brokerlake.sources.store import Snapshot, Transaction
 
 STALE_SHARE = 0.25
 
+# From this size of a batch, relative to the table, a filter of its keys costs more than it saves.
+_SCREENED_SHARE = 2
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -28,17 +32,19 @@ class KeyedTable:
 
     ``partition`` labels a row with text from a small set, such as months. ``combine`` aggregates
     a key's stored and arriving rows, told apart by ``is_stored``, to a struct of the columns
-    other than the keys.
+    other than the keys. Files hold the key's hash and are sorted by it, unless ``cluster_by`` names
+    columns in whose order the rows compress better.
     """
 
     name: str
     keys: Sequence[str]
     partition: Callable[[], Column]
     combine: Callable[[], Column]
+    cluster_by: Sequence[str] = ()
 
     @property
     def versions(self) -> str:
-        """The stored table of all rows that entered, each with its key's hash and its merge's ``version``."""
+        """The stored table of all rows that entered, each with its merge's ``version``."""
         return f"{self.name}_versions"
 
     @property
@@ -48,7 +54,7 @@ class KeyedTable:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current row of each key."""
-        return self._current(snapshot, snapshot.read(self.versions)).drop("key_hash", "version")
+        return self._current(snapshot, self._versions(snapshot)).drop("key_hash", "version")
 
     def row_counts(self, snapshot: Snapshot) -> dict[str, int]:
         """The current rows of each partition, from the commit alone."""
@@ -67,9 +73,11 @@ class KeyedTable:
         partition is rewritten when its replaced rows exceed ``stale_share`` of its current ones.
         """
         version = transaction.progress.get(f"version: {self.name}", 0) + 1
-        changes = widen(self._changes(transaction, batch)).withColumn("version", F.lit(version).cast("long"))
-        placed = changes.withColumn("part", self.partition()).hint("rebalance", "part")
-        entered = transaction.add_to_partitions(self.versions, placed, hidden=["replaces"], sort_by=["key_hash"])
+        arriving, held = batch.count(), sum(self.row_counts(transaction).values())
+        with bounded_tasks(batch.sparkSession, arriving + min(arriving, held)):
+            merged = self._changes(transaction, batch, is_screened=arriving < _SCREENED_SHARE * held)
+            changes = widen(merged).withColumns({"key_hash": self._key_hash(), "version": F.lit(version).cast("long")})
+            entered = self._add(transaction, changes, ["replaces"], arriving <= rows_per_task(batch.sparkSession))
         if not entered:
             return set()
 
@@ -80,14 +88,14 @@ class KeyedTable:
             current[part] = current.get(part, 0) + rows
             lost[old_part] += rows
         del lost[None]
-        replaced = written.dropna(subset="replaces").select(*self.keys, "key_hash", "replaces.*")
+        replaced = written.dropna(subset="replaces").select(*self.keys, self._key_hash(), "replaces.*")
         self._strike_out(transaction, replaced, lost, stale_share)
-        transaction.repack(self.versions, sort_by=["key_hash"])
+        transaction.repack(self.versions, sort_by=self.cluster_by or ["key_hash"])
         return entered.keys() | lost.keys()
 
     def delete(self, transaction: Transaction, unwanted: Column, stale_share: float = STALE_SHARE) -> DataFrame:
         """Delete the current rows that meet a condition, and return them."""
-        rows = materialize(self._current(transaction, transaction.read(self.versions).where(unwanted)))
+        rows = materialize(self._current(transaction, self._versions(transaction).where(unwanted)))
         replaced = rows.select(*self.keys, "key_hash", "version", self.partition().alias("part"))
         self._strike_out(transaction, replaced, dict(replaced.groupBy("part").count().collect()), stale_share)
         return rows.drop("key_hash", "version")
@@ -96,14 +104,32 @@ class KeyedTable:
         self, transaction: Transaction, parts: Collection[str], change: Transform = lambda rows: rows
     ) -> None:
         """Copy the current rows of some partitions, with a ``change`` that leaves their keys and places alone."""
-        if parts:
-            rows = self._current(transaction, transaction.read(self.versions, parts=parts), parts)
+        if not parts:
+            return
+        counts = self.row_counts(transaction)
+        with bounded_tasks(transaction.spark, sum(counts.get(part, 0) for part in parts)):
+            rows = self._current(transaction, self._versions(transaction, parts), parts).drop("key_hash")
             for table in (self.versions, self.replaced):
                 transaction.retire(table, parts)
             for part in parts:
                 self._counts(transaction, "stale rows").pop(part, None)
-            placed = change(rows).withColumn("part", self.partition())
-            transaction.add_to_partitions(self.versions, placed, sort_by=["key_hash"])
+            self._add(transaction, change(rows).withColumn("key_hash", self._key_hash()))
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.keys).alias("key_hash")
+
+    def _versions(self, snapshot: Snapshot, parts: Collection[str] | None = None) -> DataFrame:
+        stored = snapshot.read(self.versions, parts=parts)
+        return stored.withColumn("key_hash", self._key_hash()) if self.cluster_by else stored
+
+    def _add(
+        self, transaction: Transaction, rows: DataFrame, hidden: Sequence[str] = (), are_few: bool = False
+    ) -> dict[str, str]:
+        """Write rows from the tasks that hold them. Only a few are shuffled again, lest they make tiny files."""
+        placed = (rows.drop("key_hash") if self.cluster_by else rows).withColumn("part", self.partition())
+        if are_few:
+            placed = placed.hint("rebalance", "part")
+        return transaction.add_to_partitions(self.versions, placed, hidden, self.cluster_by or ["key_hash"])
 
     def _strike_out(
         self, transaction: Transaction, replaced: DataFrame, lost: Mapping[str, int], stale_share: float
@@ -132,15 +158,15 @@ class KeyedTable:
         cleared = join_null_safe(screened.where("maybe"), replaced, identity, "left_anti")
         return screened.where("NOT maybe").unionByName(cleared).drop("maybe")
 
-    def _changes(self, transaction: Transaction, batch: DataFrame) -> DataFrame:
+    def _changes(self, transaction: Transaction, batch: DataFrame, is_screened: bool) -> DataFrame:
         """The rows to store, each with the version and partition of the row that it ``replaces``, if any."""
-        key_hash = F.xxhash64(*self.keys).alias("key_hash")
         rows = batch.withColumn("replaces", F.lit(None).cast("struct<version: long, part: string>"))
         if transaction.folders(self.versions):
-            versions = transaction.read(self.versions).select(*batch.columns, "key_hash", "version")
-            stored = self._current(transaction, possible_matches(versions, batch.select(key_hash), "key_hash"))
-            place = F.struct("version", self.partition().alias("part"))
-            rows = rows.unionByName(stored.select(*batch.columns, place.alias("replaces")))
+            place = F.struct("version", self.partition().alias("part")).alias("replaces")
+            versions = self._versions(transaction).select(*batch.columns, "key_hash", "version", place)
+            if is_screened:
+                versions = possible_matches(versions, batch.select(self._key_hash()), "key_hash")
+            rows = rows.unionByName(self._current(transaction, versions).select(*rows.columns))
 
         values = [name for name in batch.columns if name not in self.keys]
         merged = rows.withColumn("is_stored", F.isnotnull("replaces")).groupBy(*self.keys).agg(
@@ -149,4 +175,4 @@ class KeyedTable:
             F.max("replaces").alias("replaces"),
         )
         flat = merged.select(*self.keys, "new.*", "old", "replaces")
-        return flat.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(*batch.columns, key_hash, "replaces")
+        return flat.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(*batch.columns, "replaces")
