@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from brokerlake.operators.communities import find_communities
 from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
 from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
 from brokerlake.plans import incremental
@@ -74,3 +75,9 @@ def test_details_are_refreshed_without_shuffling_wide_rows(spark, source, store,
     assert not any(
         "stored" in columns or {"transaction_id", "agent_name"} <= columns for _, columns in shuffles(written)
     )
+
+
+def test_the_passes_that_find_communities_broadcast_nothing(spark, written):
+    edges = spark.sql("SELECT * FROM VALUES ('a', 'b', 9L), ('b', 'c', 1L), ('c', 'd', 9L) AS edges(a, b, weight)")
+    assert rows(find_communities(edges), "node", "community") == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")]
+    assert not any("Broadcast" in plan.toString() for _, plan in written)
