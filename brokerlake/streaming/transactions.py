@@ -14,6 +14,7 @@ from brokerlake.models.staging import type_deliveries
 from brokerlake.operators.bloom import possible_matches
 from brokerlake.operators.dedup import drop_repeats
 from brokerlake.operators.lineage import cached
+from brokerlake.operators.sizing import bounded_tasks
 from brokerlake.plans.incremental import merge_into_mart, read_monthly_mart
 from brokerlake.sources.store import TableStore, Transaction
 from brokerlake.sources.tables import read_deliveries, read_lookups
@@ -139,7 +140,10 @@ def stream_mart(spark: SparkSession, source: str, target: str | None = None) ->
     """
     store = TableStore(spark, target)
     job = partial(start_mart, enrichment=Enrichment.read(spark, source))
-    replay(source, store, FEEDS, job, waves_by_load_time(read_deliveries(spark, source)))
+    deliveries = read_deliveries(spark, source)
+    # A stream splits its files among tasks before a batch reaches the merge, by the settings at its start.
+    with bounded_tasks(spark, deliveries.count()):
+        replay(source, store, FEEDS, job, waves_by_load_time(deliveries))
     return read_monthly_mart(store.snapshot())
 
 

@@ -10,6 +10,7 @@ from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
 from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
 from brokerlake.plans import incremental
 from brokerlake.session import session_settings, shuffle_partitions
+from brokerlake.streaming.transactions import stream_mart
 from tests.support import agent, assert_matches_definition, delivery, rows
 
 DEALS = [delivery(f"t{n}", f"R{n % 3}", transactiondate=f"2023-0{n % 2 + 1}-01", district="29") for n in range(24)]
@@ -81,3 +82,12 @@ def test_the_passes_that_find_communities_broadcast_nothing(spark, written):
     edges = spark.sql("SELECT * FROM VALUES ('a', 'b', 9L), ('b', 'c', 1L), ('c', 'd', 9L) AS edges(a, b, weight)")
     assert rows(find_communities(edges), "node", "community") == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")]
     assert not any("Broadcast" in plan.toString() for _, plan in written)
+
+
+def test_the_streamed_mart_starts_with_tasks_sized_for_its_input(spark, source, store, two_rows_per_task, monkeypatch):
+    def start_mart(*_, **__):
+        raise InterruptedError(f"{shuffle_partitions(spark)}, {spark.conf.get('spark.sql.files.maxPartitionBytes')}")
+
+    monkeypatch.setattr("brokerlake.streaming.transactions.start_mart", start_mart)
+    with pytest.raises(InterruptedError, match=f"^12, {2**21}$"):
+        stream_mart(spark, source(private_sale=DEALS), store.root)
