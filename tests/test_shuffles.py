@@ -91,3 +91,14 @@ def test_the_streamed_mart_starts_with_tasks_sized_for_its_input(spark, source,
     monkeypatch.setattr("brokerlake.streaming.transactions.start_mart", start_mart)
     with pytest.raises(InterruptedError, match=f"^12, {2**21}$"):
         stream_mart(spark, source(private_sale=DEALS), store.root)
+
+
+def test_a_large_load_is_widened_after_its_last_shuffle(spark, source, store, written, two_rows_per_task):
+    folder = source(private_sale=DEALS, agents=[agent("R1", name="Listed")])
+    incremental.update_monthly_mart(spark, folder, store.root)
+    assert_matches_definition(incremental.read_monthly_mart(store.snapshot()), folder, "mart_deduplicated")
+    moved = shuffles(written, incremental.MONTHLY_MART.versions)
+    assert [(tasks, "agent_name" in columns) for tasks, columns in moved if "transaction_id" in columns] == [
+        (12, False),
+        (12, False),
+    ]
