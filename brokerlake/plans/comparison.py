@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.operators.bloom import screen
 from brokerlake.operators.lineage import materialize
+from brokerlake.operators.sizing import bounded_tasks
 from brokerlake.operators.unions import union_by_name
 from brokerlake.plans.warehouse import STORED_LAYERS
 from brokerlake.session import run_together
@@ -29,7 +30,7 @@ def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
         counts = F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count")
         return rows.groupBy(*columns).agg(*counts).where("old_count != new_count")
 
-    suspects = materialize(unbalanced(both, "row_hash"))
+    suspects = materialize(unbalanced(both, "row_hash").select("row_hash"))
     return unbalanced(screen(both, suspects, "row_hash", suspects.count()).where("maybe"), *old.columns)
 
 
@@ -43,10 +44,11 @@ def compare_builds(spark: SparkSession, source: str, new_build: str, target: str
     pairs = {model: [build.read(model) for build in builds] for model in MODELS}
     if changed := [model for model, (old, new) in pairs.items() if old.dtypes != new.dtypes]:
         raise ValueError(f"The builds disagree on the columns of {', '.join(changed)}.")
+    sizes = {model: [rows.count() for rows in pair] for model, pair in pairs.items()}
 
     def summarise(model: str) -> DataFrame:
         differences = transaction.replace(f"{model}_differences", differing_rows(*pairs[model]))
-        old_rows, new_rows = (F.lit(rows.count()).cast("long") for rows in pairs[model])
+        old_rows, new_rows = (F.lit(size).cast("long") for size in sizes[model])
         removed = F.coalesce(F.sum(F.greatest(F.col("old_count") - F.col("new_count"), F.lit(0))), F.lit(0))
         return differences.select(
             F.lit(model).alias("model"),
@@ -57,5 +59,5 @@ def compare_builds(spark: SparkSession, source: str, new_build: str, target: str
             (new_rows - old_rows + removed).alias("added_rows"),
         )
 
-    with TableStore(spark, target).transaction() as transaction:
+    with TableStore(spark, target).transaction() as transaction, bounded_tasks(spark, max(map(sum, sizes.values()))):
         return union_by_name(run_together(spark, {model: partial(summarise, model) for model in MODELS}).values())

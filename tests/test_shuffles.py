@@ -9,6 +9,7 @@ from brokerlake.operators.communities import find_communities
 from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
 from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
 from brokerlake.plans import incremental
+from brokerlake.plans.comparison import MODELS, compare_builds
 from brokerlake.session import session_settings, shuffle_partitions
 from brokerlake.streaming.transactions import stream_mart
 from tests.support import agent, assert_matches_definition, delivery, rows
@@ -102,3 +103,12 @@ def test_a_large_load_is_widened_after_its_last_shuffle(spark, source, store, wr
         (12, False),
         (12, False),
     ]
+
+
+def test_larger_builds_are_compared_in_more_tasks(spark, store, written, two_rows_per_task):
+    with store.transaction() as transaction:
+        schema = transaction.replace("rows", spark.range(12, numPartitions=1)).schema
+        for model in MODELS:
+            transaction.adopt(model, transaction.folders("rows"), schema)
+    assert set(rows(compare_builds(spark, store.root, store.root), "unchanged_rows", "added_rows")) == {(12, 0)}
+    assert {tasks for tasks, _ in shuffles(written)} == {12}
