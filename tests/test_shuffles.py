@@ -112,3 +112,12 @@ def test_larger_builds_are_compared_in_more_tasks(spark, store, written, two_row
             transaction.adopt(model, transaction.folders("rows"), schema)
     assert set(rows(compare_builds(spark, store.root, store.root), "unchanged_rows", "added_rows")) == {(12, 0)}
     assert {tasks for tasks, _ in shuffles(written)} == {12}
+
+
+def test_a_large_batch_is_shuffled_once_on_its_way_into_the_fact(spark, source, store, written, two_rows_per_task):
+    later = [delivery("t0", stamp="2025-01-01 00:00:00"), delivery("other", stamp="2025-01-01 00:00:00")]
+    incremental.update_fact(spark, source(private_sale=later), store.root)
+    written.clear()
+    fact = incremental.update_fact(spark, source(private_sale=DEALS), store.root)
+    assert_matches_definition(fact, source(private_sale=DEALS + later), "merged_fact")
+    assert [tasks for tasks, _ in shuffles(written, incremental.MERGED_FACT.versions)] == [13]
