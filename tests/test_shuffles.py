@@ -121,3 +121,9 @@ def test_a_large_batch_is_shuffled_once_on_its_way_into_the_fact(spark, source,
     fact = incremental.update_fact(spark, source(private_sale=DEALS), store.root)
     assert_matches_definition(fact, source(private_sale=DEALS + later), "merged_fact")
     assert [tasks for tasks, _ in shuffles(written, incremental.MERGED_FACT.versions)] == [13]
+
+
+def test_a_large_batch_of_records_is_shuffled_once(spark, source, store, written, two_rows_per_task):
+    folder = source(private_sale=DEALS)
+    assert_matches_definition(incremental.update_records(spark, folder, store.root), folder, "current_records")
+    assert [tasks for tasks, _ in shuffles(written, incremental.CURRENT_RECORDS.versions)] == [12]
