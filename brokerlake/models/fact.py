@@ -77,6 +77,13 @@ def read_fact(spark: SparkSession, source: str, feeds: Iterable[str] = FEEDS) ->
     return build_fact(read_deliveries(spark, source, feeds))
 
 
+def count_fact_input(spark: SparkSession, source: str) -> int:
+    """How many rows :func:`read_fact` reads. Only the files' footers are needed to tell."""
+    stored = Snapshot(spark, source)
+    is_current = FACT_TABLE in stored and not _is_outdated(stored)
+    return (stored.read(FACT_TABLE) if is_current else read_deliveries(spark, source)).count()
+
+
 def store_fact(transaction: Transaction, source: str) -> DataFrame:
     """Rebuild the stored fact from the source's raw feeds, and note which state of them it shows."""
     transaction.progress[_BUILT_FROM] = _feeds_state(transaction.spark, source)

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from brokerlake.functions.parsing import calendar_day
 from brokerlake.functions.times import month_index
 from brokerlake.models.dimensions import LICENSE, unique_agents
-from brokerlake.models.fact import AGENT, dated, feed_name, transaction_month, transaction_year
+from brokerlake.models.fact import AGENT, count_fact_input, dated, feed_name, transaction_month, transaction_year
 from brokerlake.models.mart import read_regional_fact
 from brokerlake.models.staging import earliest_deliveries, stg_agents, type_deliveries
 from brokerlake.operators.histograms import histogram, percentile
+from brokerlake.operators.lineage import materialize
+from brokerlake.operators.sizing import bounded_tasks
+from brokerlake.session import shuffle_partitions
 from brokerlake.sources.tables import read_deliveries
 
 
@@ -43,7 +46,9 @@ def cube_totals(regional_fact: DataFrame, agents: DataFrame) -> DataFrame:
     dimensions = {"feed": 4, "category": 2, "transaction_year": 1}
     category = F.col("property_central_region_category").alias("category")
     counts = regional_fact.groupBy(feed_name(), category, transaction_year(), AGENT).count()
-    licensed = counts.repartition(AGENT).join(unique_agents(agents).select(AGENT, LICENSE), AGENT, "left")
+    # Left to itself, Spark would merge these partitions by their size before the eightfold roll-up.
+    by_agent = counts.repartition(shuffle_partitions(counts.sparkSession), AGENT)
+    licensed = by_agent.join(unique_agents(agents).select(AGENT, LICENSE), AGENT, "left")
 
     level = F.col("grouping_level")
     cells = licensed.withColumn("grouping_level", F.explode(F.lit(list(range(8))))).withColumns(
@@ -93,7 +98,8 @@ def market_totals(spark: SparkSession, source: str) -> DataFrame:
     Distinct agents and agencies cannot be added up from smaller slices, so a dashboard needs each
     subtotal as a row. ``grouping_level`` tells a subtotal from a null value.
     """
-    return cube_totals(read_regional_fact(spark, source), stg_agents(spark, source))
+    with bounded_tasks(spark, count_fact_input(spark, source)):
+        return materialize(cube_totals(read_regional_fact(spark, source), stg_agents(spark, source)))
 
 
 def reporting_lag(spark: SparkSession, source: str) -> DataFrame:

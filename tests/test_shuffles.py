@@ -10,6 +10,7 @@ from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
 from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
 from brokerlake.plans import incremental
 from brokerlake.plans.comparison import MODELS, compare_builds
+from brokerlake.reports.market import market_totals
 from brokerlake.session import session_settings, shuffle_partitions
 from brokerlake.streaming.transactions import stream_mart
 from tests.support import agent, assert_matches_definition, delivery, rows
@@ -127,3 +128,12 @@ def test_a_large_batch_of_records_is_shuffled_once(spark, source, store, written
     folder = source(private_sale=DEALS)
     assert_matches_definition(incremental.update_records(spark, folder, store.root), folder, "current_records")
     assert [tasks for tasks, _ in shuffles(written, incremental.CURRENT_RECORDS.versions)] == [12]
+
+
+def test_a_larger_market_is_totalled_in_more_tasks(spark, source, written, two_rows_per_task):
+    folder = source(private_sale=DEALS, agents=[agent("R1", licensenumber="L1")])
+    assert_matches_definition(market_totals(spark, folder), folder, "market_totals")
+    assert {tasks for tasks, _ in shuffles(written)} == {12}
+    [text] = (plan.toString() for _, plan in written)
+    assert "REPARTITION_BY_NUM" in text
+    assert not any(node in text for node in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"))
