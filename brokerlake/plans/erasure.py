@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerlake.models.dimensions import AGENT_COLUMNS, agent_profiles
-from brokerlake.models.fact import AGENT, read_fact
-from brokerlake.models.mart import Enrichment
+from brokerlake.models.dimensions import agent_profiles
+from brokerlake.models.fact import AGENT, count_fact_input, read_fact
+from brokerlake.models.mart import PROFILE_DETAILS, Enrichment, cluster_with_profiles, renew_profiles
 from brokerlake.models.staging import stage_agents, stage_contacts
 from brokerlake.operators.joins import broadcast_if_small, join_dimension
 from brokerlake.operators.lineage import materialize, temporary_steps
+from brokerlake.operators.sizing import bounded_tasks
 from brokerlake.operators.unions import union_by_name
 from brokerlake.sources.store import Snapshot, TableStore, Transaction
 from brokerlake.sources.tables import read_table
@@ -43,9 +44,11 @@ def departed_agent_erasure(
     store = TableStore(spark, target)
     with store.transaction() as transaction, temporary_steps():
         missing = {table: read_table(spark, source, table) for table in RAW_NUMBERS if table not in transaction}
-        if MART not in transaction:
-            missing[MART] = Enrichment.read(spark, source).apply(read_fact(spark, source))
         transaction.replace_all(missing)
+        if MART not in transaction:
+            with bounded_tasks(spark, count_fact_input(spark, source)):
+                mart = Enrichment.read(spark, source).apply(read_fact(spark, source), cluster_with_profiles)
+                transaction.replace(MART, mart.sortWithinPartitions(AGENT))
     return erase_departed(store, current_snapshots)
 
 
@@ -63,7 +66,8 @@ def erase_departed(store: TableStore, current_snapshots: int = 1) -> DataFrame:
     if current_snapshots < 1:
         raise ValueError("At least one snapshot must count as current.")
     with store.transaction() as transaction, temporary_steps():
-        _erase(transaction, current_snapshots)
+        with bounded_tasks(store.spark, transaction.read(MART).count()):
+            _erase(transaction, current_snapshots)
     store.remove_own_unused(NUMBERS)
     stored = store.snapshot()
     if leftovers := files_to_purge(stored):
@@ -87,10 +91,14 @@ def _erase(transaction: Transaction, current_snapshots: int) -> None:
     }
     remaining = {table: rows.where(~F.col("affected")) for table, rows in marked.items()}
     profiles = agent_profiles(stage_agents(remaining["agents"]), stage_contacts(remaining["mobile_numbers"]))
-    marked[MART] = remaining[MART] = _with_profiles(transaction.read(MART), profiles)
+    mart, profiles = transaction.read(MART), materialize(profiles)
+    counted = {table: rows.withColumn("count", F.lit(1)) for table, rows in marked.items()}
+    counted[MART] = _count_details(mart, profiles)
 
-    receipt = materialize(union_by_name(_tally(table, rows) for table, rows in marked.items()))
+    receipt = materialize(union_by_name(_tally(table, rows) for table, rows in counted.items()))
     changed = [row.table_name for row in receipt.select("table_name").distinct().collect()]
+    outdated = receipt.where(F.col("table_name") == MART).select(F.col("registration_number").alias(AGENT))
+    remaining[MART] = renew_profiles(mart, profiles, outdated)
     transaction.replace_all({table: remaining[table].select(*transaction.schema(table).names) for table in changed})
     if changed or RECEIPTS not in transaction:
         transaction.progress[_ERASURES] = transaction.progress.get(_ERASURES, 0) + 1
@@ -115,17 +123,17 @@ def _mark_departed(rows: DataFrame, current: Mapping[str, DataFrame]) -> DataFra
     return marked
 
 
-def _with_profiles(mart: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Give each row its agent's details from ``profiles``, and add ``affected``: whether that changes it."""
-    details = [name for name in AGENT_COLUMNS if name != AGENT]
-    bare = mart.withColumn("before", F.struct(*details)).drop(*details)
-    renewed = join_dimension(bare, broadcast_if_small(materialize(profiles)), AGENT)
-    return renewed.withColumn("affected", F.struct(*details) != F.col("before"))
+def _count_details(mart: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``count`` of rows per agent and details, and ``affected``: whether ``profiles`` gives other details."""
+    details = F.struct(*PROFILE_DETAILS)
+    held = mart.groupBy(AGENT, *PROFILE_DETAILS).count().select(AGENT, details.alias("before"), "count")
+    return join_dimension(held, profiles, AGENT).withColumn("affected", details != F.col("before"))
 
 
-def _tally(table: str, marked: DataFrame) -> DataFrame:
-    stays = F.lit(True) if table == MART else ~F.col("affected")
-    per_number = marked.groupBy(F.col(NUMBERS[table]).alias("registration_number")).agg(
-        F.count_if("affected").alias("rows_affected"), F.count_if(stays).alias("rows_left")
+def _tally(table: str, counted: DataFrame) -> DataFrame:
+    affected = F.sum(F.when(F.col("affected"), F.col("count")).otherwise(0))
+    left = F.sum("count") if table == MART else F.sum("count") - affected
+    per_number = counted.groupBy(F.col(NUMBERS[table]).alias("registration_number")).agg(
+        affected.alias("rows_affected"), left.alias("rows_left")
     )
     return per_number.where("rows_affected > 0").select(F.lit(table).alias("table_name"), "*")

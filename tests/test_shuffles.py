@@ -10,10 +10,11 @@ from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
 from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
 from brokerlake.plans import incremental
 from brokerlake.plans.comparison import MODELS, compare_builds
+from brokerlake.plans.erasure import MART, departed_agent_erasure
 from brokerlake.reports.market import market_totals
 from brokerlake.session import session_settings, shuffle_partitions
 from brokerlake.streaming.transactions import stream_mart
-from tests.support import agent, assert_matches_definition, delivery, rows
+from tests.support import agent, assert_matches_definition, delivery, entry, rows
 
 DEALS = [delivery(f"t{n}", f"R{n % 3}", transactiondate=f"2023-0{n % 2 + 1}-01", district="29") for n in range(24)]
 
@@ -137,3 +138,12 @@ def test_a_larger_market_is_totalled_in_more_tasks(spark, source, written, two_r
     [text] = (plan.toString() for _, plan in written)
     assert "REPARTITION_BY_NUM" in text
     assert not any(node in text for node in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"))
+
+
+def test_an_erasure_shuffles_no_wide_rows(spark, source, store, written):
+    folder = source(private_sale=DEALS, agents=[agent("R0"), agent("R1")], directory_entries=[entry("R0", "Stays")])
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        receipt = departed_agent_erasure(spark, folder, store.root)
+    assert rows(receipt) == [("agents", "R1", 1, 0), (MART, "R1", 8, 8)]
+    assert_matches_definition(store.read(MART), source(private_sale=DEALS, agents=[agent("R0")]), MART)
+    assert not any(columns & {"before", "agent_name"} for _, columns in shuffles(written) if "client" in columns)
