@@ -12,13 +12,14 @@ from brokerlake.models.dimensions import build_dim_agencies
 from brokerlake.models.fact import store_fact
 from brokerlake.models.mart import build_mart, mart_dimensions
 from brokerlake.models.staging import PHOTO_URL_PREFIX, staging_views, stg_agents
+from brokerlake.operators.sizing import bounded_tasks
 from brokerlake.operators.unions import union_by_name
 from brokerlake.quality.values import count_rejects, read_rejected_rows
 from brokerlake.session import run_together
 from brokerlake.sources.catalog import create_schema, publish_files, publish_table, publish_view
 from brokerlake.sources.schemas import LOOKUP_TABLES, RAW_TABLES, SCHEMAS
 from brokerlake.sources.store import TableStore
-from brokerlake.sources.tables import require_tables, table_paths
+from brokerlake.sources.tables import read_deliveries, require_tables, table_paths
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def rebuild_models(
     """
     spark = store.spark
     require_tables(spark, source, RAW_TABLES + LOOKUP_TABLES)
-    with store.transaction() as transaction:
+    with store.transaction() as transaction, bounded_tasks(spark, read_deliveries(spark, source).count()):
         others = {
             "dim_agencies": build_dim_agencies(stg_agents(spark, source)),
             "unreadable_values": count_rejects(read_rejected_rows(spark, source)),

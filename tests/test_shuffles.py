@@ -11,6 +11,7 @@ from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
 from brokerlake.plans import incremental
 from brokerlake.plans.comparison import MODELS, compare_builds
 from brokerlake.plans.erasure import MART, departed_agent_erasure
+from brokerlake.plans.warehouse import rebuild_models
 from brokerlake.reports.market import market_totals
 from brokerlake.session import session_settings, shuffle_partitions
 from brokerlake.streaming.transactions import stream_mart
@@ -147,3 +148,8 @@ def test_an_erasure_shuffles_no_wide_rows(spark, source, store, written):
     assert rows(receipt) == [("agents", "R1", 1, 0), (MART, "R1", 8, 8)]
     assert_matches_definition(store.read(MART), source(private_sale=DEALS, agents=[agent("R0")]), MART)
     assert not any(columns & {"before", "agent_name"} for _, columns in shuffles(written) if "client" in columns)
+
+
+def test_larger_feeds_are_built_in_more_tasks(spark, source, store, written, two_rows_per_task):
+    rebuild_models(source(private_sale=DEALS), store)
+    assert [tasks for tasks, _ in shuffles(written, "fact_property_transactions")] == [12]
