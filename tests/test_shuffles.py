@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from brokerlake.ingest.transactions import read_requests
 from brokerlake.operators.communities import find_communities
 from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
 from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
@@ -14,8 +15,9 @@ from brokerlake.plans.erasure import MART, departed_agent_erasure
 from brokerlake.plans.warehouse import rebuild_models
 from brokerlake.reports.market import market_totals
 from brokerlake.session import session_settings, shuffle_partitions
+from brokerlake.sources.tables import read_table
 from brokerlake.streaming.transactions import stream_mart
-from tests.support import agent, assert_matches_definition, delivery, entry, rows
+from tests.support import agent, assert_matches_definition, body_of, delivery, entry, page, rows
 
 DEALS = [delivery(f"t{n}", f"R{n % 3}", transactiondate=f"2023-0{n % 2 + 1}-01", district="29") for n in range(24)]
 
@@ -153,3 +155,13 @@ def test_an_erasure_shuffles_no_wide_rows(spark, source, store, written):
 def test_larger_feeds_are_built_in_more_tasks(spark, source, store, written, two_rows_per_task):
     rebuild_models(source(private_sale=DEALS), store)
     assert [tasks for tasks, _ in shuffles(written, "fact_property_transactions")] == [12]
+
+
+def test_parsed_records_are_loaded_without_a_shuffle(spark, source):
+    # The unreadable body is made up for the test.
+    landed = [("R1", 1, body_of("a")), ("R1", 3, body_of("stray")), ("R2", 1, body_of("failed")), ("R2", 2, "{")]
+    pages = read_table(spark, source(feed_pages=[page(n, *fields) for n, fields in enumerate(landed)]), "feed_pages")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records, visited = read_requests(pages.select("registration_number", "feed").distinct(), pages, page_size=1)
+        assert not shuffles([("/", records._jdf.queryExecution().executedPlan())])
+    assert (rows(records, "id"), rows(visited, "page_id")) == ([("a",)], [(0,), (2,), (3,)])
