@@ -30,6 +30,17 @@ FACT_COLUMNS = (
     AGENT,
 )
 
+# The columns that take few values, however many transactions there are.
+FACT_CATEGORIES = (
+    "hdb_or_private",
+    "rental_or_resale",
+    "property_town",
+    "property_general_location",
+    "property_type",
+    "client",
+    "transaction_type",
+)
+
 _BUILT_FROM = "fact built from"
 
 

@@ -19,7 +19,7 @@ from brokerlake.models.dimensions import (
     build_dim_districts,
     build_dim_towns,
 )
-from brokerlake.models.fact import AGENT, read_fact, store_fact
+from brokerlake.models.fact import AGENT, FACT_CATEGORIES, read_fact, store_fact
 from brokerlake.models.staging import PHOTO_URL_PREFIX, stg_agents, stg_mobile_numbers
 from brokerlake.operators.bloom import screen
 from brokerlake.operators.joins import (
@@ -129,8 +129,7 @@ def join_profiles(fact: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def cluster_with_profiles(fact: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each row's agent's details, and bring the agent's rows together so that few files repeat them."""
-    alike = ("hdb_or_private", "rental_or_resale", "property_town", "property_general_location")
-    return join_clustered(fact, profiles, AGENT, alike)
+    return join_clustered(fact, profiles, AGENT, FACT_CATEGORIES)
 
 
 def renew_profiles(mart: DataFrame, profiles: DataFrame, agents: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brokerlake.feeds import DETAIL_FIELDS, STAMP
 from brokerlake.functions.times import load_month, month_label
-from brokerlake.models.fact import AGENT, FACT_COLUMNS, FACT_KEY
+from brokerlake.models.fact import AGENT, FACT_CATEGORIES, FACT_COLUMNS, FACT_KEY
 from brokerlake.models.mart import (
     MART_COLUMNS,
     PROFILE_DETAILS,
@@ -66,7 +66,12 @@ CURRENT_RECORDS = KeyedTable(
     "current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record
 )
 MONTHLY_MART = KeyedTable(
-    "monthly_mart", FACT_KEY, partial(month_label, "transaction_date"), _earliest_row, cluster_by=(AGENT,)
+    "monthly_mart",
+    FACT_KEY,
+    partial(month_label, "transaction_date"),
+    _earliest_row,
+    cluster_by=(AGENT,),
+    alike=FACT_CATEGORIES,
 )
 
 

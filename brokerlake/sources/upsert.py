@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerlake.operators.bloom import possible_matches, screen
-from brokerlake.operators.joins import fits_broadcast, join_null_safe
+from brokerlake.operators.joins import fits_broadcast, gather_alike, join_null_safe, row_bytes
 from brokerlake.operators.lineage import materialize
 from brokerlake.operators.sizing import bounded_tasks, rows_per_task
+from brokerlake.operators.unions import union_by_name
 from brokerlake.sources.store import Snapshot, Transaction
 
 STALE_SHARE = 0.25
@@ -23,9 +24,21 @@ STALE_SHARE = 0.25
 # From this size of a batch, relative to the table, a filter of its keys costs more than it saves.
 _SCREENED_SHARE = 2
 
+# A batch is counted in so many buckets of keys, to find the crowded ones without shuffling its rows.
+_BUCKETS = 1024
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _BatchSize:
+    """A batch's ``rows``, the bytes that one of them takes in a task, and the ``crowded`` buckets of its keys."""
+
+    rows: int
+    row_memory: int
+    crowded: list[int]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, in which null keys equal each other.
@@ -33,7 +46,8 @@ class KeyedTable:
     ``partition`` labels a row with text from a small set, such as months. ``combine`` aggregates
     a key's stored and arriving rows, told apart by ``is_stored``, to a struct of the columns
     other than the keys. Files hold the key's hash and are sorted by it, unless ``cluster_by`` names
-    columns in whose order the rows compress better.
+    columns in whose order the rows compress better. ``alike`` names columns with few values, by which
+    a large batch is arranged so that its shuffle compresses.
     """
 
     name: str
@@ -41,6 +55,7 @@ class KeyedTable:
     partition: Callable[[], Column]
     combine: Callable[[], Column]
     cluster_by: Sequence[str] = ()
+    alike: Sequence[str] = ()
 
     @property
     def versions(self) -> str:
@@ -73,11 +88,12 @@ class KeyedTable:
         partition is rewritten when its replaced rows exceed ``stale_share`` of its current ones.
         """
         version = transaction.progress.get(f"version: {self.name}", 0) + 1
-        arriving, held = batch.count(), sum(self.row_counts(transaction).values())
-        with bounded_tasks(batch.sparkSession, arriving + min(arriving, held)):
-            merged = self._changes(transaction, batch, is_screened=arriving < _SCREENED_SHARE * held)
+        size, held = self._measure(batch), sum(self.row_counts(transaction).values())
+        with bounded_tasks(batch.sparkSession, size.rows + min(size.rows, held), size.row_memory):
+            rivals = self._with_stored(transaction, batch, is_screened=size.rows < _SCREENED_SHARE * held)
+            merged = union_by_name(self._changes(share) for share in self._deal(rivals, size))
             changes = widen(merged).withColumns({"key_hash": self._key_hash(), "version": F.lit(version).cast("long")})
-            entered = self._add(transaction, changes, ["replaces"], arriving <= rows_per_task(batch.sparkSession))
+            entered = self._add(transaction, changes, ["replaces"], size.rows <= rows_per_task(batch.sparkSession))
         if not entered:
             return set()
 
@@ -118,6 +134,17 @@ class KeyedTable:
     def _key_hash(self) -> Column:
         return F.xxhash64(*self.keys).alias("key_hash")
 
+    def _bucket(self) -> Column:
+        return F.pmod(self._key_hash(), F.lit(_BUCKETS))
+
+    def _measure(self, batch: DataFrame) -> _BatchSize:
+        buckets = batch.groupBy(self._bucket()).agg(F.count("*"), F.sum(row_bytes(batch))).collect()
+        total = sum(rows for _, rows, _ in buckets)
+        # A task holds each row twice: sorted by its key, and sorted for its file.
+        row_memory = 2 * sum(size for *_, size in buckets) // total if total else 1
+        most = total / _BUCKETS + rows_per_task(batch.sparkSession, row_memory)
+        return _BatchSize(total, row_memory, [bucket for bucket, rows, _ in buckets if rows > most])
+
     def _versions(self, snapshot: Snapshot, parts: Collection[str] | None = None) -> DataFrame:
         stored = snapshot.read(self.versions, parts=parts)
         return stored.withColumn("key_hash", self._key_hash()) if self.cluster_by else stored
@@ -158,8 +185,8 @@ class KeyedTable:
         cleared = join_null_safe(screened.where("maybe"), replaced, identity, "left_anti")
         return screened.where("NOT maybe").unionByName(cleared).drop("maybe")
 
-    def _changes(self, transaction: Transaction, batch: DataFrame, is_screened: bool) -> DataFrame:
-        """The rows to store, each with the version and partition of the row that it ``replaces``, if any."""
+    def _with_stored(self, transaction: Transaction, batch: DataFrame, is_screened: bool) -> DataFrame:
+        """The batch and the stored rows that it may change, which have their version and partition in ``replaces``."""
         rows = batch.withColumn("replaces", F.lit(None).cast("struct<version: long, part: string>"))
         if transaction.folders(self.versions):
             place = F.struct("version", self.partition().alias("part")).alias("replaces")
@@ -167,12 +194,28 @@ class KeyedTable:
             if is_screened:
                 versions = possible_matches(versions, batch.select(self._key_hash()), "key_hash")
             rows = rows.unionByName(self._current(transaction, versions).select(*rows.columns))
+        return rows
+
+    def _deal(self, rows: DataFrame, size: _BatchSize) -> list[DataFrame]:
+        """Split rows into shares that have no key in common, ready to be grouped by key.
 
-        values = [name for name in batch.columns if name not in self.keys]
+        Left alone, Spark sorts by the key and combines rows before the shuffle. That protects against a hot
+        key, but few other keys repeat within a task, and rows in the order of random ids compress badly.
+        So only crowded buckets of a large batch go that way, and the rest is shuffled before it is combined.
+        """
+        if not self.alike or size.rows <= rows_per_task(rows.sparkSession, size.row_memory):
+            return [rows]
+        is_crowded = self._bucket().isin(size.crowded)
+        spread = gather_alike(rows.where(~is_crowded), self.alike).repartition(*self.keys)
+        return [spread, rows.where(is_crowded)] if size.crowded else [spread]
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        """The rows to store, each with the version and partition of the row that it ``replaces``, if any."""
+        values = rows.drop(*self.keys, "replaces").columns
         merged = rows.withColumn("is_stored", F.isnotnull("replaces")).groupBy(*self.keys).agg(
             self.combine().alias("new"),
             F.first(F.when(F.col("is_stored"), F.struct(*values)), ignorenulls=True).alias("old"),
             F.max("replaces").alias("replaces"),
         )
         flat = merged.select(*self.keys, "new.*", "old", "replaces")
-        return flat.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(*batch.columns, "replaces")
+        return flat.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(*rows.columns)

@@ -1,14 +1,15 @@
 """What the merges and refreshes shuffle, and how their tasks are sized."""
 
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from brokerlake.ingest.transactions import read_requests
 from brokerlake.operators.communities import find_communities
-from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING
-from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, bounded_tasks
+from brokerlake.operators.joins import BROADCAST_LIMIT_SETTING, gather_alike
+from brokerlake.operators.sizing import ROWS_PER_TASK_SETTING, TASK_MEMORY_SETTING, bounded_tasks
 from brokerlake.plans import incremental
 from brokerlake.plans.comparison import MODELS, compare_builds
 from brokerlake.plans.erasure import MART, departed_agent_erasure
@@ -43,6 +44,14 @@ def two_rows_per_task(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def memory_for_two_rows(spark, monkeypatch):
+    """Let the deals need two tasks by their number, but many more by their bytes."""
+    monkeypatch.setattr("brokerlake.operators.sizing._BYTES_PER_ROW", {"spark.sql.files.maxPartitionBytes": 2**20})
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "20", TASK_MEMORY_SETTING: "1500"}):
+        yield
+
+
 def shuffles(written: list, table: str = "") -> list[tuple[int, set[str]]]:
     """The partitions and column names of each shuffle in the writes of a table."""
     found, nodes = [], [plan for path, plan in written if f"/{table}" in path]
@@ -110,6 +119,21 @@ def test_a_large_load_is_widened_after_its_last_shuffle(spark, source, store, wr
     ]
 
 
+def test_a_load_gets_as_many_tasks_as_its_bytes_need(spark, source, store, written, memory_for_two_rows):
+    folder = source(private_sale=DEALS, agents=[agent("R1", name="Listed")])
+    incremental.update_monthly_mart(spark, folder, store.root)
+    assert_matches_definition(incremental.read_monthly_mart(store.snapshot()), folder, "mart_deduplicated")
+    moved = shuffles(written, incremental.MONTHLY_MART.versions)
+    assert [(tasks, "client" in columns) for tasks, columns in moved if "transaction_id" in columns] == [(12, True)] * 2
+
+
+def test_alike_rows_are_gathered_with_earlier_columns_first(spark):
+    mixed = spark.range(60, numPartitions=1).selectExpr("id", "nullif(id % 3, 0) AS town", "id % 4 AS client")
+    gathered = gather_alike(mixed, ["town", "client"]).collect()
+    assert sorted(gathered) == mixed.collect()
+    assert [len(list(groupby(row[1:end] for row in gathered))) for end in (2, 3)] == [3, 12]
+
+
 def test_larger_builds_are_compared_in_more_tasks(spark, store, written, two_rows_per_task):
     with store.transaction() as transaction:
         schema = transaction.replace("rows", spark.range(12, numPartitions=1)).schema
