@@ -61,7 +61,9 @@ def _newest_record() -> Column:
 
 
 # The fact and the records are split by the month of their first load, so a new load adds to one partition.
-MERGED_FACT = KeyedTable("merged_fact", FACT_KEY, partial(load_month, "last_updated_at_utc"), _earliest_row)
+MERGED_FACT = KeyedTable(
+    "merged_fact", FACT_KEY, partial(load_month, "last_updated_at_utc"), _earliest_row, alike=FACT_CATEGORIES
+)
 CURRENT_RECORDS = KeyedTable(
     "current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record
 )

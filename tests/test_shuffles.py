@@ -152,6 +152,19 @@ def test_a_large_batch_is_shuffled_once_on_its_way_into_the_fact(spark, source,
     assert [tasks for tasks, _ in shuffles(written, incremental.MERGED_FACT.versions)] == [13]
 
 
+def test_only_hot_ids_of_the_fact_are_combined_before_the_shuffle(spark, source, store, written, memory_for_two_rows):
+    later = [delivery(id, stamp="2025-01-01 00:00:00") for id in ("t0", "other", None)]
+    incremental.update_fact(spark, source(private_sale=later), store.root)
+    written.clear()
+    batch = DEALS + [delivery(None, f"R{n}") for n in range(9)]
+    fact = incremental.update_fact(spark, source(private_sale=batch), store.root)
+    assert_matches_definition(fact, source(private_sale=batch + later), "merged_fact")
+    moved = shuffles(written, incremental.MERGED_FACT.versions)
+    assert sorted((tasks, "min" in columns) for tasks, columns in moved) == [(18, False), (18, True)]
+    incremental.update_fact(spark, source(private_sale=batch), store.root)
+    assert store.snapshot().version == 2
+
+
 def test_a_large_batch_of_records_is_shuffled_once(spark, source, store, written, two_rows_per_task):
     folder = source(private_sale=DEALS)
     assert_matches_definition(incremental.update_records(spark, folder, store.root), folder, "current_records")
