@@ -47,6 +47,7 @@ _STORED_ORDER = (
 )
 
 _RECORD_KEY = ("id", "feed", "registrationnumber")
+_RECORD_CATEGORIES = ("feed", "town", "district", "generallocation", "property", "client", "rentaltype")
 
 # The fingerprint of the agents and lookups that all rows of the monthly mart show; null if they differ.
 _ENRICHED_WITH = "monthly mart enriched with"
@@ -65,7 +66,7 @@ MERGED_FACT = KeyedTable(
     "merged_fact", FACT_KEY, partial(load_month, "last_updated_at_utc"), _earliest_row, alike=FACT_CATEGORIES
 )
 CURRENT_RECORDS = KeyedTable(
-    "current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record
+    "current_records", _RECORD_KEY, partial(load_month, "first_stamp"), _newest_record, alike=_RECORD_CATEGORIES
 )
 MONTHLY_MART = KeyedTable(
     "monthly_mart",

@@ -171,6 +171,16 @@ def test_a_large_batch_of_records_is_shuffled_once(spark, source, store, written
     assert [tasks for tasks, _ in shuffles(written, incremental.CURRENT_RECORDS.versions)] == [12]
 
 
+def test_many_corrections_are_shuffled_as_plain_rows(spark, source, store, written, memory_for_two_rows):
+    incremental.update_records(spark, source(private_sale=DEALS), store.root)
+    written.clear()
+    batch = [delivery(f"t{n}", f"R{n % 3}", f"{2023 + n % 2 * 2}-01-01 00:00:00", client="Buyer") for n in range(24)]
+    records = incremental.update_records(spark, source(private_sale=batch), store.root)
+    assert_matches_definition(records, source(private_sale=DEALS + batch), "current_records")
+    moved = shuffles(written, incremental.CURRENT_RECORDS.versions)
+    assert [(tasks, "min" in columns) for tasks, columns in moved if "id" in columns] == [(24, False)]
+
+
 def test_a_larger_market_is_totalled_in_more_tasks(spark, source, written, two_rows_per_task):
     folder = source(private_sale=DEALS, agents=[agent("R1", licensenumber="L1")])
     assert_matches_definition(market_totals(spark, folder), folder, "market_totals")
