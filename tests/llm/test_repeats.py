@@ -13,7 +13,7 @@ from brokerlake.llm.anchors import Segmenter
 from brokerlake.llm.batches import flat_view
 from brokerlake.llm.repeats import ANCHOR_BYTES, remove_repeats, repeat_groups
 from brokerlake.llm.suffix_array import build_suffix_array, maximal_repeats
-from tests.llm.support import ODD_TEXTS, by_id, prose, sha256
+from tests.llm.support import ODD_TEXTS, by_id, prose, sha256, spaced_words
 
 
 def brute_force(texts, length: int) -> list[tuple[list, bytes]]:
@@ -31,6 +31,17 @@ def brute_force(texts, length: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def repeated_words(texts, length: int) -> list[list[int]]:
+    """The positions of each text's words that lie in a window which occurs twice or more."""
+    windows = [
+        [hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)]
+        for words in map(spaced_words, texts)
+    ]
+    seen = Counter(window for own in windows for window in own)
+    starts = ([at for at, window in enumerate(own) if seen[window] > 1] for own in windows)
+    return [sorted({at + step for at in own for step in range(length)}) for own in starts]
+
+
 def tangled_texts() -> list:
     """Copies, near copies, periodic runs and one passage in many contexts."""
     draw = random.Random(6)
@@ -42,8 +53,9 @@ def tangled_texts() -> list:
 
 
 def test_the_report_matches_brute_force(spark, sample, sample_texts):
+    in_passages = dict(zip(sample_texts, repeated_words(sample_texts.values(), 50)))
     expected = {
-        i: (i, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept))
+        i: (i, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept), len(in_passages[i]))
         for (i, text), (runs, kept) in zip(sample_texts.items(), brute_force(sample_texts.values(), 400))
     }
     assert by_id(queries.suffix_array_dedup(spark, sample)) == expected
@@ -57,6 +69,22 @@ def test_crowded_anchors_do_not_change_the_result(documents, anchor_bytes):
     assert all(row.kept_text == row.kept.decode(errors="replace") for row in result.values())
 
 
+def test_a_copied_passage_of_short_words_is_reported_but_kept(documents):
+    words, too_few = prose(1, 51).split(), prose(2, 49)
+    texts = ["one " + " ".join(words), "two more " + "\n".join(words) + " end", f"a {too_few}", f"b {too_few}", None]
+    result = by_id(remove_repeats(documents(texts), passage_words=50))
+    found = [(result[i].n_removed, result[i].n_repeated_words, result[i].passages) for i in range(len(texts))]
+    assert found == [(0, 51, [(1, 52)]), (0, 51, [(2, 53)]), (0, 0, []), (0, 0, []), (0, 0, [])]
+
+
+@pytest.mark.parametrize("anchor_bytes", [ANCHOR_BYTES, 70])
+def test_passages_hold_exactly_the_words_of_repeated_windows(documents, anchor_bytes):
+    texts = tangled_texts() + [f"{prose(5, 7)} variant{n} {prose(6, 7)}" for n in range(400)]
+    result = by_id(remove_repeats(documents(texts), 4000, anchor_bytes, passage_words=6))
+    found = [[at for passage in result[i].passages for at in range(*passage)] for i in range(len(texts))]
+    assert found == repeated_words(texts, 6)
+
+
 def test_a_long_text_and_repeated_rows(documents):
     long, twice = prose(1, 600_000), prose(2, 200)
     docs = documents([f"{long}#{long[1000:3000]}#", twice, twice, "short", "short"], ids=[1, None, None, 2, 2])
